@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from leadhouse.operators.versions import column_order, latest_lead_rows
+from leadhouse.operators.versions import latest_lead_rows, window_sql
 from leadhouse.sources.dataset import imported_after, split_at
 
 
@@ -21,11 +20,11 @@ def lead_changes(leads: DataFrame, since: date) -> DataFrame:
     compared = [name for name in leads.columns if name != "imported_on"]
     # At most two rows per lead remain: its earlier state and the best of its new rows.
     contenders = before.join(arrived.select("id"), "id", "left_semi").unionByName(arrived)
-    newest_first = Window.partitionBy("id").orderBy(
-        F.desc_nulls_last("updated_at"), *column_order(leads.columns)
-    )
-    ranked = contenders.withColumns(
-        {"place": F.row_number().over(newest_first), "old": F.lead(F.struct(*compared)).over(newest_first)}
+    newest_first = window_sql(["id"], ["updated_at DESC NULLS LAST"], leads.columns)
+    ranked = contenders.selectExpr(
+        "*",
+        f"row_number() OVER {newest_first} AS place",
+        f"lead(struct({', '.join(compared)})) OVER {newest_first} AS old",
     )
     differences = ", ".join(f"if({name} <=> old.{name}, NULL, '{name}')" for name in compared)
     return (

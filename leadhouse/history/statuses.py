@@ -89,7 +89,7 @@ def open_backlog(leads: DataFrame, agents: DataFrame, first: date, last: date) -
     end = last + timedelta(days=1)
     day = F.unix_date(F.greatest(F.to_date("changed_at"), F.lit(first)))
     dated = dated_lead_rows(leads).where(F.col("changed_at") < wall_clock(end)).withColumn("day", day)
-    closing_states = keep_first(dated, ["lead_id", "day"], [F.desc("changed_at")], ["user_id", "status_name"])
+    closing_states = keep_first(dated, ["lead_id", "day"], ["changed_at DESC"], ["user_id", "status_name"])
     held = OrderedGroups.of(closing_states, ["lead_id"], ["day"]).with_scans(after=following("day")).rows
     spans = (
         held.where(is_open())

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from leadhouse.functions.text import normalised, phone_key
 from leadhouse.operators.ordered import OrderedGroups, previous
-from leadhouse.operators.shaping import complete_rows
+from leadhouse.operators.shaping import complete_rows, stack
 from leadhouse.operators.versions import current_customers, keep_first
 from leadhouse.scratch import materialize, materialize_counted
 
@@ -33,7 +33,7 @@ _SAME_RESIDENT = "address = 'same' AND name IN ('same', 'similar')"
 def _records(customers: DataFrame, leads: DataFrame) -> DataFrame:
     """Each customer's normalised details, and the area that most of their lead rows ask for."""
     asked = complete_rows(leads, "customer_id", "area_id").groupBy("customer_id", "area_id").count()
-    main_area = keep_first(asked, ["customer_id"], [F.desc("count")], ["area_id"])
+    main_area = keep_first(asked, ["customer_id"], ["count DESC"], ["area_id"])
     return (
         current_customers(customers)
         .join(main_area, "customer_id", "left")
@@ -96,9 +96,9 @@ def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
 def _weights(compared: DataFrame) -> dict[str, dict[str, float]]:
     """The evidence in each level of each field, as a log likelihood ratio. A missing value has none."""
     trusted = {field: _SAME_RESIDENT if field == "phone" else _SAME_PHONE for field in _FIELDS}
-    per_field = ", ".join(f"'{field}', {field}, {condition}" for field, condition in trusted.items())
+    per_field = [f"'{field}', {field}, {condition}" for field, condition in trusted.items()]
     tallies = (
-        compared.selectExpr("random", f"stack({len(_FIELDS)}, {per_field}) AS (field, level, trusted)")
+        compared.selectExpr("random", stack("field, level, trusted", per_field))
         .where(F.col("level").isin(*LEVELS))
         .groupBy("field", "level")
         .agg(F.count_if("trusted"), F.count_if("random"))

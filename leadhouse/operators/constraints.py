@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from leadhouse.errors import DataError
 from leadhouse.operators.merge import new_rows
-from leadhouse.operators.shaping import union_all
+from leadhouse.operators.shaping import stack, union_all
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import materialize
 
@@ -46,8 +46,8 @@ def accepted_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule, whole, with a `reason` that lists all they break."""
-    reasons = [F.when(F.expr(rule.broken), f"{rule.column} {rule.reason}") for rule in rules]
-    return rows.where(_any_broken(rules)).withColumn("reason", F.concat_ws("; ", *reasons))
+    reasons = ", ".join(f"if({rule.broken}, '{rule.column} {rule.reason}', NULL)" for rule in rules)
+    return rows.where(_any_broken(rules)).selectExpr("*", f"concat_ws('; ', {reasons}) AS reason")
 
 
 def count_rejected(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, int]:
@@ -58,16 +58,10 @@ def count_rejected(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, int]:
 
 def violations(rows: DataFrame, rules: Sequence[Rule], *identifiers: str) -> DataFrame:
     """One row per row and rule broken: the `identifiers`, `column_name` and `reason`."""
-    checks = [
-        F.struct(
-            F.lit(rule.column).alias("column_name"),
-            F.lit(rule.reason).alias("reason"),
-            F.expr(rule.broken).alias("broken"),
-        )
-        for rule in rules
-    ]
-    offending = rows.where(_any_broken(rules))
-    return offending.select(*identifiers, F.inline(F.array(*checks))).where("broken").drop("broken")
+    checks = stack(
+        "column_name, reason, broken", [f"'{rule.column}', '{rule.reason}', {rule.broken}" for rule in rules]
+    )
+    return rows.where(_any_broken(rules)).selectExpr(*identifiers, checks).where("broken").drop("broken")
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -115,15 +109,8 @@ def orphans(children: Sequence[ChildTable], parent_keys: Mapping[str, DataFrame]
 
 
 def _foreign_values(child: ChildTable) -> DataFrame:
-    values = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            F.lit(parent).alias("parent"),
-            F.col(column).cast("bigint").alias("missing_value"),
-        )
-        for column, parent in child.parents.items()
-    ]
-    return child.rows.select(F.lit(child.name).alias("table_name"), F.inline(F.array(*values)))
+    values = [f"'{child.name}', '{name}', '{parent}', bigint({name})" for name, parent in child.parents.items()]
+    return child.rows.selectExpr(stack("table_name, column_name, parent, missing_value", values))
 
 
 def refuse_any(offending: DataFrame, error: type[DataError], problem: str) -> None:

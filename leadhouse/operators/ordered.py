@@ -201,4 +201,5 @@ def _number_pieces(
         further = F.col("_piece") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-    return rows.drop("_group", "_cuts")
+    # Filters do not pass a generator. One that did would inline every step into the next, tripling each time.
+    return rows.drop("_group", "_cuts").withColumn("_piece", F.explode(F.array("_piece")))

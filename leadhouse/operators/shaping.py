@@ -33,6 +33,11 @@ def labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
+def stack(columns: str, rows: Sequence[str]) -> str:
+    """A SQL generator that turns each input row into several. Each of `rows` lists a value per column."""
+    return f"stack({len(rows)}, {', '.join(rows)}) AS ({columns})"
+
+
 def no_rows_sql(ddl: str) -> str:
     """A query with the declared columns and no rows."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(ddl).items())

@@ -8,18 +8,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def column_order(columns: Sequence[str]) -> list[Column]:
-    return [F.asc_nulls_last(name) for name in columns]
+def window_sql(keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> str:
+    """The SQL window that sorts each key's rows by the `order` terms and then in the order of `columns`."""
+    tie_breaks = [f"{name} NULLS LAST" for name in columns if name not in keys]
+    return f"(PARTITION BY {', '.join(keys)} ORDER BY {', '.join([*order, *tie_breaks])})"
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = (), columns: Sequence[str] = ()
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), columns: Sequence[str] = ()
 ) -> DataFrame:
-    """The first row per key by `order`, cut down to the keys and `columns` if any are named.
+    """The first row per key by the SQL sort terms in `order`, cut down to the keys and any `columns`.
 
     Spark plans this as a group limit on both sides of the shuffle: each map task sends at most one row
     per key, so a key with billions of versions is no hotter than any other. Columns after the last
@@ -28,13 +30,12 @@ def keep_first(
     names = rows.columns
     wanted = [*keys, *columns] if columns else names
     deciding = names[: max(names.index(name) for name in columns) + 1] if columns else names
-    tie_breaks = column_order([name for name in deciding if name not in keys])
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, *tie_breaks))
-    return rows.withColumn("_place", place).where("_place = 1").selectExpr(*wanted)
+    place = f"row_number() OVER {window_sql(keys, order, deciding)} AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").selectExpr(*wanted)
 
 
 def _latest(rows: DataFrame, key: str, clock: str, columns: Sequence[str]) -> DataFrame:
-    return keep_first(rows.where(F.col(key).isNotNull()), [key], [F.desc_nulls_last(clock)], columns)
+    return keep_first(rows.where(f"{key} IS NOT NULL"), [key], [f"{clock} DESC NULLS LAST"], columns)
 
 
 def latest_lead_rows(leads: DataFrame, *columns: str) -> DataFrame:

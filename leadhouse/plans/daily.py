@@ -57,6 +57,12 @@ def _log_table(table_name: str) -> None:
     log.info("published %s", table_name)
 
 
+def _filled(counts: Sequence[BatchCounts]) -> list[TableSpec]:
+    """The tables for which a run staged any rows. The others' staging tables hold an earlier batch."""
+    names = {count.table_name for count in counts if count.staged}
+    return [spec for spec in STAGING if spec.name in names]
+
+
 class _Run:
     """The warehouse's first unfinished run."""
 
@@ -75,23 +81,16 @@ class _Run:
             self.spark, partial(self._stage_leads, leads), partial(self._stage_sales, sales), self._row_counts
         )
         counts = [*lead_counts, *sale_counts]
-        filled = {count.table_name for count in counts if count.staged}
-        self._report_orphans([spec for spec in STAGING if spec.name in filled])
+        if self.options.fail_on_orphans and self._report_orphans(_filled(counts)):
+            refuse_any(self._recorded(LOAD_ORPHANS), OrphanKeyError, f"{self.batch} breaks foreign keys")
         self._record(STAGED_RUNS, [(*count, before[count.table_name]) for count in counts])
 
     def publish(self, on_published: Callable[[str], None]) -> None:
         counts = self._recorded(STAGED_RUNS).take(len(STAGING))
-        filled = {count.table_name for count in counts if count.staged}
-
-        dimensions = [spec for spec in LABEL_STAGING if spec.name in filled]
-        in_parallel(self.spark, *(partial(publish_labels, self.warehouse, spec) for spec in dimensions))
-        for spec in dimensions:
-            on_published(spec.name)
-        for feed in (LEADS, SALES):
-            if feed.facts.name in filled:
-                publish_facts(self.warehouse, feed)
-                on_published(feed.facts.name)
-
+        filled = _filled(counts)
+        in_parallel(
+            self.spark, partial(self._write_tables, filled, on_published), partial(self._report_orphans, filled)
+        )
         after, outcome = self._row_counts(), []
         for count in counts:
             name = count.table_name
@@ -100,6 +99,16 @@ class _Run:
             outcome.append((name, count.extracted, count.rejected, inserted, overwritten, after[name]))
         self._record(LOAD_RUNS, outcome)
 
+    def _write_tables(self, filled: Sequence[TableSpec], on_published: Callable[[str], None]) -> None:
+        dimensions = [spec for spec in LABEL_STAGING if spec in filled]
+        in_parallel(self.spark, *(partial(publish_labels, self.warehouse, spec) for spec in dimensions))
+        for spec in dimensions:
+            on_published(spec.name)
+        for feed in (LEADS, SALES):
+            if feed.facts in filled:
+                publish_facts(self.warehouse, feed)
+                on_published(feed.facts.name)
+
     def _stage_leads(self, leads: DataFrame) -> list[BatchCounts]:
         counts, _ = stage_facts(self.warehouse, LEADS, leads, self.batch, self.options)
         cleaned = self.warehouse[LEADS.staging].read()
@@ -116,12 +125,12 @@ class _Run:
         labels = stage_labels(self.warehouse, dimension, cleaned, record_id) if facts.staged else 0
         return BatchCounts(dimension.name, labels, 0, labels)
 
-    def _report_orphans(self, filled: Sequence[TableSpec]) -> None:
-        """Check the staged facts against their parents as those will be once the run is published."""
+    def _report_orphans(self, filled: Sequence[TableSpec]) -> int:
+        """Record and count the staged facts' foreign keys that have no parent, stored or staged."""
         staged = {spec: self.warehouse[STAGING[spec]].read() for spec in filled}
         facts = [spec for spec in filled if spec.foreign_keys]
         if not facts:
-            return
+            return 0
 
         def keys_of(parent: TableSpec) -> DataFrame:
             frames = [self.warehouse[parent].read(), *([staged[parent]] if parent in staged else [])]
@@ -132,9 +141,7 @@ class _Run:
             [ChildTable.of(spec, staged[spec]) for spec in facts],
             {parent.name: keys_of(parent) for parent in parents},
         )
-        reported = self.warehouse[LOAD_ORPHANS].append(found.withColumn("run_no", F.lit(self.number)), self.batch)
-        if reported and self.options.fail_on_orphans:
-            refuse_any(self._recorded(LOAD_ORPHANS), OrphanKeyError, f"{self.batch} breaks foreign keys")
+        return self.warehouse[LOAD_ORPHANS].append(found.withColumn("run_no", F.lit(self.number)), self.batch)
 
     def _row_counts(self) -> dict[str, int]:
         return dict(self.warehouse.row_counts(STAGING).take(len(STAGING)))
@@ -204,9 +211,4 @@ def catch_up(
         )
         sizes = dict(totals)
         days.append((run_date, sizes[LEADS.facts.name], sizes[SALES.facts.name], *lead_marks, sales_mark))
-    return literal_rows(
-        spark,
-        days,
-        """run_date date, lead_rows bigint, sale_rows bigint, updated_mark timestamp_ntz,
-        created_mark timestamp_ntz, sales_mark date""",
-    )
+    return literal_rows(spark, days, f"run_date date, lead_rows bigint, sale_rows bigint, {extract.MARKS}")

@@ -15,7 +15,7 @@ from leadhouse.operators.merge import rows_without_keys
 from leadhouse.operators.shaping import complete_rows, literal_rows, union_all
 from leadhouse.operators.versions import current_customers, keep_first
 from leadhouse.plans.quarantine import screen
-from leadhouse.plans.setup import SOURCE_LISTS
+from leadhouse.plans.setup import SOURCE_LISTS, extend_calendar
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import materialize
 from leadhouse.session import in_parallel
@@ -73,7 +73,7 @@ def load_members(warehouse: Warehouse, dimension: TableSpec, members: DataFrame,
             rows_without_keys(needed, table.read(), key).withColumn("placeholder", F.lit(True)),
         ]
     )
-    batch = materialize(keep_first(candidates, key, [F.asc("placeholder")]))
+    batch = materialize(keep_first(candidates, key, ["placeholder"]))
     untouched = rows_without_keys(register.read(), batch, key)
     register.replace(untouched.unionByName(batch.where("placeholder").select(*key)))
     table.upsert(batch.drop("placeholder"))
@@ -115,3 +115,13 @@ def load_lookups(warehouse: Warehouse, source: Dataset) -> None:
         load_members(warehouse, dimension, source.read(SOURCE_LISTS[dimension]), needed)
 
     in_parallel(spark, *(partial(load, dimension) for dimension in LOOKUPS))
+
+
+def load_supporting_dimensions(warehouse: Warehouse, source: Dataset, batch: str) -> None:
+    """Load the six dimensions that the daily load does not derive, so that the facts' keys resolve."""
+    in_parallel(
+        warehouse.spark,
+        partial(load_lookups, warehouse, source),
+        partial(load_customers, warehouse, source.customers, source.leads, batch),
+        partial(extend_calendar, warehouse, source.sales),
+    )

@@ -26,6 +26,8 @@ LEAD_NAMES = {
 }
 SALE_NAMES = {"id": "sale_id"}
 
+MARKS = "updated_mark timestamp_ntz, created_mark timestamp_ntz, sales_mark date"
+
 
 class LeadMarks(NamedTuple):
     updated_at: datetime

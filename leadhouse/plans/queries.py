@@ -18,7 +18,7 @@ from leadhouse import schema
 from leadhouse.functions.call_time import call_time_category
 from leadhouse.functions.leads import lead_type_or_default
 from leadhouse.operators.merge import merge_actions
-from leadhouse.operators.shaping import union_all
+from leadhouse.operators.shaping import literal_rows, union_all
 from leadhouse.operators.versions import current_leads, latest_lead_rows
 from leadhouse.plans import (
     cleaning,
@@ -50,6 +50,12 @@ def daily_load(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> D
     return runs.where(F.col("table_name").isin(schema.FCT_LEADS.name, schema.FCT_SALES.name))
 
 
+def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that one full load inserts into and overwrites in each of its four tables."""
+    counts = daily.run_daily_load(spark, data_dir, Warehouse.scratch(spark).root)
+    return counts.select("table_name", "inserted", "overwritten", "total_rows")
+
+
 class _DrillStop(Exception):
     """Stops a load on purpose."""
 
@@ -87,6 +93,17 @@ def _facts_after_loads(spark: SparkSession, feed: facts.Feed, *sources: DataFram
     return warehouse[feed.facts].read()
 
 
+def high_water_marks(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
+    """The three marks from which the load after the first would go on."""
+    source = Dataset(spark, data_dir)
+    lead_facts, sale_facts = in_parallel(
+        spark,
+        partial(_facts_after_loads, spark, facts.LEADS, imported_through(source.leads, go_live)),
+        partial(_facts_after_loads, spark, facts.SALES, imported_through(source.sales, go_live)),
+    )
+    return literal_rows(spark, [(*extract.lead_marks(lead_facts), extract.sales_mark(sale_facts))], extract.MARKS)
+
+
 def extract_leads(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The new and changed lead rows that the load after the first would extract."""
     leads = Dataset(spark, data_dir).leads

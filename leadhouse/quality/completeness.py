@@ -9,7 +9,8 @@ from leadhouse.functions.amounts import amount_or_zero, sum_or_zero
 from leadhouse.functions.dates import BEGINNING, days_between, month_of, wall_clock
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.ordered import OrderedGroups, max_before
-from leadhouse.operators.shaping import complete_rows
+from leadhouse.operators.quantiles import distribution, percentile
+from leadhouse.operators.shaping import complete_rows, labelled
 from leadhouse.operators.versions import keep_first, latest_sale_rows
 
 
@@ -59,7 +60,7 @@ def reconcile_sales(sales: DataFrame) -> DataFrame:
     )
     marks = _daily_marks(rows, mark=F.to_date("date_of_reservation").cast("timestamp_ntz"))
     extracted = rows.join(marks, "imported_on").where("date_of_reservation > mark").select(rows.columns)
-    loaded = keep_first(extracted, ["id"], [F.asc("imported_on")], compared).select("id", figures.alias("loaded"))
+    loaded = keep_first(extracted, ["id"], ["imported_on"], compared).select("id", figures.alias("loaded"))
     source = latest_sale_rows(rows, "date_of_reservation", *compared).select(
         "id", month_of("date_of_reservation").alias("reservation_month"), figures.alias("source")
     )
@@ -77,3 +78,35 @@ def reconcile_sales(sales: DataFrame) -> DataFrame:
             sum_or_zero("loaded.unit_value").alias("loaded_value"),
         )
     )
+
+
+def import_delays(leads: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per table and import month, the days that a lead change or a reservation took to first arrive.
+
+    A daily load expects at most one. The percentiles say how far behind its marks it would have to look.
+    """
+    events = labelled(
+        "table_name",
+        {
+            "raw_leads": leads.selectExpr("id", "coalesce(updated_at, created_at) AS happened_at", "imported_on"),
+            "raw_sales": sales.selectExpr("id", "date_of_reservation AS happened_at", "imported_on"),
+        },
+    )
+    arrivals = (
+        complete_rows(events, "id")
+        .where(F.col("happened_at") > wall_clock(BEGINNING))
+        .groupBy("table_name", "id", "happened_at")
+        .agg(F.min("imported_on").alias("arrived_on"))
+        .withColumn("import_month", month_of("arrived_on"))
+    )
+    groups = ["table_name", "import_month"]
+    return (
+        distribution(arrivals, groups, days_between("happened_at", "arrived_on"))
+        .groupBy(*groups)
+        .agg(
+            F.sum("copies").alias("arrivals"),
+            sum_or_zero(F.when(F.col("value") > 1, F.col("copies"))).alias("late"),
+            *[percentile(percent).alias(f"p{percent}_days") for percent in (50, 95, 99)],
+            F.max("value").alias("max_days"),
+        )
+    )

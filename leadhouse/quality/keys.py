@@ -13,7 +13,7 @@ from leadhouse.errors import OrphanKeyError
 from leadhouse.functions.dates import date_key
 from leadhouse.functions.leads import id_or_unknown, lead_type_or_default
 from leadhouse.operators.constraints import ChildTable, duplicate_keys, orphans, refuse_any, violations
-from leadhouse.operators.shaping import complete_rows, labelled, union_all
+from leadhouse.operators.shaping import complete_rows, labelled
 from leadhouse.plans.facts import LEADS, SALES
 from leadhouse.plans.quarantine import screen
 from leadhouse.plans.setup import STARTER_DAYS, calendar

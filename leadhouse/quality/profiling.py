@@ -11,6 +11,7 @@ from leadhouse.functions.amounts import percent_up
 from leadhouse.functions.dates import month_number, month_of
 from leadhouse.functions.leads import lead_type_or_default
 from leadhouse.operators.sampling import stratified_sample
+from leadhouse.operators.shaping import stack
 from leadhouse.operators.versions import current_leads
 
 
@@ -20,15 +21,12 @@ def profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     NaN counts as missing. Empty text, zero and false are values.
     """
     types = {name: kind for name, kind in rows.dtypes if name not in by}
-    filled = [
-        F.expr(f"count({f'nanvl(`{name}`, NULL)' if kind in ('float', 'double') else f'`{name}`'}) AS `{name}`")
-        for name, kind in types.items()
-    ]
-    per_column = ", ".join(f"'{name}', '{kind}', _rows, `{name}`" for name, kind in types.items())
-    counts = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *filled)
-    return counts.selectExpr(
-        *by, f"stack({len(types)}, {per_column}) AS (column_name, data_type, row_count, non_null)"
+    values = {name: f"nanvl({name}, NULL)" if kind == "double" else name for name, kind in types.items()}
+    counts = rows.groupBy(*by).agg(
+        F.count("*").alias("_rows"), *[F.expr(f"count({value}) AS {name}") for name, value in values.items()]
     )
+    per_column = [f"'{name}', '{kind}', _rows, {name}" for name, kind in types.items()]
+    return counts.selectExpr(*by, stack("column_name, data_type, row_count, non_null", per_column))
 
 
 def null_rate_drift(rows: DataFrame, baseline_months: int = 3, tolerance_percent: int = 10) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadhouse.operators.shaping import labelled
+from leadhouse.plans.daily import run_daily_load
+from leadhouse.plans.dimensions import load_supporting_dimensions
 from leadhouse.quality import completeness, consistency, keys, profiling
 from leadhouse.sources.dataset import Dataset
 from leadhouse.sources.warehouse import Warehouse
@@ -43,6 +45,14 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, fail: bool = False) -
     return keys.source_orphans(Dataset(spark, data_dir), fail=fail)
 
 
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key violations that remain in a warehouse once all ten of its tables are loaded."""
+    warehouse = Warehouse.scratch(spark).create()
+    load_supporting_dimensions(warehouse, Dataset(spark, data_dir), "audit")
+    run_daily_load(spark, data_dir, warehouse.root)
+    return keys.audit_warehouse(warehouse)
+
+
 def validate_source_rows(spark: SparkSession, data_dir: str, refuse_batch: bool = False) -> DataFrame:
     """Every source row and column that the warehouse would refuse, with the reason."""
     return keys.validate_sources(Warehouse.scratch(spark), Dataset(spark, data_dir), "validation", refuse_batch)
@@ -68,3 +78,9 @@ def missed_lead_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales that daily appends never load, and edits that they never apply, by month."""
     return completeness.reconcile_sales(Dataset(spark, data_dir).sales)
+
+
+def import_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days lead changes and reservations take to reach the source tables, month by month."""
+    source = Dataset(spark, data_dir)
+    return completeness.import_delays(source.leads, source.sales)

@@ -31,7 +31,7 @@ def call_list(leads: DataFrame, sales: DataFrame) -> DataFrame:
     chosen = keep_first(
         complete_rows(rows, "customer_id").where(refuses | is_callable),
         ["customer_id"],
-        [refuses.desc(), F.desc_nulls_last("created_at"), F.desc("lead_id")],
+        ["do_not_call IS TRUE DESC", "created_at DESC NULLS LAST", "lead_id DESC"],
     )
     calls = chosen.where(~refuses).select(
         "customer_id",

@@ -60,6 +60,7 @@ class Table:
             "primary_key": list(self.spec.key),
             "required": list(self.spec.required),
             "foreign_keys": {column: parent.name for column, parent in self.spec.foreign_keys.items()},
+            "slicing": self.spec.slicing,
         }
         if not self.folder.has(DECLARATION_FILE):
             self.folder.write_text(DECLARATION_FILE, json.dumps(declaration, indent=2))

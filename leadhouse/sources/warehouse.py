@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from leadhouse.operators.shaping import literal_rows, no_rows_sql, union_all
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import work_folder
 from leadhouse.sources.folders import Folder
-from leadhouse.sources.tables import Table
+from leadhouse.sources.tables import DECLARATION_FILE, Table
 
 NAMESPACES = ("source", "staging", "warehouse", "audit")
 
@@ -72,6 +73,15 @@ class Warehouse:
             view = f"`{prefix}_{spec.namespace}`.{spec.name}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {stored if folders else no_rows_sql(spec.ddl)}")
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of all stored tables that no new read will use. Expiring them is left to the operator."""
+        root, folders = Folder(self.spark, self.root), []
+        for found in root.glob(f"*/*/{DECLARATION_FILE}"):
+            namespace, name, _ = found.split("/")
+            table = self[TableSpec(namespace, name, ddl="", slicing=json.loads(root.read_text(found))["slicing"])]
+            folders += [f"{table.folder.path}/{folder}" for folder in table.superseded_folders()]
+        return folders
+
     def row_counts(self, specs: Iterable[TableSpec]) -> DataFrame:
         """`table_name` and `row_count` of each table, from the Parquet footers."""
         specs = list(specs)

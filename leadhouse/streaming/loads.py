@@ -45,7 +45,7 @@ def _upsert_leads(warehouse: Warehouse, leads: DataFrame, batch: str) -> None:
 
 def _append_sales(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
     accepted = screen(sales, cleaning.SALE_RULES, warehouse[schema.REJECTED_SALES], batch)
-    first_seen = keep_first(accepted, ["id"], [F.asc("imported_on")])
+    first_seen = keep_first(accepted, ["id"], ["imported_on"])
     warehouse[schema.FCT_SALES].append_new(materialize(cleaning.sale_facts(cleaning.clean_sales(first_seen))))
 
 
