@@ -12,40 +12,60 @@ from pyspark.sql import functions as F
 from leadhouse.functions.call_time import UNKNOWN, WISHED_HOURS, call_wish, has_unknown_wording
 from leadhouse.functions.text import SPACE_CLASS, plain_letters
 from leadhouse.models.store import ModelStore
-from leadhouse.operators.shaping import literal_rows, union_all
+from leadhouse.operators.shaping import literal_rows
+from leadhouse.operators.versions import keep_first
 from leadhouse.reports.calls import phrase_counts
 from leadhouse.scratch import materialize
 
-# Phrases that the rules keep as contact details teach the last category: no wish at all.
 CATEGORIES = (*WISHED_HOURS, UNKNOWN)
-GRAM_SIZES = (2, 3, 4)
+GRAM_SIZES = (3, 4)
 HASHED_FEATURES = 1 << 14
+# How far one text is expected to move the log odds. The penalty follows from it, and fades as data grow.
+TYPICAL_EFFECT = 4.0
 MIN_CONFIDENCE = 0.6
 HELD_OUT_SHARE = 0.2
 
 
 def _grams(text: str) -> Column:
-    """Every run of a few characters in the whole text. A misspelled word keeps most of them."""
+    """Every run of three or four characters in the whole text, also with one inner character skipped.
+
+    A word with a letter missing, added or wrong thus shares nearly all its runs with the right spelling.
+    """
     padded = F.concat(F.lit(" "), F.regexp_replace(plain_letters(text), f"{SPACE_CLASS}+", " "), F.lit(" "))
-    return F.concat(*[F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))")) for size in GRAM_SIZES])
 
+    def runs(size: int) -> Column:
+        return F.array_distinct(F.regexp_extract_all(padded, F.lit(f"(?=(.{{{size}}}))")))
+
+    def skipping(size: int, place: int) -> Column:
+        return F.transform(runs(size + 1), lambda run: F.overlay(run, F.lit(""), place, 1))
+
+    skips = [skipping(size, place) for size in GRAM_SIZES for place in range(2, size + 1)]
+    return F.concat(*map(runs, GRAM_SIZES), *skips)
+
+
+def _with_words(phrases: DataFrame) -> DataFrame:
+    """Each phrase once as a whole and once per distinct word, as `text`."""
+    words = F.array_remove(F.split("phrase", f"(?:{SPACE_CLASS}|,)++"), "")
+    return phrases.withColumn("text", F.explode(F.array_union(F.array("phrase"), words)))
 
-def fit_phrases(labelled: DataFrame) -> PipelineModel:
-    """Multinomial logistic regression on rows of `phrase`, `category` and `lead_count`.
 
-    It has no intercept, so a phrase unlike any that was seen gets even odds and not the commonest category.
+def fit_phrases(known: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression on rows of `phrase` and `lead_count`, as the rules label them.
+
+    The rules also label each word alone, which teaches that "morning please" owes nothing to "please".
+    There is no intercept, so a text unlike any that was seen gets even odds.
     """
-    # A blank phrase per category makes the model know them all, whichever the history has.
-    blanks = literal_rows(
-        labelled.sparkSession,
-        [("", category, 1) for category in CATEGORIES],
-        "phrase string, category string, lead_count bigint",
-    )
-    rows = union_all([labelled, blanks.coalesce(1)]).select(
-        _grams("phrase").alias("grams"),
-        (F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1).alias("label"),
-        F.sqrt("lead_count").alias("weight"),
+    labelled = (
+        _with_words(known)
+        .groupBy("text")
+        .agg(F.sqrt(F.sum("lead_count")).alias("weight"))
+        .withColumn("category", F.coalesce(call_wish("text"), F.lit(UNKNOWN)))
     )
+    # A blank text per category makes the model know them all, whichever the history has.
+    blanks = [("", 1.0, category) for category in CATEGORIES]
+    rows = labelled.union(literal_rows(known.sparkSession, blanks, "text string, weight double, category string"))
+    label = F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1
+    rows = materialize(rows.select(_grams("text").alias("grams"), label.alias("label"), "weight").hint("rebalance"))
     stages = [
         HashingTF(inputCol="grams", outputCol="present", numFeatures=HASHED_FEATURES, binary=True),
         Normalizer(inputCol="present", outputCol="features"),
@@ -53,7 +73,7 @@ def fit_phrases(labelled: DataFrame) -> PipelineModel:
             family="multinomial",
             weightCol="weight",
             fitIntercept=False,
-            regParam=0.0005,
+            regParam=1 / (TYPICAL_EFFECT**2 * rows.agg(F.sum("weight")).first()[0]),
             standardization=False,
             maxIter=50,
             tol=1e-3,
@@ -63,28 +83,33 @@ def fit_phrases(labelled: DataFrame) -> PipelineModel:
 
 
 def suggest_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
-    """Add each phrase's `best_guess` and `confidence`, and a `time_to_call` that is NA when in doubt."""
-    guess = F.get(F.lit(list(CATEGORIES)), F.col("prediction").cast("int"))
-    confidence = F.array_max(vector_to_array(F.col("probability")))
-    return model.transform(phrases.withColumn("grams", _grams("phrase"))).select(
-        *phrases.columns,
-        guess.alias("best_guess"),
-        confidence.alias("confidence"),
-        F.when(confidence >= MIN_CONFIDENCE, guess).otherwise(UNKNOWN).alias("time_to_call"),
-    )
+    """Add each phrase's `best_guess` of a wish, its `confidence`, and a `time_to_call` that is NA in doubt.
+
+    A phrase is judged as a whole or, failing that, by its most telling word, which a long note would drown.
+    """
+    odds = F.slice(vector_to_array(F.col("probability")), 1, len(WISHED_HOURS))
+    guesses = model.transform(_with_words(phrases).withColumn("grams", _grams("text"))).withColumn("odds", odds)
+    confidence = F.array_max("odds")
+    best = F.element_at(F.lit(list(CATEGORIES)), F.array_position("odds", confidence).cast("int"))
+    guesses = guesses.select(*phrases.columns, best.alias("best_guess"), confidence.alias("confidence"), "text")
+    is_sure = f"confidence >= {MIN_CONFIDENCE}"
+    chosen = keep_first(guesses, ["phrase"], [f"text = phrase AND {is_sure} DESC", "confidence DESC"])
+    return chosen.drop("text").withColumn("time_to_call", F.expr(f"if({is_sure}, best_guess, '{UNKNOWN}')"))
 
 
 def classify_unknown_phrases(leads: DataFrame, store: ModelStore) -> DataFrame:
     """Learn from the phrases that the rules classify, and suggest a category for each that they do not.
 
-    Work is per distinct phrase. A trial model's accuracy on held-out phrases is stored with the final one.
+    Work is per distinct phrase. Accuracy is measured on a held-out share of the phrases that only one lead
+    used, since unusual phrases are what the model is for.
     """
     category = F.coalesce(call_wish("phrase"), F.when(~has_unknown_wording(F.col("phrase")), UNKNOWN))
     phrases = materialize(phrase_counts(leads).where("phrase != ''").withColumn("category", category))
     labelled = phrases.where("category IS NOT NULL")
 
-    held_out = F.abs(F.xxhash64("phrase") / 2.0**63) < HELD_OUT_SHARE
-    trial = suggest_categories(fit_phrases(labelled.where(~held_out)), labelled.where(held_out))
-    store.report(trial.selectExpr("count(*) AS phrase_count", "avg(int(best_guess = category)) AS accuracy"))
-    store.save(fit_phrases(labelled))
-    return suggest_categories(store.load(), phrases.where("category IS NULL").drop("category"))
+    held_out = (F.col("lead_count") == 1) & (F.abs(F.xxhash64("phrase") / 2.0**63) < HELD_OUT_SHARE)
+    store.save(fit_phrases(labelled.where(~held_out)))
+    model = store.load()
+    trial = suggest_categories(model, labelled.where(held_out))
+    store.report(trial.selectExpr("count(*) AS phrase_count", "avg(int(time_to_call = category)) AS accuracy"))
+    return suggest_categories(model, phrases.where("category IS NULL").drop("category"))

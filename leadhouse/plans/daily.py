@@ -58,7 +58,7 @@ def _log_table(table_name: str) -> None:
 
 
 def _filled(counts: Sequence[BatchCounts]) -> list[TableSpec]:
-    """The tables for which a run staged any rows. The others' staging tables hold an earlier batch."""
+    """The tables for which a run staged any rows. The others' staging tables may hold an earlier batch."""
     names = {count.table_name for count in counts if count.staged}
     return [spec for spec in STAGING if spec.name in names]
 
@@ -122,7 +122,8 @@ class _Run:
     def _stage_labels(
         self, dimension: TableSpec, cleaned: DataFrame, record_id: str, facts: BatchCounts
     ) -> BatchCounts:
-        labels = stage_labels(self.warehouse, dimension, cleaned, record_id) if facts.staged else 0
+        has_rows = facts.extracted > facts.rejected
+        labels = stage_labels(self.warehouse, dimension, cleaned, record_id) if has_rows else 0
         return BatchCounts(dimension.name, labels, 0, labels)
 
     def _report_orphans(self, filled: Sequence[TableSpec]) -> int:

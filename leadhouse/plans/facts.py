@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from leadhouse import schema
 from leadhouse.errors import DuplicateKeyError
 from leadhouse.operators.constraints import Rule, accepted_rows, count_rejected, refuse_any
-from leadhouse.operators.merge import rows_with_keys
+from leadhouse.operators.merge import rows_with_keys, rows_without_keys
 from leadhouse.operators.versions import latest_lead_rows, latest_sale_rows
 from leadhouse.plans import cleaning, extract
 from leadhouse.plans.quarantine import screen
@@ -84,7 +84,7 @@ SALES = Feed(
 
 
 class BatchCounts(NamedTuple):
-    """Rows on their way to one table: read, refused, and left after keeping one per key."""
+    """Rows on their way to one table: read, refused, and left to be written."""
 
     table_name: str
     extracted: int
@@ -97,7 +97,7 @@ def stage_facts(
 ) -> tuple[BatchCounts, DataFrame]:
     """Extract, screen and clean a batch into the staging table. Returns its counts and accepted rows.
 
-    A batch without accepted rows leaves the staging table as it is.
+    An append-only table's stored keys are left out. A batch without accepted rows leaves the staging table as it is.
     """
     stored, staging = warehouse[feed.facts].read(), warehouse[feed.staging]
     rows = feed.select_new(source, stored)
@@ -105,16 +105,22 @@ def stage_facts(
     extracted, rejected = count_rejected(rows, feed.rules)
 
     def stage() -> int:
-        return staging.replace(feed.prepare(accepted, options.null_text)) if extracted > rejected else 0
+        if extracted == rejected:
+            return 0
+        prepared = feed.prepare(accepted, options.null_text)
+        if feed.append_only:
+            key = feed.facts.key
+            repeated = rows_with_keys(stored.select(*key), accepted.select("id").distinct().toDF(*key), key)
+            if options.fail_on_stored_sales:
+                refuse_any(repeated, DuplicateKeyError, f"{feed.facts.name} already holds keys of batch {batch}")
+            prepared = rows_without_keys(prepared, repeated, key)
+        return staging.replace(prepared)
 
     def quarantine() -> None:
         if rejected:
             screen(rows, feed.rules, warehouse[feed.quarantine], batch, options.fail_on_invalid_rows)
 
     staged, _ = in_parallel(warehouse.spark, stage, quarantine)
-    if staged and feed.append_only and options.fail_on_stored_sales:
-        repeated = rows_with_keys(stored.select(*feed.facts.key), staging.read(), feed.facts.key)
-        refuse_any(repeated, DuplicateKeyError, f"{feed.facts.name} already holds keys of batch {batch}")
     return BatchCounts(feed.facts.name, extracted, rejected, staged), accepted
 
 

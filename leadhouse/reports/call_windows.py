@@ -91,7 +91,8 @@ def _clock(pattern: str, nth: int = 0) -> Column:
     """The nth time in the pattern's first match: its `hour` as written, and its `half` of the day."""
     hour, minutes, half = (F.regexp_extract("_text", pattern, 3 * nth + group) for group in (1, 2, 3))
     value = hour.try_cast("int") + F.coalesce(minutes.try_cast("int"), F.lit(0)) / 60
-    return F.struct(value.alias("hour"), F.when(hour.startswith("0") & (half == ""), "am").otherwise(half).alias("half"))
+    half = F.when(hour.startswith("0") & (half == ""), "am").otherwise(half)
+    return F.struct(value.alias("hour"), half.alias("half"))
 
 
 def _hour(clock: str, morning_from: Column | int = EARLIEST_MORNING_HOUR) -> Column:

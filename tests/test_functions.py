@@ -93,5 +93,6 @@ def test_phone_layouts_share_one_key(spark):
 
 
 def test_normal_forms_of_text(spark):
-    assert evaluate(spark, "string", ["  A   b ", "a\tb", " ", None], text.normalised("x")) == ["a b", "a\tb", None, None]
+    names = ["  A   b ", "a\tb", " ", None]
+    assert evaluate(spark, "string", names, text.normalised("x")) == ["a b", "a\tb", None, None]
     assert evaluate(spark, "string", [" \n To  Night　\x1f"], text.phrase("x")) == ["to  night"]

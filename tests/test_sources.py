@@ -15,9 +15,10 @@ from tests.comparing import assert_same_rows
 
 RECORD = "id bigint, note string, amount double, flag boolean, at timestamp_ntz"
 HEADER = "id,note,amount,flag,at"
+JUST_PAST_MIDNIGHT = datetime(2022, 12, 1, microsecond=500_000)
 GOOD_LINES = {
     '1,"a, ""b""",-1.5,T,2022-12-01': (1, 'a, "b"', -1.5, True, december(1)),
-    '"2", back\\slash ,7,0,2022-12-01 10:00:00.5': (2, " back\\slash ", 7.0, False, datetime(2022, 12, 1, 10, 0, 0, 500000)),
+    '"2", back\\slash ,7,0,2022-12-01 00:00:00.5': (2, " back\\slash ", 7.0, False, JUST_PAST_MIDNIGHT),
     ',"",,,': (None,) * 5,
     '3,"' + 'x""' * 20_000 + '",,,': (3, 'x"' * 20_000, None, None, None),
 }
