@@ -107,6 +107,12 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     refuse_any(audit_warehouse(Warehouse(spark, args.warehouse)), DataError, "the warehouse breaks its keys")
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files that many appends have left. Run it while no job is writing."""
+    for table in Warehouse(spark, args.warehouse).stored_tables():
+        table.compact(args.max_parts)
+
+
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that later writes have replaced, for a retention job to expire."""
     for folder in Warehouse(spark, args.warehouse).superseded_folders():
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
     for streamer in (stream, command(_watch_csv, "folder", "warehouse")):
         streamer.add_argument("--every", help='keep running at an interval such as "5 minutes"')
     command(_audit, "warehouse")
+    command(_compact, "warehouse").add_argument("--max-parts", type=int, default=16)
     command(_superseded, "warehouse")
     query = command(_query, "source")
     query.add_argument("name", choices=named_queries(), metavar="name")

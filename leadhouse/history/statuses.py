@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadhouse.functions.amounts import whole_amount
 from leadhouse.functions.dates import seconds_between, wall_clock
 from leadhouse.functions.leads import is_open
-from leadhouse.operators.joins import as_of_join
+from leadhouse.operators.joins import as_of_join, look_up
 from leadhouse.operators.ordered import OrderedGroups, following, position, previous
 from leadhouse.operators.shaping import complete_rows
 from leadhouse.operators.spans import totals_per_step
@@ -77,7 +77,7 @@ def state_at_reservation(leads: DataFrame, sales: DataFrame) -> DataFrame:
         lead_timeline(leads, "user_id", "status_name", "budget")
         .withColumnRenamed("changed_at", "state_time")
         .withColumn("budget", whole_amount("budget"))
-        .join(sales.select("lead_id").distinct(), "lead_id", "left_semi")
+        .transform(look_up, sales.select("lead_id").distinct(), "lead_id", how="left_semi")
     )
     reservations = current_sales(sales, "lead_id", "date_of_reservation")
     credited = as_of_join(reservations, states, "lead_id", "sale_id", "date_of_reservation", "state_time")

@@ -36,24 +36,19 @@ def within(column: str, low: float, high: float) -> Rule:
     return Rule(column, "out_of_range", f"({value} <= {low!r}D OR {value} >= {high!r}D)")
 
 
-def _any_broken(rules: Sequence[Rule]) -> str:
+def any_broken(rules: Sequence[Rule]) -> str:
+    """The SQL condition that a row breaks at least one of the rules."""
     return " OR ".join(rule.broken for rule in rules)
 
 
 def accepted_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    return rows.where(f"NOT ({_any_broken(rules)})")
+    return rows.where(f"NOT ({any_broken(rules)})")
 
 
 def rejected_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The rows that break a rule, whole, with a `reason` that lists all they break."""
     reasons = ", ".join(f"if({rule.broken}, '{rule.column} {rule.reason}', NULL)" for rule in rules)
-    return rows.where(_any_broken(rules)).selectExpr("*", f"concat_ws('; ', {reasons}) AS reason")
-
-
-def count_rejected(rows: DataFrame, rules: Sequence[Rule]) -> tuple[int, int]:
-    """How many rows there are and how many of them break a rule. Reads only the checked columns."""
-    total, rejected = rows.selectExpr("count(*)", f"count_if({_any_broken(rules)})").first()
-    return total, rejected
+    return rows.where(any_broken(rules)).selectExpr("*", f"concat_ws('; ', {reasons}) AS reason")
 
 
 def violations(rows: DataFrame, rules: Sequence[Rule], *identifiers: str) -> DataFrame:
@@ -61,7 +56,7 @@ def violations(rows: DataFrame, rules: Sequence[Rule], *identifiers: str) -> Dat
     checks = stack(
         "column_name, reason, broken", [f"'{rule.column}', '{rule.reason}', {rule.broken}" for rule in rules]
     )
-    return rows.where(_any_broken(rules)).selectExpr(*identifiers, checks).where("broken").drop("broken")
+    return rows.where(any_broken(rules)).selectExpr(*identifiers, checks).where("broken").drop("broken")
 
 
 def duplicate_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse import schema
-from leadhouse.functions.leads import UNKNOWN_ID
+from leadhouse.functions.leads import UNKNOWN_ID, lead_type_or_default
 from leadhouse.operators.constraints import required
 from leadhouse.operators.merge import rows_without_keys
 from leadhouse.operators.shaping import complete_rows, literal_rows, union_all
-from leadhouse.operators.versions import current_customers, keep_first
+from leadhouse.operators.versions import current_customers, current_leads, keep_first
 from leadhouse.plans.quarantine import screen
 from leadhouse.plans.setup import SOURCE_LISTS, extend_calendar
 from leadhouse.schema import TableSpec
@@ -49,10 +49,19 @@ def publish_labels(warehouse: Warehouse, dimension: TableSpec) -> None:
     warehouse[dimension].upsert(warehouse[LABEL_STAGING[dimension]].read())
 
 
-def load_labels(warehouse: Warehouse, dimension: TableSpec, batch: DataFrame, record_id: str) -> None:
-    """Bring a type dimension up to date with one batch."""
-    if stage_labels(warehouse, dimension, batch, record_id):
-        publish_labels(warehouse, dimension)
+def load_lead_types(warehouse: Warehouse, leads: DataFrame) -> None:
+    """Take the type labels of a batch of lead source rows, of which each lead's latest counts."""
+    if not leads.isEmpty():
+        latest = current_leads(leads, "lead_type_id", "lead_type").withColumn("lead_type_id", lead_type_or_default())
+        stage_labels(warehouse, schema.DIM_LEAD_TYPE, latest, "lead_id")
+        publish_labels(warehouse, schema.DIM_LEAD_TYPE)
+
+
+def load_property_types(warehouse: Warehouse, sales: DataFrame) -> None:
+    """Take the type labels of a batch of sale source rows, of which every version counts."""
+    if not sales.isEmpty():
+        stage_labels(warehouse, schema.DIM_PROPERTY_TYPE, sales, "id")
+        publish_labels(warehouse, schema.DIM_PROPERTY_TYPE)
 
 
 def placeholders_of(dimension: TableSpec) -> TableSpec:

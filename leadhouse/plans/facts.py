@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadhouse import schema
 from leadhouse.errors import DuplicateKeyError
-from leadhouse.operators.constraints import Rule, accepted_rows, count_rejected, refuse_any
+from leadhouse.operators.constraints import Rule, accepted_rows, any_broken, refuse_any
 from leadhouse.operators.merge import rows_with_keys, rows_without_keys
 from leadhouse.operators.versions import latest_lead_rows, latest_sale_rows
 from leadhouse.plans import cleaning, extract
@@ -92,6 +93,26 @@ class BatchCounts(NamedTuple):
     staged: int
 
 
+class Extract(NamedTuple):
+    """The new source rows, how many they are, and how many of them break a rule."""
+
+    rows: DataFrame
+    row_count: int
+    rejected: int
+
+
+def extract_batch(feed: Feed, source: DataFrame, stored: DataFrame) -> Extract:
+    """Find the source rows that are new to the stored facts, in one pass over a few columns.
+
+    Spark cannot skip Parquet row groups by a zone-free timestamp. So this pass also finds the first import
+    day with a new row, and reading the whole rows then skips everything that was imported before it.
+    """
+    rows = feed.select_new(source, stored)
+    measures = ("count(*)", f"count_if({any_broken(feed.rules)})", "min(imported_on)")
+    row_count, rejected, first_import = rows.selectExpr(*measures).first()
+    return Extract(rows.where(F.col("imported_on") >= F.lit(first_import)), row_count, rejected)
+
+
 def stage_facts(
     warehouse: Warehouse, feed: Feed, source: DataFrame, batch: str, options: LoadOptions = LENIENT
 ) -> tuple[BatchCounts, DataFrame]:
@@ -100,9 +121,8 @@ def stage_facts(
     An append-only table's stored keys are left out. A batch without accepted rows leaves the staging table as it is.
     """
     stored, staging = warehouse[feed.facts].read(), warehouse[feed.staging]
-    rows = feed.select_new(source, stored)
+    rows, extracted, rejected = extract_batch(feed, source, stored)
     accepted = accepted_rows(rows, feed.rules)
-    extracted, rejected = count_rejected(rows, feed.rules)
 
     def stage() -> int:
         if extracted == rejected:

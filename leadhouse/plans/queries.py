@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from leadhouse import schema
 from leadhouse.functions.call_time import call_time_category
-from leadhouse.functions.leads import lead_type_or_default
 from leadhouse.operators.merge import merge_actions
 from leadhouse.operators.shaping import literal_rows, union_all
-from leadhouse.operators.versions import current_leads, latest_lead_rows
+from leadhouse.operators.versions import latest_lead_rows
 from leadhouse.plans import (
     cleaning,
     csv_import,
@@ -108,14 +107,14 @@ def extract_leads(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -
     """The new and changed lead rows that the load after the first would extract."""
     leads = Dataset(spark, data_dir).leads
     loaded = _facts_after_loads(spark, facts.LEADS, imported_through(leads, go_live))
-    return extract.project_leads(extract.new_leads(leads, loaded))
+    return extract.project_leads(facts.extract_batch(facts.LEADS, leads, loaded).rows)
 
 
 def extract_sales(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The sale rows that the load after the first would extract."""
     sales = Dataset(spark, data_dir).sales
     loaded = _facts_after_loads(spark, facts.SALES, imported_through(sales, go_live))
-    return extract.project_sales(extract.new_sales(sales, loaded))
+    return extract.project_sales(facts.extract_batch(facts.SALES, sales, loaded).rows)
 
 
 def classify_call_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +156,7 @@ def load_lead_type_dim(spark: SparkSession, data_dir: str, go_live: date = GO_LI
     source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     setup.copy_missing_lists(warehouse, source, [schema.DIM_LEAD_TYPE])
     for batch in split_at(source.leads, go_live):
-        leads = current_leads(batch, "lead_type_id", "lead_type")
-        typed = leads.withColumn("lead_type_id", lead_type_or_default())
-        dimensions.load_labels(warehouse, schema.DIM_LEAD_TYPE, typed, "lead_id")
+        dimensions.load_lead_types(warehouse, batch)
     return warehouse[schema.DIM_LEAD_TYPE].read()
 
 
@@ -168,7 +165,7 @@ def load_property_type_dim(spark: SparkSession, data_dir: str, go_live: date = G
     source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     setup.copy_missing_lists(warehouse, source, [schema.DIM_PROPERTY_TYPE])
     for batch in split_at(source.sales, go_live):
-        dimensions.load_labels(warehouse, schema.DIM_PROPERTY_TYPE, batch, "id")
+        dimensions.load_property_types(warehouse, batch)
     return warehouse[schema.DIM_PROPERTY_TYPE].read()
 
 

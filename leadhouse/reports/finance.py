@@ -115,7 +115,7 @@ def price_outliers(sales: DataFrame, spreads: int = 6, min_peers: int = 5) -> Da
         return materialize(groups.groupBy(*peers, *known).agg(median().alias(name)))
 
     deviation = F.abs(F.col("price") - F.col("median_price"))
-    centred = priced.join(medians(priced, F.col("price"), "median_price"), list(peers))
+    centred = look_up(priced, medians(priced, F.col("price"), "median_price"), *peers, how="inner")
     norms = medians(centred, deviation, "spread", "median_price").where("spread > 0")
     outliers = priced.join(norms, list(peers)).where(deviation > spreads * F.col("spread"))
     return outliers.select("sale_id", *peers, "price", "median_price", "spread")

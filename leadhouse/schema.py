@@ -40,10 +40,10 @@ class TableSpec:
 def by_id_range(column: str) -> str:
     """Slice by ranges of an id, so that the newest ids, which change most, are stored apart from the old.
 
-    A range holds 2**24 ids at first and widens to keep 64 ranges per doubling of the id. There are
-    therefore under 2,300 slices, however the ids are spread.
+    A range holds 2**18 ids at first and widens to keep 64 ranges per doubling of the id. There are
+    therefore at most 2,624 slices, however the ids are spread.
     """
-    width = f"greatest(24, length(bin({column})) - 7)"
+    width = f"greatest(18, length(bin({column})) - 7)"
     return f"CAST(shiftleft(shiftright({column}, {width}), {width}) AS string)"
 
 

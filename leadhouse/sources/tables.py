@@ -18,7 +18,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -53,6 +53,16 @@ class Table:
         self.spec = spec
         self.folder = Folder(spark, path)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Table:
+        """An existing table, as its own declaration describes it."""
+        declared = json.loads(Folder(spark, path).read_text(DECLARATION_FILE))
+        namespace, name = path.split("/")[-2:]
+        ddl = ", ".join(f"{column} {kind}" for column, kind in declared["columns"].items())
+        parents = {column: TableSpec(namespace, parent, ddl="") for column, parent in declared["foreign_keys"].items()}
+        key, required = tuple(declared["primary_key"]), tuple(declared["required"])
+        return cls(spark, TableSpec(namespace, name, ddl, key, required, parents, declared["slicing"]), path)
+
     def create(self) -> None:
         """Declare the table if it is new. An existing one must match, and keeps its rows."""
         declaration = {
@@ -110,6 +120,12 @@ class Table:
         slices = self.slices_of(rows) if slices is None else slices
         self.replace(merge.upsert(self.read(slices), rows, self.spec.key), slices)
 
+    def compact(self, max_parts: int) -> None:
+        """Rewrite as one part each slice that appends have left in more than `max_parts`."""
+        parts = Counter(part.slice for part in self._parts()[0] if part.slice)
+        scattered = {name for name, count in parts.items() if count > max_parts}
+        self.replace(self.read(scattered), scattered)
+
     def slices(self) -> set[str]:
         """The slices that have been written."""
         return {part.slice for part in self._parts()[0] if part.slice}
@@ -124,8 +140,11 @@ class Table:
         return [part.folder for part in self._parts()[0] if slices is None or part.slice in slices]
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that later writes replaced, which a retention job may expire."""
-        return [part.folder for part in self._parts()[1]]
+        """The subfolders that were replaced or left unfinished, which a retention job may expire."""
+        finished = self._finished_writes()
+        last = max(finished, default="")
+        abandoned = {write for write in self.folder.glob("[0-9]*") if write < last} - set(finished)
+        return sorted([*abandoned, *(part.folder for part in self._parts()[1])])
 
     def _read_folders(self, names: Collection[str]) -> DataFrame:
         if not names:
@@ -168,8 +187,12 @@ class Table:
 
         rows, layout = conform(rows, self.spec.ddl), []
         if self.spec.slicing:
-            rows = rows.withColumn("slice", F.expr(self.spec.slicing)).hint("rebalance", "slice")
-            layout = ["slice"]
+            name = F.expr(self.spec.slicing)
+            if slices:
+                # A stray row would open a folder that hides all the other rows of its slice.
+                stray = F.raise_error(f"a row for {self.spec.name} lies outside the slices being replaced")
+                name = F.when(name.isin(sorted(slices)), name).otherwise(stray)
+            rows, layout = rows.withColumn("slice", name).hint("rebalance", "slice"), ["slice"]
         path = f"{self.folder.path}/{write}"
         return write_counted(
             rows, lambda writer: writer.options(**MARK_SUCCESS).parquet(path, "append", layout)

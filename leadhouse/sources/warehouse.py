@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -73,14 +72,14 @@ class Warehouse:
             view = f"`{prefix}_{spec.namespace}`.{spec.name}"
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {stored if folders else no_rows_sql(spec.ddl)}")
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that any job has created here."""
+        declarations = Folder(self.spark, self.root).glob(f"*/*/{DECLARATION_FILE}")
+        return [Table.open(self.spark, f"{self.root}/{found.rpartition('/')[0]}") for found in declarations]
+
     def superseded_folders(self) -> list[str]:
         """The folders of all stored tables that no new read will use. Expiring them is left to the operator."""
-        root, folders = Folder(self.spark, self.root), []
-        for found in root.glob(f"*/*/{DECLARATION_FILE}"):
-            namespace, name, _ = found.split("/")
-            table = self[TableSpec(namespace, name, ddl="", slicing=json.loads(root.read_text(found))["slicing"])]
-            folders += [f"{table.folder.path}/{folder}" for folder in table.superseded_folders()]
-        return folders
+        return [f"{table.folder.path}/{name}" for table in self.stored_tables() for name in table.superseded_folders()]
 
     def row_counts(self, specs: Iterable[TableSpec]) -> DataFrame:
         """`table_name` and `row_count` of each table, from the Parquet footers."""

@@ -30,6 +30,7 @@ def test_a_day_of_operating_the_warehouse(warehouse, awkward_dir, capsys):
     assert main(["refresh-months", *folders]) == 0
     assert not warehouse[MONTHLY_SALES].read().isEmpty()
 
+    assert main(["compact", warehouse.root, "--max-parts", "1"]) == 0
     capsys.readouterr()
     assert main(["superseded", warehouse.root]) == 0
     assert f"{warehouse.root}/warehouse/fct_sales/00000001-" in capsys.readouterr().out

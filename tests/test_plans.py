@@ -6,9 +6,10 @@ from leadhouse import schema
 from leadhouse.operators import merge
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.versions import current_leads, keep_first
-from leadhouse.plans import extract
+from leadhouse.plans import extract, facts
 from leadhouse.reports.funnel import leads_with_sales
 from leadhouse.sources.dataset import Dataset
+from tests.building import december, source_frame
 
 
 def plan_of(rows):
@@ -30,6 +31,17 @@ def test_the_marks_reach_the_source_scan(spark, warehouse, awkward_dir):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(date_of_reservation,", plan_of(sales))
 
 
+def test_an_incremental_extract_skips_the_files_of_earlier_imports(spark, tmp_path):
+    for day in (1, 2, 3):
+        rows = [{"id": n, "updated_at": december(day), "imported_on": december(day).date()} for n in range(10)]
+        source_frame(spark, "raw_leads", rows).write.mode("append").parquet(str(tmp_path / "raw_leads.parquet"))
+    leads = Dataset(spark, str(tmp_path)).leads
+    batch = facts.extract_batch(facts.LEADS, leads, stored=leads.where("day(updated_at) < 3"))
+    assert len(batch.rows.collect()) == batch.row_count == 10
+    scan = batch.rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 10
+
+
 def test_versions_are_reduced_before_their_one_shuffle_and_later_columns_are_not_read(spark, awkward_dir):
     plan = plan_of(current_leads(Dataset(spark, awkward_dir).leads, "customer_id"))
     after_shuffle, before_shuffle = plan.split("Exchange")

@@ -57,6 +57,26 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, notes):
     assert_same_rows(table.read(), [(1, "a")])
     table.append(notes((3, "c")))
     assert_same_rows(table.read(), [(1, "a"), (3, "c")])
+    assert "00000009-all" in table.superseded_folders()
+
+
+def test_compaction_merges_only_slices_with_many_parts(warehouse, notes):
+    table, rows = warehouse[NOTES], [(FAR, "alone"), (1, "a"), (2, "b"), (3, "c")]
+    for row in rows:
+        table.append(notes(row))
+    alone = table.live_folders({str(FAR)})
+    (found,) = warehouse.stored_tables()
+    found.compact(max_parts=2)
+    assert table.live_folders() == [*alone, "00000005-slices/slice=0"]
+    assert_same_rows(table.read(), rows)
+
+
+def test_a_row_outside_the_named_slices_is_refused(warehouse, notes):
+    table = warehouse[NOTES]
+    table.append(notes((FAR, "a")))
+    with pytest.raises(Exception, match="outside the slices"):
+        table.replace(notes((FAR + 1, "b")), {"0"})
+    assert_same_rows(table.read(), [(FAR, "a")])
 
 
 def test_a_repeated_batch_is_not_doubled(warehouse, notes):
@@ -77,7 +97,7 @@ def test_a_table_declared_differently_is_not_written(warehouse, notes):
 
 def test_scattered_ids_fall_in_a_bounded_number_of_slices(spark, warehouse):
     scattered = spark.range(500_000).selectExpr("shiftright(xxhash64(id), int(id % 64)) AS id")
-    assert 2000 < len(warehouse[NOTES].slices_of(scattered)) < 2300
+    assert len(warehouse[NOTES].slices_of(scattered)) == 2624
 
 
 def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
