@@ -64,4 +64,5 @@ def call_time_category(column: str) -> Column:
 def has_unknown_wording(lowered: Column) -> Column:
     """True for a lower-cased text that has words, none of which is a keyword."""
     keywords = ANYTIME_WORDS + MORNING_WORDS + EVENING_WORDS + MAIL_WORDS
-    return ~_mentions(lowered, keywords) & lowered.rlike(WORD_CHARACTER)
+    # One pattern, because a filter computes `lowered` anew for every test that it makes.
+    return ~lowered.rlike("|".join(keywords)) & lowered.rlike(WORD_CHARACTER)

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from leadhouse.operators.merge import rows_with_keys
 from leadhouse.operators.versions import latest_lead_rows, window_sql
 from leadhouse.sources.dataset import imported_after, split_at
 
@@ -16,10 +17,11 @@ def lead_changes(leads: DataFrame, since: date) -> DataFrame:
     `changed_columns` names what differs. A row that is merely sent again, or an older version that
     arrives late, is no change.
     """
-    before, arrived = map(latest_lead_rows, split_at(leads, since))
+    earlier, later = split_at(leads, since)
+    before = latest_lead_rows(rows_with_keys(earlier, later.select("id").distinct(), ["id"]))
     compared = [name for name in leads.columns if name != "imported_on"]
     # At most two rows per lead remain: its earlier state and the best of its new rows.
-    contenders = before.join(arrived.select("id"), "id", "left_semi").unionByName(arrived)
+    contenders = before.unionByName(latest_lead_rows(later))
     newest_first = window_sql(["id"], ["updated_at DESC NULLS LAST"], leads.columns)
     ranked = contenders.selectExpr(
         "*",

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from leadhouse.functions.amounts import whole_amount
 from leadhouse.functions.dates import seconds_between, wall_clock
 from leadhouse.functions.leads import is_open
-from leadhouse.operators.joins import as_of_join, look_up
+from leadhouse.operators.joins import as_of_join
 from leadhouse.operators.ordered import OrderedGroups, following, position, previous
 from leadhouse.operators.shaping import complete_rows
 from leadhouse.operators.spans import totals_per_step
-from leadhouse.operators.versions import current_sales, dated_lead_rows, keep_first, lead_timeline
+from leadhouse.operators.versions import current_sales, dated_lead_rows, keep_first, lead_timeline, sold_lead_rows
 
 
 def _timelines(rows: DataFrame) -> OrderedGroups:
@@ -74,10 +74,9 @@ def status_transitions(leads: DataFrame) -> DataFrame:
 def state_at_reservation(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """For each sale, the agent, status and budget that its lead had at the moment of reservation."""
     states = (
-        lead_timeline(leads, "user_id", "status_name", "budget")
+        lead_timeline(sold_lead_rows(leads, sales), "user_id", "status_name", "budget")
         .withColumnRenamed("changed_at", "state_time")
         .withColumn("budget", whole_amount("budget"))
-        .transform(look_up, sales.select("lead_id").distinct(), "lead_id", how="left_semi")
     )
     reservations = current_sales(sales, "lead_id", "date_of_reservation")
     credited = as_of_join(reservations, states, "lead_id", "sale_id", "date_of_reservation", "state_time")

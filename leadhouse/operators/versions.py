@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadhouse.operators.merge import rows_with_keys
+
 
 def window_sql(keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> str:
     """The SQL window that sorts each key's rows by the `order` terms and then in the order of `columns`."""
@@ -63,6 +65,11 @@ def current_customers(customers: DataFrame, *columns: str) -> DataFrame:
     return _latest(customers, "customer_id", "imported_on", columns)
 
 
+def sold_lead_rows(leads: DataFrame, sales: DataFrame) -> DataFrame:
+    """The source rows of the few leads that a sale row names, so that the others need not be sorted."""
+    return rows_with_keys(leads, sales.selectExpr("lead_id AS id").distinct(), ["id"])
+
+
 def dated_lead_rows(leads: DataFrame) -> DataFrame:
     """The source rows that can be placed in time, with `lead_id` and `changed_at`."""
     dated = leads.withColumn("changed_at", F.coalesce("updated_at", "created_at"))

@@ -9,7 +9,11 @@ WITH filled AS (
     UNION ALL
     SELECT 'raw_sales', *
     FROM (
-        SELECT count(*) AS row_count, count(nullif(isnan(COLUMNS('_value|years_of_payment')), true)),
+        SELECT count(*) AS row_count,
+            count(*) FILTER (NOT isnan(unit_value)) AS unit_value,
+            count(*) FILTER (NOT isnan(expected_value)) AS expected_value,
+            count(*) FILTER (NOT isnan(actual_value)) AS actual_value,
+            count(*) FILTER (NOT isnan(years_of_payment)) AS years_of_payment,
             count(COLUMNS(* EXCLUDE (unit_value, expected_value, actual_value, years_of_payment, imported_on)))
         FROM raw_sales
     ) UNPIVOT (non_null FOR column_name IN (* EXCLUDE (row_count)))

@@ -19,6 +19,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A load repeats more than the hundred generated classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a larger method, so a stage as wide as CSV parsing runs faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.ui.enabled": "false",
 }
 

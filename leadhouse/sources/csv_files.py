@@ -89,37 +89,37 @@ def _named_lines(text: DataFrame) -> DataFrame:
     return text.where("value != ''").select(name.alias("file_name"), F.col("value").alias("line_text"))
 
 
-def _fields(line: Column) -> Column:
-    """The line's fields, still quoted, or null if its quoting is invalid. Most lines have no quotes."""
-    well_quoted = line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z")
-    return F.when(~line.rlike(r'["\r\n]'), F.split(line, ",")).when(
-        well_quoted, F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    )
+def _unquoted(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _unquoted(field: str) -> str:
-    inner = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {inner} ELSE {field} END"""
+def _fields(line: Column) -> Column:
+    """The line's fields, or null if its quoting is invalid. Most lines have no quotes and are just split."""
+    is_plain = ~(line.contains('"') | line.contains("\r") | line.contains("\n"))
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
+    return F.when(is_plain, F.split(line, ",")).when(
+        line.rlike(rf"\A{FIELD}(?:,{FIELD})*+\z"), F.transform(quoted, _unquoted)
+    )
 
 
 def _typed(text: str, kind: str) -> str:
     if kind == "string":
-        return text
-    return rf"CASE WHEN {text} RLIKE r'\A(?:{SPELLINGS[kind]})\z' THEN try_cast({text} AS {kind}) END"
+        return f"if({text} = '', NULL, {text})"
+    return rf"if({text} RLIKE r'\A(?:{SPELLINGS[kind]})\z', try_cast({text} AS {kind}), NULL)"
 
 
 def _parse_lines(lines: DataFrame, ddl: str) -> DataFrame:
     """Per line its `file_name`, its typed values and, if it is damaged, a `reason` and `rejected_line`."""
-    types = column_types(ddl)
-    line = F.col("line_text")
-    typed = (
-        lines.withColumn("_fields", _fields(line))
-        .selectExpr("*", *[f"{_unquoted(f'get(_fields, {i})')} AS _{name}" for i, name in enumerate(types)])
-        .selectExpr("*", *[f"{_typed(f'_{name}', kind)} AS {name}" for name, kind in types.items()])
+    types, line = column_types(ddl), F.col("line_text")
+    texts = {name: f"get(_fields, {place})" for place, name in enumerate(types)}
+    typed = lines.withColumn("_fields", _fields(line)).selectExpr(
+        "*", *[f"{_typed(texts[name], kind)} AS {name}" for name, kind in types.items()]
     )
     misfits = [
-        f"WHEN _{name} IS NOT NULL AND {name} IS NULL THEN '{name} is not a {kind}'"
+        f"WHEN {name} IS NULL AND {texts[name]} != '' THEN '{name} is not a {kind}'"
         for name, kind in types.items()
+        if kind in SPELLINGS
     ]
     reason = (
         F.when(line == _header(ddl), REPEATED_HEADER)

@@ -43,7 +43,7 @@ def _deadlines(leads: DataFrame) -> DataFrame:
 
 
 def _update_alerts(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
-    """Judge the arriving leads and the pending ones anew, which raises, changes or withdraws their alerts."""
+    """Assess the arriving leads and the pending ones anew, which raises, changes or withdraws their alerts."""
     deadlines, pending, alerts = warehouse[DEADLINES], warehouse[PENDING_DEADLINES], warehouse[UNCONTACTED_ALERTS]
     today = arrived.select("imported_on").union(warehouse[CLOCK].read()).agg(F.max("imported_on")).first()[0]
     if today is None:
@@ -56,14 +56,14 @@ def _update_alerts(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None
         .groupBy(*_KEY)
         .agg(F.min("due_at").alias("due_at"), F.min("first_contact").alias("first_contact"))
     )
-    judged = upsert(pending.read(), changed, _KEY)
+    assessed = upsert(pending.read(), changed, _KEY)
     overdue = F.col("due_at") < wall_clock(today)
     state = F.expr("CASE WHEN first_contact IS NULL THEN 'waiting' WHEN first_contact > due_at THEN 'reached_late' END")
-    raised = complete_rows(judged.where(overdue).withColumn("alert_state", state), "alert_state")
+    raised = complete_rows(assessed.where(overdue).withColumn("alert_state", state), "alert_state")
 
     def store_alerts() -> None:
-        affected = alerts.slices_of(judged)
-        alerts.replace(rows_without_keys(alerts.read(affected), judged, _KEY).unionByName(raised), affected)
+        affected = alerts.slices_of(assessed)
+        alerts.replace(rows_without_keys(alerts.read(affected), assessed, _KEY).unionByName(raised), affected)
 
     in_parallel(
         warehouse.spark,
@@ -72,7 +72,7 @@ def _update_alerts(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None
         partial(warehouse[CLOCK].replace, literal_rows(warehouse.spark, [(today,)], CLOCK.ddl)),
     )
     # Last, so that a deadline stops being pending only once its alert is stored.
-    pending.replace(judged.where(~overdue))
+    pending.replace(assessed.where(~overdue))
 
 
 ALERTS = StreamJob("uncontacted-alerts", _update_alerts, _deadlines)

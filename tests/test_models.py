@@ -18,7 +18,7 @@ from tests.comparing import ask
 
 @pytest.fixture
 def data_dir(sample_dir):
-    """The largest sample, since smaller ones hold out too few rows to judge by."""
+    """The largest sample, since smaller ones hold out too few rows to measure on."""
     return sample_dir("sf0.1")
 
 
