@@ -23,8 +23,9 @@ MORNING_WORDS = ("morning", "am", "before noon", "صباح")
 EVENING_WORDS = ("evening", "pm", "after", "مساء")
 MAIL_WORDS = ("mail",)
 
-# An opening hour of 8, 9 or 10 and, later on the line, a closing hour of 4, 5 or 6 pm.
-WORKING_HOURS_PATTERN = rf"(?:8|9|10){SPACE_CLASS}*+[^\n]*[456]{SPACE_CLASS}*+pm"
+# Working hours open at 8, 9 or 10 and close at 4, 5 or 6 pm.
+OPENING_HOUR = "(8|9|10)"
+CLOSING_HOUR = f"[456]{SPACE_CLASS}*+pm"
 
 # A letter, a numeral that is not a decimal digit, or an underscore.
 WORD_CHARACTER = r"[\p{L}\p{Nl}\p{No}_]"
@@ -37,12 +38,21 @@ def _mentions(text: Column, words: Iterable[str]) -> Column:
     return reduce(operator.or_, (text.contains(word) for word in words))
 
 
+def _spans_working_hours(text: Column) -> Column:
+    """An opening hour and, past any white space, a closing hour later on the line.
+
+    Only a line's first opening hour is tried, which keeps the search linear in a note full of digits.
+    """
+    joined = F.regexp_replace(text, f"{OPENING_HOUR}{SPACE_CLASS}++", "$1")
+    return text.contains("pm") & joined.rlike(f"(?dm)^(?>.*?{OPENING_HOUR}).*{CLOSING_HOUR}")
+
+
 def call_wish(column: str) -> Column:
     """The first of the four wishes that the text expresses, or null."""
     text = F.lower(column)
     return (
         F.when(_mentions(text, ANYTIME_WORDS), ANYTIME)
-        .when(text.contains("pm") & text.rlike(WORKING_HOURS_PATTERN), WORKING_HOURS)
+        .when(_spans_working_hours(text), WORKING_HOURS)
         .when(_mentions(text, MORNING_WORDS), MORNING)
         .when(_mentions(text, EVENING_WORDS), EVENING)
     )

@@ -1,6 +1,8 @@
 """Column expressions on hand-picked values."""
 
 import math
+import random
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -49,6 +51,7 @@ CATEGORIES = {
     "night": "NA",
     "WORKING_HOURS": "NA",
     "note " * 5000 + "evening": "EVENING",
+    "9" * 200_000 + " pm": "EVENING",
 }
 
 
@@ -61,6 +64,13 @@ def test_call_time_categories(spark):
     assert dict(zip(CATEGORIES, evaluate(spark, "string", CATEGORIES, call_time_category("x")))) == CATEGORIES
 
 
+def test_working_hours_are_found_wherever_a_backtracking_search_finds_them(spark):
+    rng, pieces = random.Random(0), ["8", "1", "0", "5", "pm", "pm", " ", "\n", "\r", "\x85", "x"]
+    texts = ["".join(rng.choices(pieces, k=9)) for _ in range(20_000)]
+    expected = [bool(re.search(r"(8|9|10)\s*.*[456]\s*pm", wish)) for wish in texts]
+    assert evaluate(spark, "string", texts, call_time_category("x") == "WORKING_HOURS") == expected
+
+
 def test_amounts_are_truncated_and_unusable_ones_dropped(spark):
     values = [2.9, -2.9, 0.5, 2.0**31 - 0.5, 2.0**31, math.nan, math.inf, None]
     top = 2**31 - 1
