@@ -14,11 +14,12 @@ from leadhouse.catalog import named_queries
 from leadhouse.errors import DataError
 from leadhouse.functions.dates import BEGINNING
 from leadhouse.operators.constraints import refuse_any
-from leadhouse.plans import csv_import, daily, dimensions, monthly_sales, sale_edits, setup
+from leadhouse.plans import csv_import, daily, database_transfer, dimensions, monthly_sales, sale_edits, setup
 from leadhouse.plans.facts import LoadOptions
 from leadhouse.quality.keys import audit_warehouse
 from leadhouse.session import build_session
 from leadhouse.sources.csv_files import CsvFolder
+from leadhouse.sources.database import Database
 from leadhouse.sources.dataset import SOURCE_SCHEMAS, Dataset, imported_after
 from leadhouse.sources.warehouse import Warehouse
 from leadhouse.streaming import alerts, conversions, counts, loads, sessions
@@ -64,6 +65,20 @@ def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     daily.catch_up(spark, args.source, args.warehouse, args.first, args.last, _options(args)).show(truncate=False)
 
 
+def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily load on the lead and sale tables of the database at a JDBC URL."""
+    source, warehouse = Database(spark, args.url, connections=args.connections), Warehouse(spark, args.warehouse)
+    database_transfer.load_from_database(source, args.leads, args.sales, warehouse, date.today(), _options(args)).show()
+
+
+def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the last load into a copy of the warehouse in the database at a JDBC URL."""
+    replica = Database(spark, args.url, connections=args.connections)
+    if args.create:
+        database_transfer.create_replica(replica)
+    database_transfer.update_replica(Warehouse(spark, args.warehouse), replica, full=args.create or args.full)
+
+
 def _load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the customer, lookup and date dimensions."""
     warehouse = Warehouse(spark, args.warehouse).create()
@@ -133,11 +148,11 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(run: Callable, *folders: str) -> argparse.ArgumentParser:
+    def command(run: Callable, *locations: str) -> argparse.ArgumentParser:
         added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
-        for folder in folders:
-            added.add_argument(folder)
+        for location in locations:
+            added.add_argument(location)
         return added
 
     both = ("source", "warehouse")
@@ -147,7 +162,14 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--register", metavar="PREFIX", help="then publish the tables to Spark SQL")
     for bound in ("first", "last"):
         catch_up.add_argument(bound, type=date.fromisoformat)
-    for loader in (load, catch_up):
+    load_database, replicate = command(_load_database, "url", "warehouse"), command(_replicate, "warehouse", "url")
+    for table in ("leads", "sales"):
+        load_database.add_argument(f"--{table}", default=table, metavar="TABLE")
+    replicate.add_argument("--create", action="store_true", help="create the tables and copy everything")
+    replicate.add_argument("--full", action="store_true", help="merge all tables, not just the last load")
+    for connected in (load_database, replicate):
+        connected.add_argument("--connections", type=int, default=4)
+    for loader in (load, catch_up, load_database):
         for problem in ("invalid-rows", "stored-sales", "orphans"):
             loader.add_argument(f"--fail-on-{problem}", action="store_true")
         loader.add_argument("--null-text", help="a word to store in place of missing text")

@@ -52,7 +52,7 @@ def conversion_examples(
 def fit_conversion(train: DataFrame) -> PipelineModel:
     """Logistic regression on hashed categories, so the model has a fixed size however many values occur."""
     # One blank lead of each outcome keeps the odds finite when the history has only one outcome, or none.
-    prior = literal_rows(train.sparkSession, [(False,), (True,)], "converted boolean").coalesce(1)
+    prior = literal_rows(train.sparkSession, [(False,), (True,)], "converted boolean")
     rows = union_all([train, prior]).withColumn("label", F.col("converted").cast("double"))
     hasher = FeatureHasher(
         inputCols=list(PREDICTORS),

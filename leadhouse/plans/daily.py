@@ -95,8 +95,7 @@ class _Run:
         for count in counts:
             name = count.table_name
             inserted = after[name] - count.rows_before
-            overwritten = 0 if name == SALES.facts.name else count.staged - inserted
-            outcome.append((name, count.extracted, count.rejected, inserted, overwritten, after[name]))
+            outcome.append((name, count.extracted, count.rejected, inserted, count.staged - inserted, after[name]))
         self._record(LOAD_RUNS, outcome)
 
     def _write_tables(self, filled: Sequence[TableSpec], on_published: Callable[[str], None]) -> None:

@@ -253,9 +253,9 @@ def csv_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def database_sales_transfer(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """A relational fact table after two incremental transfers, rehearsed in an embedded database."""
     database = Database.embedded(spark)
-    database_transfer.create_target(database, "fct_sales")
+    database.create_table("fct_sales", database_transfer.TARGET_COLUMNS, "sale_id")
     for batch in split_at(Dataset(spark, data_dir).sales, go_live):
-        database_transfer.export_sales(database, "sales", batch)
+        database_transfer.export_rows(database, "sales", batch)
         database_transfer.transfer_sales(database, "sales", database, "fct_sales")
     return database.read_in_ranges("fct_sales", "sale_id")
 

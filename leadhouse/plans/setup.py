@@ -76,4 +76,4 @@ def extend_calendar(warehouse: Warehouse, sales: DataFrame) -> int:
 def seed_developers(warehouse: Warehouse, names: Mapping[int, str]) -> int:
     """Add developers by id and name. One that is already stored keeps its name."""
     seeds = literal_rows(warehouse.spark, list(names.items()), schema.DIM_DEVELOPER.ddl)
-    return warehouse[schema.DIM_DEVELOPER].append_new(seeds.coalesce(1))
+    return warehouse[schema.DIM_DEVELOPER].append_new(seeds)

@@ -19,6 +19,8 @@ from leadhouse.scratch import materialize
 DAY_START, DAY_END = 8.0, 22.0
 # An hour below this one without "am" or "pm" is in the afternoon: nobody asks for a call at 3 at night.
 EARLIEST_MORNING_HOUR = 8
+# A range may begin a little earlier: "7-11" is a morning, though "after 7" is an evening.
+EARLIEST_RANGE_START = 7
 
 # Parts of the day with their hours, most specific first. Arabic is spelled without hamza and vowel marks.
 DAY_PARTS = (
@@ -67,6 +69,7 @@ _BEFORE = rf"{_word('before|until|till|by|قبل|حتى')} (?:الساع[ةه] )
 # A lone number is a time only with minutes or a half of the day, after "at", or if it is the whole text.
 _AT = rf"(?:(?=\d\d?(?::\d\d| ?[ap]m))|{_word('at|around|الساع[ةه]')} |\A(?=[1-9]\d?\z)){_CLOCK}"
 
+# Applied in order, these leave single spaces, no vowel marks, and "am" or "pm" for every way to say so.
 _REWRITES = (
     (rf"{SPACE_CLASS}+", " "),
     (r"\p{Mn}+", ""),
@@ -95,13 +98,15 @@ def _clock(pattern: str, nth: int = 0) -> Column:
     return F.struct(value.alias("hour"), half.alias("half"))
 
 
-def _hour(clock: str, morning_from: Column | int = EARLIEST_MORNING_HOUR) -> Column:
-    """A clock reading on the 24-hour dial."""
+def _hour(clock: str, assume_pm: Column | None = None) -> Column:
+    """A clock reading on the 24-hour dial. `assume_pm` decides where the text names no half of the day."""
     hour, half = F.col(f"{clock}.hour"), F.col(f"{clock}.half")
+    if assume_pm is None:
+        assume_pm = hour < EARLIEST_MORNING_HOUR
     return (
         F.when(hour >= 13, hour)
         .when(half == "am", hour % 12)
-        .when((half == "pm") | (hour < morning_from), hour % 12 + 12)
+        .when((half == "pm") | assume_pm, hour % 12 + 12)
         .otherwise(hour)
     )
 
@@ -115,11 +120,12 @@ def _window(kind: str, start: Column | float, end: Column | float) -> Column:
 
 
 def _range_window() -> Column:
-    # "9-5" ends in the afternoon, and "6-9 pm" starts in it, while "7-4" starts in the morning.
-    dial_start, dial_end = F.col("_from.hour") % 12, F.col("_to.hour") % 12
-    late_start = (dial_start < dial_end) & ((F.col("_to.half") == "pm") | (dial_start < 7)) & (F.col("_to.hour") < 13)
-    start = _hour("_from", F.when(late_start & (F.col("_to.half") != "am"), 12).otherwise(0))
-    end = _hour("_to", start + 1 / 120)
+    """Ranges like "6-9 pm" and "2-4" lie wholly in the afternoon, while "9-5" and "7-4" begin in the morning."""
+    first, last, last_half = F.col("_from.hour"), F.col("_to.hour"), F.col("_to.half")
+    within_one_half = (first < last) & (last < 12)
+    is_afternoon = (last_half == "pm") | ((last_half == "") & (first < EARLIEST_RANGE_START))
+    start = _hour("_from", assume_pm=within_one_half & is_afternoon)
+    end = _hour("_to", assume_pm=last <= start)
     # A window that runs past midnight ends there.
     return F.when(start.isNotNull(), _window("range", start, F.when(end > start, end).otherwise(24.0)))
 

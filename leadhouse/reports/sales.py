@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadhouse.functions.amounts import amount_or_zero, positive_amount, sum_or_zero
@@ -25,7 +25,7 @@ def _dated_sales(sales: DataFrame, *columns: str) -> DataFrame:
     return priced_sales(sales, "date_of_reservation", *columns).where(has_reservation_date())
 
 
-def _count_and_value() -> list:
+def _count_and_value() -> list[Column]:
     return [F.count("*").alias("sale_count"), F.sum("unit_value").alias("unit_value")]
 
 
@@ -163,18 +163,18 @@ def daily_series(sales: DataFrame) -> DataFrame:
     lags = F.explode(F.lit([*range(7), SAME_WEEKDAY_LAST_YEAR]))
     echoes = daily.withColumn("lag", lags).withColumn("counts_on", F.unix_date("day") + F.col("lag"))
 
-    def total(column: str, lagged: str):
-        return sum_or_zero(F.when(F.expr(f"lag {lagged}"), F.col(column)))
+    def total(column: str, *days_ago: int) -> Column:
+        return sum_or_zero(F.when(F.col("lag").isin(*days_ago), F.col(column)))
 
     series = (
         union_all([days, echoes])
         .groupBy(F.date_from_unix_date("counts_on").alias("full_date"))
         .agg(
             F.max("first_day").alias("first_day"),
-            total("sale_count", "= 0").alias("sale_count"),
-            total("unit_value", "= 0").alias("unit_value"),
-            total("unit_value", "< 7").alias("value_7d"),
-            total("unit_value", f"= {SAME_WEEKDAY_LAST_YEAR}").alias("value_year_ago"),
+            total("sale_count", 0).alias("sale_count"),
+            total("unit_value", 0).alias("unit_value"),
+            total("unit_value", *range(7)).alias("value_7d"),
+            total("unit_value", SAME_WEEKDAY_LAST_YEAR).alias("value_year_ago"),
         )
         .where("first_day IS NOT NULL")
     )

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadhouse.operators.merge import rows_without_keys
 from leadhouse.operators.shaping import union_all
 from leadhouse.schema import column_types
 from leadhouse.scratch import materialize
@@ -138,15 +139,9 @@ def parse_records(lines: DataFrame, ddl: str) -> tuple[DataFrame, DataFrame]:
     An empty field is null, nothing is trimmed, and a backslash is plain text. One header per file is
     expected and dropped. Any further copy of it counts as damaged.
     """
-    parsed = materialize(_parse_lines(lines, ddl))
-    records = parsed.where("reason IS NULL").drop("reason", "rejected_line")
-    unusable = parsed.select("file_name", "reason", "rejected_line")
-    extra_headers = (
-        unusable.where(F.col("reason") == REPEATED_HEADER)
-        .groupBy("file_name", "reason")
-        .agg(F.min("rejected_line").alias("rejected_line"), F.count("*").alias("copies"))
-        .where("copies > 1")
-        .withColumn("copies", F.explode(F.sequence(F.lit(2), "copies")))
-        .drop("copies")
-    )
-    return records, union_all([unusable.where(F.col("reason") != REPEATED_HEADER), extra_headers])
+    parsed = materialize(_parse_lines(lines, ddl).withColumn("line_id", F.monotonically_increasing_id()))
+    headers = parsed.where(F.col("reason") == REPEATED_HEADER).groupBy("file_name")
+    expected = headers.agg(F.min("line_id").alias("line_id"))
+    damaged = rows_without_keys(parsed.where("reason IS NOT NULL"), expected, ["line_id"])
+    records = parsed.where("reason IS NULL").selectExpr("file_name", *column_types(ddl))
+    return records, damaged.select("file_name", "reason", "rejected_line")

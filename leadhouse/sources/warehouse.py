@@ -61,9 +61,10 @@ class Warehouse:
         A view shows its table as of this call, so register again after a load.
         """
         for namespace in NAMESPACES:
+            # Dropping a database deletes its folder, so that must not be the folder of the tables.
             self.spark.sql(
                 f"CREATE DATABASE IF NOT EXISTS `{prefix}_{namespace}` LOCATION {{folder}}",
-                folder=f"{self.root}/{namespace}",
+                folder=f"{self.root}/catalog/{prefix}_{namespace}",
             )
         for spec in CATALOG_TABLES:
             table = self[spec]

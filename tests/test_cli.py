@@ -6,6 +6,8 @@ from leadhouse import schema
 from leadhouse.catalog import named_queries
 from leadhouse.cli import main
 from leadhouse.plans.monthly_sales import MONTHLY_SALES
+from leadhouse.sources.database import Database
+from tests.building import december, source_frame
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -43,6 +45,30 @@ def test_a_stream_follows_a_source_folder(warehouse, awkward_dir, tmp_path):
     assert not warehouse[schema.FCT_SALES].read().isEmpty()
 
 
+def test_csv_files_are_imported_and_then_watched(warehouse, tmp_path):
+    files = {
+        "first/leads": (schema.LEAD_RECORD, "1" + "," * 21 + "2022-12-01,,,"),
+        "first/sales": (schema.SALE_RECORD, "1,1,2022-12-02,,1" + "," * 9),
+        "later": (schema.SALE_RECORD, "2,1,2022-12-03,,1" + "," * 9),
+    }
+    for folder, (record, line) in files.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "export.csv").write_text(f"{','.join(schema.column_types(record))}\n{line}\n")
+    assert main(["import-csv", str(tmp_path / "first"), warehouse.root]) == 0
+    assert main(["watch-csv", str(tmp_path / "later"), warehouse.root]) == 0
+    sizes = dict(warehouse.row_counts([schema.FCT_LEADS, schema.DIM_DATE, schema.SOURCE_SALES]).collect())
+    assert sizes == {"fct_leads": 1, "dim_date": 31, "sales": 2}
+
+
+def test_a_database_is_loaded_from_and_replicated_to(spark, warehouse):
+    database = Database.embedded(spark)
+    database.write(source_frame(spark, "raw_leads", [{"id": 1, "budget": 2.5, "created_at": december(1)}]), "leads")
+    database.write(source_frame(spark, "raw_sales", []), "deals")
+    assert main(["load-database", database.url, warehouse.root, "--sales", "deals"]) == 0
+    assert main(["replicate", warehouse.root, database.url, "--create"]) == 0
+    assert database.read_in_ranges("fct_leads", "lead_id").select("lead_id", "budget").collect() == [(1, 2)]
+
+
 def test_a_query_is_written_to_a_folder(spark, awkward_dir, tmp_path):
     assert main(["query", awkward_dir, "source_profile", "--output", str(tmp_path / "profile")]) == 0
     assert spark.read.parquet(str(tmp_path / "profile")).count() == 39

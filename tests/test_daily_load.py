@@ -7,10 +7,12 @@ import pytest
 
 from leadhouse import schema
 from leadhouse.errors import DuplicateKeyError, InvalidRowsError, OrphanKeyError
-from leadhouse.plans import daily, extract, monthly_sales
+from leadhouse.plans import daily, database_transfer, extract, monthly_sales, setup
 from leadhouse.plans.facts import LoadOptions
 from leadhouse.plans.sale_edits import merge_sale_edits
 from leadhouse.quality.queries import check_foreign_keys, validate_source_rows
+from leadhouse.sources.database import Database
+from leadhouse.sources.dataset import Dataset
 from leadhouse.sources.warehouse import Warehouse
 from tests.building import december, source_frame, write_source
 from tests.comparing import assert_same_rows
@@ -131,6 +133,13 @@ def test_orphans_are_reported_but_not_for_parents_of_the_same_run(loaded):
     )
 
 
+def test_loaded_facts_can_be_queried_in_sql_and_outlive_their_database(spark, loaded):
+    loaded.register("story")
+    assert_same_rows(spark.table("story_warehouse.fct_sales"), loaded[schema.FCT_SALES].read())
+    spark.sql("DROP DATABASE story_warehouse CASCADE")
+    assert loaded[schema.FCT_SALES].read().count() == 3
+
+
 def test_an_empty_batch_touches_no_table(spark, source, empty_dir, warehouse):
     daily.run_daily_load(spark, source, warehouse.root, DAY_ONE)
     tables = [*daily.STAGING, *daily.STAGING.values()]
@@ -184,6 +193,29 @@ def test_missing_text_can_be_stored_as_a_word(spark, source, warehouse):
     assert_same_rows(lead.select("status_name", "time_to_call", "customer_id"), [("None", "NA", None)])
 
 
+def test_a_load_from_one_database_and_into_another_ends_the_same(spark, source, warehouse, loaded):
+    tables, origin, replica = Dataset(spark, source), Database.embedded(spark), Database.embedded(spark)
+    setup.set_up(warehouse, tables)
+    database_transfer.create_replica(replica)
+    database_transfer.update_replica(warehouse, replica, full=True)
+    for day in (DAY_ONE, DAY_TWO):
+        for name, rows in {"leads": tables.leads, "sales": tables.sales}.items():
+            database_transfer.export_rows(origin, name, rows.where(rows.imported_on == day).drop("imported_on"))
+        database_transfer.load_from_database(origin, "leads", "sales", warehouse, day)
+        database_transfer.update_replica(warehouse, replica)
+    assert_same_rows(warehouse[daily.LOAD_RUNS].read(), loaded[daily.LOAD_RUNS].read())
+    for spec in daily.STAGING:
+        assert_same_rows(replica.read_in_ranges(spec.name, *spec.key), loaded[spec].read())
+
+
+def test_a_replica_with_foreign_keys_takes_no_part_of_a_table_with_orphans(spark, loaded):
+    replica = Database.embedded(spark)
+    database_transfer.create_replica(replica, foreign_keys=True)
+    with pytest.raises(Exception, match="foreign key"):
+        database_transfer.update_replica(loaded, replica, full=True)
+    assert replica.read_in_ranges("fct_leads", "lead_id").isEmpty()
+
+
 def test_merging_sale_edits_again_changes_nothing(spark, warehouse):
     edits = source_frame(spark, "raw_sales", [dict(zip(SALE_COLUMNS, row)) for row in SALES])
     for _ in range(2):

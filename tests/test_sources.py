@@ -58,7 +58,7 @@ def test_ingesting_a_batch_again_doubles_nothing(spark, tmp_path, warehouse):
 def test_a_filtered_database_read_is_spread_over_the_connections(spark):
     database = Database.embedded(spark)
     rows = [{"id": n, "date_of_reservation": december(1 + n // 100)} for n in range(200)]
-    database_transfer.export_sales(database, "sales", source_frame(spark, "raw_sales", rows))
+    database_transfer.export_rows(database, "sales", source_frame(spark, "raw_sales", rows))
     recent = database.read_in_ranges("sales", "id", """"date_of_reservation" > {ts '2022-12-01 00:00:00'}""")
     sizes = [row[1] for row in recent.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
     assert (len(sizes), sum(sizes)) == (database.connections, 100)
@@ -75,6 +75,6 @@ def test_rows_that_a_retried_task_inserts_twice_reach_the_table_once(spark, monk
 
     monkeypatch.setattr(Database, "write", write_first_attempt_twice)
     batch = literal_rows(spark, [(1, "again"), (2, "new")], "id bigint, note string")
-    database_transfer.append_new_keys(database, "notes", batch, "id")
+    database.merge(batch, "notes", "id", overwrite=False)
     assert len(attempts) == 2
     assert_same_rows(database.read_in_ranges("notes", "id"), [(1, "stored"), (2, "new")])

@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -106,6 +107,12 @@ def test_work_folders_lie_in_the_shared_checkpoint_folder(spark):
     assert len(folders) == 2 and all(folder.startswith(shared) for folder in folders)
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_folder(cluster, "trial")
+
+
 def test_setup_creates_namespaces_that_spark_sql_can_query(spark, warehouse, awkward_dir):
     setup.set_up(warehouse, Dataset(spark, awkward_dir))
     assert setup.seed_developers(warehouse, {1: "Other", 5: "Five"}) == 1
