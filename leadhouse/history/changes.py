@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from leadhouse.operators.merge import rows_with_keys
+from leadhouse.operators.joins import prefilter
 from leadhouse.operators.versions import latest_lead_rows, window_sql
 from leadhouse.sources.dataset import imported_after, split_at
 
@@ -18,10 +18,10 @@ def lead_changes(leads: DataFrame, since: date) -> DataFrame:
     arrives late, is no change.
     """
     earlier, later = split_at(leads, since)
-    before = latest_lead_rows(rows_with_keys(earlier, later.select("id").distinct(), ["id"]))
+    before, arrived = latest_lead_rows(prefilter(earlier, "id", later.select("id"))), latest_lead_rows(later)
     compared = [name for name in leads.columns if name != "imported_on"]
     # At most two rows per lead remain: its earlier state and the best of its new rows.
-    contenders = before.unionByName(latest_lead_rows(later))
+    contenders = before.join(later.select("id").distinct(), "id", "left_semi").unionByName(arrived)
     newest_first = window_sql(["id"], ["updated_at DESC NULLS LAST"], leads.columns)
     ranked = contenders.selectExpr(
         "*",

@@ -14,7 +14,7 @@ from leadhouse.operators.joins import as_of_join
 from leadhouse.operators.ordered import OrderedGroups, following, position, previous
 from leadhouse.operators.shaping import complete_rows
 from leadhouse.operators.spans import totals_per_step
-from leadhouse.operators.versions import current_sales, dated_lead_rows, keep_first, lead_timeline, sold_lead_rows
+from leadhouse.operators.versions import current_sales, dated_lead_rows, keep_first, lead_rows_for, lead_timeline
 
 
 def _timelines(rows: DataFrame) -> OrderedGroups:
@@ -74,7 +74,7 @@ def status_transitions(leads: DataFrame) -> DataFrame:
 def state_at_reservation(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """For each sale, the agent, status and budget that its lead had at the moment of reservation."""
     states = (
-        lead_timeline(sold_lead_rows(leads, sales), "user_id", "status_name", "budget")
+        lead_timeline(lead_rows_for(sales, leads), "user_id", "status_name", "budget")
         .withColumnRenamed("changed_at", "state_time")
         .withColumn("budget", whole_amount("budget"))
     )

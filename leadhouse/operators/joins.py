@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from leadhouse.operators.ordered import OrderedGroups, last_known
 from leadhouse.operators.shaping import union_all
+from leadhouse.scratch import materialize_counted
+
+# About 100 MB as a broadcast set of ids.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -29,6 +33,15 @@ def look_up(rows: DataFrame, parents: DataFrame, *keys: str, how: str = "left")
     return join_null_safe(rows, parents, keys, how)
 
 
+def prefilter(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """Drop the rows whose `key` is not in the one-column frame `wanted`, if that needs no shuffle.
+
+    This only saves work for a later join. With more keys than can be broadcast, all rows are returned.
+    """
+    keys, key_count = materialize_counted(wanted.toDF(key).distinct())
+    return rows.join(F.broadcast(keys), key, "left_semi") if key_count <= MAX_BROADCAST_KEYS else rows
+
+
 def as_of_join(
     events: DataFrame, states: DataFrame, key: str, event_id: str, event_time: str, state_time: str
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadhouse.operators.merge import rows_with_keys
+from leadhouse.operators.joins import prefilter
 
 
 def window_sql(keys: Sequence[str], order: Sequence[str], columns: Sequence[str]) -> str:
@@ -65,9 +65,9 @@ def current_customers(customers: DataFrame, *columns: str) -> DataFrame:
     return _latest(customers, "customer_id", "imported_on", columns)
 
 
-def sold_lead_rows(leads: DataFrame, sales: DataFrame) -> DataFrame:
-    """The source rows of the few leads that a sale row names, so that the others need not be sorted."""
-    return rows_with_keys(leads, sales.selectExpr("lead_id AS id").distinct(), ["id"])
+def lead_rows_for(sales: DataFrame, leads: DataFrame) -> DataFrame:
+    """Lead source rows that include those of every sold lead. The unsold majority need not be sorted."""
+    return prefilter(leads, "id", sales.select("lead_id"))
 
 
 def dated_lead_rows(leads: DataFrame) -> DataFrame:

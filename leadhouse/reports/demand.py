@@ -11,7 +11,7 @@ from leadhouse.functions.amounts import positive_amount, whole_quotient
 from leadhouse.functions.leads import id_or_unknown
 from leadhouse.operators.quantiles import distribution, percentile
 from leadhouse.operators.shaping import complete_rows, union_all
-from leadhouse.operators.versions import current_leads, current_sales, sold_lead_rows
+from leadhouse.operators.versions import current_leads, current_sales, lead_rows_for
 from leadhouse.reports.funnel import leads_with_sales
 from leadhouse.reports.sales import priced_sales
 from leadhouse.scratch import materialize
@@ -117,7 +117,7 @@ def demand_vs_sales(leads: DataFrame, sales: DataFrame, compounds: DataFrame) ->
 
 def area_switches(leads: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales by the area that the lead asked for and the area in which the unit is."""
-    asked = current_leads(sold_lead_rows(leads, sales), "area_id").withColumnRenamed("area_id", "asked_area_id")
+    asked = current_leads(lead_rows_for(sales, leads), "area_id").withColumnRenamed("area_id", "asked_area_id")
     bought = (
         priced_sales(sales, "lead_id", "area_id")
         .groupBy("lead_id", F.col("area_id").alias("bought_area_id"))

@@ -14,7 +14,7 @@ from leadhouse.operators.joins import look_up
 from leadhouse.operators.quantiles import distribution, median
 from leadhouse.operators.shaping import complete_rows
 from leadhouse.operators.spans import totals_per_step
-from leadhouse.operators.versions import current_leads, current_sales, sold_lead_rows
+from leadhouse.operators.versions import current_leads, current_sales, lead_rows_for
 from leadhouse.plans.cleaning import FITS_YEARS
 from leadhouse.reports.sales import priced_sales
 from leadhouse.scratch import materialize
@@ -31,7 +31,7 @@ def unsigned_ageing(sales: DataFrame, leads: DataFrame, agents: DataFrame, as_of
     )
     band = F.when(age <= 30, "1-30").when(age <= 90, "31-90").when(age <= 180, "91-180").otherwise("181+")
     return (
-        look_up(waiting, current_leads(sold_lead_rows(leads, sales), "user_id"), "lead_id")
+        look_up(waiting, current_leads(lead_rows_for(sales, leads), "user_id"), "lead_id")
         .join(agents, "user_id", "left")
         .groupBy("department", band.alias("age_band"))
         .agg(

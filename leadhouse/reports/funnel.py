@@ -13,7 +13,7 @@ from leadhouse.functions.leads import has_reservation_date, id_or_unknown
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.quantiles import distribution, percentile
 from leadhouse.operators.shaping import complete_rows
-from leadhouse.operators.versions import current_leads, current_sales, sold_lead_rows
+from leadhouse.operators.versions import current_leads, current_sales, lead_rows_for
 from leadhouse.reports.sales import priced_sales
 
 
@@ -125,7 +125,7 @@ def sales_cycle(leads: DataFrame, sales: DataFrame) -> DataFrame:
         days_between("date_of_reservation", "date_of_contraction").alias("to_contract"),
     ]
     durations = (
-        look_up(reserved, current_leads(sold_lead_rows(leads, sales), "created_at"), "lead_id")
+        look_up(reserved, current_leads(lead_rows_for(sales, leads), "created_at"), "lead_id")
         .unpivot("property_type_id", stages, "stage", "days")
         .where("days >= 0")
     )

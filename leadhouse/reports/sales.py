@@ -10,7 +10,7 @@ from leadhouse.functions.dates import month_number, month_of, quarter_of
 from leadhouse.functions.leads import has_reservation_date
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.shaping import complete_rows, union_all
-from leadhouse.operators.versions import current_leads, current_sales, sold_lead_rows
+from leadhouse.operators.versions import current_leads, current_sales, lead_rows_for
 from leadhouse.scratch import materialize
 
 SAME_WEEKDAY_LAST_YEAR = 364
@@ -41,7 +41,7 @@ def compound_details(compounds: DataFrame, areas: DataFrame, developers: DataFra
 def sales_star(sales: DataFrame, leads: DataFrame, agents: DataFrame, places: DataFrame) -> DataFrame:
     """One wide row per sale. `places` is the result of `compound_details`."""
     sold = priced_sales(sales, "lead_id", "date_of_reservation", "compound_id")
-    origins = current_leads(sold_lead_rows(leads, sales), "user_id", "customer_id", "lead_source")
+    origins = current_leads(lead_rows_for(sales, leads), "user_id", "customer_id", "lead_source")
     return (
         look_up(sold, origins, "lead_id")
         .join(agents.withColumnRenamed("name", "agent_name"), "user_id", "left")

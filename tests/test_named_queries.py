@@ -9,7 +9,7 @@ import pytest
 
 from leadhouse.catalog import named_queries
 from leadhouse.definitions import definition_of, has_definition
-from leadhouse.operators import ordered, pairs
+from leadhouse.operators import joins, ordered, pairs
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
@@ -37,9 +37,10 @@ def checks(request, spark, sample_dir, awkward_dir, empty_dir):
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         if request.param == "awkward":
-            # Small enough that these few rows take the paths meant for hot keys.
+            # Small enough that these few rows take the paths meant for large tables and hot keys.
             patch.setattr(ordered, "PIECE_ROWS", 20)
             patch.setattr(pairs, "TILE_MEMBERS", 3)
+            patch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
         yield {name: pool.submit(check, spark, QUERIES[name], data_dir) for name in selected}
         pool.shutdown(cancel_futures=True)
 
