@@ -40,10 +40,46 @@ STREAM_SOURCES = {
 STREAM_JOBS = {job.name: job for job in STREAM_SOURCES}
 
 
+class _Argument:
+    """One argument, as `argparse` takes it."""
+
+    def __init__(self, name: str, **settings):
+        self.name, self.settings = name, settings
+
+
+SOURCE = _Argument("source", help="folder of the source tables")
+WAREHOUSE = _Argument("warehouse", help="folder of the warehouse")
+CSV_FOLDER = _Argument("folder", help="folder of CSV files")
+URL = _Argument("url", help="JDBC URL")
+CONNECTIONS = _Argument("--connections", type=int, default=4, help="most database connections at once")
+EVERY = _Argument("--every", help='keep running at an interval such as "5 minutes"')
+AFTER = _Argument(
+    "--after", type=date.fromisoformat, default=BEGINNING.date(), help="take only rows imported after this day"
+)
+LOAD_OPTIONS = (
+    _Argument("--fail-on-invalid-rows", action="store_true", help="refuse a batch with rejected rows"),
+    _Argument("--fail-on-stored-sales", action="store_true", help="refuse a batch with a sale that is stored"),
+    _Argument("--fail-on-orphans", action="store_true", help="refuse a batch that breaks a foreign key"),
+    _Argument("--null-text", help="a word to store in place of missing text"),
+)
+
+Command = Callable[[SparkSession, argparse.Namespace], None]
+_COMMANDS: dict[str, tuple[Command, Sequence[_Argument]]] = {}
+
+
+def _command(name: str, *arguments: _Argument) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = (run, arguments)
+        return run
+
+    return register
+
+
 def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(**{option.name: getattr(args, option.name) for option in fields(LoadOptions)})
 
 
+@_command("setup", SOURCE, WAREHOUSE)
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a warehouse with the lookup lists and the starter calendar and developers."""
     warehouse = Warehouse(spark, args.warehouse)
@@ -53,6 +89,14 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.describe().show()
 
 
+@_command(
+    "load",
+    SOURCE,
+    WAREHOUSE,
+    _Argument("--date", type=date.fromisoformat, help="see only the rows imported through this day"),
+    _Argument("--register", metavar="PREFIX", help="then publish the tables to Spark SQL"),
+    *LOAD_OPTIONS,
+)
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily load, or finish one that was stopped."""
     daily.run_daily_load(spark, args.source, args.warehouse, args.date, _options(args)).show()
@@ -60,17 +104,42 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         Warehouse(spark, args.warehouse).register(args.register)
 
 
+@_command(
+    "catch-up",
+    SOURCE,
+    WAREHOUSE,
+    _Argument("first", type=date.fromisoformat),
+    _Argument("last", type=date.fromisoformat),
+    *LOAD_OPTIONS,
+)
 def _catch_up(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily load for every day of a range."""
     daily.catch_up(spark, args.source, args.warehouse, args.first, args.last, _options(args)).show(truncate=False)
 
 
+@_command(
+    "load-database",
+    URL,
+    WAREHOUSE,
+    _Argument("--leads", default="leads", metavar="TABLE"),
+    _Argument("--sales", default="sales", metavar="TABLE"),
+    CONNECTIONS,
+    *LOAD_OPTIONS,
+)
 def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run the daily load on the lead and sale tables of the database at a JDBC URL."""
     source, warehouse = Database(spark, args.url, connections=args.connections), Warehouse(spark, args.warehouse)
     database_transfer.load_from_database(source, args.leads, args.sales, warehouse, date.today(), _options(args)).show()
 
 
+@_command(
+    "replicate",
+    WAREHOUSE,
+    URL,
+    _Argument("--create", action="store_true", help="create the tables and copy everything"),
+    _Argument("--full", action="store_true", help="merge all tables, not just the last load"),
+    CONNECTIONS,
+)
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the last load into a copy of the warehouse in the database at a JDBC URL."""
     replica = Database(spark, args.url, connections=args.connections)
@@ -79,6 +148,7 @@ def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     database_transfer.update_replica(Warehouse(spark, args.warehouse), replica, full=args.create or args.full)
 
 
+@_command("load-dimensions", SOURCE, WAREHOUSE)
 def _load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the customer, lookup and date dimensions."""
     warehouse = Warehouse(spark, args.warehouse).create()
@@ -86,23 +156,27 @@ def _load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse.describe().show()
 
 
+@_command("merge-edits", SOURCE, WAREHOUSE, AFTER)
 def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the sale rows imported after a day to the sale facts, late ones and edits included."""
     arrived = imported_after(Dataset(spark, args.source).sales, args.after)
     sale_edits.merge_sale_edits(Warehouse(spark, args.warehouse), arrived)
 
 
+@_command("refresh-months", SOURCE, WAREHOUSE, AFTER)
 def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the sale rows imported after a day into the monthly summary."""
     arrived = imported_after(Dataset(spark, args.source).sales, args.after)
     log.info("rewrote the months %s", sorted(monthly_sales.refresh(Warehouse(spark, args.warehouse), arrived)))
 
 
+@_command("import-csv", CSV_FOLDER, WAREHOUSE)
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build a new warehouse from the CSV files in FOLDER/leads and FOLDER/sales."""
     csv_import.first_import(spark, args.folder, args.warehouse, date.today()).show()
 
 
+@_command("stream", SOURCE, WAREHOUSE, _Argument("job", choices=STREAM_JOBS), EVERY)
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that appear in the source tables' folders."""
     job = STREAM_JOBS[args.job]
@@ -111,29 +185,34 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(Warehouse(spark, args.warehouse), *streams, every=args.every).awaitTermination()
 
 
+@_command("watch-csv", CSV_FOLDER, WAREHOUSE, EVERY)
 def _watch_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest the sale CSV files that appear in a folder."""
     lines = CsvFolder(args.folder).line_stream(spark)
     loads.SALE_CSV_INGEST.start(Warehouse(spark, args.warehouse), lines, every=args.every).awaitTermination()
 
 
+@_command("audit", WAREHOUSE)
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fail if a stored table breaks a primary key, a required column or a foreign key."""
     refuse_any(audit_warehouse(Warehouse(spark, args.warehouse)), DataError, "the warehouse breaks its keys")
 
 
+@_command("compact", WAREHOUSE, _Argument("--max-parts", type=int, default=16, help="parts that a slice may keep"))
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many appends have left. Run it while no job is writing."""
     for table in Warehouse(spark, args.warehouse).stored_tables():
         table.compact(args.max_parts)
 
 
+@_command("superseded", WAREHOUSE)
 def _superseded(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that later writes have replaced, for a retention job to expire."""
     for folder in Warehouse(spark, args.warehouse).superseded_folders():
         print(folder)
 
 
+@_command("query", SOURCE, _Argument("name", choices=named_queries(), metavar="name"), _Argument("--output"))
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query, and show its first rows or write all of them to a new Parquet folder."""
     result = named_queries()[args.name](spark, args.source)
@@ -147,46 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="leadhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as local[8]; leave it out under spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
-
-    def command(run: Callable, *locations: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__[1:].replace("_", "-"), help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for location in locations:
-            added.add_argument(location)
-        return added
-
-    both = ("source", "warehouse")
-    command(_setup, *both)
-    load, catch_up = command(_load, *both), command(_catch_up, *both)
-    load.add_argument("--date", type=date.fromisoformat, help="see only the rows imported through this day")
-    load.add_argument("--register", metavar="PREFIX", help="then publish the tables to Spark SQL")
-    for bound in ("first", "last"):
-        catch_up.add_argument(bound, type=date.fromisoformat)
-    load_database, replicate = command(_load_database, "url", "warehouse"), command(_replicate, "warehouse", "url")
-    for table in ("leads", "sales"):
-        load_database.add_argument(f"--{table}", default=table, metavar="TABLE")
-    replicate.add_argument("--create", action="store_true", help="create the tables and copy everything")
-    replicate.add_argument("--full", action="store_true", help="merge all tables, not just the last load")
-    for connected in (load_database, replicate):
-        connected.add_argument("--connections", type=int, default=4)
-    for loader in (load, catch_up, load_database):
-        for problem in ("invalid-rows", "stored-sales", "orphans"):
-            loader.add_argument(f"--fail-on-{problem}", action="store_true")
-        loader.add_argument("--null-text", help="a word to store in place of missing text")
-    command(_load_dimensions, *both)
-    for repair in (command(_merge_edits, *both), command(_refresh_months, *both)):
-        repair.add_argument("--after", type=date.fromisoformat, default=BEGINNING.date())
-    command(_import_csv, "folder", "warehouse")
-    stream = command(_stream, *both)
-    stream.add_argument("job", choices=STREAM_JOBS)
-    for streamer in (stream, command(_watch_csv, "folder", "warehouse")):
-        streamer.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-    command(_audit, "warehouse")
-    command(_compact, "warehouse").add_argument("--max-parts", type=int, default=16)
-    command(_superseded, "warehouse")
-    query = command(_query, "source")
-    query.add_argument("name", choices=named_queries(), metavar="name")
-    query.add_argument("--output")
+    for name, (run, arguments) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for argument in arguments:
+            command.add_argument(argument.name, **argument.settings)
     commands.add_parser("list", help="List the named queries.")
     return parser
 

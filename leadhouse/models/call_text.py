@@ -85,7 +85,7 @@ def fit_phrases(known: DataFrame) -> PipelineModel:
 def suggest_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
     """Add each phrase's `best_guess` of a wish, its `confidence`, and a `time_to_call` that is NA in doubt.
 
-    A phrase is judged as a whole or, failing that, by its most telling word, which a long note would drown.
+    A phrase is classified as a whole or, failing that, by its most telling word, which a long note would drown.
     """
     odds = F.slice(vector_to_array(F.col("probability")), 1, len(WISHED_HOURS))
     guesses = model.transform(_with_words(phrases).withColumn("grams", _grams("text"))).withColumn("odds", odds)

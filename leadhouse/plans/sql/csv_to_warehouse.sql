@@ -1,5 +1,5 @@
 WITH ${csv_lines},
-judged AS (
+fates AS (
     SELECT table_name, f[1]::BIGINT AS id, CASE
         WHEN f IS NULL THEN 'malformed'
         WHEN (greatest(f[22]::TIMESTAMP, f[23]::TIMESTAMP) > '1900-01-01') IS NOT TRUE THEN 'not_extracted'
@@ -25,5 +25,5 @@ SELECT table_name, count(fate) AS line_count, count(*) FILTER (fate = 'malformed
     count(*) FILTER (fate = 'accepted') - count(DISTINCT id) FILTER (fate = 'accepted') AS superseded,
     count(DISTINCT id) FILTER (fate = 'accepted') AS loaded
 FROM (VALUES ('fct_leads'), ('fct_sales')) AS facts (table_name)
-LEFT JOIN judged USING (table_name)
+LEFT JOIN fates USING (table_name)
 GROUP BY table_name

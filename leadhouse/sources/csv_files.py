@@ -16,6 +16,7 @@ from leadhouse.operators.merge import rows_without_keys
 from leadhouse.operators.shaping import union_all
 from leadhouse.schema import column_types
 from leadhouse.scratch import materialize
+from leadhouse.sources.folders import FILES_OF_ANY_AGE
 
 # A field under RFC 4180: quoted with inner quotes doubled, or free of quotes, commas and line breaks.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -62,7 +63,8 @@ class CsvFolder:
 
     def line_stream(self, spark: SparkSession) -> DataFrame:
         """Like `lines`, as a stream of the files that appear."""
-        return _named_lines(spark.readStream.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
+        watcher = spark.readStream.options(**FILES_OF_ANY_AGE)
+        return _named_lines(watcher.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
 
 def free_line_end(lines: DataFrame) -> str:

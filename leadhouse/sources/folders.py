@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file dated a week before the newest, as a late copy may well be.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on a Hadoop-compatible file system. Names are relative to it."""

@@ -155,27 +155,25 @@ class Table:
         return [name.partition("/")[0] for name in self.folder.glob("*/_SUCCESS")]
 
     def _parts(self) -> tuple[list[_Part], list[_Part]]:
-        """Replay the finished writes in order. Returns the parts still in use and those replaced."""
+        """The parts of the finished writes: those still in use, and those that a later write hides."""
         writes = self._finished_writes()
         slices_in = defaultdict(list)
         for name in self.folder.glob("*/slice=*") if self.spec.slicing else []:
             write, _, value = name.partition("/slice=")
             slices_in[write].append(value)
 
-        live, replaced = [], []
-        for write in writes:
+        live, hidden, later_actions, rewritten = [], [], set(), set()
+        for write in reversed(writes):
             action = write.partition("-")[2]
+            sliced = [_Part(f"{write}/slice={value}", action, value) for value in slices_in[write]]
+            for part in sliced if self.spec.slicing else [_Part(write, action, None)]:
+                is_hidden = part.slice in rewritten or later_actions & {"all", action}
+                (hidden if is_hidden else live).append(part)
             if action == "slices":
-                gone = {part for part in live if part.slice in slices_in[write]}
+                rewritten.update(slices_in[write])
             else:
-                gone = {part for part in live if action in ("all", part.action)}
-            replaced += sorted(gone)
-            live = [part for part in live if part not in gone]
-            if self.spec.slicing:
-                live += [_Part(f"{write}/slice={value}", action, value) for value in slices_in[write]]
-            else:
-                live.append(_Part(write, action, None))
-        return live, replaced
+                later_actions.add(action)
+        return sorted(live), hidden
 
     def _write(self, rows: DataFrame, action: str, slices: Collection[str] = ()) -> int:
         self.create()
@@ -194,6 +192,4 @@ class Table:
                 name = F.when(name.isin(sorted(slices)), name).otherwise(stray)
             rows, layout = rows.withColumn("slice", name).hint("rebalance", "slice"), ["slice"]
         path = f"{self.folder.path}/{write}"
-        return write_counted(
-            rows, lambda writer: writer.options(**MARK_SUCCESS).parquet(path, "append", layout)
-        )
+        return write_counted(rows, lambda writer: writer.options(**MARK_SUCCESS).parquet(path, "append", layout))

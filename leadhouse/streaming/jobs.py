@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from leadhouse.scratch import work_folder
-from leadhouse.sources.folders import Folder
+from leadhouse.sources.folders import FILES_OF_ANY_AGE, Folder
 from leadhouse.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ class Inbox:
 
     def stream(self) -> DataFrame:
         Folder(self.spark, self.path).make(".")
-        return self.spark.readStream.schema(self.ddl).parquet(self.path)
+        return self.spark.readStream.options(**FILES_OF_ANY_AGE).schema(self.ddl).parquet(self.path)
 
 
 def _as_it_is(stream: DataFrame) -> DataFrame:

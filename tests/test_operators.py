@@ -46,7 +46,7 @@ def test_duplicate_keys_tells_repeats_from_conflicts(spark):
     assert_same_rows(duplicate_keys(rows, "id"), [(2, 2, 1), (3, 2, 2), (None, 1, 1)])
 
 
-def test_orphans_are_judged_against_their_own_parent(spark):
+def test_orphans_are_checked_against_their_own_parent(spark):
     child = literal_rows(spark, [(1, 1), (2, 1), (None, 2)], "x int, y int")
     parents = {"xs": literal_rows(spark, [(1,), (None,)], "k int"), "ys": literal_rows(spark, [(2,)], "k int")}
     found = orphans([ChildTable("child", child, {"x": "xs", "y": "ys"})], parents)

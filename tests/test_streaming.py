@@ -1,5 +1,6 @@
 """Streaming jobs under the conditions that a tidy replay lacks: rows out of order, and crashes."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime, timedelta
 
@@ -83,10 +84,11 @@ def test_a_batch_leaves_the_counts_of_other_months_alone(warehouse):
     assert demand.read().count() == 14
 
 
-def test_a_restarted_watcher_ingests_only_new_files(spark, tmp_path, warehouse):
+def test_a_restarted_watcher_ingests_only_new_files_however_old_their_date(spark, tmp_path, warehouse):
     watched, header = tmp_path / "watched", ",".join(column_types(SALE_RECORD))
     watched.mkdir()
     for day in (1, 2):
         (watched / f"{day}.csv").write_text(f"{header}\n{day},1,2022-12-0{day}{',' * 11}\ncut short\n")
+        os.utime(watched / f"{day}.csv", (0, 10**9 / day))
         loads.SALE_CSV_INGEST.catch_up(warehouse, CsvFolder(str(watched)).line_stream(spark))
     assert_same_rows(loads.sale_file_tally(warehouse), [(f"{day}.csv", 1, 1, december(day)) for day in (1, 2)])
