@@ -1,9 +1,9 @@
 """An exact join of texts that are at most two edits apart, without comparing everything in a block.
 
-Cut the shorter of two such texts into five segments. Two edits damage at most two of them, so the other
-three recur unchanged, at a known offset, in the longer text. Texts therefore meet only in buckets keyed
-by three intact segments, after Li, Deng, Wang and Feng, "Pass-Join", 2011. A bucket that is still crowded,
-as when many names begin alike, is split again in the same way on its two damaged segments.
+Cut the shorter of two such texts into three segments. Two edits damage at most two of them, so the third
+recurs unchanged, at a known offset, in the longer text. Texts therefore meet only in buckets keyed by an
+intact segment, after Li, Deng, Wang and Feng, "Pass-Join", 2011. A bucket that is still crowded, as when
+many names begin alike, is split again in the same way on its two damaged segments.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from leadhouse.operators.shaping import literal_rows, union_all
 from leadhouse.scratch import materialize
 
 MAX_EDITS = 2
-SEGMENTS = 5
+SEGMENTS = MAX_EDITS + 1
 # A bucket is compared directly once that takes at most this many comparisons per text in it.
 COMPARISONS_PER_TEXT = 16
 
@@ -110,9 +110,10 @@ def _useful_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _split(entries: DataFrame) -> DataFrame:
-    """One entry per way of damage: intact segments join the bucket's key, and damaged ones are the text."""
+    """One entry per way of damage: the intact segment joins the bucket's key, and the others are the text."""
     spark = entries.sparkSession
     damage = literal_rows(spark, _DAMAGE, "growth int, first int, second int, shift int")
+    # Where the text changes between intact and damaged: before, at and after each of the two damaged segments.
     cuts = [
         "0",
         f"size * first DIV {SEGMENTS}",
