@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from leadhouse.scratch import materialize_counted
+from leadhouse.scratch import materialize, materialize_counted
 
 PIECE_ROWS = 100_000
 # Bounds the two broadcast tables, which have at most two rows per cut. Beyond it, pieces grow instead.
@@ -64,6 +64,18 @@ class Scan:
     backward: bool = False
     inclusive: bool = True
 
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        """The scan as a plain window function."""
+        return self.fold.over(self.value, _up_to(keys, order, self.backward, self.inclusive))
+
+
+class _Neighbour(Scan):
+    """A scan for a value that is never null, so the nearest is the adjacent row's. It needs no reverse sort."""
+
+    def within(self, keys: Sequence[str], order: Sequence[str]) -> Column:
+        adjacent = F.lead(self.value) if self.backward else F.lag(self.value)
+        return adjacent.over(Window.partitionBy(*keys).orderBy(*order))
+
 
 def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -96,12 +108,12 @@ def next_known(value: Column | str) -> Scan:
 
 def previous(*columns: str) -> Scan:
     """The columns of the row before as a struct, which is null only on a group's first row."""
-    return Scan(_NEAREST, F.struct(*columns), inclusive=False)
+    return _Neighbour(_NEAREST, F.struct(*columns), inclusive=False)
 
 
 def following(*columns: str) -> Scan:
     """The columns of the row after as a struct, which is null only on a group's last row."""
-    return Scan(_NEAREST, F.struct(*columns), backward=True, inclusive=False)
+    return _Neighbour(_NEAREST, F.struct(*columns), backward=True, inclusive=False)
 
 
 @dataclass(frozen=True)
@@ -139,11 +151,7 @@ class OrderedGroups:
     def with_scans(self, **scans: Scan) -> OrderedGroups:
         """Add one column per scan."""
         partition = [*self.keys, "_piece"] if self.is_cut else self.keys
-        inside = {
-            name: scan.fold.over(scan.value, _up_to(partition, self.order, scan.backward, scan.inclusive))
-            for name, scan in scans.items()
-        }
-        scanned = self.pieces.withColumns(inside)
+        scanned = self.pieces.withColumns({name: scan.within(partition, self.order) for name, scan in scans.items()})
         if self.is_cut:
             merged = {
                 name: scan.fold.merge(F.col(name), F.col(f"_carried.{name}")) for name, scan in scans.items()
@@ -201,5 +209,5 @@ def _number_pieces(
         further = F.col("_piece") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
-    # Filters do not pass a generator. One that did would inline every step into the next, tripling each time.
-    return rows.drop("_group", "_cuts").withColumn("_piece", F.explode(F.array("_piece")))
+    # Stored, so that the search runs once, and so that the optimizer cannot inline its steps into a later filter.
+    return materialize(rows.drop("_group", "_cuts"))
