@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 from leadhouse.catalog import named_queries
 from leadhouse.errors import DataError
-from leadhouse.functions.dates import BEGINNING
 from leadhouse.operators.constraints import refuse_any
 from leadhouse.plans import csv_import, daily, database_transfer, dimensions, monthly_sales, sale_edits, setup
 from leadhouse.plans.facts import LoadOptions
@@ -20,7 +19,7 @@ from leadhouse.quality.keys import audit_warehouse
 from leadhouse.session import build_session
 from leadhouse.sources.csv_files import CsvFolder
 from leadhouse.sources.database import Database
-from leadhouse.sources.dataset import SOURCE_SCHEMAS, Dataset, imported_after
+from leadhouse.sources.dataset import SOURCE_SCHEMAS, Dataset
 from leadhouse.sources.warehouse import Warehouse
 from leadhouse.streaming import alerts, conversions, counts, loads, sessions
 from leadhouse.streaming.jobs import Inbox
@@ -53,9 +52,7 @@ CSV_FOLDER = _Argument("folder", help="folder of CSV files")
 URL = _Argument("url", help="JDBC URL")
 CONNECTIONS = _Argument("--connections", type=int, default=4, help="most database connections at once")
 EVERY = _Argument("--every", help='keep running at an interval such as "5 minutes"')
-AFTER = _Argument(
-    "--after", type=date.fromisoformat, default=BEGINNING.date(), help="take only rows imported after this day"
-)
+AFTER = _Argument("--after", type=date.fromisoformat, help="take only the rows imported after this day")
 LOAD_OPTIONS = (
     _Argument("--fail-on-invalid-rows", action="store_true", help="refuse a batch with rejected rows"),
     _Argument("--fail-on-stored-sales", action="store_true", help="refuse a batch with a sale that is stored"),
@@ -79,13 +76,20 @@ def _options(args: argparse.Namespace) -> LoadOptions:
     return LoadOptions(**{option.name: getattr(args, option.name) for option in fields(LoadOptions)})
 
 
-@_command("setup", SOURCE, WAREHOUSE)
+@_command(
+    "setup",
+    SOURCE,
+    WAREHOUSE,
+    _Argument("--days", nargs=2, type=date.fromisoformat, default=setup.STARTER_DAYS, metavar=("FIRST", "LAST")),
+    _Argument("--developer", nargs=2, action="append", default=[], metavar=("ID", "NAME"), help="may be repeated"),
+)
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create a warehouse with the lookup lists and the starter calendar and developers."""
+    """Create a warehouse with the lookup lists, and seed its calendar and developers."""
     warehouse = Warehouse(spark, args.warehouse)
     setup.set_up(warehouse, Dataset(spark, args.source))
-    setup.seed_calendar(warehouse, *setup.STARTER_DAYS)
-    setup.seed_developers(warehouse, setup.STARTER_DEVELOPERS)
+    setup.seed_calendar(warehouse, *args.days)
+    developers = {int(developer_id): name for developer_id, name in args.developer}
+    setup.seed_developers(warehouse, developers or setup.STARTER_DEVELOPERS)
     warehouse.describe().show()
 
 
@@ -148,25 +152,25 @@ def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     database_transfer.update_replica(Warehouse(spark, args.warehouse), replica, full=args.create or args.full)
 
 
-@_command("load-dimensions", SOURCE, WAREHOUSE)
+@_command("load-dimensions", SOURCE, WAREHOUSE, AFTER)
 def _load_dimensions(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the customer, lookup and date dimensions."""
-    warehouse = Warehouse(spark, args.warehouse).create()
-    dimensions.load_supporting_dimensions(warehouse, Dataset(spark, args.source), "full-export")
+    source, warehouse = Dataset(spark, args.source, args.after), Warehouse(spark, args.warehouse).create()
+    dimensions.load_supporting_dimensions(warehouse, source, f"after-{args.after}" if args.after else "full-export")
     warehouse.describe().show()
 
 
 @_command("merge-edits", SOURCE, WAREHOUSE, AFTER)
 def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply the sale rows imported after a day to the sale facts, late ones and edits included."""
-    arrived = imported_after(Dataset(spark, args.source).sales, args.after)
+    arrived = Dataset(spark, args.source, args.after).sales
     sale_edits.merge_sale_edits(Warehouse(spark, args.warehouse), arrived)
 
 
 @_command("refresh-months", SOURCE, WAREHOUSE, AFTER)
 def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the sale rows imported after a day into the monthly summary."""
-    arrived = imported_after(Dataset(spark, args.source).sales, args.after)
+    arrived = Dataset(spark, args.source, args.after).sales
     log.info("rewrote the months %s", sorted(monthly_sales.refresh(Warehouse(spark, args.warehouse), arrived)))
 
 

@@ -54,7 +54,7 @@ STAGING = {**LABEL_STAGING, LEADS.facts: LEADS.staging, SALES.facts: SALES.stagi
 
 
 def _log_table(table_name: str) -> None:
-    log.info("published %s", table_name)
+    log.debug("published %s", table_name)
 
 
 def _filled(counts: Sequence[BatchCounts]) -> list[TableSpec]:
@@ -95,6 +95,7 @@ class _Run:
         for count in counts:
             name = count.table_name
             inserted = after[name] - count.rows_before
+            log.info("%s loaded %d rows into %s, of which %d are new", self.batch, count.staged, name, inserted)
             outcome.append((name, count.extracted, count.rejected, inserted, count.staged - inserted, after[name]))
         self._record(LOAD_RUNS, outcome)
 

@@ -37,10 +37,14 @@ def _table(name: str) -> property:
 
 @dataclass(frozen=True)
 class Dataset:
-    """Reads the source tables of a folder with their declared schemas."""
+    """Reads the source tables of a folder with their declared schemas.
+
+    With `after`, the lead, sale and customer tables show only the rows imported after that day.
+    """
 
     spark: SparkSession
     folder: str
+    after: date | None = None
 
     leads = _table("raw_leads")
     sales = _table("raw_sales")
@@ -55,7 +59,8 @@ class Dataset:
     property_types = _table("property_types")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return imported_after(rows, self.after) if self.after and "imported_on" in rows.columns else rows
 
 
 def imported_through(rows: DataFrame, day: date | None) -> DataFrame:

@@ -19,8 +19,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
 
 def test_a_day_of_operating_the_warehouse(warehouse, awkward_dir, capsys):
     folders = [awkward_dir, warehouse.root]
-    assert main(["setup", *folders]) == 0
+    assert main(["setup", *folders, "--developer", "500", "Hill Homes"]) == 0
+    assert (500, "Hill Homes") in warehouse[schema.DIM_DEVELOPER].read().collect()
+    assert main(["load-dimensions", *folders, "--after", "2022-12-31"]) == 0
+    newest_customers = warehouse[schema.DIM_CUSTOMER].read().count()
     assert main(["load-dimensions", *folders]) == 0
+    assert warehouse[schema.DIM_CUSTOMER].read().count() > newest_customers > 0
     assert main(["audit", warehouse.root]) == 0
     assert main(["load", *folders, "--fail-on-invalid-rows"]) == 1
     assert warehouse[schema.FCT_LEADS].read().isEmpty()
