@@ -13,6 +13,7 @@ from leadhouse.operators.shaping import complete_rows, union_all
 from leadhouse.operators.versions import current_leads
 from leadhouse.scratch import materialize
 
+MARKET = ("area_id", "commercial")
 # Points on a market's price line. Their order at one price puts both ends inside a seller's range.
 RANGE_START, BUYERS, ASKING_PRICE, RANGE_END = range(4)
 
@@ -44,37 +45,45 @@ def repeat_enquiries(leads: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def buyer_seller_matches(leads: DataFrame, tolerance_percent: int = 10) -> DataFrame:
-    """For each open seller, how many open buyers in its market can pay about its price, and the closest.
+def _price_range(tolerance_percent: int) -> tuple[Column, Column]:
+    """The least and greatest whole price within the tolerance of `budget`."""
+    budget = F.col("budget").cast("bigint")
+    return percent_up(budget, 100 - tolerance_percent), whole_quotient(budget * (100 + tolerance_percent), 100)
 
-    A market is an area's homes or its business premises. Buyers and sellers are never paired: they are
-    sorted along one price line, where a count is the difference of two running totals and the closest
-    buyer is a neighbour.
-    """
-    market = ["area_id", "commercial"]
-    current = current_leads(leads, *market, "budget", "buyer", "seller", "status_name").where(is_open())
-    priced = current.withColumn("budget", positive_amount("budget")).fillna(False).where("buyer OR seller")
-    parties = materialize(complete_rows(priced, "area_id", "budget").drop("status_name"))
 
-    budget, kind = F.col("budget").cast("bigint"), F.col("kind")
+def _price_points(leads: DataFrame, low: Column, high: Column) -> DataFrame:
+    """One point for all the open buyers at a price, and three for each open seller."""
+    current = current_leads(leads, *MARKET, "budget", "buyer", "seller", "status_name").where(is_open())
+    priced = current.withColumn("budget", positive_amount("budget").cast("bigint")).fillna(False)
+    parties = materialize(complete_rows(priced.where("buyer OR seller"), "area_id", "budget").drop("status_name"))
     buyers = (
         parties.where("NOT seller")
-        .groupBy(*market, budget.alias("price"))
+        .groupBy(*MARKET, F.col("budget").alias("price"))
         .agg(F.count("*").alias("buyers"), F.min("lead_id").alias("buyer_id"))
         .withColumn("kind", F.lit(BUYERS))
     )
-    low = percent_up(budget, 100 - tolerance_percent)
-    high = whole_quotient(budget * (100 + tolerance_percent), 100)
     points = [
-        F.struct(F.lit(point).alias("kind"), price.alias("price"))
-        for point, price in ((RANGE_START, low), (ASKING_PRICE, budget), (RANGE_END, high))
+        F.struct(F.lit(kind).alias("kind"), price.alias("price"))
+        for kind, price in ((RANGE_START, low), (ASKING_PRICE, F.col("budget")), (RANGE_END, high))
     ]
-    sellers = parties.where("seller").select(*market, "lead_id", "budget", F.inline(F.array(*points)))
+    sellers = parties.where("seller").select(*MARKET, "lead_id", "budget", F.inline(F.array(*points)))
+    return union_all([buyers, sellers])
+
 
+def buyer_seller_matches(leads: DataFrame, tolerance_percent: int = 10) -> DataFrame:
+    """For each open seller, how many open buyers in its market can pay about its price, and the closest.
+
+    A market is an area's homes or its business premises. Buyers and sellers are never paired: they are
+    sorted along one price line, where a count is the difference of two running totals and the closest
+    buyer is a neighbour.
+    """
+    kind, budget = F.col("kind"), F.col("budget")
+    low, high = _price_range(tolerance_percent)
     offer = F.when(kind == BUYERS, F.struct("price", "buyer_id"))
-    line = OrderedGroups.of(union_all([buyers, sellers]), market, ["price", "kind", "lead_id"]).with_scans(
+    line = OrderedGroups.of(_price_points(leads, low, high), MARKET, ["price", "kind", "lead_id"]).with_scans(
         passed=running_sum("buyers"), below=last_known(offer), above=next_known(offer)
     )
+    # Structs compare field by field, so the least is the nearest offer and then the lowest id.
     neighbours = [
         F.when(
             (kind == ASKING_PRICE) & side["price"].between(low, high),
@@ -82,11 +91,10 @@ def buyer_seller_matches(leads: DataFrame, tolerance_percent: int = 10) -> DataF
         )
         for side in (F.col("below"), F.col("above"))
     ]
-    in_range = F.when(kind == RANGE_END, F.col("passed")).when(kind == RANGE_START, -F.col("passed"))
     return (
         line.rows.where(kind != BUYERS)
         .groupBy(F.col("lead_id").alias("seller_lead_id"))
-        .agg(F.sum(in_range).alias("match_count"), F.min(F.least(*neighbours)).alias("best"))
+        .agg((F.max("passed") - F.min("passed")).alias("match_count"), F.min(F.least(*neighbours)).alias("best"))
         .selectExpr("seller_lead_id", "match_count", "best.id AS best_buyer_lead_id", "int(best.price) AS best_budget")
     )
 

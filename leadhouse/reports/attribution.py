@@ -43,6 +43,24 @@ def _events(leads: DataFrame, sales: DataFrame, window_days: int) -> DataFrame:
     return union_all([touches, windows])
 
 
+def _credits(window_ends: DataFrame) -> DataFrame:
+    """Both ends of each window that holds a touch.
+
+    The opening names the `campaign` of the first touch, and adds 1 to `opened` and a touch's `share` of the
+    value. The closing names that of the last touch, and takes both back.
+    """
+    opens, so_far = F.col("kind") == WINDOW_OPENS, F.col("touches_so_far")
+    touched = window_ends.groupBy("event_id").agg((F.max(so_far) - F.min(so_far)).alias("touches"))
+    share = F.try_divide(F.col("unit_value").cast(SHARE_TYPE), "touches").cast(SHARE_TYPE)
+    return window_ends.join(touched.where("touches > 0"), "event_id").withColumns(
+        {
+            "campaign": F.when(opens, F.col("later_campaign")).otherwise(F.col("earlier_campaign")),
+            "opened": F.when(opens, 1).otherwise(-1),
+            "share": F.when(opens, share).otherwise(-share),
+        }
+    )
+
+
 def campaign_attribution(leads: DataFrame, sales: DataFrame, window_days: int = 90) -> DataFrame:
     """Each campaign's sales and value by first touch and by last touch, and its value by equal shares.
 
@@ -61,20 +79,7 @@ def campaign_attribution(leads: DataFrame, sales: DataFrame, window_days: int =
         )
         .rows
     )
-    window_ends = walked.where(kind != TOUCH).withColumn("opened", F.when(kind == WINDOW_OPENS, 1).otherwise(-1))
-    touched = (
-        window_ends.groupBy("event_id")
-        .agg((-F.sum(F.col("opened") * F.col("touches_so_far"))).alias("touches"))
-        .where("touches > 0")
-    )
-    share = F.try_divide(F.col("unit_value").cast(SHARE_TYPE), "touches").cast(SHARE_TYPE)
-    credits = window_ends.join(touched, "event_id").withColumns(
-        {
-            "share": F.when(kind == WINDOW_OPENS, share).otherwise(-share),
-            "campaign": F.when(kind == WINDOW_OPENS, F.col("later_campaign")).otherwise(F.col("earlier_campaign")),
-        }
-    )
-    events = union_all([walked.where(kind == TOUCH), credits]).select(
+    events = union_all([walked.where(kind == TOUCH), _credits(walked.where(kind != TOUCH))]).select(
         "customer_id", "at", "kind", "event_id", "campaign", "unit_value", "opened", "share"
     )
     credited = _timelines(events).with_scans(open_windows=running_sum("opened"), earned=running_sum("share"))

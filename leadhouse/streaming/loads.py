@@ -21,7 +21,7 @@ from leadhouse.session import in_parallel
 from leadhouse.sources.warehouse import Warehouse
 from leadhouse.streaming.jobs import StreamJob
 
-# The source row behind each lead fact. Ties are decided on raw values, which the facts no longer have.
+# The source row behind each lead fact, sliced alike. Ties are decided on raw values, which the facts lack.
 LEAD_VERSIONS = TableSpec("staging", "lead_versions", schema.LEAD_ROW, ("id",), slicing=by_id_range("id"))
 
 SALE_FILE_TALLY = TableSpec(
@@ -34,12 +34,13 @@ SALE_FILE_TALLY = TableSpec(
 def _upsert_leads(warehouse: Warehouse, leads: DataFrame, batch: str) -> None:
     accepted = screen(leads, cleaning.LEAD_RULES, warehouse[schema.REJECTED_LEADS], batch)
     versions = warehouse[LEAD_VERSIONS]
-    stored = rows_with_keys(versions.read(versions.slices_of(accepted)), accepted.select("id").distinct(), ["id"])
+    slices = versions.slices_of(accepted)
+    stored = rows_with_keys(versions.read(slices), accepted.select("id").distinct(), ["id"])
     winners = materialize(latest_lead_rows(stored.unionByName(accepted)))
     in_parallel(
         warehouse.spark,
-        partial(versions.upsert, winners),
-        partial(warehouse[schema.FCT_LEADS].upsert, cleaning.clean_leads(winners)),
+        partial(versions.upsert, winners, slices),
+        partial(warehouse[schema.FCT_LEADS].upsert, cleaning.clean_leads(winners), slices),
     )
 
 
