@@ -18,6 +18,7 @@ def _file_of(query: Callable) -> Traversable:
 
 
 def has_definition(query: Callable) -> bool:
+    """Whether a named query's result is stated exactly in SQL."""
     return _file_of(query).is_file()
 
 

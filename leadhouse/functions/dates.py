@@ -19,10 +19,12 @@ def wall_clock(moment: date | datetime) -> Column:
 
 
 def month_of(column: Column | str) -> Column:
+    """The first day of the month."""
     return F.trunc(F.to_date(column), "month")
 
 
 def quarter_of(column: Column | str) -> Column:
+    """The first day of the quarter."""
     return F.trunc(F.to_date(column), "quarter")
 
 
@@ -38,6 +40,7 @@ def month_number(column: Column | str) -> Column:
 
 
 def month_from_number(number: Column | str) -> Column:
+    """The first day of the month with that `month_number`."""
     return F.add_months(F.lit(date(1970, 1, 1)), number)
 
 

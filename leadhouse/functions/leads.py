@@ -14,10 +14,12 @@ LOST = "Lost"
 
 
 def id_or_unknown(column: str) -> Column:
+    """An id, with null read as the unknown member."""
     return F.coalesce(column, F.lit(UNKNOWN_ID)).alias(column)
 
 
 def lead_type_or_default() -> Column:
+    """The lead type, with null read as the default type."""
     return F.coalesce("lead_type_id", F.lit(DEFAULT_LEAD_TYPE)).alias("lead_type_id")
 
 

@@ -26,9 +26,11 @@ class ModelStore:
         return cls(spark, folder or work_folder(spark, "model"))
 
     def save(self, model: PipelineModel) -> None:
+        """Store the fitted model with its feature steps."""
         model.save(f"{self.folder}/pipeline")
 
     def load(self) -> PipelineModel:
+        """The stored model, ready to score."""
         return PipelineModel.load(f"{self.folder}/pipeline")
 
     def report(self, quality: DataFrame) -> None:
@@ -37,4 +39,5 @@ class ModelStore:
         log.info("held-out quality of %s: %s", self.folder, figures.asDict())
 
     def quality(self) -> dict:
+        """The figures that were reported for the model."""
         return self.spark.read.parquet(f"{self.folder}/quality").first().asDict()

@@ -27,6 +27,7 @@ class Rule:
 
 
 def required(column: str) -> Rule:
+    """The column has a value."""
     return Rule(column, "missing", f"{column} IS NULL")
 
 
@@ -42,6 +43,7 @@ def any_broken(rules: Sequence[Rule]) -> str:
 
 
 def accepted_rows(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The rows that break none of the rules."""
     return rows.where(f"NOT ({any_broken(rules)})")
 
 

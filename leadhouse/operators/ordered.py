@@ -142,6 +142,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
+        """The rows, with a column for each scan so far."""
         return self.pieces.drop("_piece", "_all")
 
     def where(self, condition: Column | str) -> OrderedGroups:

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse.operators.joins import look_up
-from leadhouse.scratch import materialize
+from leadhouse.scratch import materialize, materialize_counted
 
 TILE_MEMBERS = 256
+# Few, because a pair that all of them hold is produced once for every two of them.
+UNPAIRED_BASKETS = 4
 
 
 def tiles(rows: DataFrame, member: str, *group: str) -> DataFrame:
@@ -31,39 +35,45 @@ def unfold(tile_pairs: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def _pairs_in_groups(rows: DataFrame, *group: str) -> DataFrame:
+    """Every pair `low`, `high` of the `item` values in a group, with the group's columns."""
+    sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size")).where("group_size > 1")
+    tiled = materialize(tiles(look_up(rows, sizes, *group, how="inner"), "item", *group))
+    tile_pairs = (
+        tiled.toDF(*group, "tile_a", "members_a")
+        .join(tiled.toDF(*group, "tile_b", "members_b"), list(group))
+        .where("tile_a <= tile_b")
+        .withColumn("same_tile", F.expr("tile_a = tile_b"))
+    )
+    return unfold(tile_pairs, *group)
+
+
 def co_occurrence(rows: DataFrame) -> DataFrame:
     """For rows of `basket` and `item`, the item pairs `low`, `high` that share at least two baskets.
 
-    Gives `shared`, the basket counts `low_baskets` and `high_baskets`, and `all_baskets`. Pairs that cannot
-    qualify are avoided where that is known beforehand. An item in a single basket is in no result. Every
-    result also occurs outside the largest basket, which may hold nearly all items, so that basket is only
-    looked up and never paired.
+    Gives `shared`, the basket counts `low_baskets` and `high_baskets`, and `all_baskets`. The largest baskets
+    may hold nearly all items, so they are never paired. Each item has a bit for each of them that it is in,
+    and a pair's common bits are added to its count. Pairs come from the other baskets and from the overlaps
+    of two large ones, where every pair is a result. An item in a single basket is in no result.
     """
     contents = materialize(rows.distinct())
-    sizes = materialize(contents.groupBy("basket").agg(F.count("*").alias("group_size")))
-    all_baskets, largest = sizes.agg(F.count("*"), F.max_by("basket", "group_size")).first()
-    is_largest = F.col("basket").eqNullSafe(F.lit(largest))
+    sizes, all_baskets = materialize_counted(contents.groupBy("basket").count())
+    largest = [row.basket for row in sizes.orderBy(F.desc("count")).take(UNPAIRED_BASKETS)]
+    bit = F.coalesce(*[F.when(F.col("basket") == basket, 1 << n) for n, basket in enumerate(largest)], F.lit(0))
     items = materialize(
-        contents.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.count_if(is_largest).alias("in_largest"))
-        .where("baskets > 1")
-    )
-    pairable = contents.join(items, "item", "left_semi")
-    pairable = look_up(pairable, sizes.where(~is_largest & (F.col("group_size") > 1)), "basket", how="inner")
-    tiled = materialize(tiles(pairable, "item", "basket"))
-    tile_pairs = (
-        tiled.toDF("basket", "tile_a", "members_a")
-        .join(tiled.toDF("basket", "tile_b", "members_b"), "basket")
-        .where("tile_a <= tile_b")
-        .selectExpr("members_a", "members_b", "tile_a = tile_b AS same_tile")
+        contents.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(bit).alias("bits")).where("baskets > 1")
     )
+    ordinary = look_up(contents.where(bit == 0), items.select("item"), "item", how="left_semi")
+    two_bits = [(1 << a) + (1 << b) for a, b in combinations(range(UNPAIRED_BASKETS), 2)]
+    overlaps = items.withColumn("basket", F.explode(F.lit(two_bits))).where("bits & basket = basket")
+    pairable = ordinary.selectExpr("basket", "item", "1 AS weight").union(overlaps.selectExpr("basket", "item", "0"))
     return (
-        unfold(tile_pairs)
+        _pairs_in_groups(pairable, "basket", "weight")
         .groupBy("low", "high")
-        .count()
-        .join(items.toDF("low", "low_baskets", "low_in_largest"), "low")
-        .join(items.toDF("high", "high_baskets", "high_in_largest"), "high")
-        .withColumn("shared", F.col("count") + F.col("low_in_largest") * F.col("high_in_largest"))
+        .agg(F.sum("weight").alias("shared"))
+        .join(items.toDF("low", "low_baskets", "low_bits"), "low")
+        .join(items.toDF("high", "high_baskets", "high_bits"), "high")
+        .withColumn("shared", F.expr("shared + bit_count(low_bits & high_bits)"))
         .where("shared > 1")
         .select("low", "high", "shared", "low_baskets", "high_baskets", F.lit(all_baskets).alias("all_baskets"))
     )

@@ -30,6 +30,8 @@ MARKS = "updated_mark timestamp_ntz, created_mark timestamp_ntz, sales_mark date
 
 
 class LeadMarks(NamedTuple):
+    """How far the lead facts reach. A row is new if it lies after either mark."""
+
     updated_at: datetime
     created_at: datetime
 

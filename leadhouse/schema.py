@@ -34,6 +34,7 @@ class TableSpec:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in order."""
         return list(column_types(self.ddl))
 
 

@@ -59,6 +59,7 @@ class Dataset:
     property_types = _table("property_types")
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a source table."""
         rows = self.spark.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return imported_after(rows, self.after) if self.after and "imported_on" in rows.columns else rows
 
@@ -69,6 +70,7 @@ def imported_through(rows: DataFrame, day: date | None) -> DataFrame:
 
 
 def imported_after(rows: DataFrame, day: date) -> DataFrame:
+    """The rows of a source table that arrived after `day`."""
     return rows.where(F.col("imported_on") > F.lit(day))
 
 

@@ -28,12 +28,15 @@ class Folder:
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
     def has(self, name: str) -> bool:
+        """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))
 
     def make(self, name: str) -> None:
+        """Create a subfolder, and any that lead to it."""
         self._files.mkdirs(self._at(name))
 
     def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(name))
         try:
             return bytes(stream.readAllBytes()).decode()

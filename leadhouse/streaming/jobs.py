@@ -22,9 +22,11 @@ class Inbox:
     ddl: str
 
     def deliver(self, rows: DataFrame) -> None:
+        """Add rows as new files."""
         rows.write.mode("append").parquet(self.path)
 
     def stream(self) -> DataFrame:
+        """The rows of every file that is there or appears later."""
         Folder(self.spark, self.path).make(".")
         return self.spark.readStream.options(**FILES_OF_ANY_AGE).schema(self.ddl).parquet(self.path)
 

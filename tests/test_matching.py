@@ -62,6 +62,14 @@ def test_similar_customers_equal_brute_force(spark, awkward_dir, sample_dir):
         assert_same_rows(similar_customers(spark, data_dir), expected)
 
 
+def test_co_occurrence_does_not_pair_two_huge_baskets(spark):
+    huge = spark.range(200_003).selectExpr("id DIV 100003 AS basket", "if(id < 100003, id, id - 3) AS item")
+    small = [(basket, item) for basket in range(2, 8) for item in (0, basket // 2, -basket)]
+    found = pairs.co_occurrence(huge.union(literal_rows(spark, small, "basket bigint, item bigint")))
+    overlap = [(*pair, 2) for pair in combinations(range(100_000, 100_003), 2)]
+    assert_same_rows(found.select("low", "high", "shared"), [*overlap, (0, 1, 3), (0, 2, 3), (0, 3, 3)])
+
+
 def test_match_scores_find_planted_duplicates_and_keep_households_apart(spark):
     rng, letters = random.Random(0), "abdeiklmnorstu"
 
