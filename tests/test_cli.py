@@ -29,8 +29,9 @@ def test_a_day_of_operating_the_warehouse(warehouse, awkward_dir, capsys):
     assert main(["load", *folders, "--fail-on-invalid-rows"]) == 1
     assert warehouse[schema.FCT_LEADS].read().isEmpty()
 
-    assert main(["load", *folders, "--date", "2022-12-01"]) == 0
-    loaded_sales = warehouse[schema.FCT_SALES].read().count()
+    assert main(["catch-up", *folders, "2022-11-30", "2022-11-30"]) == 0
+    assert main(["load", *folders, "--date", "2022-12-01", "--register", "daily"]) == 0
+    loaded_sales = warehouse.spark.table("daily_warehouse.fct_sales").count()
     assert main(["merge-edits", *folders, "--after", "2022-12-01"]) == 0
     assert warehouse[schema.FCT_SALES].read().count() > loaded_sales > 0
     assert main(["refresh-months", *folders]) == 0

@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadhouse.definitions import definition_of
-from leadhouse.schema import SALE_RECORD, column_types
+from leadhouse.schema import FCT_SALES, SALE_RECORD, SALE_ROW, column_types
 from leadhouse.sources.csv_files import CsvFolder
 from leadhouse.streaming import alerts, counts, loads, queries, sessions
-from leadhouse.streaming.jobs import StreamJob
+from leadhouse.streaming.jobs import Inbox, StreamJob
 from tests.building import december, source_frame
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -49,6 +49,18 @@ def test_a_crash_after_the_writes_of_a_batch_changes_nothing(spark, awkward_dir,
     assert len(starts) > 1
 
 
+def test_a_running_stream_takes_in_each_delivery(spark, tmp_path, warehouse):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), SALE_ROW)
+    running = loads.SALE_APPEND.start(warehouse, inbox.stream(), every="100 milliseconds")
+    try:
+        for sale_id in (1, 2):
+            inbox.deliver(source_frame(spark, "raw_sales", [{"id": sale_id, "lead_id": 1, "property_type_id": 1}]))
+            running.processAllAvailable()
+            assert warehouse[FCT_SALES].read().count() == sale_id
+    finally:
+        running.stop()
+
+
 def take(job, warehouse, *leads):
     job.apply(warehouse, job.select(source_frame(warehouse.spark, "raw_leads", list(leads))), "batch")
 
