@@ -23,12 +23,14 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
 from leadhouse.llm.corpus import bytes_of
-from leadhouse.llm.tasks import Memo, derive_columns
+from leadhouse.llm.tasks import derive_columns
 from leadhouse.llm.token_ids import ids_type, lengths, unpack
+from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 
 # Contractions, words, numbers and symbols, each with the space before it, and other white space.
+# No match reaches across a cut of `split_words`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 200_000
+REMEMBERED_PAIRS = 400_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -48,15 +50,23 @@ class BacktrackingEncoder:
         for token in self._ranks:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
-        self._compatible = Memo(self._stay_apart, REMEMBERED_PAIRS)
-
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether the bytes of two tokens merge into just these two."""
-        parts = list("".join(pair))
+        self._known_pairs: dict[int, bool] = {}
+
+    def _compatible(self, left: str, right: str) -> bool:
+        key = self._ranks[left] << 32 | self._ranks[right]
+        if (verdict := self._known_pairs.get(key)) is None:
+            if len(self._known_pairs) == REMEMBERED_PAIRS:
+                self._known_pairs.clear()
+            verdict = self._known_pairs[key] = self._merged(left + right) == [left, right]
+        return verdict
+
+    def _merged(self, two_tokens: str) -> list[str]:
+        """What merging by rank makes of the bytes of two tokens."""
+        parts = list(two_tokens)
         while merges := [(self._ranks[a + b], n) for n, (a, b) in enumerate(pairwise(parts)) if a + b in self._ranks]:
             _, n = min(merges)
             parts[n : n + 2] = [parts[n] + parts[n + 1]]
-        return tuple(parts) == pair
+        return parts
 
     def _shorter(self, token: str) -> str:
         """The longest token that `token` starts with and exceeds, or nothing."""
@@ -79,7 +89,7 @@ class BacktrackingEncoder:
             if not candidate:
                 dead_end = tokens.pop()
                 place, candidate = place - len(dead_end), self._shorter(dead_end)
-            elif not tokens or self._compatible[tokens[-1], candidate]:
+            elif not tokens or self._compatible(tokens[-1], candidate):
                 tokens.append(candidate)
                 place += len(candidate)
                 candidate = longest[place]
@@ -89,14 +99,14 @@ class BacktrackingEncoder:
 
 
 @lru_cache(maxsize=1)
-def _packed_ids(ranks_path: str) -> Memo:
-    encoder = BacktrackingEncoder(read_ranks(ranks_path))
+def _packed_ids(ranks_path: str) -> WordCache:
+    encoder, matches_in = BacktrackingEncoder(read_ranks(ranks_path)), regex.compile(SPLIT_PATTERN).findall
 
-    def pack(match: str) -> bytes:
-        ids = encoder.encode(match.encode())
+    def pack(word: bytes) -> bytes:
+        ids = [rank for match in matches_in(word.decode(errors="replace")) for rank in encoder.encode(match.encode())]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    return Memo(pack)
+    return WordCache(lambda words: list(map(pack, words)), pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -105,23 +115,20 @@ def _tokens_by_id(ranks_path: str) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
-def encode(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, packed: bool = False) -> DataFrame:
+def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, row by row. Columns of those names are replaced.
 
-    Each match of `pattern`, which must have no capturing group, is encoded on its own and in full, however long.
-    There are no special tokens, and a null or empty text has no ids. See `token_ids` for `packed`.
+    Each match of `SPLIT_PATTERN` is encoded on its own and in full, however long. Letters and numbers are those
+    of the `regex` package's Unicode version. There are no special tokens, and a null or empty text has no ids.
+    See `token_ids` for `packed`.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the split pattern must have no capturing group")
 
     def encode_all(texts: pa.Array) -> list:
-        ids_of = _packed_ids(ranks_path).__getitem__
-        matches = (splitter.findall(text.decode(errors="replace")) for text in texts.to_pylist())
-        ids = pa.array([b"".join(map(ids_of, found)) for found in matches], pa.binary())
+        ids = pc.binary_join(_packed_ids(ranks_path).results(texts), b"")
         return [ids if packed else unpack(ids), lengths(ids)]
 
-    return derive_columns(docs, bytes_of(docs), f"token_ids {ids_type(packed)}, n_tokens bigint", encode_all, ["text"])
+    added = f"token_ids {ids_type(packed)}, n_tokens bigint"
+    return derive_columns(docs, bytes_of(docs), added, encode_all, ["text"], WORD_CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:

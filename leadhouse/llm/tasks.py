@@ -5,10 +5,9 @@ from __future__ import annotations
 import io
 import weakref
 import zipfile
-from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import islice
 from pathlib import Path
-from typing import Any
 
 import pyarrow as pa
 import pyarrow.fs
@@ -20,8 +19,6 @@ from leadhouse.scratch import work_folder
 
 CHUNK_BYTES = 2 << 20
 OUTPUT_ROWS = 20_000
-MEMO_ENTRIES = 400_000
-MEMO_KEY_LENGTH = 48
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _contexts_with_library: weakref.WeakSet = weakref.WeakSet()
@@ -54,12 +51,12 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
-def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most `CHUNK_BYTES`, or of one row."""
+def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most `max_bytes`, or of one row."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > CHUNK_BYTES:
+        if batch.num_rows > 1 and batch.nbytes > max_bytes:
             half = batch.num_rows // 2
-            yield from chunks([batch.slice(0, half), batch.slice(half)])
+            yield from chunks([batch.slice(0, half), batch.slice(half)], max_bytes)
         elif batch.num_rows:
             yield batch
 
@@ -70,7 +67,10 @@ def tuples(chunk: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def map_partitions(
-    rows: DataFrame, schema: str | StructType, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
+    rows: DataFrame,
+    schema: str | StructType,
+    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Hand each partition's chunks to `compute`, which yields lists of columns of `schema`."""
     ship_library(rows.sparkSession)
@@ -78,13 +78,13 @@ def map_partitions(
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(chunks(batches)):
+        for columns in compute(chunks(batches, chunk_bytes)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def map_chunks(rows: DataFrame, schema: str | StructType, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
+def map_chunks(rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
     """Replace each chunk by the columns that `compute` makes of it."""
     return map_partitions(rows, schema, lambda partition: map(compute, partition))
 
@@ -102,7 +102,12 @@ def flat_map(rows: DataFrame, schema: str, compute: Callable[..., Iterable[tuple
 
 
 def derive_columns(
-    rows: DataFrame, source: Column, added: str, compute: Callable[[pa.Array], Iterable], drop: Sequence[str] = ()
+    rows: DataFrame,
+    source: Column,
+    added: str,
+    compute: Callable[[pa.Array], Iterable],
+    drop: Sequence[str] = (),
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Append the `added` columns that `compute` makes of `source`. They replace namesakes and those in `drop`."""
     new = StructType.fromDDL(added)
@@ -111,22 +116,8 @@ def derive_columns(
     numbered = rows.select("*", source).toDF(*(f"_{n}" for n in range(len(rows.columns))), "_source")
     inputs = numbered.select(*kept, "_source")
     schema = StructType([*inputs.schema.fields[:-1], *new.fields])
-    derived = map_chunks(inputs, schema, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])])
-    return derived.toDF(*kept.values(), *new.names)
 
+    def extend(partition: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        return ([*chunk.columns[:-1], *compute(chunk.columns[-1])] for chunk in partition)
 
-class Memo(dict):
-    """`memo[key]` is `compute(key)`, remembered for short keys. It starts afresh when it is full."""
-
-    def __init__(self, compute: Callable[[Any], Any], capacity: int = MEMO_ENTRIES):
-        super().__init__()
-        self._compute = compute
-        self._capacity = capacity
-
-    def __missing__(self, key: Hashable) -> Any:
-        value = self._compute(key)
-        if len(key) <= MEMO_KEY_LENGTH:
-            if len(self) >= self._capacity:
-                self.clear()
-            self[key] = value
-        return value
+    return map_partitions(inputs, schema, extend, chunk_bytes).toDF(*kept.values(), *new.names)

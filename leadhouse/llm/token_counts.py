@@ -12,21 +12,22 @@ from collections.abc import Iterable
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 
 from leadhouse.llm.corpus import bytes_of
-from leadhouse.llm.tasks import Memo, derive_columns
+from leadhouse.llm.tasks import derive_columns
+from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 
 CONTINUATION_MARK = "##"
 WORD_START_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # Each punctuation mark, symbol and Han character is a word of its own.
 WORD = regex.compile(r"[^\s\p{P}\p{S}\p{Han}]+|\S")
 
-# A text's words, tokens and unknown words are summed at once, as three fields of one integer.
-_FIELD_BITS = 32
+_TALLY = pa.struct({"n_words": pa.int32(), "n_tokens": pa.int32(), "n_unknown": pa.int32()})
 _START, _CONTINUE = 0, 1
 
 
@@ -46,7 +47,7 @@ class PieceCounter:
                 if node in whole:
                     self._failure[node], self._popped[node] = _CONTINUE, 1
                 else:
-                    self._failure[node], popped = self._step(self._failure[parent], symbol)
+                    self._failure[node], popped = self._walk(self._failure[parent], symbol)
                     self._popped[node] = self._popped[parent] + popped
                 waiting.append(node)
 
@@ -57,19 +58,20 @@ class PieceCounter:
                 self._edges.append({})
         return node
 
-    def _step(self, node: int | None, symbol: str) -> tuple[int | None, int]:
-        """The node after `symbol`, None at a dead end, and the pieces finished on the way."""
-        popped = 0
-        while node is not None and symbol not in self._edges[node]:
-            node, popped = self._failure[node], popped + self._popped[node]
-        return None if node is None else self._edges[node][symbol], popped
+    def _walk(self, node: int | None, symbols: str) -> tuple[int | None, int]:
+        """The node after reading `symbols`, None at a dead end, and the pieces finished on the way."""
+        edges, popped = self._edges, 0
+        for symbol in symbols:
+            while node is not None and symbol not in edges[node]:
+                node, popped = self._failure[node], popped + self._popped[node]
+            if node is None:
+                break
+            node = edges[node][symbol]
+        return node, popped
 
     def count(self, word: str) -> int | None:
         """The number of pieces in a non-empty word, or None if greedy matching cannot cover it."""
-        node, pieces = _START, 0
-        for symbol in word:
-            node, popped = self._step(node, symbol)
-            pieces += popped
+        node, pieces = self._walk(_START, word)
         while node not in (_CONTINUE, None):
             node, pieces = self._failure[node], pieces + self._popped[node]
         return None if node is None else pieces
@@ -87,21 +89,21 @@ def read_pieces(path: str) -> tuple[list[str], list[str]]:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     reserved = (model.is_control, model.is_unknown, model.is_byte)
     pieces = [model.id_to_piece(n) for n in range(len(model)) if not any(test(n) for test in reserved)]
-    starting = [piece.removeprefix(WORD_START_MARK) for piece in pieces if piece[0] == WORD_START_MARK or len(piece) == 1]
-    return starting, [piece for piece in pieces if piece[0] != WORD_START_MARK]
+    starting = [piece[1:] for piece in pieces if piece[0] == WORD_START_MARK]
+    continuing = [piece for piece in pieces if piece[0] != WORD_START_MARK]
+    return [*filter(None, starting), *(piece for piece in continuing if len(piece) == 1)], continuing
 
 
 @lru_cache(maxsize=1)
-def _tallies(vocabulary_path: str) -> Memo:
-    """The packed counts of each run of bytes between ASCII spaces."""
+def _tallies(vocabulary_path: str) -> WordCache:
     counter = PieceCounter(*read_pieces(vocabulary_path))
 
-    def tally(run: bytes) -> int:
-        counts = [counter.count(word) for word in WORD.findall(run.decode(errors="replace"))]
-        fields = len(counts), sum(count or 1 for count in counts), counts.count(None)
-        return sum(field << n * _FIELD_BITS for n, field in enumerate(fields))
+    def tally(run: bytes) -> tuple[int, int, int]:
+        counts = list(map(counter.count, WORD.findall(run.decode(errors="replace"))))
+        unknown = counts.count(None)
+        return len(counts), sum(filter(None, counts)) + unknown, unknown
 
-    return Memo(tally)
+    return WordCache(lambda runs: list(map(tally, runs)), _TALLY)
 
 
 def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
@@ -111,9 +113,9 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     any length count in full, and a null or empty text counts 0. See `read_pieces` for the vocabulary file.
     """
 
-    def count(texts: pa.Array) -> list[list[int]]:
-        tally = _tallies(vocabulary_path).__getitem__
-        totals = [sum(map(tally, text.split())) for text in texts.to_pylist()]
-        return [[(total >> n * _FIELD_BITS) % (1 << _FIELD_BITS) for total in totals] for n in range(3)]
+    def count(texts: pa.Array) -> list[np.ndarray]:
+        tallies = _tallies(vocabulary_path).results(texts)
+        return [np.diff(np.append(0, np.cumsum(field))[tallies.offsets]) for field in tallies.values.flatten()]
 
-    return derive_columns(docs, bytes_of(docs), "n_words bigint, n_tokens bigint, n_unknown bigint", count, ["text"])
+    added = ", ".join(f"{name} bigint" for name in _TALLY.names)
+    return derive_columns(docs, bytes_of(docs), added, count, ["text"], WORD_CHUNK_BYTES)

@@ -10,6 +10,7 @@ tables. A lost executor or a speculative task can leave a file behind, but no re
 
 from __future__ import annotations
 
+import os
 import struct
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -19,6 +20,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,12 +28,14 @@ from tokenizers import Tokenizer
 
 from leadhouse.llm.corpus import IDENTITY, identified_texts
 from leadhouse.llm.seekable import SeekableReader, SeekableWriter
-from leadhouse.llm.tasks import CHUNK_BYTES, Memo, file_system, map_partitions, tuples
+from leadhouse.llm.tasks import CHUNK_BYTES, file_system, map_partitions, tuples
 from leadhouse.llm.token_ids import ID_BYTES, ids_type, unpack
+from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 from leadhouse.operators.joins import join_null_safe
 from leadhouse.operators.ordered import OrderedGroups, running_sum
 from leadhouse.scratch import publish
 
+TEXTS_PER_CALL = 256
 FRAME_TOKENS = 1 << 16
 FILE_TOKENS = 1 << 27
 FILE_DOCUMENTS = 1 << 18
@@ -54,20 +58,25 @@ class Tokenization:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenization: Tokenization) -> Callable[[bytes], bytes]:
+def _encoder(tokenization: Tokenization) -> Callable[[pa.Array], list[bytes]]:
+    # Spark gives a task one core, and the library would otherwise start a thread for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenization.path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    end = struct.pack("<I", tokenization.end_id)
 
-    def pack(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def pack_all(texts: list[bytes]) -> list[bytes]:
+        packed = []
+        for begin in range(0, len(texts), TEXTS_PER_CALL):
+            block = [text.decode(errors="replace") for text in texts[begin : begin + TEXTS_PER_CALL]]
+            for encoding in tokenizer.encode_batch_fast(block, add_special_tokens=False):
+                packed.append(struct.pack(f"<{len(encoding)}I", *encoding.ids))
+        return packed
 
     if not tokenization.by_word:
-        return lambda text: pack(text) + end
-    ids_of = Memo(pack).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split())) + end
+        return lambda texts: pack_all(texts.to_pylist())
+    cache = WordCache(pack_all, pa.binary())
+    return lambda texts: pc.binary_join(cache.results(texts), b"").to_pylist()
 
 
 def _fill_file(writer: SeekableWriter, documents: Iterator[tuple[int | None, bytes]], file_tokens: int) -> np.ndarray:
@@ -91,10 +100,14 @@ def _doc_ids(directory: np.ndarray) -> pa.Array:
 def _write_partition(
     folder: str, tokenization: Tokenization, frame_tokens: int, file_tokens: int, partition: Iterator[pa.RecordBatch]
 ) -> Iterator[Sequence]:
-    encode = _encoder(tokenization)
+    encode, end = _encoder(tokenization), struct.pack("<I", tokenization.end_id)
     files, path = file_system(f"{folder}/tokens")
     files.create_dir(path)
-    documents = ((doc_id, encode(text)) for chunk in partition for doc_id, text in tuples(chunk))
+    documents = (
+        (doc_id, ids + end)
+        for chunk in partition
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]))
+    )
     for nth, first in enumerate(documents):
         name = f"{TaskContext.get().partitionId():08}-{nth:06}-{uuid.uuid4().hex}.zst"
         with files.open_output_stream(f"{path}/{name}", compression=None) as stream:
@@ -118,7 +131,7 @@ def write_token_files(
     """
     ordered = identified_texts(docs).repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY).drop("text_hash")
     write = partial(_write_partition, folder, tokenization, frame_tokens, file_tokens)
-    documents = publish(map_partitions(ordered, DOCUMENTS, write), f"{folder}/documents")
+    documents = publish(map_partitions(ordered, DOCUMENTS, write, WORD_CHUNK_BYTES), f"{folder}/documents")
     sizes = documents.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     files = OrderedGroups.of(sizes, [], ["file"]).with_scans(start=running_sum("n_tokens", inclusive=False))
     publish(files.rows, f"{folder}/files")

@@ -1,5 +1,6 @@
 import random
 import struct
+import unicodedata
 
 import pytest
 import tiktoken
@@ -28,7 +29,9 @@ def test_backtracking_equals_merging_for_any_vocabulary():
 @pytest.mark.parametrize("name, packed", [(BYTE_PAIR_RANKS, True), ("byte_bpe_50k.tiktoken", False)])
 def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, sample_rows, odd_rows, name, packed):
     path, draw = tokenizer_file(name), random.Random(1)
-    noise = "".join(chr(draw.randrange(0x3100)) + draw.choice(["", " ", "'s", "\n"]) for _ in range(5000))
+    # Libraries of different Unicode versions disagree on whether the newest code points are letters.
+    assigned = [chr(code) for code in range(0x3100) if unicodedata.category(chr(code)) != "Cn"]
+    noise = "".join(draw.choice(assigned) + draw.choice(["", " ", "'s", "\n"]) for _ in range(5000))
     rows = [*sample_rows, *odd_rows, (1, noise), (2, "a" * 20_001), (3, " " * 5000 + "=" * 5001)]
     encode = merging_encoder(bpe.read_ranks(path))
 
@@ -48,11 +51,9 @@ def test_unknown_ids_decode_to_null(spark):
     assert [row.decoded for row in decoded.collect()] == [b"ab", None, None, None, None, b""]
 
 
-def test_unusable_settings_are_refused(spark):
+def test_a_vocabulary_must_have_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.BacktrackingEncoder({b"a": 0})
-    with pytest.raises(ValueError, match="capturing group"):
-        bpe.encode(corpus(spark, []), tokenizer_file(BYTE_PAIR_RANKS), pattern="(a)b")
 
 
 def test_an_empty_corpus_has_no_ids(spark):
