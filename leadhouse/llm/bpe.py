@@ -13,7 +13,6 @@ import struct
 from collections.abc import Mapping
 from functools import lru_cache
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from ahocorasick import Automaton
 from pyspark.sql import DataFrame
 
 from leadhouse.llm.corpus import bytes_of
-from leadhouse.llm.tasks import derive_columns
+from leadhouse.llm.tasks import ShippedFile, derive_columns
 from leadhouse.llm.token_ids import ids_type, lengths, unpack
 from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 
@@ -33,9 +32,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_PAIRS = 400_000
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
+def parse_ranks(content: bytes) -> dict[bytes, int]:
     """The tokens of a rank file, which has a token in base64 and its rank on each line."""
-    entries = (line.rpartition(b" ") for line in Path(path).read_bytes().splitlines() if line)
+    entries = (line.rpartition(b" ") for line in content.splitlines() if line)
     return {base64.b64decode(token): int(rank) for token, _, rank in entries}
 
 
@@ -99,8 +98,8 @@ class BacktrackingEncoder:
 
 
 @lru_cache(maxsize=1)
-def _packed_ids(ranks_path: str) -> WordCache:
-    encoder, matches_in = BacktrackingEncoder(read_ranks(ranks_path)), regex.compile(SPLIT_PATTERN).findall
+def _packed_ids(ranks: ShippedFile) -> WordCache:
+    encoder, matches_in = BacktrackingEncoder(parse_ranks(ranks.content.value)), regex.compile(SPLIT_PATTERN).findall
 
     def pack(word: bytes) -> bytes:
         ids = [rank for match in matches_in(word.decode(errors="replace")) for rank in encoder.encode(match.encode())]
@@ -110,8 +109,8 @@ def _packed_ids(ranks_path: str) -> WordCache:
 
 
 @lru_cache(maxsize=1)
-def _tokens_by_id(ranks_path: str) -> pa.Array:
-    tokens = {rank: token for token, rank in read_ranks(ranks_path).items()}
+def _tokens_by_id(ranks: ShippedFile) -> pa.Array:
+    tokens = {rank: token for token, rank in parse_ranks(ranks.content.value).items()}
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
@@ -120,11 +119,12 @@ def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
 
     Each match of `SPLIT_PATTERN` is encoded on its own and in full, however long. Letters and numbers are those
     of the `regex` package's Unicode version. There are no special tokens, and a null or empty text has no ids.
-    See `token_ids` for `packed`.
+    Repeated rows are each encoded, other columns pass through, and no rows give none. See `token_ids` for `packed`.
     """
+    ranks = ShippedFile.of(docs.sparkSession, ranks_path)
 
     def encode_all(texts: pa.Array) -> list:
-        ids = pc.binary_join(_packed_ids(ranks_path).results(texts), b"")
+        ids = pc.binary_join(_packed_ids(ranks).results(texts), b"")
         return [ids if packed else unpack(ids), lengths(ids)]
 
     added = f"token_ids {ids_type(packed)}, n_tokens bigint"
@@ -136,9 +136,10 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     It is null where the ids are null, or one of them is null or not in the vocabulary.
     """
+    ranks = ShippedFile.of(encoded.sparkSession, ranks_path)
 
     def decode_all(ids: pa.Array) -> list[pa.Array]:
-        tokens = _tokens_by_id(ranks_path)
+        tokens = _tokens_by_id(ranks)
         lists = unpack(ids) if pa.types.is_binary(ids.type) else ids
         flat = lists.flatten().fill_null(-1).to_numpy()
         pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))

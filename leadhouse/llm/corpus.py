@@ -66,5 +66,5 @@ def store_for_join(rows: DataFrame) -> DataFrame:
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
-    """The path of a vocabulary file in `folder`, by default `$TOKENIZER_DIR`. Executors open the same path."""
+    """The path of a vocabulary file in `folder`, by default `$TOKENIZER_DIR`."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -188,6 +188,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria = Crite
     Gives `doc_id`, `item_id`, `score` (1 for a perfect copy), and the aligned words from `word_start` up to
     `word_end`; of equally good passages, the first. Whole texts are searched. Null and empty texts match nothing,
     and nor do items shorter than a seed. Repeated rows on either side count once, and null ids are reported.
+    Other columns are ignored, whatever their names, and if either table is empty so is the result.
     """
     leaks, item_ids = _leaks(docs, benchmark, criteria)
     return look_up(leaks.distinct(), item_ids, "item").select("doc_id", "item_id", "score", "word_start", "word_end")

@@ -114,7 +114,8 @@ def scan_licenses(
 
     Of several matches in a file or a directory, that with the most matching weight wins, so a licence's text
     outranks a stray notice. Ties go to the higher cosine, then the later name. A null or empty text states
-    nothing, a null path inherits nothing, and texts of any length are searched in full.
+    nothing, a null path inherits nothing, and texts of any length are searched in full. Repeated rows each get
+    their result, other columns are ignored whatever their names, and no rows give none.
     """
     if templates is None:
         templates = literal_rows(files.sparkSession, TEMPLATES, "license string, text string")

@@ -117,7 +117,11 @@ RECOGNIZERS = (
     ),
     # A card number that "card" misses because other digits, such as its expiry date, follow or precede it.
     Recognizer(
-        "embedded_card", r"(?<![0-9])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", _is_card, 0.5, _CARD_WORDS
+        "embedded_card",
+        r"(?<![0-9])[2-6][0-9]{3}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])",
+        _is_card,
+        0.5,
+        _CARD_WORDS,
     ),
     Recognizer(
         "local_phone",
@@ -163,7 +167,9 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int, min_score: float)
             }
             return F.when(recognizer.confirms(matches[n]), F.struct(*(v.alias(k) for k, v in fields.items())))
 
-        offsets = F.zip_with(ends(F.length), ends(F.octet_length), lambda c, b: F.struct(c.alias("chars"), b.alias("bytes")))
+        offsets = F.zip_with(
+            ends(F.length), ends(F.octet_length), lambda a, b: F.struct(a.alias("chars"), b.alias("bytes"))
+        )
         return F.filter(F.transform(offsets, span), lambda found: found["conclusive"] | (found["score"] >= min_score))
 
     def locate_if_any(matches: Column) -> Column:
@@ -213,7 +219,8 @@ def find_personal_data(
 
     Offsets count code points from 0, the end excluded. Spans are ordered by start, and ties as `recognizers`
     are. Each kind takes its leftmost matches that do not overlap; one that fails its validator is not retried.
-    Every row is judged alone and in full, and a null or empty text has no spans.
+    Every row is judged alone and in full, and a null or empty text has no spans. Other columns pass through,
+    and no rows give none.
     """
 
     def public(span: Column) -> Column:

@@ -168,7 +168,8 @@ def judge_quality(
 
     `rejected_by` is the rule at which the cascade stopped. Where several rules reject a text, it follows the
     measured costs and may differ between runs. Every row is judged alone and in full, and no text is too long.
-    A null or empty text has no words, so the default rules reject it.
+    A null or empty text has no words, so the default rules reject it. Other columns pass through, and no rows
+    give none.
     """
     cascade = profile_rules(docs, rules, sample_rows).order(rules)
 

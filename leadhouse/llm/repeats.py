@@ -81,7 +81,8 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     One row per input row: `doc_id`, `n_bytes`, `removed` (the maximal runs, as `start` and `end`) and `kept`.
     Texts are UTF-8, so `kept` is binary and may hold part of a character. Matches never cross documents, but may
     lie in one document and overlap. No occurrence is spared, and repeated rows are occurrences like any other.
-    A null or empty text keeps nothing, and a long one is searched in full. Ids play no part.
+    A null or empty text keeps nothing, and a long one is searched in full. Ids play no part, other columns are
+    ignored whatever their names, and no rows give none.
     """
     texts = identified_texts(docs)
     last_copy = F.col("start") + (F.col("copies") - 1) * copy_stride(min_length)
@@ -155,7 +156,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """
     texts = identified_texts(docs)
     found = each_copy(_scan(texts, min_length, _pieces, "begin int, end int, piece binary"), min_length)
-    pending, members = _chain(store(found.selectExpr("piece", *IDENTITY, "start + begin AS start", "end - begin AS length")))
+    pieces = store(found.selectExpr("piece", *IDENTITY, "start + begin AS start", "end - begin AS length"))
+    pending, members = _chain(pieces)
     finished, look = [], FIRST_LOOK_BYTES
     while not finished or not pending.isEmpty():
         widened = _widen(texts, pending, members, look)

@@ -242,6 +242,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
     Fingerprints link at `max_distance` or fewer differing bits, and `component_id` is the least id reachable
     over links, null only if all those ids are. Null texts and texts without words have fingerprint zero and
     link like any other. Long texts count in full. Rows that share an id are each judged by their own text.
+    Other columns are ignored, whatever their names, and no rows give none.
     """
     return _with_first_of_group(docs, shingle_words, max_distance).select(
         "doc_id",
@@ -253,7 +254,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """Keep one whole row of each of the `near_duplicate_groups`: that with the least id, null ids last.
 
-    Ties go by a hash of the text. Of rows that repeat both id and text, any one stays.
+    Ties go by a hash of the text. Of rows that repeat both id and text, any one stays. All columns are kept.
     """
     is_first = F.expr("doc_id <=> first.doc_id AND text_hash = first.text_hash").alias("is_first")
     rows = _with_first_of_group(docs, shingle_words, max_distance).groupBy(*IDENTITY, is_first).count()

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import hashlib
 import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass, field
 from itertools import islice
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.fs
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -19,6 +22,7 @@ from leadhouse.scratch import work_folder
 
 CHUNK_BYTES = 2 << 20
 OUTPUT_ROWS = 20_000
+MAX_SHIPPED_BYTES = 128 << 20
 
 _PACKAGE = Path(__file__).resolve().parents[1]
 _contexts_with_library: weakref.WeakSet = weakref.WeakSet()
@@ -51,6 +55,22 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
+@dataclass(frozen=True)
+class ShippedFile:
+    """A local file, such as a vocabulary, as tasks get it. Equal contents compare equal, so workers can cache by it."""
+
+    digest: str
+    content: Broadcast[bytes] = field(compare=False)
+
+    @classmethod
+    def of(cls, spark: SparkSession, path: str) -> ShippedFile:
+        """Broadcast a file of at most `MAX_SHIPPED_BYTES`."""
+        if Path(path).stat().st_size > MAX_SHIPPED_BYTES:
+            raise ValueError(f"{path} is too large to send to every executor")
+        content = Path(path).read_bytes()
+        return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content))
+
+
 def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of at most `max_bytes`, or of one row."""
     for batch in batches:

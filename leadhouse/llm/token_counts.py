@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Iterable
 from functools import lru_cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 from leadhouse.llm.corpus import bytes_of
-from leadhouse.llm.tasks import derive_columns
+from leadhouse.llm.tasks import ShippedFile, derive_columns
 from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 
 CONTINUATION_MARK = "##"
@@ -77,16 +76,16 @@ class PieceCounter:
         return None if node is None else pieces
 
 
-def read_pieces(path: str) -> tuple[list[str], list[str]]:
-    """The starting and continuing pieces of a SentencePiece `.model`, or of a list with one piece per line.
+def parse_pieces(content: bytes, is_model: bool) -> tuple[list[str], list[str]]:
+    """The starting and continuing pieces of a SentencePiece model, or of a list with one piece per line.
 
     SentencePiece can put a bare space before any character, so there every single character may start a word.
     """
-    if not path.endswith(".model"):
-        pieces = Path(path).read_text("utf-8").split()
+    if not is_model:
+        pieces = content.decode().split()
         continuing = [piece.removeprefix(CONTINUATION_MARK) for piece in pieces if piece.startswith(CONTINUATION_MARK)]
         return [piece for piece in pieces if not piece.startswith(CONTINUATION_MARK)], continuing
-    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    model = sentencepiece.SentencePieceProcessor(model_proto=content)
     reserved = (model.is_control, model.is_unknown, model.is_byte)
     pieces = [model.id_to_piece(n) for n in range(len(model)) if not any(test(n) for test in reserved)]
     starting = [piece[1:] for piece in pieces if piece[0] == WORD_START_MARK]
@@ -95,8 +94,8 @@ def read_pieces(path: str) -> tuple[list[str], list[str]]:
 
 
 @lru_cache(maxsize=1)
-def _tallies(vocabulary_path: str) -> WordCache:
-    counter = PieceCounter(*read_pieces(vocabulary_path))
+def _tallies(vocabulary: ShippedFile, is_model: bool) -> WordCache:
+    counter = PieceCounter(*parse_pieces(vocabulary.content.value, is_model))
 
     def tally(run: bytes) -> tuple[int, int, int]:
         counts = list(map(counter.count, WORD.findall(run.decode(errors="replace"))))
@@ -110,11 +109,13 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """Replace `text` by `n_words`, `n_tokens` and `n_unknown`, row by row. Columns of those names are replaced.
 
     Case is kept. A word that the vocabulary cannot cover is unknown and counts as one token. Words and texts of
-    any length count in full, and a null or empty text counts 0. See `read_pieces` for the vocabulary file.
+    any length count in full, and a null or empty text counts 0. Repeated rows are each counted, other columns pass
+    through, and no rows give none. The vocabulary is a SentencePiece `.model` or a list, as in `parse_pieces`.
     """
+    vocabulary = ShippedFile.of(docs.sparkSession, vocabulary_path)
 
     def count(texts: pa.Array) -> list[np.ndarray]:
-        tallies = _tallies(vocabulary_path).results(texts)
+        tallies = _tallies(vocabulary, vocabulary_path.endswith(".model")).results(texts)
         return [np.diff(np.append(0, np.cumsum(field))[tallies.offsets]) for field in tallies.values.flatten()]
 
     added = ", ".join(f"{name} bigint" for name in _TALLY.names)

@@ -15,7 +15,7 @@ import struct
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 
 from leadhouse.llm.corpus import IDENTITY, identified_texts
 from leadhouse.llm.seekable import SeekableReader, SeekableWriter
-from leadhouse.llm.tasks import CHUNK_BYTES, file_system, map_partitions, tuples
+from leadhouse.llm.tasks import CHUNK_BYTES, ShippedFile, file_system, map_partitions, tuples
 from leadhouse.llm.token_ids import ID_BYTES, ids_type, unpack
 from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 from leadhouse.operators.joins import join_null_safe
@@ -58,10 +58,10 @@ class Tokenization:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenization: Tokenization) -> Callable[[pa.Array], list[bytes]]:
+def _encoder(definition: ShippedFile, by_word: bool) -> Callable[[pa.Array], list[bytes]]:
     # Spark gives a task one core, and the library would otherwise start a thread for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_file(tokenization.path)
+    tokenizer = Tokenizer.from_buffer(definition.content.value)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
@@ -73,7 +73,7 @@ def _encoder(tokenization: Tokenization) -> Callable[[pa.Array], list[bytes]]:
                 packed.append(struct.pack(f"<{len(encoding)}I", *encoding.ids))
         return packed
 
-    if not tokenization.by_word:
+    if not by_word:
         return lambda texts: pack_all(texts.to_pylist())
     cache = WordCache(pack_all, pa.binary())
     return lambda texts: pc.binary_join(cache.results(texts), b"").to_pylist()
@@ -97,17 +97,11 @@ def _doc_ids(directory: np.ndarray) -> pa.Array:
     return pa.array(directory["doc_id"].copy(), mask=~directory["has_id"])
 
 
-def _write_partition(
-    folder: str, tokenization: Tokenization, frame_tokens: int, file_tokens: int, partition: Iterator[pa.RecordBatch]
+def _write_files(
+    folder: str, frame_tokens: int, file_tokens: int, documents: Iterator[tuple[int | None, bytes]]
 ) -> Iterator[Sequence]:
-    encode, end = _encoder(tokenization), struct.pack("<I", tokenization.end_id)
     files, path = file_system(f"{folder}/tokens")
     files.create_dir(path)
-    documents = (
-        (doc_id, ids + end)
-        for chunk in partition
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encode(chunk["text"]))
-    )
     for nth, first in enumerate(documents):
         name = f"{TaskContext.get().partitionId():08}-{nth:06}-{uuid.uuid4().hex}.zst"
         with files.open_output_stream(f"{path}/{name}", compression=None) as stream:
@@ -128,9 +122,16 @@ def write_token_files(
     Null ids come first, and rows that share an id are ordered by a hash of their text. Repeated rows are each
     written. A null or empty text is just the end id. A long document spans frames but never files, and a file
     is closed once it holds `file_tokens`. An empty corpus gives a readable folder without token files.
+    Other columns are ignored, whatever their names.
     """
+    definition, end = ShippedFile.of(docs.sparkSession, tokenization.path), struct.pack("<I", tokenization.end_id)
+
+    def write(partition: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        encode = _encoder(definition, tokenization.by_word)
+        encoded = chain.from_iterable(zip(chunk["doc_id"].to_pylist(), encode(chunk["text"])) for chunk in partition)
+        return _write_files(folder, frame_tokens, file_tokens, ((doc_id, ids + end) for doc_id, ids in encoded))
+
     ordered = identified_texts(docs).repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY).drop("text_hash")
-    write = partial(_write_partition, folder, tokenization, frame_tokens, file_tokens)
     documents = publish(map_partitions(ordered, DOCUMENTS, write, WORD_CHUNK_BYTES), f"{folder}/documents")
     sizes = documents.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     files = OrderedGroups.of(sizes, [], ["file"]).with_scans(start=running_sum("n_tokens", inclusive=False))

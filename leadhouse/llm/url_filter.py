@@ -147,7 +147,7 @@ def judge_urls(
     `rule` is the longest of the `sites` that fits host and path as they are written, and `pattern` the first of
     the `globs` that fits the canonical URL. The verdict is the rule's, else the pattern's, else `default`.
     Of equally long rules the first wins. A null URL or one without `://` has an empty host and path. URLs of
-    any length are read in full, and repeated rows are each judged.
+    any length are read in full, repeated rows are each judged, other columns pass through, and no rows give none.
     """
     site_globs = [(site, glob) for site in sorted(sites, key=lambda site: -len(site.name)) for glob in site.globs()]
     site_automaton = GlobAutomaton([glob for _, glob in site_globs])

@@ -26,5 +26,5 @@ def with_clashing_columns(rows):
 
 def corpus(spark, rows, key="doc_id", value="text"):
     """Pairs of id and text in three partitions, beside columns with clashing names."""
-    table = pa.table({key: pa.array([row[0] for row in rows], "int64"), value: pa.array([row[1] for row in rows], "string")})
+    table = pa.Table.from_pylist([{key: a, value: b} for a, b in rows], pa.schema({key: "int64", value: "string"}))
     return with_clashing_columns(spark.createDataFrame(table).coalesce(3))

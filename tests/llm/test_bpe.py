@@ -1,6 +1,7 @@
 import random
 import struct
 import unicodedata
+from pathlib import Path
 
 import pytest
 import tiktoken
@@ -33,7 +34,7 @@ def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, sample_rows, o
     assigned = [chr(code) for code in range(0x3100) if unicodedata.category(chr(code)) != "Cn"]
     noise = "".join(draw.choice(assigned) + draw.choice(["", " ", "'s", "\n"]) for _ in range(5000))
     rows = [*sample_rows, *odd_rows, (1, noise), (2, "a" * 20_001), (3, " " * 5000 + "=" * 5001)]
-    encode = merging_encoder(bpe.read_ranks(path))
+    encode = merging_encoder(bpe.parse_ranks(Path(path).read_bytes()))
 
     def expected(text):
         ids = encode(text)
@@ -47,7 +48,8 @@ def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, sample_rows, o
 
 def test_unknown_ids_decode_to_null(spark):
     ids = [(1, [64, 65]), (2, None), (3, [64, None]), (4, [-1]), (5, [10**6]), (6, [])]
-    decoded = bpe.decode(spark.createDataFrame(ids, "n int, token_ids array<int>").coalesce(1), tokenizer_file(BYTE_PAIR_RANKS))
+    encoded = spark.createDataFrame(ids, "n int, token_ids array<int>").coalesce(1)
+    decoded = bpe.decode(encoded, tokenizer_file(BYTE_PAIR_RANKS))
     assert [row.decoded for row in decoded.collect()] == [b"ab", None, None, None, None, b""]
 
 

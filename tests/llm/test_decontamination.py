@@ -4,7 +4,16 @@ import random
 
 import numpy as np
 
-from leadhouse.llm.decontamination import GAP, MATCH, MISMATCH, Criteria, drop_contaminated, find_leaks, smith_waterman, word_hashes
+from leadhouse.llm.decontamination import (
+    GAP,
+    MATCH,
+    MISMATCH,
+    Criteria,
+    drop_contaminated,
+    find_leaks,
+    smith_waterman,
+    word_hashes,
+)
 from leadhouse.llm.queries import read_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus, prose

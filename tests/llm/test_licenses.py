@@ -14,7 +14,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpora import prose, with_clashing_columns
 
 GPL_2 = wording.GNU_HEADER.format(kind="General", version="2")
-BSD_FILE = "Copyright 2020 Some Authors. All rights reserved.\n\n" + wording.BSD_3_CLAUSE.replace("copyright holder", "firm")
+BSD_FILE = "Copyright 2020 Some Authors. All rights reserved.\n\n" + wording.BSD_3_CLAUSE.replace("holder", "owner")
 LONG_LICENSE = "   GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n" + prose(1, 3000)
 
 

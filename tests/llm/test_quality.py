@@ -67,8 +67,8 @@ def test_the_cascade_puts_a_slow_rule_last_and_stops_early(spark):
 
 def test_verdicts_agree_with_held_out_labels(spark, sample_dir):
     folder = sample_dir("sf0.01")
-    labelled = quality_verdicts(spark, folder).where("n_words >= 50").join(read_table(spark, folder, "labels"), "doc_id")
-    assert labelled.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.99
+    labelled = quality_verdicts(spark, folder).join(read_table(spark, folder, "labels"), "doc_id")
+    assert labelled.where("n_words >= 50").selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.99
 
 
 def test_filtering_keeps_whole_rows(spark):

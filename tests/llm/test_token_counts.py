@@ -1,10 +1,12 @@
+from pathlib import Path
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers.models import WordPiece
 
 from leadhouse.llm.corpus import tokenizer_file
 from leadhouse.llm.queries import WORD_PIECES
-from leadhouse.llm.token_counts import WORD, PieceCounter, count_tokens, read_pieces
+from leadhouse.llm.token_counts import WORD, PieceCounter, count_tokens, parse_pieces
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus
 
@@ -30,7 +32,7 @@ def test_the_automaton_counts_what_greedy_matching_builds(starting, continuing,
 
 
 def test_counts_equal_those_of_a_word_piece_tokenizer(spark, sample_rows, odd_rows):
-    starting, continuing = read_pieces(tokenizer_file(WORD_PIECES))
+    starting, continuing = parse_pieces(Path(tokenizer_file(WORD_PIECES)).read_bytes(), is_model=True)
     pieces = {"[UNK]", *starting, *(f"##{piece}" for piece in continuing)}
     model = WordPiece({piece: n for n, piece in enumerate(pieces)}, unk_token="[UNK]")
 

@@ -27,14 +27,15 @@ def seekable_file(content, frame_bytes):
 
 
 @pytest.mark.parametrize("tokenization", [BY_WORD, Tokenization(tokenizer_file("byte_bpe_50k.json"), end_id=50256)])
-def test_documents_come_back_in_order_as_the_tokenizer_encodes_them(spark, tmp_path, sample_rows, odd_rows, tokenization):
+def test_documents_come_back_in_order_as_encoded(spark, tmp_path, sample_rows, odd_rows, tokenization):
     rows = sample_rows[::-1] + odd_rows
     write_token_files(corpus(spark, rows), str(tmp_path), tokenization, frame_tokens=500, file_tokens=20_000)
     stored = read_token_files(spark, str(tmp_path)).collect()
     stored.sort(key=lambda row: row.start)
 
     tokenizer = Tokenizer.from_file(tokenization.path)
-    expected = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, tokenization.end_id]) for n, text in rows]
+    end = [tokenization.end_id]
+    expected = [(n, tokenizer.encode(text or "", add_special_tokens=False).ids + end) for n, text in rows]
     assert_same_rows([(row.doc_id, row.token_ids) for row in stored], expected)
     assert [row.doc_id for row in stored] == [None, None, *sorted(n for n, _ in rows if n is not None)]
     assert [row.start + row.n_tokens for row in stored] == list(accumulate(len(row.token_ids) for row in stored))

@@ -19,11 +19,10 @@ def judged(spark, urls, *rules, **options):
 
 def test_the_automaton_agrees_with_one_expression_per_pattern(monkeypatch):
     monkeypatch.setattr(url_filter, "STATE_WORDS_AT_ONCE", 500)
-    draw = random.Random(0)
+    draw, alternating = random.Random(0), [["*", "**", "?", "a"], ["a", "é", "/", r"\*", "?"]]
     for _ in range(40):
         globs = [
-            [token for _ in range(draw.randint(2, 6)) for token in (draw.choice(["*", "**", "?", "a"]), draw.choice(["a", "é", "/", r"\*", "?"]))]
-            for _ in range(draw.randint(0, 60))
+            [draw.choice(tokens) for tokens in alternating * draw.randint(2, 6)] for _ in range(draw.randint(0, 60))
         ]
         expressions = [re.compile("".join(map(AS_EXPRESSION.get, glob)), re.DOTALL) for glob in globs]
         texts = ["".join(draw.choices("aaé/*\n😀", k=draw.randint(0, 14))) for _ in range(300)]
