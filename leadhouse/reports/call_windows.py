@@ -1,17 +1,18 @@
 """Reading hours and weekdays out of English and Arabic call-time wishes, for a dialler.
 
-Unlike the warehouse's categories, this matches whole words, so "same" does not mean morning. The most
-exact reading of a text wins: a range, then a bound, then a clock time, then a part of the day.
+Unlike the warehouse's categories, this matches whole words, so "same" does not mean morning. A text is cut
+into statements, each of which wants or refuses some hours on some days. The windows are all that is wanted, or
+without any such statement the whole calling day, less all that is refused.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadhouse.functions.dates import WEEKDAYS
 from leadhouse.functions.text import SPACE_CLASS, plain_letters
-from leadhouse.operators.shaping import complete_rows
+from leadhouse.operators.shaping import complete_rows, union_all
 from leadhouse.operators.versions import current_leads
 from leadhouse.scratch import materialize
 
@@ -21,6 +22,8 @@ DAY_START, DAY_END = 8.0, 22.0
 EARLIEST_MORNING_HOUR = 8
 # A range may begin a little earlier: "7-11" is a morning, though "after 7" is an evening.
 EARLIEST_RANGE_START = 7
+# "Not after 1am" refuses the rest of the night, not the day that follows.
+NIGHT_END = 5
 
 # Parts of the day with their hours, most specific first. Arabic is spelled without hamza and vowel marks.
 DAY_PARTS = (
@@ -54,7 +57,17 @@ DAY_GROUPS = (
 )
 
 _TO = r"(?:-|to|till?|until|through|الى|حتى|لحد)"
-_EXCEPT = r"but|except|not|never|no|ما ?عدا|الا"
+_NOT = r"not|never|no|don.?t|can.?t|cannot|avoid|unavailable|busy (?:in|on|at|during|from|between|until)|ليس|لا|مش|بلاش"
+_EXCEPT = r"except|other than|apart from|ما ?عدا|الا|باستثناء"
+# These refuse what stands before them, as in "mornings are bad".
+_UNSUITABLE = r"(?:is|are) (?:bad|busy|impossible)|(?:no|not) (?:good|ok|okay|possible|suitable)|غير مناسب"
+# A number before one of these is no time.
+_UNITS = (
+    r"(?:bed|bath)(?:room)?s?|rooms?|floors?|millions?|thousands?|k|m|sqm|met(?:er|re)s?|people|times|years|months"
+    r"|weeks|days|hours|min(?:ute)?s?|غرف[ةه]?|مليون|الف|متر|سنوات|شهور|ايام|دقائق"
+)
+# From the most exact to the least.
+WISH_KINDS = ("range", "after", "before", "at", "day_part", "any_time", "at_once", "days_only", "refusal")
 
 
 def _word(pattern: str) -> str:
@@ -69,6 +82,13 @@ _BEFORE = rf"{_word('before|until|till|by|قبل|حتى')} (?:الساع[ةه] )
 # A lone number is a time only with minutes or a half of the day, after "at", or if it is the whole text.
 _AT = rf"(?:(?=\d\d?(?::\d\d| ?[ap]m))|{_word('at|around|الساع[ةه]')} |\A(?=[1-9]\d?\z)){_CLOCK}"
 
+_BETWEEN = rf"{_AFTER},? (?:(?:but|and) )?{_BEFORE}"
+_EXACT = "|".join([_BETWEEN, rf"(?:{_word('from|من')} (?:الساع[ةه] )?)?{_RANGE}", _AFTER, _BEFORE, _AT])
+_DAY_PART = _word("|".join(words for words, *_ in DAY_PARTS))
+_DAY_LIST = rf"<d\d>(?:(?:[ ,/&]|and|n?or|او|on|{_TO})++<d\d>)*+"
+# All that matters in a text. A refusal has become "!" before its subject or "~" after it, and a pause ";".
+_TOKEN = "|".join([_DAY_LIST, _EXACT, _DAY_PART, _word(f"{ANY_HOUR}|{AT_ONCE}"), "[!~;,]"])
+
 # Applied in order, these leave single spaces, no vowel marks, and "am" or "pm" for every way to say so.
 _REWRITES = (
     (rf"{SPACE_CLASS}+", " "),
@@ -76,10 +96,24 @@ _REWRITES = (
     (r"(?<=\d) ?([ap])\. ?m(?!\p{L})\.?", "$1m"),
     (r"(?<=\d) ?(?:in the morning|(?:ال)?صبا?حا?|ص)(?!\p{L})", "am"),
     (r"(?<=\d) ?(?:in the (?:afternoon|evening)|at night|مساءا?|عصرا|ظهرا|بالليل|م)(?!\p{L})", "pm"),
+    (r"((?:evening|night|afternoon)s? (?:[a-z]++ )?\d\d?+(?::\d\d)?+(?:-\d\d?+(?::\d\d)?+)?+)(?! ?[ap]m|\d)", "$1pm"),
+    (_word("midnight|منتصف الليل"), "12am"),
+    (rf"(?<!\d)\d++(?: ?(?:{_TO}|or) ?\d++)? ?(?:{_UNITS})(?!\p{{L}})", ""),
+    (rf"{_DAY_PART} (?={_EXACT})", ""),
     *((_word(group), days) for group, days in DAY_GROUPS),
-    # From here on a day is its number in angle brackets, and the text's own brackets are gone.
-    ("[<>]", " "),
+    (_word("not? later than"), "before"),
+    (_word("not? earlier than"), "after"),
+    (_word("no (?:problem|preference|matter)|don.?t mind|لا يهم"), ""),
+    # From here on the text's own marks are gone, and a day is its number in angle brackets.
+    ("[<>|~]", " "),
+    (r"[!?،؛]|\.(?!\d)", ";"),
     *((_word(names), f"<d{number}>") for number, names in enumerate(DAY_NAMES)),
+    (_word(_UNSUITABLE), "~"),
+    # "No calls except in the morning" wants the morning, and "any day but Friday" refuses Friday.
+    (rf"{_word(_NOT)}(?: (?:calls?|ring|phone|me|تتصل|اتصال))*+ {_word(_EXCEPT)}", ""),
+    (rf"({_word(f'(?:any|every) ?day|{ANY_HOUR}')}) but(?! (?:prefer|ideally|best|only))", "$1 !"),
+    (_word(f"{_NOT}|{_EXCEPT}"), "!"),
+    (rf"{_word('but|لكن')}(?! before)|{_word('only|instead|prefer(?:s|ably)?')}", ";"),
 )
 
 
@@ -112,10 +146,12 @@ def _hour(clock: str, assume_pm: Column | None = None) -> Column:
 
 
 def _window(kind: str, start: Column | float, end: Column | float) -> Column:
+    """An end at or before the start lies on the next day, and is then counted on beyond 24."""
+    start, end = F.lit(start).cast("double"), F.lit(end).cast("double")
     return F.struct(
-        F.lit(kind).alias("wish_kind"),
-        F.lit(start).cast("double").alias("from_hour"),
-        F.least(F.lit(end), F.lit(24.0)).alias("to_hour"),
+        F.lit(WISH_KINDS.index(kind)).alias("kind"),
+        start.alias("from_hour"),
+        F.when(end > start, end).otherwise(end + 24).alias("to_hour"),
     )
 
 
@@ -125,24 +161,28 @@ def _range_window() -> Column:
     within_one_half = (first < last) & (last < 12)
     is_afternoon = (last_half == "pm") | ((last_half == "") & (first < EARLIEST_RANGE_START))
     start = _hour("_from", assume_pm=within_one_half & is_afternoon)
-    end = _hour("_to", assume_pm=last <= start)
-    # A window that runs past midnight ends there.
-    return F.when(start.isNotNull(), _window("range", start, F.when(end > start, end).otherwise(24.0)))
+    end = _hour("_to", assume_pm=(last <= start) & (last % 12 + 12 > start))
+    return F.when(start.isNotNull(), _window("range", start, end))
 
 
 def _hours_window() -> Column:
-    text = F.col("_text")
+    """The hours of one expression. An open end reaches to midnight in a refusal, and else only as far as is usual."""
+    text, refused = F.col("_text"), F.col("refused")
     after, before, at = _hour("_after"), _hour("_before"), _hour("_at")
+    before = F.when(before == 0, 24).otherwise(before)
+    earliest = F.when(refused, 0).otherwise(F.greatest(F.least(before - 1, F.lit(DAY_START)), F.lit(0)))
+    latest = (
+        F.when(~refused, F.greatest(after + 1, F.lit(DAY_END))).when(after < NIGHT_END, DAY_START).otherwise(24)
+    )
     return F.coalesce(
         _range_window(),
-        F.when(after < before, _window("range", after, before)),
-        F.when(after.isNotNull(), _window("after", after, F.greatest(after + 1, F.lit(DAY_END)))),
-        F.when(before >= 1, _window("before", F.least(before - 1, F.lit(DAY_START)), before)),
+        F.when(after.isNotNull() & before.isNotNull(), _window("range", after, before)),
+        F.when(after.isNotNull(), _window("after", after, latest)),
+        F.when(before.isNotNull(), _window("before", earliest, before)),
         F.when(at.isNotNull(), _window("at", at, at + 1)),
         *[F.when(text.rlike(_word(words)), _window("day_part", *hours)) for words, *hours in DAY_PARTS],
         F.when(text.rlike(_word(ANY_HOUR)), _window("any_time", DAY_START, DAY_END)),
-        F.when(text.rlike(_word(AT_ONCE)), _window("at_once", DAY_START, DAY_END)),
-        F.when(text.contains("<d"), _window("days_only", DAY_START, DAY_END)),
+        F.when(text.rlike(_word(AT_ONCE)) & ~refused, _window("at_once", DAY_START, DAY_END)),
     )
 
 
@@ -157,21 +197,44 @@ def _days_named(text: Column) -> Column:
     return F.flatten(F.transform(spans, expand))
 
 
-def _weekdays() -> Column:
-    exclusion = rf"{_word(_EXCEPT)} (?:(?:on|the|at|in|يوم|في) )*<d\d>(?:(?:[ ,/&]|and|or|{_TO})++<d\d>)*+"
-    refused = _days_named(F.array_join(F.regexp_extract_all("_text", F.lit(exclusion), F.lit(0)), ";"))
-    wanted = _days_named(F.regexp_replace("_text", exclusion, ";"))
-    days = F.array_except(F.when(F.size(wanted) > 0, wanted).otherwise(F.lit(list(range(7)))), refused)
-    names = F.lit([name[:3] for name in WEEKDAYS])
-    return F.array_join(F.transform(F.sort_array(days), lambda day: F.get(names, day)), ",")
+def _statements(wishes: DataFrame) -> DataFrame:
+    """Each `wish` as rows of `days` and expressions of `hours` that belong together, and are `refused` or not.
 
+    In "mon 9-11 thu 4-6" the days open each statement, and in "9-11 mon or 4-6 thu" they close it.
+    """
+    outline = F.array_join(F.regexp_extract_all(_plain_text("text"), F.lit(_TOKEN), F.lit(0)), "|")
+    clauses = wishes.select("wish", F.explode(F.split(outline, "[;,](?![^|<]*<d)|(?=!)|(?<=~)")).alias("clause"))
+    body = F.btrim("clause", F.lit("|!~"))
+    parts = F.when(body.startswith("<"), F.split(body, r"\|(?=<)")).otherwise(F.split(body, r"(?<=>)\|"))
+    statements = clauses.select("wish", F.col("clause").rlike("[!~]").alias("refused"), F.explode(parts).alias("part"))
+    hours = F.filter(F.split("part", r"\|"), lambda token: ~token.startswith("<"))
+    exact = F.filter(hours, lambda token: ~token.rlike(_word(f"{ANY_HOUR}|{AT_ONCE}")))
+    return statements.where("part != ''").select(
+        "wish",
+        "refused",
+        _days_named(F.col("part")).alias("days"),
+        F.when(F.size(exact) > 0, exact).otherwise(hours).alias("hours"),
+        (F.size(exact) > 0).alias("is_exact"),
+    )
 
-def with_call_window(rows: DataFrame, column: str) -> DataFrame:
-    """Add `wish_kind`, `from_hour`, `to_hour` and `weekdays` as read from a text column.
 
-    Hours are fractional, from 0 to 24, and the end is excluded. `weekdays` is a list such as "fri,sat".
-    A text that says nothing about time has the kind "unparsed" and nulls in the other three.
+def _periods(statements: DataFrame) -> DataFrame:
+    """`wish`, `refused`, `kind`, `from_hour`, `to_hour` and `day` for all that the statements want or refuse.
+
+    Wanted days without hours and hours without days complete each other, as in "weekdays, 9-5".
     """
+    context = statements.groupBy("wish").agg(
+        F.expr("flatten(collect_set(if(refused OR is_exact, NULL, days))) AS loose_days"),
+        F.expr("bool_or(NOT refused AND is_exact AND size(days) = 0) AS has_loose_hours"),
+        F.expr("bool_or(NOT refused AND is_exact) AS has_exact_hours"),
+        F.bool_and("refused").alias("only_refuses"),
+    )
+    every_day = F.lit(list(range(7)))
+    days = (
+        F.when(F.size("days") > 0, F.col("days"))
+        .when(~F.col("refused") & (F.size("loose_days") > 0), F.col("loose_days"))
+        .otherwise(every_day)
+    )
     clocks = {
         "_from": _clock(_RANGE),
         "_to": _clock(_RANGE, 1),
@@ -179,19 +242,69 @@ def with_call_window(rows: DataFrame, column: str) -> DataFrame:
         "_before": _clock(_BEFORE),
         "_at": _clock(_AT),
     }
-    read = rows.withColumn("_text", _plain_text(column)).withColumns(clocks).withColumn("_window", _hours_window())
-    usable = F.col("_window.from_hour") < F.col("_window.to_hour")
-    return read.select(
-        *rows.columns,
-        F.when(usable, F.col("_window.wish_kind")).otherwise("unparsed").alias("wish_kind"),
-        F.when(usable, F.col("_window.from_hour")).alias("from_hour"),
-        F.when(usable, F.col("_window.to_hour")).alias("to_hour"),
-        F.when(usable, _weekdays()).alias("weekdays"),
+    hours = (
+        F.when(F.col("_text").isNotNull(), _hours_window())
+        .when(F.col("refused"), _window("days_only", 0, 24))
+        .otherwise(_window("days_only", DAY_START, DAY_END))
+    )
+    stated = (
+        statements.join(context, "wish")
+        .where("refused OR is_exact OR NOT if(size(days) > 0, has_loose_hours, has_exact_hours)")
+        .select("wish", "refused", days.alias("days"), F.explode_outer("hours").alias("_text"))
+        .withColumns(clocks)
+        .select("wish", "refused", "days", hours.alias("hours"))
+    )
+    implied = context.where("only_refuses").select(
+        "wish", F.lit(False), every_day, _window("refusal", DAY_START, DAY_END)
     )
+    periods = materialize(stated.union(implied)).where("hours IS NOT NULL")
+    return periods.select("wish", "refused", "hours.*", F.explode("days").alias("day"))
+
+
+def _open_hours(periods: DataFrame) -> DataFrame:
+    """Sweep each day's edges in order, and keep the stretches that some period wants and none refuses."""
+    same_day = periods.withColumn("to_hour", F.least("to_hour", F.lit(24.0)))
+    next_day = periods.where("to_hour > 24").withColumns(
+        {"day": (F.col("day") + 1) % 7, "from_hour": F.lit(0.0), "to_hour": F.col("to_hour") - 24}
+    )
+    in_order = Window.partitionBy("wish", "day").orderBy("minute")
+    is_open = (F.sum("wanted").over(in_order) > 0) & (F.sum("refused").over(in_order) == 0)
+    return (
+        union_all([same_day, next_day])
+        .selectExpr("wish", "day", "refused", "stack(2, from_hour, 1, to_hour, -1) AS (hour, step)")
+        .groupBy("wish", "day", F.round(F.col("hour") * 60).alias("minute"))
+        .agg(F.expr("sum(if(refused, 0, step)) AS wanted"), F.expr("sum(if(refused, step, 0)) AS refused"))
+        .withColumn("is_open", is_open)
+        .withColumn("was_open", F.lag("is_open", default=False).over(in_order))
+        .where("is_open != was_open")
+        .withColumns({"from_hour": F.col("minute") / 60, "to_hour": F.lead("minute").over(in_order) / 60})
+        .where("is_open")
+    )
+
+
+def call_windows(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct text of a column once per window, with `wish_kind`, `from_hour`, `to_hour` and `weekdays`.
+
+    Hours are fractional, from 0 to 24, and the end is excluded. `weekdays` is a list such as "fri,sat". A window
+    over midnight goes on as a second one on the next days. `wish_kind` is the most exact of the `WISH_KINDS` that
+    the text wants. A text without a window has one row of nulls, with the kind "never" if it refuses all that it
+    leaves, and "unparsed" if it says nothing about time.
+    """
+    texts = complete_rows(rows.select(F.col(column).alias("text"))).distinct()
+    wishes = materialize(texts.withColumn("wish", F.md5("text")))
+    periods = _periods(materialize(_statements(wishes)))
+    most_exact = F.get(F.lit(list(WISH_KINDS)), F.min("kind"))
+    kinds = periods.where("NOT refused").groupBy("wish").agg(most_exact.alias("kind"))
+    names = F.lit([name[:3] for name in WEEKDAYS])
+    weekdays = F.array_join(F.transform(F.sort_array(F.collect_set("day")), lambda day: F.get(names, day)), ",")
+    windows = _open_hours(periods).groupBy("wish", "from_hour", "to_hour").agg(weekdays.alias("weekdays"))
+    kind = "CASE WHEN kind IS NULL THEN 'unparsed' WHEN weekdays IS NULL THEN 'never' ELSE kind END AS wish_kind"
+    read = wishes.join(kinds, "wish", "left").join(windows, "wish", "left")
+    return read.selectExpr(f"text AS {column}", kind, "from_hour", "to_hour", "weekdays")
 
 
 def lead_call_windows(leads: DataFrame) -> DataFrame:
-    """The call window of every current lead that has a call-time text. Each distinct text is read once."""
+    """The `call_windows` of every current lead that has a call-time text. Each distinct text is read once."""
     wishes = materialize(complete_rows(current_leads(leads, "best_time_to_call")))
-    windows = materialize(with_call_window(wishes.select("best_time_to_call").distinct(), "best_time_to_call"))
+    windows = materialize(call_windows(wishes, "best_time_to_call"))
     return wishes.join(windows, "best_time_to_call").select("lead_id", *windows.columns)

@@ -3,7 +3,7 @@
 import pytest
 
 from leadhouse.operators.shaping import literal_rows
-from leadhouse.reports.call_windows import with_call_window
+from leadhouse.reports.call_windows import call_windows
 from leadhouse.reports.queries import parse_call_windows
 from tests.comparing import ask
 
@@ -25,7 +25,6 @@ HOURS = {
     "6-9 pm": ("range", 18, 21),
     "14:00-18:30": ("range", 14, 18.5),
     "between 3 and 5": ("range", 15, 17),
-    "10pm-1am": ("range", 22, 24),
     "after 10 but before 3": ("range", 10, 15),
     "من ٩ صباحاً إلى ٥ مساءً": ("range", 9, 17),
     "after 5": ("after", 17, 22),
@@ -36,7 +35,21 @@ HOURS = {
     "7:30am": ("at", 7.5, 8.5),
     "6 p.m.": ("at", 18, 19),
     "12 pm": ("at", 12, 13),
-    "11:15pm": ("at", 23.25, 24),
+    "not before 5pm": ("refusal", 17, 22),
+    "not after 6pm": ("refusal", 8, 18),
+    "anytime except mornings": ("any_time", 12, 22),
+    "never in the morning": ("refusal", 12, 22),
+    "ليس في الصباح": ("refusal", 12, 22),
+    "mornings are bad": ("refusal", 12, 22),
+    "no calls except in the morning": ("day_part", 8, 12),
+    "not mornings but evenings": ("day_part", 17, 21),
+    "evening, not by email": ("day_part", 17, 21),
+    "2-3 bedrooms, call in the evening": ("day_part", 17, 21),
+    "evening after 8": ("after", 20, 22),
+    "anytime after 5": ("after", 17, 22),
+    "no later than 6": ("before", 8, 18),
+    "9-11 or 10-12": ("range", 9, 12),
+    "8pm to midnight": ("range", 20, 24),
     "17:00": ("at", 17, 18),
     "５ｐｍ": ("at", 17, 18),
     "٥": ("at", 17, 18),
@@ -58,6 +71,9 @@ HOURS = {
 }
 DAYS = {
     "any day but Friday": "sun,mon,tue,wed,thu,sat",
+    "do not call on Friday": "sun,mon,tue,wed,thu,sat",
+    "not mon, tue or wed": "sun,thu,fri,sat",
+    "weekdays, 9-5": "sun,mon,tue,wed,thu",
     "Weekend ": "fri,sat",
     "weekdays 9-5": "sun,mon,tue,wed,thu",
     "evenings, not on the weekend": "sun,mon,tue,wed,thu",
@@ -67,33 +83,52 @@ DAYS = {
     "أي وقت ما عدا الجمعة والسبت": "sun,mon,tue,wed,thu",
     "الأحد صباحاً": "sun",
 }
+SEVERAL = {
+    "9-11 or 5-7pm": [(9, 11, EVERY_DAY), (17, 19, EVERY_DAY)],
+    "10pm-1am": [(0, 1, EVERY_DAY), (22, 24, EVERY_DAY)],
+    "sat 10pm-1am": [(0, 1, "sun"), (22, 24, "sat")],
+    "11:15pm": [(0, 0.25, EVERY_DAY), (23.25, 24, EVERY_DAY)],
+    "mon 9-11, thu 4-6pm": [(9, 11, "mon"), (16, 18, "thu")],
+    "9-11 on mon or 4-6 on thu": [(9, 11, "mon"), (16, 18, "thu")],
+    "9-5 but not at lunch": [(9, 12, EVERY_DAY), (14, 17, EVERY_DAY)],
+    "mornings or after 6": [(8, 12, EVERY_DAY), (18, 22, EVERY_DAY)],
+    "weekends, not friday morning": [(8, 22, "sat"), (12, 22, "fri")],
+    "not at any time": [(None, None, None)],
+}
 # The contact details among these are made up for the test.
 SILENT = ["", "?", "00", "same as before", "ring the company", "+999 0123456789", "box12@mail.example", "2022-12-05"]
 
 
 @pytest.fixture(scope="module")
 def windows(spark):
-    wishes = literal_rows(spark, [(wish,) for wish in [*HOURS, *DAYS, *SILENT]], "wish string")
-    return {row.wish: tuple(row)[1:] for row in with_call_window(wishes, "wish").collect()}
+    wishes = literal_rows(spark, [(wish,) for wish in [*HOURS, *DAYS, *SEVERAL, *SILENT]], "wish string")
+    found = {}
+    for wish, *window in call_windows(wishes, "wish").collect():
+        found.setdefault(wish, []).append(tuple(window))
+    return found
 
 
 def test_hours(windows):
-    assert {wish: windows[wish] for wish in HOURS} == {wish: (*hours, EVERY_DAY) for wish, hours in HOURS.items()}
+    assert {wish: windows[wish] for wish in HOURS} == {wish: [(*hours, EVERY_DAY)] for wish, hours in HOURS.items()}
 
 
 def test_weekdays(windows):
-    assert {wish: windows[wish][-1] for wish in DAYS} == DAYS
+    assert {wish: " ".join(window[-1] for window in windows[wish]) for wish in DAYS} == DAYS
+
+
+def test_every_window_of_a_wish_is_kept(windows):
+    assert {wish: sorted(window[1:] for window in windows[wish]) for wish in SEVERAL} == SEVERAL
 
 
 def test_text_without_a_time_is_not_guessed_at(windows):
-    assert {wish: windows[wish] for wish in SILENT} == dict.fromkeys(SILENT, ("unparsed", None, None, None))
+    assert {wish: windows[wish] for wish in SILENT} == dict.fromkeys(SILENT, [("unparsed", None, None, None)])
 
 
 def test_most_sample_leads_get_a_usable_window(spark, sample_dir):
     data_dir = sample_dir("sf0.001")
     rows = parse_call_windows(spark, data_dir).collect()
     wishes = ask(data_dir, "WITH ${leads} SELECT id, best_time_to_call FROM leads WHERE best_time_to_call IS NOT NULL")
-    assert sorted(row[:2] for row in rows) == sorted(wishes)
+    assert sorted({row[:2] for row in rows}) == sorted(wishes)
     parsed = [row for row in rows if row.wish_kind != "unparsed"]
     assert len(parsed) > 0.75 * len(rows)
     assert all(0 <= row.from_hour < row.to_hour <= 24 and row.weekdays for row in parsed)
