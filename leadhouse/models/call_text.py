@@ -1,4 +1,8 @@
-"""Suggesting a category for the call-time phrases that the keyword rules do not know, such as "mornng"."""
+"""Suggesting a category for the call-time phrases that the keyword rules do not know, such as "mornng".
+
+The model learns from the phrases that the rules classify, and from those whose hours the call-window reader
+understands, which brings in words such as "tonight" that share no letters with any keyword.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,21 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadhouse.functions.call_time import UNKNOWN, WISHED_HOURS, call_wish, has_unknown_wording
+from leadhouse.functions.call_time import (
+    ANYTIME,
+    EVENING,
+    MORNING,
+    UNKNOWN,
+    WISHED_HOURS,
+    WORKING_HOURS,
+    call_wish,
+    has_unknown_wording,
+)
 from leadhouse.functions.text import SPACE_CLASS, plain_letters
 from leadhouse.models.store import ModelStore
 from leadhouse.operators.shaping import literal_rows
 from leadhouse.operators.versions import keep_first
+from leadhouse.reports.call_windows import call_windows
 from leadhouse.reports.calls import phrase_counts
 from leadhouse.scratch import materialize
 
@@ -23,7 +37,9 @@ HASHED_FEATURES = 1 << 14
 # How far one text is expected to move the log odds. The penalty follows from it, and fades as data grow.
 TYPICAL_EFFECT = 4.0
 MIN_CONFIDENCE = 0.6
-HELD_OUT_SHARE = 0.2
+# A guess needs clearly more than the even odds of a text about which nothing is known.
+CHANCE = 2 / len(CATEGORIES)
+MISSPELLED_FROM_LETTERS = 5
 
 
 def _grams(text: str) -> Column:
@@ -49,21 +65,56 @@ def _with_words(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("text", F.explode(F.array_union(F.array("phrase"), words)))
 
 
-def fit_phrases(known: DataFrame) -> PipelineModel:
-    """Multinomial logistic regression on rows of `phrase` and `lead_count`, as the rules label them.
+def _categories_by_hours(texts: DataFrame) -> DataFrame:
+    """`text` and the category `by_hours` of the texts that ask for certain hours, or for any."""
+    first, last = F.min("from_hour"), F.max("to_hour")
+    category = (
+        F.when(last <= 12, MORNING)
+        .when(first >= 12, EVENING)
+        .when(F.bool_and(F.col("wish_kind") == "any_time"), ANYTIME)
+        .when(F.bool_and(F.col("wish_kind") == "range"), WORKING_HOURS)
+    )
+    return call_windows(texts, "text").groupBy("text").agg(category.alias("by_hours")).where("by_hours IS NOT NULL")
+
+
+def label_texts(phrases: DataFrame) -> DataFrame:
+    """`text`, `weight` and `category` of the phrases that are understood, and of each of their words.
+
+    Labelling the words alone teaches that "morning please" owes nothing to "please".
+    """
+    texts = _with_words(phrases)
+    by_hours = materialize(_categories_by_hours(texts))
+    understood = texts.join(by_hours.withColumnRenamed("text", "phrase"), "phrase", "left").where(
+        F.col("by_hours").isNotNull() | ~has_unknown_wording(F.col("phrase"))
+    )
+    weighted = understood.groupBy("text").agg(F.sqrt(F.sum("lead_count")).alias("weight"))
+    category = F.coalesce(call_wish("text"), "by_hours", F.lit(UNKNOWN))
+    return weighted.join(by_hours, "text", "left").select("text", "weight", category.alias("category"))
+
+
+def misspellings(labelled: DataFrame) -> DataFrame:
+    """Every labelled time word with one letter dropped, doubled or swapped, unless the rules or the labels know it.
 
-    The rules also label each word alone, which teaches that "morning please" owes nothing to "please".
-    There is no intercept, so a text unlike any that was seen gets even odds.
+    This is the model's real job with a known answer. Gives `phrase` and `category`.
     """
-    labelled = (
-        _with_words(known)
-        .groupBy("text")
-        .agg(F.sqrt(F.sum("lead_count")).alias("weight"))
-        .withColumn("category", F.coalesce(call_wish("text"), F.lit(UNKNOWN)))
+    words = labelled.where(F.col("text").rlike(rf"\A\p{{L}}{{{MISSPELLED_FROM_LETTERS},30}}\z"))
+    slips = "array(next, concat(letter, letter, next), concat(next, letter))"
+    return (
+        words.where(F.col("category") != UNKNOWN)
+        .selectExpr("*", "explode(sequence(1, length(text) - 1)) AS at")
+        .selectExpr("*", "substr(text, at, 1) AS letter", "substr(text, at + 1, 1) AS next")
+        .selectExpr("category", f"explode(transform({slips}, slip -> overlay(text, slip, at, 2))) AS phrase")
+        .where(call_wish("phrase").isNull())
+        .join(labelled.selectExpr("text AS phrase"), "phrase", "left_anti")
+        .distinct()
     )
+
+
+def fit_texts(labelled: DataFrame) -> PipelineModel:
+    """Multinomial logistic regression on `label_texts`. Without an intercept, an unheard-of text gets even odds."""
     # A blank text per category makes the model know them all, whichever the history has.
     blanks = [("", 1.0, category) for category in CATEGORIES]
-    rows = labelled.union(literal_rows(known.sparkSession, blanks, "text string, weight double, category string"))
+    rows = labelled.union(literal_rows(labelled.sparkSession, blanks, "text string, weight double, category string"))
     label = F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1
     rows = materialize(rows.select(_grams("text").alias("grams"), label.alias("label"), "weight").hint("rebalance"))
     stages = [
@@ -86,6 +137,7 @@ def suggest_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
     """Add each phrase's `best_guess` of a wish, its `confidence`, and a `time_to_call` that is NA in doubt.
 
     A phrase is classified as a whole or, failing that, by its most telling word, which a long note would drown.
+    A guess that is no better than chance is null.
     """
     odds = F.slice(vector_to_array(F.col("probability")), 1, len(WISHED_HOURS))
     guesses = model.transform(_with_words(phrases).withColumn("grams", _grams("text"))).withColumn("odds", odds)
@@ -94,22 +146,30 @@ def suggest_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
     guesses = guesses.select(*phrases.columns, best.alias("best_guess"), confidence.alias("confidence"), "text")
     is_sure = f"confidence >= {MIN_CONFIDENCE}"
     chosen = keep_first(guesses, ["phrase"], [f"text = phrase AND {is_sure} DESC", "confidence DESC"])
-    return chosen.drop("text").withColumn("time_to_call", F.expr(f"if({is_sure}, best_guess, '{UNKNOWN}')"))
+    return chosen.drop("text").withColumns(
+        {
+            "best_guess": F.when(F.col("confidence") > CHANCE, F.col("best_guess")),
+            "time_to_call": F.expr(f"if({is_sure}, best_guess, '{UNKNOWN}')"),
+        }
+    )
 
 
 def classify_unknown_phrases(leads: DataFrame, store: ModelStore) -> DataFrame:
-    """Learn from the phrases that the rules classify, and suggest a category for each that they do not.
+    """Learn from the phrases that are understood, and suggest a category for each that the rules leave as NA.
 
-    Work is per distinct phrase. Accuracy is measured on a held-out share of the phrases that only one lead
-    used, since unusual phrases are what the model is for.
+    Work is per distinct phrase. The reported figures are those of `misspellings` that were never trained on: the
+    share that gets a category, the share that gets the right one, and the share whose best guess is right.
     """
-    category = F.coalesce(call_wish("phrase"), F.when(~has_unknown_wording(F.col("phrase")), UNKNOWN))
-    phrases = materialize(phrase_counts(leads).where("phrase != ''").withColumn("category", category))
-    labelled = phrases.where("category IS NOT NULL")
-
-    held_out = (F.col("lead_count") == 1) & (F.abs(F.xxhash64("phrase") / 2.0**63) < HELD_OUT_SHARE)
-    store.save(fit_phrases(labelled.where(~held_out)))
+    phrases = materialize(phrase_counts(leads).where("phrase != ''"))
+    labelled = materialize(label_texts(phrases))
+    store.save(fit_texts(labelled))
     model = store.load()
-    trial = suggest_categories(model, labelled.where(held_out))
-    store.report(trial.selectExpr("count(*) AS phrase_count", "avg(int(time_to_call = category)) AS accuracy"))
-    return suggest_categories(model, phrases.where("category IS NULL").drop("category"))
+    store.report(
+        suggest_categories(model, misspellings(labelled)).selectExpr(
+            "count(*) AS phrase_count",
+            f"avg(int(time_to_call != '{UNKNOWN}')) AS classified",
+            "avg(int(time_to_call = category)) AS accuracy",
+            "avg(int(best_guess <=> category)) AS best_guess_accuracy",
+        )
+    )
+    return suggest_categories(model, phrases.where(has_unknown_wording(F.col("phrase"))))

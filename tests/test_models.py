@@ -136,6 +136,8 @@ def test_misspelled_wishes_are_recognised_and_unrelated_notes_are_not(spark, dat
     phrases = queries.call_time_text_model(spark, data_dir, model_dir=store.folder)
     suggested = dict(phrases.select("phrase", "time_to_call").collect())
     expected = {"mornng": "MORNING", "evning": "EVENING", "text first": "NA", "back\\slash": "NA", "asap": "NA"}
+    expected |= dict.fromkeys(["tonight", "بالليل", "بعد الظهر"], "EVENING")
+    assert phrases.where("phrase = 'text first'").first().best_guess is None
     assert {phrase: suggested[phrase] for phrase in expected} == expected
     assert store.quality()["accuracy"] > 0.8
 
