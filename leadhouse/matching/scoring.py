@@ -4,6 +4,9 @@ This is the model of Fellegi and Sunter ("A theory for record linkage", 1969). E
 how much more often it agrees that well between records of one person than between strangers. Strangers
 are random pairs. Records of one person are pairs that the other fields make near certain: those sharing a
 phone show how names and addresses vary, and those sharing name and address show how phones do.
+
+Every version of a customer takes part. Versions are compared where they share a block, and a crowded block is
+split by further fields, never cut short.
 """
 
 from __future__ import annotations
@@ -14,16 +17,22 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadhouse.functions.text import normalised, phone_key
+from leadhouse.functions.text import PHONE_DIGITS, normalised, phone_key
+from leadhouse.operators.joins import look_up
 from leadhouse.operators.ordered import OrderedGroups, previous
-from leadhouse.operators.shaping import complete_rows, stack
-from leadhouse.operators.versions import current_customers, keep_first
+from leadhouse.operators.pairs import pairs_in_groups
+from leadhouse.operators.shaping import complete_rows, stack, union_all
+from leadhouse.operators.similar_text import similar_pairs
+from leadhouse.operators.versions import keep_first
 from leadhouse.scratch import materialize, materialize_counted
 
 # The compared fields, and the most edits at which two values still count as similar.
 TYPO_EDITS = {"name": 2, "phone": 1, "address": 1, "customer_type": 0, "area": 0}
 LEVELS = ("same", "similar", "different")
 MERGE_FROM, REVIEW_FROM = 0.95, 0.05
+# A block with more versions than this is split by each of these fields in turn.
+CROWDED_BLOCK = 200
+SPLITTING_FIELDS = ("area", "address", "name", "phone")
 
 _FIELDS = tuple(TYPO_EDITS)
 _SAME_PHONE = "phone = 'same'"
@@ -31,11 +40,11 @@ _SAME_RESIDENT = "address = 'same' AND name IN ('same', 'similar')"
 
 
 def _records(customers: DataFrame, leads: DataFrame) -> DataFrame:
-    """Each customer's normalised details, and the area that most of their lead rows ask for."""
+    """Each distinct `version` of a customer's normalised details, with the area that they ask for most."""
     asked = complete_rows(leads, "customer_id", "area_id").groupBy("customer_id", "area_id").count()
     main_area = keep_first(asked, ["customer_id"], ["count DESC"], ["area_id"])
     return (
-        current_customers(customers)
+        complete_rows(customers, "customer_id")
         .join(main_area, "customer_id", "left")
         .select(
             "customer_id",
@@ -45,37 +54,51 @@ def _records(customers: DataFrame, leads: DataFrame) -> DataFrame:
             "customer_type",
             F.col("area_id").cast("string").alias("area"),
         )
+        .distinct()
+        .withColumn("version", F.monotonically_increasing_id())
     )
 
 
-def _neighbours(records: DataFrame) -> DataFrame:
-    """Pairs of records that stand side by side in one of several sort orders, or in a `random` one.
+def _blocks(records: DataFrame) -> DataFrame:
+    """The records, once for each `block`: their phone, it but for one digit, their address, and each like name."""
+
+    def block(kind: str, *keys: Column | str) -> Column:
+        return F.xxhash64(F.lit(kind), *keys).alias("block")
+
+    equal = [complete_rows(records, name).select("*", block(name, name)) for name in ("phone", "address", "name")]
+
+    one_digit_hidden = [F.overlay("phone", F.lit("?"), place) for place in range(1, PHONE_DIGITS + 1)]
+    phones = complete_rows(records.select("phone")).distinct()
+    patterns = phones.withColumn("pattern", F.explode(F.array(*one_digit_hidden)))
+    shared = patterns.groupBy(block("like phone", "pattern")).agg(F.collect_list("phone").alias("phones"))
+    like_phones = shared.where("size(phones) > 1").select("block", F.explode("phones").alias("phone"))
+
+    names = materialize(complete_rows(records, "name").groupBy("name").agg(F.min("version").alias("id")))
+    close = similar_pairs(names.selectExpr("id", "'' AS block", "name AS text"))
+    ends = close.select(block("like name", "low", "high"), F.explode(F.array("low", "high")).alias("id"))
+    like_names = ends.join(names, "id").drop("id")
+    return union_all([*equal, records.join(like_phones, "phone"), records.join(like_names, "name")])
 
-    Records that share a phone, address or name form a chain in its order. That connects all of them with
-    one pair per record, however many they are.
-    """
-    name, backwards = F.col("name"), F.reverse("name")
-    orders = {
-        "phone": (F.col("phone"), name),
-        "address": (F.col("address"), name),
-        "address, name ending": (F.col("address"), backwards),
-        "name": (name, F.col("address")),
-        "name ending": (backwards, F.col("phone")),
-        "random": (F.hex(F.xxhash64("customer_id")), F.lit("")),
-    }
-    places = [
-        F.struct(F.lit(order).alias("sorted_by"), first.alias("first"), second.alias("second"))
-        for order, (first, second) in orders.items()
-    ]
-    listed = complete_rows(records.select("customer_id", F.inline(F.array(*places))), "first")
-    lists = OrderedGroups.of(listed, ["sorted_by"], ["first", "second", "customer_id"])
-    ids = ("customer_id", "before.customer_id")
-    return (
-        lists.with_scans(before=previous("customer_id"))
-        .rows.where("before IS NOT NULL")
-        .groupBy(F.least(*ids).alias("customer_a"), F.greatest(*ids).alias("customer_b"))
-        .agg(F.bool_or(F.col("sorted_by") == "random").alias("random"))
-    )
+
+def _candidates(records: DataFrame) -> DataFrame:
+    """The versions `low`, `high` that share a block, or have like names at one address however crowded."""
+    members = materialize(_blocks(records))
+    for field in SPLITTING_FIELDS:
+        crowded, count = materialize_counted(members.groupBy("block").count().where(F.col("count") > CROWDED_BLOCK))
+        if not count:
+            break
+        finer = F.when(F.col("count").isNull(), F.col("block")).otherwise(F.xxhash64("block", field))
+        members = materialize(look_up(members, crowded, "block").withColumn("block", finer).drop("count"))
+    in_blocks = pairs_in_groups(members.selectExpr("block", "version AS item"), "block")
+    residents = complete_rows(records.selectExpr("version AS id", "address AS block", "name AS text"))
+    return union_all(pairs.select("low", "high") for pairs in (in_blocks, similar_pairs(residents))).distinct()
+
+
+def _strangers(records: DataFrame) -> DataFrame:
+    """About one random pair of versions `low`, `high` per record."""
+    lots = records.select("version", F.xxhash64("customer_id", *_FIELDS).alias("lot"))
+    drawn = OrderedGroups.of(lots, [], ["lot", "version"]).with_scans(before=previous("version")).rows
+    return complete_rows(drawn.selectExpr("before.version AS low", "version AS high"))
 
 
 def _agreement(field: str) -> Column:
@@ -83,14 +106,21 @@ def _agreement(field: str) -> Column:
     level = F.when(a.isNull() | b.isNull(), "missing").when(a == b, "same")
     if TYPO_EDITS[field]:
         level = level.when(F.levenshtein(a, b, TYPO_EDITS[field]) >= 0, "similar")
-    return level.otherwise("different").alias(field)
+    return level.otherwise("different")
 
 
 def _compare(pairs: DataFrame, records: DataFrame) -> DataFrame:
-    for side in "ab":
-        details = records.select(F.col("customer_id").alias(f"customer_{side}"), F.struct(*_FIELDS).alias(side))
-        pairs = pairs.join(details, f"customer_{side}")
-    return pairs.select("customer_a", "customer_b", "random", *map(_agreement, _FIELDS))
+    """For each two customers, how well each field agrees at best between their paired versions."""
+    for side, version in zip("ab", ("low", "high")):
+        details = records.select(F.col("version").alias(version), F.struct("customer_id", *_FIELDS).alias(side))
+        pairs = pairs.join(details, version)
+    ids, best_first = ("a.customer_id", "b.customer_id"), F.lit([*LEVELS, "missing"])
+    ranks = {field: F.min(F.array_position(best_first, _agreement(field))).cast("int") for field in _FIELDS}
+    return (
+        pairs.where("a.customer_id != b.customer_id")
+        .groupBy(F.least(*ids).alias("customer_a"), F.greatest(*ids).alias("customer_b"), "random")
+        .agg(*(F.element_at(best_first, rank).alias(field) for field, rank in ranks.items()))
+    )
 
 
 def _weights(compared: DataFrame) -> dict[str, dict[str, float]]:
@@ -101,7 +131,7 @@ def _weights(compared: DataFrame) -> dict[str, dict[str, float]]:
         compared.selectExpr("random", stack("field, level, trusted", per_field))
         .where(F.col("level").isin(*LEVELS))
         .groupBy("field", "level")
-        .agg(F.count_if("trusted"), F.count_if("random"))
+        .agg(F.expr("count_if(trusted AND NOT random)"), F.count_if("random"))
         .take(len(_FIELDS) * len(LEVELS))
     )
     # Half a pair is added to every count, so that a level never seen is rare but not impossible.
@@ -122,11 +152,13 @@ def _weights(compared: DataFrame) -> dict[str, dict[str, float]]:
 def score_customer_pairs(customers: DataFrame, leads: DataFrame) -> DataFrame:
     """Candidate duplicates with their `match_probability` and an `advice`: merge, review or keep_apart.
 
-    A candidate shares a phone or an address, or has a like name. How each of these agrees is shown too.
+    A candidate ever shared an address, or had a like phone or name. How each of these agrees is shown too.
     """
     records, record_count = materialize_counted(_records(customers, leads))
-    compared = materialize(_compare(_neighbours(records), records))
-    near_certain = compared.where(f"{_SAME_PHONE} OR {_SAME_RESIDENT}").count()
+    pairs = _candidates(records).selectExpr("*", "false AS random").union(_strangers(records).selectExpr("*", "true"))
+    compared = materialize(_compare(pairs, records))
+    candidates = compared.where("NOT random")
+    near_certain = candidates.where(f"{_SAME_PHONE} OR {_SAME_RESIDENT}").count()
     log_odds = F.lit(math.log((near_certain + 1) / (math.comb(record_count, 2) + 1)))
     for field, weights in _weights(compared).items():
         evidence = [F.when(F.col(field) == level, weight) for level, weight in weights.items()]
@@ -134,13 +166,9 @@ def score_customer_pairs(customers: DataFrame, leads: DataFrame) -> DataFrame:
 
     probability = F.col("match_probability")
     advice = F.when(probability >= MERGE_FROM, "merge").when(probability >= REVIEW_FROM, "review")
-    return (
-        compared.where("phone = 'same' OR address = 'same' OR name IN ('same', 'similar')")
-        .select(
-            "customer_a",
-            "customer_b",
-            *[F.col(field).alias(f"{field}_agreement") for field in ("name", "phone", "address")],
-            (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
-        )
-        .withColumn("advice", advice.otherwise("keep_apart"))
-    )
+    return candidates.select(
+        "customer_a",
+        "customer_b",
+        *[F.col(field).alias(f"{field}_agreement") for field in ("name", "phone", "address")],
+        (1 / (1 + F.exp(-log_odds))).alias("match_probability"),
+    ).withColumn("advice", advice.otherwise("keep_apart"))

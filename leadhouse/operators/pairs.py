@@ -35,7 +35,7 @@ def unfold(tile_pairs: DataFrame, *kept: str) -> DataFrame:
     )
 
 
-def _pairs_in_groups(rows: DataFrame, *group: str) -> DataFrame:
+def pairs_in_groups(rows: DataFrame, *group: str) -> DataFrame:
     """Every pair `low`, `high` of the `item` values in a group, with the group's columns."""
     sizes = rows.groupBy(*group).agg(F.count("*").alias("group_size")).where("group_size > 1")
     tiled = materialize(tiles(look_up(rows, sizes, *group, how="inner"), "item", *group))
@@ -68,7 +68,7 @@ def co_occurrence(rows: DataFrame) -> DataFrame:
     overlaps = items.withColumn("basket", F.explode(F.lit(two_bits))).where("bits & basket = basket")
     pairable = ordinary.selectExpr("basket", "item", "1 AS weight").union(overlaps.selectExpr("basket", "item", "0"))
     return (
-        _pairs_in_groups(pairable, "basket", "weight")
+        pairs_in_groups(pairable, "basket", "weight")
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("shared"))
         .join(items.toDF("low", "low_baskets", "low_bits"), "low")

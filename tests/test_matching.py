@@ -5,7 +5,8 @@ from itertools import combinations
 
 import pytest
 
-from leadhouse.matching.queries import similar_customers
+from leadhouse.matching import scoring
+from leadhouse.matching.queries import customer_match_model, similar_customers
 from leadhouse.matching.scoring import score_customer_pairs
 from leadhouse.operators import pairs, similar_text
 from leadhouse.operators.shaping import literal_rows
@@ -101,3 +102,30 @@ def test_match_scores_find_planted_duplicates_and_keep_households_apart(spark):
     assert flagged == duplicates
     assert len(merged) > 0.9 * len(duplicates)
     assert all(0 <= pair.match_probability <= 1 for pair in scored)
+
+
+def test_every_pair_with_a_shared_phone_or_a_like_name_at_one_address_is_scored(spark, sample_dir):
+    data_dir = sample_dir("sf0.01")
+    same_phone = ask(
+        data_dir,
+        """WITH RECURSIVE ${people}
+        SELECT a.customer_id, b.customer_id FROM details AS a JOIN details AS b USING (phone)
+        WHERE a.customer_id < b.customer_id AND length(phone) = 10 AND phone != '0000000000'""",
+    )
+    expected = {*same_phone, *(row[:2] for row in similar_customers(spark, data_dir).collect())}
+    scored = [row[:2] for row in customer_match_model(spark, data_dir).collect()]
+    assert expected <= set(scored) and len(scored) == len(set(scored))
+
+
+def test_blocks_are_split_but_never_cut_short(spark, monkeypatch):
+    monkeypatch.setattr(scoring, "CROWDED_BLOCK", 3)
+    rows = [(n, "Same Person", "1 Same St", "9991111111111") for n in range(5)]
+    # Strangers sort between the two spellings of one name, forward and backward.
+    rows += [(10, "abel stone", "The Tower", None), (11, "zbel stonz", "The Tower", None)]
+    rows += [(20 + n, letter * 9, "The Tower", None) for n, letter in enumerate("fghijk")]
+    rows += [(30, None, "5 Palm Road", "9992345678901"), (31, "Dana Hale", "5 Palm Rosd", "9992345678001")]
+    rows += [(40, "Old Name", None, "9998765432100"), (40, "New Name", None, None), (41, "Other", None, "8765432100")]
+    customers = [dict(zip(("customer_id", "name", "address", "phone_number"), row)) for row in rows]
+    scored = score_customer_pairs(source_frame(spark, "raw_customers", customers), source_frame(spark, "raw_leads", []))
+    expected = [*combinations(range(5), 2), (10, 11), (30, 31), (40, 41)]
+    assert_same_rows(scored.select("customer_a", "customer_b"), expected)
