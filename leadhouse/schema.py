@@ -41,10 +41,10 @@ class TableSpec:
 def by_id_range(column: str) -> str:
     """Slice by ranges of an id, so that the newest ids, which change most, are stored apart from the old.
 
-    A range holds 2**18 ids at first and widens to keep 64 ranges per doubling of the id. There are
-    therefore at most 2,624 slices, however the ids are spread.
+    A range holds 2**`id_slice_bits` ids at first, a setting of the warehouse, and widens to keep 64 ranges
+    per doubling of the id. By default there are therefore at most 2,624 slices, however the ids are spread.
     """
-    width = f"greatest(18, length(bin({column})) - 7)"
+    width = f"greatest({{id_slice_bits}}, length(bin({column})) - 7)"
     return f"CAST(shiftleft(shiftright({column}, {width}), {width}) AS string)"
 
 
@@ -72,6 +72,14 @@ LEAD_ROW = f"{LEAD_RECORD}, imported_on date"
 SALE_ROW = f"{SALE_RECORD}, imported_on date"
 CUSTOMER_ROW = f"{CUSTOMER_RECORD}, imported_on date"
 
+# A correction names refused source rows by three of their columns, and gives new values for others.
+LEAD_CORRECTION = """
+    correction_id bigint, id bigint, updated_at timestamp_ntz, imported_on date, new_id bigint, new_budget double"""
+SALE_CORRECTION = """
+    correction_id bigint, id bigint, date_of_reservation timestamp_ntz, imported_on date, new_id bigint,
+    new_lead_id bigint, new_property_type_id bigint, new_unit_value double, new_expected_value double,
+    new_actual_value double, new_years_of_payment double"""
+
 SOURCE_LEADS = TableSpec("source", "leads", LEAD_ROW)
 SOURCE_SALES = TableSpec("source", "sales", SALE_ROW)
 

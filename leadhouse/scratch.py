@@ -40,6 +40,14 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder), count
 
 
+def materialize_measured(rows: DataFrame, *measures: str) -> tuple[DataFrame, list]:
+    """Compute `rows` once. Returns the stored copy and these SQL aggregates of it, without a second pass."""
+    seen = Observation()
+    named = [F.expr(measure).alias(str(place)) for place, measure in enumerate(measures)]
+    stored = materialize(rows.observe(seen, *named))
+    return stored, [seen.get[str(place)] for place in range(len(measures))]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and return the stored copy."""
     return publish(rows, work_folder(rows.sparkSession, "step"))

@@ -27,6 +27,22 @@ class Folder:
         found = self._files.globStatus(self._at(pattern)) or []
         return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
 
+    def file_stamps(self) -> dict[str, dict[str, int]]:
+        """The `size` of each entry and when it was `modified`, in epoch milliseconds, by its absolute path."""
+        return {
+            status.getPath().toUri().getPath(): {"size": status.getLen(), "modified": status.getModificationTime()}
+            for status in self._files.listStatus(self._at("."))
+        }
+
+    def sizes(self, pattern: str) -> list[int]:
+        """The bytes in each file that matches."""
+        return [status.getLen() for status in self._files.globStatus(self._at(pattern)) or []]
+
+    def remove(self, pattern: str) -> None:
+        """Delete what matches. This is only for files and folders that the caller made in the same run."""
+        for status in self._files.globStatus(self._at(pattern)) or []:
+            self._files.delete(status.getPath(), True)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
         return self._files.exists(self._at(name))

@@ -9,17 +9,17 @@ to a new, numbered subfolder, which counts only once Spark has put its `_SUCCESS
         00000002-slices/slice=0/...       replaces the slices that it has a folder for
         00000003-add-<batch>/slice=0/...  adds rows, and replaces an earlier attempt at the same batch
 
-Nothing is ever deleted, so a DataFrame read before a write stays valid after it. A table has one writer
-at a time.
+A write deletes nothing, so a DataFrame read before it stays valid. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 import uuid
-from collections import Counter, defaultdict
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,7 @@ from leadhouse.sources.folders import Folder
 
 DECLARATION_FILE = "table.json"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+TARGET_FILE_BYTES = 128 << 20
 
 # Names of slices, or None for the whole table.
 Slices = Collection[str] | None
@@ -45,23 +46,37 @@ class _Part(NamedTuple):
     slice: str | None
 
 
+class Compaction(NamedTuple):
+    """How many data files a table had, and has now."""
+
+    files_before: int
+    files_after: int
+
+
+def _number(write: str) -> int:
+    return int(write.partition("-")[0])
+
+
 class Table:
-    """One stored table."""
+    """One stored table. `on_write` hears the subfolder of each write once it has finished."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
+    def __init__(
+        self, spark: SparkSession, spec: TableSpec, path: str, on_write: Callable[[Table, str], None] | None = None
+    ):
+        self._on_write = on_write
         self.spark = spark
         self.spec = spec
         self.folder = Folder(spark, path)
 
     @classmethod
-    def open(cls, spark: SparkSession, path: str) -> Table:
+    def open(cls, spark: SparkSession, path: str, on_write: Callable[[Table, str], None] | None = None) -> Table:
         """An existing table, as its own declaration describes it."""
         declared = json.loads(Folder(spark, path).read_text(DECLARATION_FILE))
         namespace, name = path.split("/")[-2:]
         ddl = ", ".join(f"{column} {kind}" for column, kind in declared["columns"].items())
         parents = {column: TableSpec(namespace, parent, ddl="") for column, parent in declared["foreign_keys"].items()}
         key, required = tuple(declared["primary_key"]), tuple(declared["required"])
-        return cls(spark, TableSpec(namespace, name, ddl, key, required, parents, declared["slicing"]), path)
+        return cls(spark, TableSpec(namespace, name, ddl, key, required, parents, declared["slicing"]), path, on_write)
 
     def create(self) -> None:
         """Declare the table if it is new. An existing one must match, and keeps its rows."""
@@ -85,8 +100,20 @@ class Table:
         """The rows as they stand now. Later writes do not change the returned frame."""
         return self._read_folders(self.live_folders(slices))
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """Stored rows that include all in the slices of `rows`, for a join with them."""
+        return self.read(self.slices_of(rows) if len(self.slices()) > 1 else None)
+
+    def read_since(self, version: int) -> DataFrame:
+        """The current rows that were written after a `version`, changed or not."""
+        return self._read_folders([folder for folder in self.live_folders() if _number(folder) > version])
+
+    def version(self) -> int:
+        """The number of the last finished write, 0 before the first."""
+        return max(map(_number, self._finished_writes()), default=0)
+
     def read_batch(self, batch: str) -> DataFrame:
-        """The rows that were appended under a batch name."""
+        """The rows that were appended under a batch name, until they are compacted or rewritten."""
         return self._read_folders([part.folder for part in self._parts()[0] if part.action == f"add-{batch}"])
 
     def slices_of(self, rows: DataFrame) -> Slices:
@@ -102,9 +129,15 @@ class Table:
         return self._write(rows, "slices", slices) if slices else 0
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
-        """Add rows. Repeating a named batch does not double them. Returns the rows written."""
+        """Add rows and return their number.
+
+        Repeating a named batch does not double it. It replaces the earlier attempt, or is skipped if that has
+        since become part of a compaction or a rewrite.
+        """
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name has only letters, digits, '.', '_' and '-', not {batch!r}")
+        if batch is not None and self._is_absorbed(f"add-{batch}"):
+            return rows.count()
         return self._write(rows, f"add-{batch or uuid.uuid4().hex}")
 
     def append_new(self, rows: DataFrame, slices: Slices = None) -> int:
@@ -112,7 +145,7 @@ class Table:
 
         A caller that already knows the `slices` of the rows saves a pass by naming them.
         """
-        stored = self.read(self.slices_of(rows) if slices is None else slices)
+        stored = self.read_near(rows) if slices is None else self.read(slices)
         return self.append(merge.new_rows(rows, stored, self.spec.key))
 
     def upsert(self, rows: DataFrame, slices: Slices = None) -> None:
@@ -120,11 +153,18 @@ class Table:
         slices = self.slices_of(rows) if slices is None else slices
         self.replace(merge.upsert(self.read(slices), rows, self.spec.key), slices)
 
-    def compact(self, max_parts: int) -> None:
-        """Rewrite as one part each slice that appends have left in more than `max_parts`."""
-        parts = Counter(part.slice for part in self._parts()[0] if part.slice)
-        scattered = {name for name, count in parts.items() if count > max_parts}
-        self.replace(self.read(scattered), scattered)
+    def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> Compaction:
+        """Rewrite each slice, or an unsliced table, whose bytes would fit in half its files at the target size."""
+        sizes = self._file_sizes()
+        needed = {name: max(math.ceil(sum(files) / target_file_bytes), 1) for name, files in sizes.items()}
+        scattered = {name: count for name, count in needed.items() if len(sizes[name]) >= 2 * count}
+        if None in scattered:
+            self.replace(self.read().repartition(scattered[None]))
+        elif scattered:
+            order = F.expr(self.spec.slicing), *self.spec.columns
+            rows = self.read(scattered).repartitionByRange(sum(scattered.values()), *order)
+            self._write(rows, "slices", scattered, rebalance=False)
+        return Compaction(*(sum(map(len, found.values())) for found in (sizes, self._file_sizes())))
 
     def slices(self) -> set[str]:
         """The slices that have been written."""
@@ -140,11 +180,28 @@ class Table:
         return [part.folder for part in self._parts()[0] if slices is None or part.slice in slices]
 
     def superseded_folders(self) -> list[str]:
-        """The subfolders that were replaced or left unfinished, which a retention job may expire."""
+        """The subfolders that were replaced or left unfinished, which a retention job may expire.
+
+        An append's `_SUCCESS` file is the record of its batch, so where it lies among the data, only those are named.
+        """
         finished = self._finished_writes()
         last = max(finished, default="")
         abandoned = {write for write in self.folder.glob("[0-9]*") if write < last} - set(finished)
-        return sorted([*abandoned, *(part.folder for part in self._parts()[1])])
+        replaced = [
+            f"{part.folder}/*.parquet" if part.action.startswith("add-") and not part.slice else part.folder
+            for part in self._parts()[1]
+        ]
+        return sorted([*abandoned, *replaced])
+
+    def _is_absorbed(self, action: str) -> bool:
+        attempts = [write for write in self._finished_writes() if write.partition("-")[2] == action]
+        return bool(attempts) and any(_number(part.folder) == _number(attempts[-1]) for part in self._parts()[1])
+
+    def _file_sizes(self) -> dict[str | None, list[int]]:
+        sizes = defaultdict(list)
+        for part in self._parts()[0]:
+            sizes[part.slice] += self.folder.sizes(f"{part.folder}/*.parquet")
+        return sizes
 
     def _read_folders(self, names: Collection[str]) -> DataFrame:
         if not names:
@@ -175,9 +232,9 @@ class Table:
                 later_actions.add(action)
         return sorted(live), hidden
 
-    def _write(self, rows: DataFrame, action: str, slices: Collection[str] = ()) -> int:
+    def _write(self, rows: DataFrame, action: str, slices: Collection[str] = (), rebalance: bool = True) -> int:
         self.create()
-        taken = [int(name.partition("-")[0]) for name in self.folder.glob("[0-9]*")]
+        taken = map(_number, self.folder.glob("[0-9]*"))
         write = f"{max(taken, default=0) + 1:08d}-{action}"
         # A slice that ends up without rows still needs a folder, to hide its earlier rows.
         for value in slices:
@@ -190,6 +247,10 @@ class Table:
                 # A stray row would open a folder that hides all the other rows of its slice.
                 stray = F.raise_error(f"a row for {self.spec.name} lies outside the slices being replaced")
                 name = F.when(name.isin(sorted(slices)), name).otherwise(stray)
-            rows, layout = rows.withColumn("slice", name).hint("rebalance", "slice"), ["slice"]
+            rows, layout = rows.withColumn("slice", name), ["slice"]
+            rows = rows.hint("rebalance", "slice") if rebalance else rows
         path = f"{self.folder.path}/{write}"
-        return write_counted(rows, lambda writer: writer.options(**MARK_SUCCESS).parquet(path, "append", layout))
+        count = write_counted(rows, lambda writer: writer.options(**MARK_SUCCESS).parquet(path, "append", layout))
+        if self._on_write:
+            self._on_write(self, write)
+        return count

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadhouse import schema
+from leadhouse.errors import SchemaMismatchError
 from leadhouse.operators.shaping import literal_rows, no_rows_sql, union_all
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import work_folder
@@ -16,6 +18,8 @@ from leadhouse.sources.folders import Folder
 from leadhouse.sources.tables import DECLARATION_FILE, Table
 
 NAMESPACES = ("source", "staging", "warehouse", "audit")
+SETTINGS_FILE = "warehouse.json"
+DEFAULT_SETTINGS = {"id_slice_bits": 18}
 
 # The tables that `Warehouse.register` makes available to Spark SQL.
 CATALOG_TABLES = (
@@ -37,6 +41,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    _own_writes: set[str] = field(default_factory=set, init=False, repr=False, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -44,11 +49,21 @@ class Warehouse:
         return cls(spark, work_folder(spark, "warehouse"))
 
     def __getitem__(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.root}/{spec.namespace}/{spec.name}")
+        if spec.slicing:
+            spec = replace(spec, slicing=spec.slicing.format(**self._settings()))
+        return Table(self.spark, spec, f"{self.root}/{spec.namespace}/{spec.name}", self._after_write)
 
-    def create(self) -> Warehouse:
-        """Create the namespaces and the ten warehouse tables. Those that exist keep their rows."""
+    def create(self, id_slice_bits: int | None = None) -> Warehouse:
+        """Create the namespaces and the ten warehouse tables. Those that exist keep their rows.
+
+        A slice holds 2**`id_slice_bits` ids. Narrower slices mean smaller rewrites and more files. The width
+        is fixed once a table exists.
+        """
         root = Folder(self.spark, self.root)
+        if id_slice_bits not in (None, self._settings()["id_slice_bits"]):
+            if self.stored_tables():
+                raise SchemaMismatchError(f"{self.root} already has tables with {self._settings()}")
+            root.write_text(SETTINGS_FILE, json.dumps({"id_slice_bits": id_slice_bits}))
         for namespace in NAMESPACES:
             root.make(namespace)
         for spec in schema.WAREHOUSE_TABLES:
@@ -58,7 +73,8 @@ class Warehouse:
     def register(self, prefix: str) -> None:
         """Publish each namespace to Spark SQL as the database `<prefix>_<namespace>`, with a view per table.
 
-        A view shows its table as of this call, so register again after a load.
+        Every later write by a session that shares this catalog repoints its table's view, so readers always
+        see the current rows and never refresh anything.
         """
         for namespace in NAMESPACES:
             # Dropping a database deletes its folder, so that must not be the folder of the tables.
@@ -66,22 +82,49 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS `{prefix}_{namespace}` LOCATION {{folder}}",
                 folder=f"{self.root}/catalog/{prefix}_{namespace}",
             )
+            if not Folder(self.spark, self.root).has(f"catalog/{prefix}_{namespace}"):
+                raise ValueError(f"the database {prefix}_{namespace} exists, and is not this warehouse's")
         for spec in CATALOG_TABLES:
-            table = self[spec]
-            folders = ",".join(table.live_folders())
-            stored = f"SELECT * FROM parquet.`{table.folder.path}/{{{folders}}}`"
-            view = f"`{prefix}_{spec.namespace}`.{spec.name}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {stored if folders else no_rows_sql(spec.ddl)}")
+            self._point_view(f"{prefix}_{spec.namespace}", self[spec])
+
+    def _point_view(self, database: str, table: Table) -> None:
+        folders = ",".join(table.live_folders())
+        stored = f"SELECT * FROM parquet.`{table.folder.path}/{{{folders}}}`"
+        rows = stored if folders else no_rows_sql(table.spec.ddl)
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{table.spec.name} AS {rows}")
+
+    def _after_write(self, table: Table, write: str) -> None:
+        self._own_writes.add(f"{table.folder.path}/{write}")
+        namespace, name = table.spec.namespace, table.spec.name
+        if any((spec.namespace, spec.name) == (namespace, name) for spec in CATALOG_TABLES):
+            for database in Folder(self.spark, f"{self.root}/catalog").glob(f"*_{namespace}"):
+                if self.spark.catalog.databaseExists(database):
+                    self._point_view(database, table)
+
+    def _settings(self) -> dict[str, int]:
+        root = Folder(self.spark, self.root)
+        return json.loads(root.read_text(SETTINGS_FILE)) if root.has(SETTINGS_FILE) else DEFAULT_SETTINGS
 
     def stored_tables(self) -> list[Table]:
         """Every table that any job has created here."""
         declarations = Folder(self.spark, self.root).glob(f"*/*/{DECLARATION_FILE}")
-        return [Table.open(self.spark, f"{self.root}/{found.rpartition('/')[0]}") for found in declarations]
+        folders = [f"{self.root}/{found.rpartition('/')[0]}" for found in declarations]
+        return [Table.open(self.spark, folder, self._after_write) for folder in folders]
 
     def superseded_folders(self) -> list[str]:
         """The folders of all stored tables that no new read will use. Expiring them is left to the operator."""
         return [f"{table.folder.path}/{name}" for table in self.stored_tables() for name in table.superseded_folders()]
 
+    def discard_own_superseded(self, table: Table) -> list[str]:
+        """Remove the superseded folders of a table that this object wrote itself, and return the others."""
+        others = []
+        for name in table.superseded_folders():
+            if f"{table.folder.path}/{name.partition('/')[0]}" in self._own_writes:
+                table.folder.remove(name)
+            else:
+                others.append(f"{table.folder.path}/{name}")
+        return others
+
     def row_counts(self, specs: Iterable[TableSpec]) -> DataFrame:
         """`table_name` and `row_count` of each table, from the Parquet footers."""
         specs = list(specs)

@@ -16,6 +16,7 @@ from leadhouse.quality.keys import audit_warehouse
 from leadhouse.schema import TableSpec, by_id_range
 from leadhouse.scratch import work_folder
 from leadhouse.sources.dataset import Dataset
+from leadhouse.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
 
 NOTES = TableSpec("warehouse", "notes", "id bigint, note string", ("id",), slicing=by_id_range("id"))
@@ -67,11 +68,30 @@ def test_compaction_merges_only_slices_with_many_parts(warehouse, notes):
         table.append(notes(row))
     alone = table.live_folders({str(FAR)})
     (found,) = warehouse.stored_tables()
-    found.compact(max_parts=2)
+    assert found.compact() == (4, 2)
     assert table.live_folders() == [*alone, "00000005-slices/slice=0"]
     assert_same_rows(table.read(), rows)
 
 
+def test_an_unsliced_table_is_compacted_and_still_knows_its_batches(warehouse, notes):
+    table, rows = warehouse[replace(NOTES, slicing=None)], [(n % 4, "a") for n in range(5)]
+    for day, row in enumerate(rows):
+        table.append(notes(row).coalesce(1), f"day-{day}")
+    assert table.compact(target_file_bytes=1) == (5, 5)
+    assert table.compact() == (5, 1)
+    assert warehouse.discard_own_superseded(table) == []
+    table.append(notes(rows[4]), "day-4")
+    assert len(list(Path(table.folder.path).glob("*/*.parquet"))) == 1
+    assert_same_rows(table.read(), rows)
+
+
+def test_the_slice_width_is_a_setting_that_is_fixed_once_used(spark, warehouse, notes):
+    warehouse.create(id_slice_bits=4)
+    assert Warehouse(spark, warehouse.root)[NOTES].slices_of(notes((1, "a"), (17, "b"))) == {"0", "16"}
+    with pytest.raises(SchemaMismatchError):
+        warehouse.create(id_slice_bits=5)
+
+
 def test_a_row_outside_the_named_slices_is_refused(warehouse, notes):
     table = warehouse[NOTES]
     table.append(notes((FAR, "a")))
