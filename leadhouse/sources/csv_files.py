@@ -39,7 +39,8 @@ REPEATED_HEADER = "repeated header"
 class CsvFolder:
     """The CSV files below `path`. Without a `line_end`, any of LF, CRLF and CR ends a line.
 
-    A large file may be kept in parts, in a subfolder called `file_name=<its name>`.
+    The first line of a file is its header. A large file may be kept in parts, each with a header, below a
+    subfolder called `file_name=<its name>`.
     """
 
     path: str
@@ -48,21 +49,20 @@ class CsvFolder:
     def add_files(self, lines: DataFrame, ddl: str) -> None:
         """Restore files from a table of `file_name`, `line_no` and `line_text`.
 
-        Line 1 of every file is written as the header of the declared columns. A long file is cut into parts.
+        A long file is cut into parts, and each starts with the header of the declared columns.
         """
-        headers = lines.select("file_name").distinct().withColumn("line_text", F.lit(_header(ddl)))
-        parts = union_all([headers, lines.where("line_no != 1")]).repartition(
-            "file_name", F.floor(F.coalesce("line_no", F.lit(1)) / LINES_PER_PART)
-        )
-        ordered = parts.sortWithinPartitions("file_name", "line_no").select("file_name", "line_text")
-        ordered.write.mode("append").partitionBy("file_name").text(self.path, lineSep=self.line_end)
+        lines = lines.withColumn("part", F.floor(F.col("line_no") / LINES_PER_PART))
+        headers = lines.select("file_name", "part").distinct().withColumn("line_text", F.lit(_header(ddl)))
+        parts = union_all([headers, lines.where("line_no != 1")]).repartition("file_name", "part")
+        ordered = parts.sortWithinPartitions("file_name", "part", "line_no").drop("line_no")
+        ordered.write.mode("append").partitionBy("file_name", "part").text(self.path, lineSep=self.line_end)
 
     def lines(self, spark: SparkSession) -> DataFrame:
-        """`file_name` and `line_text` of every non-empty line."""
-        return _named_lines(spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
+        """`file_name` and `line_text` of every line, with the `file_start` and `line_id` that locate headers."""
+        return number_lines(_named_lines(spark.read.text(self.path, lineSep=self.line_end, recursiveFileLookup=True)))
 
     def line_stream(self, spark: SparkSession) -> DataFrame:
-        """Like `lines`, as a stream of the files that appear."""
+        """Like `lines`, as a stream of the files that appear. Each micro-batch still needs `number_lines`."""
         watcher = spark.readStream.options(**FILES_OF_ANY_AGE)
         return _named_lines(watcher.text(self.path, lineSep=self.line_end, recursiveFileLookup=True))
 
@@ -89,7 +89,13 @@ def _named_lines(text: DataFrame) -> DataFrame:
         .when(path.contains("/file_name=__HIVE_DEFAULT_PARTITION__/"), "")
         .otherwise(F.url_decode(F.replace(in_parts, F.lit("+"), F.lit("%2B"))))
     )
-    return text.where("value != ''").select(name.alias("file_name"), F.col("value").alias("line_text"))
+    file_start = F.expr("if(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS file_start")
+    return text.select(name.alias("file_name"), file_start, F.col("value").alias("line_text"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add a `line_id` that rises through each split. The lines must come straight from their files."""
+    return lines.withColumn("line_id", F.monotonically_increasing_id())
 
 
 def _unquoted(field: Column) -> Column:
@@ -131,19 +137,18 @@ def _parse_lines(lines: DataFrame, ddl: str) -> DataFrame:
         .otherwise(F.expr(f"CASE {' '.join(misfits)} END"))
     )
     return typed.withColumn("reason", reason).selectExpr(
-        "file_name", "reason", "if(reason IS NULL, NULL, line_text) AS rejected_line", *types
+        "file_name", "file_start", "line_id", "reason", "if(reason IS NULL, NULL, line_text) AS rejected_line", *types
     )
 
 
 def parse_records(lines: DataFrame, ddl: str) -> tuple[DataFrame, DataFrame]:
     """Parse lines once into typed records and damaged lines, both with their `file_name`.
 
-    An empty field is null, nothing is trimmed, and a backslash is plain text. One header per file is
-    expected and dropped. Any further copy of it counts as damaged.
+    An empty field is null, nothing is trimmed, and a backslash is plain text. Empty lines and the first line of
+    each file, whatever it holds, are skipped. A header anywhere else counts as damaged.
     """
-    parsed = materialize(_parse_lines(lines, ddl).withColumn("line_id", F.monotonically_increasing_id()))
-    headers = parsed.where(F.col("reason") == REPEATED_HEADER).groupBy("file_name")
-    expected = headers.agg(F.min("line_id").alias("line_id"))
-    damaged = rows_without_keys(parsed.where("reason IS NOT NULL"), expected, ["line_id"])
-    records = parsed.where("reason IS NULL").selectExpr("file_name", *column_types(ddl))
-    return records, damaged.select("file_name", "reason", "rejected_line")
+    parsed = materialize(_parse_lines(lines, ddl))
+    headers = parsed.where("file_start IS NOT NULL").groupBy("file_start").agg(F.min("line_id").alias("line_id"))
+    body = rows_without_keys(parsed, materialize(headers.select("line_id")), ["line_id"])
+    records = body.where("reason IS NULL").selectExpr("file_name", *column_types(ddl))
+    return records, body.where("rejected_line != ''").select("file_name", "reason", "rejected_line")

@@ -5,18 +5,16 @@ Time is the latest import day seen, not the wall clock, so a replay raises the s
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse.functions.dates import wall_clock
-from leadhouse.operators.merge import rows_with_keys, rows_without_keys, upsert
+from leadhouse.operators.merge import rows_with_keys, upsert
 from leadhouse.operators.shaping import complete_rows, literal_rows
 from leadhouse.schema import TableSpec, by_id_range
-from leadhouse.scratch import materialize
-from leadhouse.session import in_parallel
+from leadhouse.scratch import materialize_counted
 from leadhouse.sources.warehouse import Warehouse
+from leadhouse.streaming.changes import write_difference
 from leadhouse.streaming.jobs import StreamJob
 
 RESPONSE_TIME = "INTERVAL 48 HOURS"
@@ -24,7 +22,8 @@ RESPONSE_TIME = "INTERVAL 48 HOURS"
 _DEADLINE = "lead_id bigint, due_at timestamp_ntz, first_contact timestamp_ntz"
 _KEY = ("lead_id",)
 
-DEADLINES = TableSpec("staging", "contact_deadlines", _DEADLINE, _KEY, slicing=by_id_range("lead_id"))
+# A row for each time that a lead's deadline or first contact moved. The earliest of each counts.
+DEADLINES = TableSpec("staging", "contact_deadlines", _DEADLINE, slicing=by_id_range("lead_id"))
 # The few deadlines that the clock has not passed. They fire from here if no further row arrives.
 PENDING_DEADLINES = TableSpec("staging", "pending_deadlines", _DEADLINE, _KEY)
 CLOCK = TableSpec("staging", "alert_clock", "imported_on date")
@@ -42,37 +41,34 @@ def _deadlines(leads: DataFrame) -> DataFrame:
     )
 
 
+def _earliest(deadlines: DataFrame) -> DataFrame:
+    return deadlines.groupBy(*_KEY).agg(F.min("due_at").alias("due_at"), F.min("first_contact").alias("first_contact"))
+
+
 def _update_alerts(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
-    """Assess the arriving leads and the pending ones anew, which raises, changes or withdraws their alerts."""
+    """Assess the changed leads and the pending ones anew, which raises, changes or withdraws their alerts."""
     deadlines, pending, alerts = warehouse[DEADLINES], warehouse[PENDING_DEADLINES], warehouse[UNCONTACTED_ALERTS]
-    today = arrived.select("imported_on").union(warehouse[CLOCK].read()).agg(F.max("imported_on")).first()[0]
+    days = arrived.selectExpr("imported_on", "NULL AS known").union(warehouse[CLOCK].read().selectExpr("*", "*"))
+    today, known_day = days.agg(F.max("imported_on"), F.max("known")).first()
     if today is None:
         return
+    known = rows_with_keys(deadlines.read_near(arrived), arrived.select(*_KEY).distinct(), _KEY)
+    moved = _earliest(known.unionByName(arrived.drop("imported_on"))).subtract(_earliest(known))
+    changed, change_count = materialize_counted(moved)
+    if today == known_day and not change_count:
+        return
 
-    slices = deadlines.slices_of(arrived)
-    known = rows_with_keys(deadlines.read(slices), arrived.select(*_KEY).distinct(), _KEY)
-    changed = materialize(
-        known.unionByName(arrived.drop("imported_on"))
-        .groupBy(*_KEY)
-        .agg(F.min("due_at").alias("due_at"), F.min("first_contact").alias("first_contact"))
-    )
     assessed = upsert(pending.read(), changed, _KEY)
     overdue = F.col("due_at") < wall_clock(today)
     state = F.expr("CASE WHEN first_contact IS NULL THEN 'waiting' WHEN first_contact > due_at THEN 'reached_late' END")
     raised = complete_rows(assessed.where(overdue).withColumn("alert_state", state), "alert_state")
-
-    def store_alerts() -> None:
-        affected = alerts.slices_of(assessed)
-        alerts.replace(rows_without_keys(alerts.read(affected), assessed, _KEY).unionByName(raised), affected)
-
-    in_parallel(
-        warehouse.spark,
-        store_alerts,
-        partial(deadlines.upsert, changed, slices),
-        partial(warehouse[CLOCK].replace, literal_rows(warehouse.spark, [(today,)], CLOCK.ddl)),
-    )
-    # Last, so that a deadline stops being pending only once its alert is stored.
+    # In this order, a batch that is repeated after a crash still finds whatever has not had its effect.
+    write_difference(alerts, rows_with_keys(alerts.read_near(assessed), assessed, _KEY), raised)
     pending.replace(assessed.where(~overdue))
+    if change_count:
+        deadlines.append(changed)
+    if today != known_day:
+        warehouse[CLOCK].replace(literal_rows(warehouse.spark, [(today,)], CLOCK.ddl))
 
 
 ALERTS = StreamJob("uncontacted-alerts", _update_alerts, _deadlines)

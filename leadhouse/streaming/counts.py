@@ -1,7 +1,7 @@
 """Exact running counts of distinct leads.
 
 Distinct counts cannot be added up, so each job stores the distinct enquiries by month and recounts the
-hours or weeks that a micro-batch touches.
+hours or weeks that a micro-batch adds one to.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from leadhouse.operators.shaping import complete_rows
 from leadhouse.schema import TableSpec, by_month
 from leadhouse.scratch import materialize
 from leadhouse.sources.warehouse import Warehouse
+from leadhouse.streaming.changes import on_new_events, write_difference
 from leadhouse.streaming.jobs import StreamJob
 
 ACCEPTED_DAYS_LATE = 7
@@ -56,11 +57,15 @@ def _timely_enquiries(leads: DataFrame) -> DataFrame:
 
 
 def _count_hours(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
-    enquiries, key = warehouse[HOURLY_ENQUIRIES], HOURLY_LEADS.key
-    months = enquiries.slices_of(arrived)
-    enquiries.append_new(arrived.distinct(), months)
-    touched = rows_with_keys(enquiries.read(months), arrived.select(*key).distinct(), key)
-    warehouse[HOURLY_LEADS].upsert(touched.groupBy(*key).agg(F.count("*").alias("lead_count")), months)
+    enquiries, hours, key = warehouse[HOURLY_ENQUIRIES], warehouse[HOURLY_LEADS], HOURLY_LEADS.key
+
+    def recount(fresh: DataFrame) -> None:
+        months, touched = enquiries.slices_of(fresh), fresh.select(*key).distinct()
+        counted = rows_with_keys(enquiries.read(months), touched, key).unionByName(fresh)
+        counts = counted.groupBy(*key).agg(F.count("*").alias("lead_count"))
+        write_difference(hours, rows_with_keys(hours.read(months), touched, key), counts)
+
+    on_new_events(enquiries, arrived, recount)
 
 
 def _compound_enquiries(leads: DataFrame) -> DataFrame:
@@ -75,15 +80,18 @@ def _in_windows(rows: DataFrame) -> DataFrame:
 
 
 def _count_weeks(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
-    enquiries, key = warehouse[COMPOUND_ENQUIRIES], COMPOUND_DEMAND.key
-    enquiries.append_new(arrived.distinct(), enquiries.slices_of(arrived))
-    windows = materialize(_in_windows(arrived).select(*key).distinct())
-    ends = windows.selectExpr(f"explode(array(window_start, window_start + {WINDOW_DAYS - 1})) AS day")
-    touched = rows_with_keys(_in_windows(enquiries.read(enquiries.slices_of(ends))), windows, key)
-    counts = touched.groupBy(*key).agg(
-        F.count_distinct("id").alias("lead_count"), F.count_distinct("customer_id").alias("customer_count")
-    )
-    warehouse[COMPOUND_DEMAND].upsert(materialize(counts))
+    enquiries, demand, key = warehouse[COMPOUND_ENQUIRIES], warehouse[COMPOUND_DEMAND], COMPOUND_DEMAND.key
+
+    def recount(fresh: DataFrame) -> None:
+        windows = materialize(_in_windows(fresh).select(*key).distinct())
+        ends = windows.selectExpr(f"explode(array(window_start, window_start + {WINDOW_DAYS - 1})) AS day")
+        touched = rows_with_keys(_in_windows(enquiries.read_near(ends).unionByName(fresh)), windows, key)
+        counts = touched.groupBy(*key).agg(
+            F.count_distinct("id").alias("lead_count"), F.count_distinct("customer_id").alias("customer_count")
+        )
+        write_difference(demand, rows_with_keys(demand.read_near(windows), windows, key), counts)
+
+    on_new_events(enquiries, arrived, recount)
 
 
 # New leads per hour and source. A row imported more than a week after its lead was created is not new.

@@ -25,10 +25,13 @@ class Inbox:
         """Add rows as new files."""
         rows.write.mode("append").parquet(self.path)
 
-    def stream(self) -> DataFrame:
-        """The rows of every file that is there or appears later."""
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows of every file that is there or appears later, with at most `max_files` to a micro-batch."""
         Folder(self.spark, self.path).make(".")
-        return self.spark.readStream.options(**FILES_OF_ANY_AGE).schema(self.ddl).parquet(self.path)
+        reader = self.spark.readStream.options(**FILES_OF_ANY_AGE)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        return reader.schema(self.ddl).parquet(self.path)
 
 
 def _as_it_is(stream: DataFrame) -> DataFrame:
@@ -44,6 +47,8 @@ class StreamJob:
     apply: Callable[[Warehouse, DataFrame, str], None]
     # Filters and narrows the input streams into one, row by row.
     select: Callable[..., DataFrame] = _as_it_is
+    # Sees each micro-batch while its rows are still in the order of their files.
+    on_arrival: Callable[[DataFrame], DataFrame] = _as_it_is
 
     def start(self, warehouse: Warehouse, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as "5 minutes" or, without one, until the waiting files are done.
@@ -51,13 +56,15 @@ class StreamJob:
         The position in the streams is kept in the warehouse, so the next start goes on from there.
         """
         spark = warehouse.spark
+        copies = Folder(spark, work_folder(spark, "micro-batches"))
 
         def take(rows: DataFrame, batch_id: int) -> None:
             # A stored copy is read once from the source and has a known size. It is also planned by the
             # warehouse's session, where adaptive execution is on.
-            folder = work_folder(spark, "micro-batch")
-            rows.write.parquet(folder)
-            self.apply(warehouse, spark.read.schema(rows.schema).parquet(folder), f"{self.name}-{batch_id}")
+            rows, batch = self.on_arrival(rows), f"{self.name}-{batch_id}"
+            rows.write.parquet(f"{copies.path}/{batch}")
+            self.apply(warehouse, spark.read.schema(rows.schema).parquet(f"{copies.path}/{batch}"), batch)
+            copies.remove(batch)
 
         return (
             self.select(*streams)

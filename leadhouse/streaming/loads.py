@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +15,14 @@ from leadhouse.plans import cleaning
 from leadhouse.plans.csv_import import SALE_FILES, ingest
 from leadhouse.plans.quarantine import screen
 from leadhouse.schema import TableSpec, by_id_range
-from leadhouse.scratch import materialize
-from leadhouse.session import in_parallel
+from leadhouse.scratch import materialize, materialize_counted
+from leadhouse.sources.csv_files import number_lines
 from leadhouse.sources.warehouse import Warehouse
+from leadhouse.streaming.changes import write_difference
 from leadhouse.streaming.jobs import StreamJob
 
-# The source row behind each lead fact, sliced alike. Ties are decided on raw values, which the facts lack.
-LEAD_VERSIONS = TableSpec("staging", "lead_versions", schema.LEAD_ROW, ("id",), slicing=by_id_range("id"))
+# Every source row that has stood behind a lead fact. Ties are decided on raw values, which the facts lack.
+LEAD_VERSIONS = TableSpec("staging", "lead_versions", schema.LEAD_ROW, slicing=by_id_range("id"))
 
 SALE_FILE_TALLY = TableSpec(
     "audit",
@@ -33,15 +33,15 @@ SALE_FILE_TALLY = TableSpec(
 
 def _upsert_leads(warehouse: Warehouse, leads: DataFrame, batch: str) -> None:
     accepted = screen(leads, cleaning.LEAD_RULES, warehouse[schema.REJECTED_LEADS], batch)
-    versions = warehouse[LEAD_VERSIONS]
-    slices = versions.slices_of(accepted)
-    stored = rows_with_keys(versions.read(slices), accepted.select("id").distinct(), ["id"])
-    winners = materialize(latest_lead_rows(stored.unionByName(accepted)))
-    in_parallel(
-        warehouse.spark,
-        partial(versions.upsert, winners, slices),
-        partial(warehouse[schema.FCT_LEADS].upsert, cleaning.clean_leads(winners), slices),
-    )
+    versions, facts = warehouse[LEAD_VERSIONS], warehouse[schema.FCT_LEADS]
+    known = rows_with_keys(versions.read_near(accepted), accepted.select("id").distinct(), ["id"])
+    contest = known.withColumn("is_new", F.lit(False)).unionByName(accepted.withColumn("is_new", F.lit(True)))
+    winners, count = materialize_counted(latest_lead_rows(contest).where("is_new").drop("is_new"))
+    if count:
+        cleaned = cleaning.clean_leads(winners)
+        write_difference(facts, rows_with_keys(facts.read_near(cleaned), cleaned, facts.spec.key), cleaned)
+        # Last, so that a batch which is repeated after a crash has the same winners.
+        versions.append(winners)
 
 
 def _append_sales(warehouse: Warehouse, sales: DataFrame, batch: str) -> None:
@@ -83,4 +83,4 @@ LEAD_UPSERT = StreamJob("lead-upsert", _upsert_leads)
 # Sale rows, in import order, to `fct_sales`. The first valid row of a sale is stored and never changed.
 SALE_APPEND = StreamJob("sale-append", _append_sales)
 # The lines of a watched `CsvFolder` to the sale source table, with a tally per file.
-SALE_CSV_INGEST = StreamJob("sale-csv-ingest", _ingest_sale_lines)
+SALE_CSV_INGEST = StreamJob("sale-csv-ingest", _ingest_sale_lines, on_arrival=number_lines)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +12,10 @@ from leadhouse.operators.joins import look_up
 from leadhouse.operators.ordered import OrderedGroups, last_known, previous
 from leadhouse.operators.shaping import complete_rows
 from leadhouse.schema import TableSpec, by_month
-from leadhouse.scratch import materialize
+from leadhouse.scratch import materialize, materialize_measured
 from leadhouse.sources.tables import Table
 from leadhouse.sources.warehouse import Warehouse
+from leadhouse.streaming.changes import on_new_events, write_difference
 from leadhouse.streaming.jobs import StreamJob
 
 LONGEST_PAUSE = "INTERVAL 30 MINUTES"
@@ -48,33 +52,37 @@ def _enquiries(leads: DataFrame) -> DataFrame:
     return complete_rows(leads.select(CUSTOMER_ENQUIRIES.columns))
 
 
-def _months_onward(table: Table, rows: DataFrame) -> set[str]:
-    """The months of `rows`, and every stored month after the first of them."""
-    months = table.slices_of(rows)
-    return {*months, *(month for month in table.slices() if months and month > min(months))}
+def _months(table: Table, first: datetime, last: datetime = datetime.max) -> set[str]:
+    """The table's stored months from that of `first` to that of `last`."""
+    return {month for month in table.slices() if first.isoformat()[:7] <= month[:7] <= last.isoformat()[:7]}
 
 
-def _update_sessions(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
-    """Redo each arriving customer's sessions from the first one that a new enquiry can reach."""
+def _span(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("customer_id").agg(F.min("redo_from").alias("redo_from"), F.max("redo_to").alias("redo_to"))
+
+
+def _redo_sessions(warehouse: Warehouse, fresh: DataFrame) -> None:
+    """Redo each customer's sessions from the first to the last that one of their new enquiries can reach."""
     enquiries, sessions = warehouse[CUSTOMER_ENQUIRIES], warehouse[CUSTOMER_SESSIONS]
-    enquiries.append_new(arrived.distinct(), enquiries.slices_of(arrived))
-    reach = arrived.selectExpr(f"explode(array(created_at - {LONGEST_PAUSE}, created_at)) AS session_end")
-    months = _months_onward(sessions, reach)
-    stored = sessions.read(months)
-
-    earliest = arrived.groupBy("customer_id").agg(F.min("created_at").alias("redo_from"))
-    reopened = look_up(stored, earliest, "customer_id", how="inner").where(
-        f"session_end >= redo_from - {LONGEST_PAUSE}"
+    spans = _span(fresh.selectExpr("customer_id", "created_at AS redo_from", "created_at AS redo_to"))
+    stored = sessions.read(_months(sessions, fresh.selectExpr(f"min(created_at) - {LONGEST_PAUSE}").first()[0]))
+    reopened = materialize(
+        look_up(stored, spans, "customer_id", how="inner").where(
+            f"session_end >= redo_from - {LONGEST_PAUSE} AND session_start <= redo_to + {LONGEST_PAUSE}"
+        )
     )
-    horizons = materialize(
-        earliest.union(reopened.select("customer_id", "session_start"))
-        .groupBy("customer_id")
-        .agg(F.min("redo_from").alias("redo_from"))
+    horizons, (first, last) = materialize_measured(
+        _span(spans.union(reopened.select("customer_id", "session_start", "session_end"))),
+        "string(min(redo_from))",
+        "string(max(redo_to))",
     )
-    history = enquiries.read(_months_onward(enquiries, horizons.selectExpr("redo_from AS created_at")))
-    affected = look_up(history, horizons, "customer_id", how="inner").where("created_at >= redo_from")
-    kept = look_up(stored, horizons, "customer_id").where("redo_from IS NULL OR session_end < redo_from")
-    sessions.replace(kept.drop("redo_from").unionByName(sessions_of(affected.drop("redo_from"))), months)
+    history = enquiries.read(_months(enquiries, datetime.fromisoformat(first), datetime.fromisoformat(last)))
+    affected = look_up(history, horizons, "customer_id", how="inner").where("created_at BETWEEN redo_from AND redo_to")
+    write_difference(sessions, reopened, sessions_of(affected.select(fresh.columns).union(fresh)))
+
+
+def _update_sessions(warehouse: Warehouse, arrived: DataFrame, batch: str) -> None:
+    on_new_events(warehouse[CUSTOMER_ENQUIRIES], arrived, partial(_redo_sessions, warehouse))
 
 
 # Keeps every session stored, open ones too. A late enquiry may join two of them into one.

@@ -45,6 +45,29 @@ def test_every_line_is_typed_or_rejected_with_its_reason(spark, tmp_path, line_e
     assert_same_rows(damaged, [("week 1+2.csv", reason, line) for line, reason in DAMAGED_LINES.items()])
 
 
+def test_the_first_line_of_a_file_is_skipped_whatever_it_holds(spark, tmp_path, warehouse):
+    header = ",".join(column_types(schema.SALE_RECORD))
+    quoted = '"' + header.replace(",", '","') + '"'
+
+    def sale(sale_id, reserved="2022-12-02"):
+        return f"{sale_id},1,{reserved},,1{',' * 9}"
+
+    files = {
+        "leads/none.csv": [],
+        "sales/quoted.csv": [quoted, sale(1), header, sale(1), "", sale("")],
+        "sales/upper.csv": [header.upper(), sale(2, reserved=""), *map(sale, range(100, 300))],
+        "sales/blank.csv": ["", sale(3)],
+        "sales/headless.csv": [sale(4), sale(5)],
+    }
+    for name, lines in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("\n".join(lines))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    counts = csv_import.first_import(session, str(tmp_path), warehouse.root, date(2023, 1, 1))
+    assert_same_rows(counts, [("fct_leads", 0, 0, 0, 0, 0, 0), ("fct_sales", 207, 1, 1, 1, 1, 203)])
+
+
 def test_ingesting_a_batch_again_doubles_nothing(spark, tmp_path, warehouse):
     (tmp_path / "in").mkdir()
     (tmp_path / "in/sales.csv").write_text(",".join(column_types(schema.SALE_RECORD)) + "\n1" + "," * 13 + "\n2\n")

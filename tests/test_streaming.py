@@ -96,6 +96,37 @@ def test_a_batch_leaves_the_counts_of_other_months_alone(warehouse):
     assert demand.read().count() == 14
 
 
+@pytest.mark.parametrize(
+    "job", [loads.LEAD_UPSERT, alerts.ALERTS, sessions.SESSIONS, counts.WEEKLY_DEMAND, counts.HOURLY_COUNTS]
+)
+def test_known_rows_write_nothing_and_new_ones_rewrite_no_slice(warehouse, job):
+    first, second = (
+        {"id": n, "customer_id": n, "compound_id": n, "created_at": datetime(2022, 11, 25, n)} for n in (1, 2)
+    )
+    take(job, warehouse, first)
+    versions = {table.spec.name: table.version() for table in warehouse.stored_tables()}
+    take(job, warehouse, first, first)
+    assert {table.spec.name: table.version() for table in warehouse.stored_tables()} == versions
+    take(job, warehouse, first, second)
+    assert not [folder for folder in warehouse.superseded_folders() if "slice=" in folder]
+
+
+def test_a_late_enquiry_leaves_the_sessions_of_later_months_alone(warehouse):
+    table, start = warehouse[sessions.CUSTOMER_SESSIONS], datetime(2022, 9, 15)
+    take(sessions.SESSIONS, warehouse, *({"id": 1, "customer_id": 1, "created_at": at} for at in (start, december(9))))
+    later = table.live_folders({"2022-12-01"})
+    take(sessions.SESSIONS, warehouse, {"id": 2, "customer_id": 1, "created_at": start})
+    assert table.live_folders({"2022-12-01"}) == later
+    assert_same_rows(table.read(), [(1, start, start, 2), (1, december(9), december(9), 1)])
+
+
+def test_a_backlog_can_be_taken_a_few_files_at_a_time(spark, tmp_path, warehouse):
+    inbox, sizes = Inbox(spark, str(tmp_path / "inbox"), "id bigint"), []
+    inbox.deliver(spark.range(3, numPartitions=3))
+    StreamJob("sizes", lambda _, rows, batch: sizes.append(rows.count())).catch_up(warehouse, inbox.stream(max_files=2))
+    assert sizes == [2, 1]
+
+
 def test_a_restarted_watcher_ingests_only_new_files_however_old_their_date(spark, tmp_path, warehouse):
     watched, header = tmp_path / "watched", ",".join(column_types(SALE_RECORD))
     watched.mkdir()
