@@ -22,6 +22,10 @@ def december(day, hour=0, minute=0):
     return datetime(2022, 12, day, hour, minute)
 
 
+def rows_of(columns, *rows):
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
 def _table(name, rows):
     schema = pa.schema({column: ARROW_TYPES[kind] for column, kind in column_types(SOURCE_SCHEMAS[name]).items()})
     unknown = {column for row in rows for column in row} - set(schema.names)

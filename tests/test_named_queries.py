@@ -1,11 +1,13 @@
 """Every named query on the sample tables, on awkward ones and on empty ones.
 
-A query with a SQL definition must equal it. The others must run here, and have tests of their own.
+A query with a SQL definition must equal it. The others must run here, and have tests of their own. No
+stored step of any query may pair all rows or run Python on them.
 """
 
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from leadhouse.catalog import named_queries
 from leadhouse.definitions import definition_of, has_definition
@@ -16,10 +18,19 @@ QUERIES = named_queries()
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+def write_if_scalable(writer, *arguments, write=DataFrameWriter.parquet, **options):
+    assert_scalable(writer._df)
+    write(writer, *arguments, **options)
+
+
 def check(spark, query, data_dir):
     result = query(spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
     if has_definition(query):
         assert_matches_sql(result, data_dir, definition_of(query))
     else:
@@ -37,6 +48,7 @@ def checks(request, spark, sample_dir, awkward_dir, empty_dir):
     ]
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
         if request.param == "awkward":
+            patch.setattr(DataFrameWriter, "parquet", write_if_scalable)
             # Small enough that these few rows take the paths meant for large tables and hot keys.
             patch.setattr(ordered, "PIECE_ROWS", 20)
             patch.setattr(pairs, "TILE_MEMBERS", 3)
