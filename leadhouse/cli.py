@@ -12,14 +12,27 @@ from pyspark.sql import SparkSession
 
 from leadhouse.catalog import named_queries
 from leadhouse.errors import DataError
+from leadhouse.matching.merging import merge_customers
 from leadhouse.operators.constraints import refuse_any
-from leadhouse.plans import csv_import, daily, database_transfer, dimensions, monthly_sales, sale_edits, setup
-from leadhouse.plans.facts import LoadOptions
+from leadhouse.plans import (
+    corrections,
+    csv_import,
+    daily,
+    database_transfer,
+    dimensions,
+    erasure,
+    held_sales,
+    monthly_sales,
+    sale_edits,
+    setup,
+)
+from leadhouse.plans.facts import LEADS, SALES, LoadOptions
 from leadhouse.quality.keys import audit_warehouse
 from leadhouse.session import build_session
 from leadhouse.sources.csv_files import CsvFolder
 from leadhouse.sources.database import Database
 from leadhouse.sources.dataset import SOURCE_SCHEMAS, Dataset
+from leadhouse.sources.tables import TARGET_FILE_BYTES
 from leadhouse.sources.warehouse import Warehouse
 from leadhouse.streaming import alerts, conversions, counts, loads, sessions
 from leadhouse.streaming.jobs import Inbox
@@ -58,6 +71,7 @@ LOAD_OPTIONS = (
     _Argument("--fail-on-stored-sales", action="store_true", help="refuse a batch with a sale that is stored"),
     _Argument("--fail-on-orphans", action="store_true", help="refuse a batch that breaks a foreign key"),
     _Argument("--null-text", help="a word to store in place of missing text"),
+    _Argument("--look-back-days", type=int, help="read this far behind the marks, to recover late rows"),
 )
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -82,10 +96,11 @@ def _options(args: argparse.Namespace) -> LoadOptions:
     WAREHOUSE,
     _Argument("--days", nargs=2, type=date.fromisoformat, default=setup.STARTER_DAYS, metavar=("FIRST", "LAST")),
     _Argument("--developer", nargs=2, action="append", default=[], metavar=("ID", "NAME"), help="may be repeated"),
+    _Argument("--id-slice-bits", type=int, help="store 2**BITS ids to a slice; fixed at the first setup"),
 )
 def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create a warehouse with the lookup lists, and seed its calendar and developers."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse).create(args.id_slice_bits)
     setup.set_up(warehouse, Dataset(spark, args.source))
     setup.seed_calendar(warehouse, *args.days)
     developers = {int(developer_id): name for developer_id, name in args.developer}
@@ -102,7 +117,7 @@ def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
     *LOAD_OPTIONS,
 )
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run the daily load, or finish one that was stopped."""
+    """Run the daily load, after finishing any that was stopped."""
     daily.run_daily_load(spark, args.source, args.warehouse, args.date, _options(args)).show()
     if args.register:
         Warehouse(spark, args.warehouse).register(args.register)
@@ -141,11 +156,11 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     WAREHOUSE,
     URL,
     _Argument("--create", action="store_true", help="create the tables and copy everything"),
-    _Argument("--full", action="store_true", help="merge all tables, not just the last load"),
+    _Argument("--full", action="store_true", help="merge all rows, not just those written since last time"),
     CONNECTIONS,
 )
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the last load into a copy of the warehouse in the database at a JDBC URL."""
+    """Bring a copy of the warehouse in the database at a JDBC URL up to date."""
     replica = Database(spark, args.url, connections=args.connections)
     if args.create:
         database_transfer.create_replica(replica)
@@ -167,6 +182,36 @@ def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
     sale_edits.merge_sale_edits(Warehouse(spark, args.warehouse), arrived)
 
 
+@_command("reload-corrected", SOURCE, WAREHOUSE)
+def _reload_corrected(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the quarantined rows that the source's corrections mend."""
+    source, warehouse = Dataset(spark, args.source), Warehouse(spark, args.warehouse)
+    for feed, entered in ((LEADS, source.lead_corrections), (SALES, source.sale_corrections)):
+        corrections.reload_quarantine(warehouse, feed, entered).groupBy("outcome", "refused_columns").count().show()
+
+
+@_command("load-holding-sales", SOURCE, WAREHOUSE, _Argument("batch_no", type=int), AFTER)
+def _load_holding_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the rows imported after a day, holding back each sale until its lead is stored."""
+    source = Dataset(spark, args.source, args.after)
+    held_sales.load_batch(Warehouse(spark, args.warehouse).create(), source.leads, source.sales, args.batch_no)
+
+
+@_command("merge-customers", SOURCE, WAREHOUSE)
+def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the customer ids of each person into one record, and move their leads to it."""
+    merge_customers(Warehouse(spark, args.warehouse), Dataset(spark, args.source).customers)
+
+
+@_command("erase-dormant", SOURCE, WAREHOUSE, _Argument("cut_off", type=date.fromisoformat))
+def _erase_dormant(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase the details of non-buyers last heard of before a day. Prints old folders that must still be expired."""
+    warehouse = Warehouse(spark, args.warehouse)
+    dormant = erasure.dormant_customers(warehouse, Dataset(spark, args.source), args.cut_off)
+    for folder in erasure.erase_customers(warehouse, dormant):
+        print(folder)
+
+
 @_command("refresh-months", SOURCE, WAREHOUSE, AFTER)
 def _refresh_months(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take the sale rows imported after a day into the monthly summary."""
@@ -180,12 +225,19 @@ def _import_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     csv_import.first_import(spark, args.folder, args.warehouse, date.today()).show()
 
 
-@_command("stream", SOURCE, WAREHOUSE, _Argument("job", choices=STREAM_JOBS), EVERY)
+@_command(
+    "stream",
+    SOURCE,
+    WAREHOUSE,
+    _Argument("job", choices=STREAM_JOBS),
+    EVERY,
+    _Argument("--max-files", type=int, help="most files of a source table in one micro-batch"),
+)
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that appear in the source tables' folders."""
     job = STREAM_JOBS[args.job]
     inboxes = [Inbox(spark, f"{args.source}/{name}.parquet", SOURCE_SCHEMAS[name]) for name in STREAM_SOURCES[job]]
-    streams = [inbox.stream() for inbox in inboxes]
+    streams = [inbox.stream(args.max_files) for inbox in inboxes]
     job.start(Warehouse(spark, args.warehouse), *streams, every=args.every).awaitTermination()
 
 
@@ -202,11 +254,11 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     refuse_any(audit_warehouse(Warehouse(spark, args.warehouse)), DataError, "the warehouse breaks its keys")
 
 
-@_command("compact", WAREHOUSE, _Argument("--max-parts", type=int, default=16, help="parts that a slice may keep"))
+@_command("compact", WAREHOUSE, _Argument("--target-file-bytes", type=int, default=TARGET_FILE_BYTES))
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge the small files that many appends have left. Run it while no job is writing."""
     for table in Warehouse(spark, args.warehouse).stored_tables():
-        table.compact(args.max_parts)
+        log.info("compacted %s from %d to %d files", table.spec.name, *table.compact(args.target_file_bytes))
 
 
 @_command("superseded", WAREHOUSE)

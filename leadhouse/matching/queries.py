@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadhouse.matching import customers, leads, scoring
+from leadhouse.matching import customers, leads, merging, scoring
+from leadhouse.plans import facts
 from leadhouse.scratch import publish, work_folder
 from leadhouse.sources.dataset import Dataset
+from leadhouse.sources.warehouse import Warehouse
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -15,6 +17,15 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str, output_dir: s
     return publish(mapping, output_dir or work_folder(spark, "people"))
 
 
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's best record and leads, after their customer ids were merged in a newly loaded warehouse."""
+    source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    facts.load_facts(warehouse, facts.LEADS, source.leads, "run-1")
+    leads_before = warehouse[facts.LEADS.facts].read()
+    merging.merge_customers(warehouse, source.customers)
+    return merging.merge_report(warehouse, leads_before)
+
+
 def similar_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer records at one address whose names differ only by a typo."""
     return customers.similar_customers(Dataset(spark, data_dir).customers)

@@ -2,15 +2,15 @@
 
 A run first stages everything and records that it has. Only then does it publish, parents before
 children. If it stops while staging, no mark has moved and the next attempt starts afresh. If it stops
-while publishing, the marks may have moved, so the next attempt publishes the same staged batch again
-instead of extracting a new one.
+while publishing, the marks may have moved, so the next attempt publishes the same staged batch again.
+That attempt then makes a run of its own, unless it sees just the source rows that the stopped one saw.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,11 +23,22 @@ from leadhouse.operators.shaping import literal_rows, union_all
 from leadhouse.plans import extract
 from leadhouse.plans.cleaning import clean_sales
 from leadhouse.plans.dimensions import LABEL_STAGING, publish_labels, stage_labels
-from leadhouse.plans.facts import LEADS, LENIENT, SALES, BatchCounts, LoadOptions, publish_facts, stage_facts
+from leadhouse.plans.extract import Source
+from leadhouse.plans.facts import (
+    LEADS,
+    LENIENT,
+    SALES,
+    BatchCounts,
+    LoadOptions,
+    progress,
+    publish_facts,
+    source_files,
+    stage_facts,
+)
 from leadhouse.plans.setup import copy_missing_lists
 from leadhouse.schema import TableSpec
 from leadhouse.session import in_parallel
-from leadhouse.sources.dataset import Dataset, imported_through
+from leadhouse.sources.dataset import Dataset
 from leadhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,7 +46,8 @@ log = logging.getLogger(__name__)
 STAGED_RUNS = TableSpec(
     "audit",
     "staged_runs",
-    "run_no int, table_name string, extracted bigint, rejected bigint, staged bigint, rows_before bigint",
+    """run_no int, table_name string, extracted bigint, rejected bigint, staged bigint, rows_before bigint,
+    source_state string""",
 )
 LOAD_RUNS = TableSpec(
     "audit",
@@ -63,6 +75,11 @@ def _filled(counts: Sequence[BatchCounts]) -> list[TableSpec]:
     return [spec for spec in STAGING if spec.name in names]
 
 
+def _state_of(*sources: Source) -> str | None:
+    states = [source.state for source in sources]
+    return "; ".join(states) if all(states) else None
+
+
 class _Run:
     """The warehouse's first unfinished run."""
 
@@ -76,28 +93,36 @@ class _Run:
     def is_staged(self) -> bool:
         return self.batch in self.warehouse[STAGED_RUNS].batches()
 
-    def stage(self, leads: DataFrame, sales: DataFrame) -> None:
+    def saw(self, leads: Source, sales: Source) -> bool:
+        """Whether the run was staged from exactly these source rows."""
+        state = _state_of(leads, sales)
+        return state is not None and state == self._recorded(STAGED_RUNS).first().source_state
+
+    def stage(self, leads: Source, sales: Source) -> None:
         lead_counts, sale_counts, before = in_parallel(
-            self.spark, partial(self._stage_leads, leads), partial(self._stage_sales, sales), self._row_counts
+            self.spark, partial(self._stage_leads, leads), partial(self._stage_sales, sales), self._label_counts
         )
+        before |= self._fact_counts()
         counts = [*lead_counts, *sale_counts]
         if self.options.fail_on_orphans and self._report_orphans(_filled(counts)):
             refuse_any(self._recorded(LOAD_ORPHANS), OrphanKeyError, f"{self.batch} breaks foreign keys")
-        self._record(STAGED_RUNS, [(*count, before[count.table_name]) for count in counts])
+        self._record(STAGED_RUNS, [(*count, before[count.table_name], _state_of(leads, sales)) for count in counts])
 
-    def publish(self, on_published: Callable[[str], None]) -> None:
+    def publish(self, on_published: Callable[[str], None]) -> DataFrame:
         counts = self._recorded(STAGED_RUNS).take(len(STAGING))
         filled = _filled(counts)
         in_parallel(
             self.spark, partial(self._write_tables, filled, on_published), partial(self._report_orphans, filled)
         )
-        after, outcome = self._row_counts(), []
+        labels, facts = in_parallel(self.spark, self._label_counts, self._fact_counts)
+        after, outcome = labels | facts, []
         for count in counts:
             name = count.table_name
             inserted = after[name] - count.rows_before
             log.info("%s loaded %d rows into %s, of which %d are new", self.batch, count.staged, name, inserted)
             outcome.append((name, count.extracted, count.rejected, inserted, count.staged - inserted, after[name]))
         self._record(LOAD_RUNS, outcome)
+        return self._recorded(LOAD_RUNS)
 
     def _write_tables(self, filled: Sequence[TableSpec], on_published: Callable[[str], None]) -> None:
         dimensions = [spec for spec in LABEL_STAGING if spec in filled]
@@ -109,12 +134,12 @@ class _Run:
                 publish_facts(self.warehouse, feed)
                 on_published(feed.facts.name)
 
-    def _stage_leads(self, leads: DataFrame) -> list[BatchCounts]:
+    def _stage_leads(self, leads: Source) -> list[BatchCounts]:
         counts, _ = stage_facts(self.warehouse, LEADS, leads, self.batch, self.options)
         cleaned = self.warehouse[LEADS.staging].read()
         return [counts, self._stage_labels(schema.DIM_LEAD_TYPE, cleaned, "lead_id", counts)]
 
-    def _stage_sales(self, sales: DataFrame) -> list[BatchCounts]:
+    def _stage_sales(self, sales: Source) -> list[BatchCounts]:
         counts, accepted = stage_facts(self.warehouse, SALES, sales, self.batch, self.options)
         cleaned = clean_sales(accepted, self.options.null_text)
         return [counts, self._stage_labels(schema.DIM_PROPERTY_TYPE, cleaned, "sale_id", counts)]
@@ -134,7 +159,13 @@ class _Run:
             return 0
 
         def keys_of(parent: TableSpec) -> DataFrame:
-            frames = [self.warehouse[parent].read(), *([staged[parent]] if parent in staged else [])]
+            named = union_all(
+                staged[spec].select(column).toDF(*parent.key)
+                for spec in facts
+                for column, target in spec.foreign_keys.items()
+                if target is parent
+            )
+            frames = [self.warehouse[parent].read_near(named), *([staged[parent]] if parent in staged else [])]
             return union_all(frame.select(*parent.key) for frame in frames)
 
         parents = {parent for spec in facts for parent in spec.foreign_keys.values()}
@@ -144,34 +175,41 @@ class _Run:
         )
         return self.warehouse[LOAD_ORPHANS].append(found.withColumn("run_no", F.lit(self.number)), self.batch)
 
-    def _row_counts(self) -> dict[str, int]:
-        return dict(self.warehouse.row_counts(STAGING).take(len(STAGING)))
+    def _label_counts(self) -> dict[str, int]:
+        return dict(self.warehouse.row_counts(LABEL_STAGING).take(len(LABEL_STAGING)))
+
+    def _fact_counts(self) -> dict[str, int]:
+        leads, sales = in_parallel(self.spark, *(partial(progress, self.warehouse, feed) for feed in (LEADS, SALES)))
+        return {LEADS.facts.name: leads.row_count, SALES.facts.name: sales.row_count}
 
     def _record(self, spec: TableSpec, rows: Sequence[tuple]) -> None:
         numbered = literal_rows(self.spark, [(self.number, *row) for row in rows], spec.ddl)
         self.warehouse[spec].append(numbered.coalesce(1), self.batch)
 
     def _recorded(self, spec: TableSpec) -> DataFrame:
-        return self.warehouse[spec].read_batch(self.batch)
+        return self.warehouse[spec].read().where(F.col("run_no") == self.number)
 
 
 def load_warehouse(
     warehouse: Warehouse,
-    leads: DataFrame,
-    sales: DataFrame,
+    leads: DataFrame | Source,
+    sales: DataFrame | Source,
     options: LoadOptions = LENIENT,
     on_published: Callable[[str], None] = _log_table,
 ) -> DataFrame:
-    """Run one incremental load, or finish one that was stopped. Returns its counts, one row per table.
+    """Run one incremental load, after finishing any that was stopped. Returns its counts, one row per table.
 
     `on_published` hears the name of each table once it is written. Counts are kept in `LOAD_RUNS`,
     foreign keys without a parent in `LOAD_ORPHANS`, and refused rows in the quarantine tables.
     """
-    run = _Run(warehouse, options)
-    if not run.is_staged():
-        run.stage(leads, sales)
-    run.publish(on_published)
-    return warehouse[LOAD_RUNS].read_batch(run.batch)
+    run, sources = _Run(warehouse, options), (Source.of(leads), Source.of(sales))
+    if run.is_staged():
+        counts = run.publish(on_published)
+        if run.saw(*sources):
+            return counts
+        run = _Run(warehouse, options)
+    run.stage(*sources)
+    return run.publish(on_published)
 
 
 def run_daily_load(
@@ -187,11 +225,21 @@ def run_daily_load(
     A new warehouse is created, with the two type dimensions starting from the source's lists.
     """
     source, warehouse = Dataset(spark, source_dir), Warehouse(spark, warehouse_dir).create()
-    copy_missing_lists(warehouse, source, LABEL_STAGING)
-    leads, sales = (imported_through(rows, run_date) for rows in (source.leads, source.sales))
+    leads, sales, _ = in_parallel(
+        spark,
+        partial(source_files, warehouse, LEADS, source.leads, run_date),
+        partial(source_files, warehouse, SALES, source.sales, run_date),
+        partial(copy_missing_lists, warehouse, source, LABEL_STAGING),
+    )
     return load_warehouse(warehouse, leads, sales, options, on_published)
 
 
+def stored_marks(warehouse: Warehouse) -> tuple[datetime, datetime, date]:
+    """The `extract.MARKS` from which the next load will go on."""
+    (reserved,) = progress(warehouse, SALES).marks.values()
+    return *progress(warehouse, LEADS).marks.values(), reserved.date()
+
+
 def catch_up(
     spark: SparkSession,
     source_dir: str,
@@ -203,13 +251,7 @@ def catch_up(
     """Run the daily load for each day of a range, in order. Returns the facts' size and marks after each."""
     warehouse, days = Warehouse(spark, warehouse_dir), []
     for run_date in (first + timedelta(days=n) for n in range((last - first).days + 1)):
-        counts = run_daily_load(spark, source_dir, warehouse_dir, run_date, options)
-        totals, lead_marks, sales_mark = in_parallel(
-            spark,
-            partial(counts.select("table_name", "total_rows").take, len(STAGING)),
-            partial(extract.lead_marks, warehouse[LEADS.facts].read()),
-            partial(extract.sales_mark, warehouse[SALES.facts].read()),
-        )
-        sizes = dict(totals)
-        days.append((run_date, sizes[LEADS.facts.name], sizes[SALES.facts.name], *lead_marks, sales_mark))
+        run_daily_load(spark, source_dir, warehouse_dir, run_date, options)
+        sizes = [progress(warehouse, feed).row_count for feed in (LEADS, SALES)]
+        days.append((run_date, *sizes, *stored_marks(warehouse)))
     return literal_rows(spark, days, f"run_date date, lead_rows bigint, sale_rows bigint, {extract.MARKS}")

@@ -69,6 +69,11 @@ def placeholders_of(dimension: TableSpec) -> TableSpec:
     return TableSpec("audit", f"{dimension.name}_placeholders", f"{dimension.key[0]} bigint", dimension.key)
 
 
+def staged_members_of(dimension: TableSpec) -> TableSpec:
+    """The table in which a batch of a dimension's members is staged."""
+    return TableSpec("staging", f"{dimension.name}_batch", f"{dimension.ddl}, placeholder boolean", dimension.key)
+
+
 def load_members(warehouse: Warehouse, dimension: TableSpec, members: DataFrame, needed: DataFrame) -> None:
     """Upsert `members`, and add each `needed` row whose key would still be missing as a placeholder.
 
@@ -82,7 +87,9 @@ def load_members(warehouse: Warehouse, dimension: TableSpec, members: DataFrame,
             rows_without_keys(needed, table.read(), key).withColumn("placeholder", F.lit(True)),
         ]
     )
-    batch = materialize(keep_first(candidates, key, ["placeholder"]))
+    staging = warehouse[staged_members_of(dimension)]
+    staging.replace(keep_first(candidates, key, ["placeholder"]))
+    batch = staging.read()
     untouched = rows_without_keys(register.read(), batch, key)
     register.replace(untouched.unionByName(batch.where("placeholder").select(*key)))
     table.upsert(batch.drop("placeholder"))

@@ -1,19 +1,27 @@
 """Incremental extraction.
 
-Progress is not recorded anywhere. The high-water marks are the greatest timestamps in the stored facts,
-and a source row is new if it lies strictly after them. Rows that arrive late are therefore missed;
+The high-water marks are the greatest timestamps in the stored facts, and a source row is new if it lies
+strictly after one of them. Rows that arrive later than a load looks back are therefore missed;
 `leadhouse.quality.completeness` measures how many, and the streaming jobs do not miss them.
+
+The greatest timestamps of each fact file, and of each import day in a source file, are remembered. A run reads
+only the files that are new to it and the import days that can pass its marks.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Callable, Mapping
+from datetime import date, datetime, timedelta
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse.functions.dates import BEGINNING, date_from_key, wall_clock
+from leadhouse.sources.folders import Folder
+from leadhouse.sources.summaries import summarise_files
 
 # Source columns that have another name in the warehouse.
 LEAD_NAMES = {
@@ -28,36 +36,76 @@ SALE_NAMES = {"id": "sale_id"}
 
 MARKS = "updated_mark timestamp_ntz, created_mark timestamp_ntz, sales_mark date"
 
+# The source columns that have a mark, and how each mark is read from the stored facts.
+LEAD_CLOCKS = {"updated_at": "max(updated_at)", "created_at": "max(created_at)"}
+SALE_CLOCKS = {"date_of_reservation": "lpad(max(date_of_reservation_id), 8, '0')"}
 
-class LeadMarks(NamedTuple):
-    """How far the lead facts reach. A row is new if it lies after either mark."""
+Marks = Mapping[str, datetime]
 
-    updated_at: datetime
-    created_at: datetime
 
+class Progress(NamedTuple):
+    """How many facts are stored, and how far they reach."""
 
-def lead_marks(lead_facts: DataFrame) -> LeadMarks:
-    """The latest update and, separately, the latest creation among the loaded leads."""
-    latest = lead_facts.agg(F.max("updated_at"), F.max("created_at")).first()
-    return LeadMarks(*(moment or BEGINNING for moment in latest))
+    row_count: int
+    marks: Marks
 
 
-def sales_mark(sale_facts: DataFrame) -> date:
-    """The latest reservation day among the loaded sales."""
-    return sale_facts.agg(date_from_key(F.max("date_of_reservation_id"))).first()[0] or BEGINNING.date()
+class Source(NamedTuple):
+    """A source table as a load sees it."""
+
+    # Rows among which are all that lie after the given marks.
+    candidates: Callable[[Marks], DataFrame]
+    # Two sources with the same state hold the same rows. None if that cannot be told.
+    state: str | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame | Source) -> Source:
+        """A source that offers all rows of a frame."""
+        return rows if isinstance(rows, Source) else cls(lambda marks: rows)
+
+
+def progress_of(facts: DataFrame, clocks: Mapping[str, str], memory: Folder) -> Progress:
+    """The size and marks of a stored fact table. A day stands for its start, and a missing mark is `BEGINNING`."""
+    files = summarise_files(facts, memory, ["count(*)", *(f"string({mark})" for mark in clocks.values())]).rows
+    marks = {
+        name: max((datetime.fromisoformat(file[place]) for file in files if file[place]), default=BEGINNING)
+        for place, name in enumerate(clocks, start=1)
+    }
+    return Progress(sum(file[0] for file in files), marks)
+
 
+def looking_back(marks: Marks, days: int) -> Marks:
+    """The marks that many days earlier, but not before `BEGINNING`."""
+    back = timedelta(days=days)
+    return {name: max(mark, BEGINNING + back) - back for name, mark in marks.items()}
 
-def new_leads(leads: DataFrame, lead_facts: DataFrame) -> DataFrame:
-    """Source rows updated or created after their mark. The marks are literals, so they reach the scan."""
-    marks = lead_marks(lead_facts)
-    updated = F.col("updated_at") > wall_clock(marks.updated_at)
-    created = F.col("created_at") > wall_clock(marks.created_at)
-    return leads.where(updated | created)
+
+def parquet_source(scan: DataFrame, clocks: Mapping[str, str], memory: Folder, through: date | None) -> Source:
+    """The rows of a Parquet table that were imported `through` a day, offered by whole import days."""
+    latest = [f"unix_date(to_date(max({name})))" for name in clocks] + [f"string(max({name}))" for name in clocks]
+    summary = summarise_files(scan, memory, latest, by=["string(imported_on)"])
+
+    def passes(days: list, moments: list, marks: Marks) -> bool:
+        # Within a day, timestamps sort as their text does. Python could not parse every year that a source may hold.
+        limits = [((marks[name].date() - date(1970, 1, 1)).days, str(marks[name])) for name in clocks]
+        return any(day is not None and (day, moment) > limit for day, moment, limit in zip(days, moments, limits))
+
+    def candidates(marks: Marks) -> DataFrame:
+        passing = {day for day, *ends in summary.rows if passes(ends[: len(clocks)], ends[len(clocks) :], marks)}
+        days = sorted(day for day in passing if day and (through is None or day <= through.isoformat()))
+        return scan.where(f"imported_on IN ({', '.join(f'DATE {day!r}' for day in days)})" if days else "false")
+
+    return Source(candidates, f"{summary.version} through {through}")
+
+
+def sales_mark(sale_facts: DataFrame) -> date:
+    """The latest reservation day among sales that are kept outside the warehouse."""
+    return sale_facts.agg(date_from_key(F.max("date_of_reservation_id"))).first()[0] or BEGINNING.date()
 
 
-def new_sales(sales: DataFrame, sale_facts: DataFrame) -> DataFrame:
-    """Source rows reserved after the mark's day began. Loaded sales of that day come again."""
-    return sales.where(F.col("date_of_reservation") > wall_clock(sales_mark(sale_facts)))
+def after_marks(rows: DataFrame, marks: Marks) -> DataFrame:
+    """The source rows that lie after any of the marks. These are literals, so they reach the scan."""
+    return rows.where(reduce(or_, (F.col(name) > wall_clock(mark) for name, mark in marks.items())))
 
 
 def project_leads(leads: DataFrame) -> DataFrame:

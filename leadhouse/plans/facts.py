@@ -5,8 +5,9 @@ Staging changes no dimension or fact, and publishing reads only the staging tabl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,12 +16,15 @@ from pyspark.sql import functions as F
 from leadhouse import schema
 from leadhouse.errors import DuplicateKeyError
 from leadhouse.operators.constraints import Rule, accepted_rows, any_broken, refuse_any
-from leadhouse.operators.merge import rows_with_keys, rows_without_keys
+from leadhouse.operators.merge import rows_with_keys
 from leadhouse.operators.versions import latest_lead_rows, latest_sale_rows
 from leadhouse.plans import cleaning, extract
+from leadhouse.plans.extract import Source
 from leadhouse.plans.quarantine import screen
 from leadhouse.schema import TableSpec
+from leadhouse.scratch import materialize_measured
 from leadhouse.session import in_parallel
+from leadhouse.sources.folders import Folder
 from leadhouse.sources.warehouse import Warehouse
 
 
@@ -36,6 +40,13 @@ class LoadOptions:
     fail_on_orphans: bool = False
     # A word to store in place of missing text, for readers that expect one.
     null_text: str | None = None
+    # Read this many days behind the marks, to recover late rows. A stored lead then gives way only to a later
+    # version. Without it, whatever is extracted overwrites.
+    look_back_days: int | None = None
+
+    def __post_init__(self) -> None:
+        if (self.look_back_days or 0) < 0:
+            raise ValueError("look_back_days cannot be negative")
 
 
 LENIENT = LoadOptions()
@@ -49,8 +60,8 @@ class Feed:
     staging: TableSpec
     quarantine: TableSpec
     rules: Sequence[Rule]
-    # The source rows that are new, given the source and the stored facts.
-    select_new: Callable[[DataFrame, DataFrame], DataFrame]
+    # The source columns that have a high-water mark, and the aggregate of the facts that gives each.
+    clocks: Mapping[str, str]
     # One staging row per id, given the accepted rows and the word for missing text.
     prepare: Callable[[DataFrame, str | None], DataFrame]
     append_only: bool
@@ -69,7 +80,7 @@ LEADS = Feed(
     staging=schema.STG_LEADS,
     quarantine=schema.REJECTED_LEADS,
     rules=cleaning.LEAD_RULES,
-    select_new=extract.new_leads,
+    clocks=extract.LEAD_CLOCKS,
     prepare=_prepare_leads,
     append_only=False,
 )
@@ -78,7 +89,7 @@ SALES = Feed(
     staging=schema.STG_SALES,
     quarantine=schema.REJECTED_SALES,
     rules=cleaning.SALE_RULES,
-    select_new=extract.new_sales,
+    clocks=extract.SALE_CLOCKS,
     prepare=_prepare_sales,
     append_only=True,
 )
@@ -101,63 +112,96 @@ class Extract(NamedTuple):
     rejected: int
 
 
-def extract_batch(feed: Feed, source: DataFrame, stored: DataFrame) -> Extract:
-    """Find the source rows that are new to the stored facts, in one pass over a few columns.
+def _memory(warehouse: Warehouse, name: str) -> Folder:
+    return Folder(warehouse.spark, f"{warehouse.root}/summaries/{name}")
+
+
+def progress(warehouse: Warehouse, feed: Feed) -> extract.Progress:
+    """The row count and the high-water marks of a feed's stored facts."""
+    return extract.progress_of(warehouse[feed.facts].read(), feed.clocks, _memory(warehouse, feed.facts.name))
+
+
+def source_files(warehouse: Warehouse, feed: Feed, scan: DataFrame, through: date | None = None) -> Source:
+    """A feed's Parquet source as it stood at the end of a day, of which a load skips the days without news."""
+    return extract.parquet_source(scan, feed.clocks, _memory(warehouse, f"{feed.facts.name}-source"), through)
+
+
+def extract_batch(warehouse: Warehouse, feed: Feed, source: Source, look_back_days: int = 0) -> Extract:
+    """The source rows that are new to the stored facts.
 
-    Spark cannot skip Parquet row groups by a zone-free timestamp. So this pass also finds the first import
-    day with a new row, and reading the whole rows then skips everything that was imported before it.
+    They are copied once, so that the later steps read the batch and not the source. A first load is the whole
+    source and is left where it is.
     """
-    rows = feed.select_new(source, stored)
-    measures = ("count(*)", f"count_if({any_broken(feed.rules)})", "min(imported_on)")
-    row_count, rejected, first_import = rows.selectExpr(*measures).first()
-    return Extract(rows.where(F.col("imported_on") >= F.lit(first_import)), row_count, rejected)
+    stored_rows, marks = progress(warehouse, feed)
+    marks = extract.looking_back(marks, look_back_days)
+    rows = extract.after_marks(source.candidates(marks), marks)
+    measures = ("count(*)", f"count_if({any_broken(feed.rules)})")
+    rows, counts = materialize_measured(rows, *measures) if stored_rows else (rows, rows.selectExpr(*measures).first())
+    return Extract(rows, *counts)
+
+
+def news_to(stored: DataFrame, prepared: DataFrame, feed: Feed) -> DataFrame:
+    """The prepared facts with a new key or, for leads, a strictly later update. `was_stored` tells which."""
+    key = list(feed.facts.key)
+    updated_at = F.lit(None).cast("timestamp_ntz") if feed.append_only else F.col("updated_at")
+    known = rows_with_keys(stored, prepared, key).select(*key, F.struct(updated_at.alias("at")).alias("_stored"))
+    # Inside a struct, null is earlier than any time.
+    is_later = F.struct(updated_at.alias("at")) > F.col("_stored")
+    compared = prepared.join(known, key, "left").withColumn("was_stored", F.col("_stored").isNotNull())
+    return compared.where(~F.col("was_stored") | is_later).drop("_stored")
 
 
 def stage_facts(
-    warehouse: Warehouse, feed: Feed, source: DataFrame, batch: str, options: LoadOptions = LENIENT
+    warehouse: Warehouse, feed: Feed, source: Source, batch: str, options: LoadOptions = LENIENT
 ) -> tuple[BatchCounts, DataFrame]:
     """Extract, screen and clean a batch into the staging table. Returns its counts and accepted rows.
 
-    An append-only table's stored keys are left out. A batch without accepted rows leaves the staging table as it is.
+    Facts that may not replace a stored one are left out. A batch without accepted rows leaves the staging table
+    as it is.
     """
-    stored, staging = warehouse[feed.facts].read(), warehouse[feed.staging]
-    rows, extracted, rejected = extract_batch(feed, source, stored)
+    facts, staging = warehouse[feed.facts], warehouse[feed.staging]
+    rows, extracted, rejected = extract_batch(warehouse, feed, source, options.look_back_days or 0)
     accepted = accepted_rows(rows, feed.rules)
 
     def stage() -> int:
         if extracted == rejected:
             return 0
         prepared = feed.prepare(accepted, options.null_text)
-        if feed.append_only:
-            key = feed.facts.key
-            repeated = rows_with_keys(stored.select(*key), accepted.select("id").distinct().toDF(*key), key)
-            if options.fail_on_stored_sales:
+        if feed.append_only or options.look_back_days is not None:
+            ids = accepted.select("id").distinct().toDF(*feed.facts.key)
+            stored = facts.read_near(ids)
+            if feed.append_only and options.fail_on_stored_sales:
+                repeated = rows_with_keys(stored.select(ids.columns), ids, ids.columns)
                 refuse_any(repeated, DuplicateKeyError, f"{feed.facts.name} already holds keys of batch {batch}")
-            prepared = rows_without_keys(prepared, repeated, key)
+            prepared = news_to(stored, prepared, feed)
         return staging.replace(prepared)
 
     def quarantine() -> None:
         if rejected:
-            screen(rows, feed.rules, warehouse[feed.quarantine], batch, options.fail_on_invalid_rows)
+            screen(rows, feed.rules, warehouse[feed.quarantine], batch, options.fail_on_invalid_rows, reread=True)
 
     staged, _ = in_parallel(warehouse.spark, stage, quarantine)
     return BatchCounts(feed.facts.name, extracted, rejected, staged), accepted
 
 
-def publish_facts(warehouse: Warehouse, feed: Feed) -> None:
-    """Merge the staged batch: leads overwrite their stored row, while a stored sale never changes."""
-    facts, staged = warehouse[feed.facts], warehouse[feed.staging].read()
+def write_facts(warehouse: Warehouse, feed: Feed, prepared: DataFrame) -> None:
+    """Merge prepared facts: leads overwrite their stored row, while a stored sale never changes."""
     if feed.append_only:
-        facts.append_new(staged)
+        warehouse[feed.facts].append_new(prepared)
     else:
-        facts.upsert(staged)
+        warehouse[feed.facts].upsert(prepared)
+
+
+def publish_facts(warehouse: Warehouse, feed: Feed) -> None:
+    """Merge the staged batch."""
+    write_facts(warehouse, feed, warehouse[feed.staging].read())
 
 
 def load_facts(
-    warehouse: Warehouse, feed: Feed, source: DataFrame, batch: str, options: LoadOptions = LENIENT
+    warehouse: Warehouse, feed: Feed, source: DataFrame | Source, batch: str, options: LoadOptions = LENIENT
 ) -> BatchCounts:
     """One incremental load of a single fact table, without its dimensions."""
-    counts, _ = stage_facts(warehouse, feed, source, batch, options)
+    counts, _ = stage_facts(warehouse, feed, Source.of(source), batch, options)
     if counts.staged:
         publish_facts(warehouse, feed)
     return counts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadhouse.errors import InvalidRowsError
 from leadhouse.operators.constraints import Rule, accepted_rows, refuse_any, rejected_rows
+from leadhouse.operators.merge import rows_without_keys
 from leadhouse.sources.tables import Table
 
 
@@ -18,13 +19,30 @@ def set_aside(quarantine: Table, rows: DataFrame, batch: str) -> int:
 
 
 def screen(
-    rows: DataFrame, rules: Sequence[Rule], quarantine: Table, batch: str, refuse_batch: bool = False
+    rows: DataFrame,
+    rules: Sequence[Rule],
+    quarantine: Table,
+    batch: str,
+    refuse_batch: bool = False,
+    reread: bool = False,
 ) -> DataFrame:
-    """Quarantine the rows that break a rule and return the others.
+    """Quarantine the rows that break a rule and return the others. Without such rows nothing is written.
 
-    With `refuse_batch`, any such row raises `InvalidRowsError` once it has been quarantined.
+    With `refuse_batch`, any such row raises `InvalidRowsError` once it has been quarantined. With `reread`, the
+    batch may overlap earlier ones, and what they quarantined is not stored a second time.
     """
-    if set_aside(quarantine, rejected_rows(rows, rules), batch) and refuse_batch:
-        reasons = quarantine.read().where(F.col("batch") == batch).select(rows.columns[0], "reason")
+    rejected = unseen = rejected_rows(rows, rules)
+    if reread:
+        earlier = quarantine.read().where(F.col("batch") != batch).select(rows.columns).distinct()
+        unseen = rows_without_keys(rejected, earlier, rows.columns)
+    if not unseen.isEmpty():
+        set_aside(quarantine, unseen, batch)
+    if refuse_batch:
+        reasons = rejected.select(rows.columns[0], "reason")
         refuse_any(reasons, InvalidRowsError, f"batch {batch} has rows in {quarantine.spec.name}")
     return accepted_rows(rows, rules)
+
+
+def land_batch(table: Table, rows: DataFrame, rules: Sequence[Rule], quarantine: Table, batch: str) -> None:
+    """Append a batch's sound rows to a source table and quarantine the others. Landing it again adds nothing."""
+    table.append(screen(rows, rules, quarantine, batch), batch)

@@ -6,8 +6,9 @@ it stood on `go_live` first and then load it in full, so the incremental path ru
 
 from __future__ import annotations
 
+import logging
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -16,29 +17,52 @@ from pyspark.sql import functions as F
 
 from leadhouse import schema
 from leadhouse.functions.call_time import call_time_category
+from leadhouse.operators.joins import look_up
 from leadhouse.operators.merge import merge_actions
-from leadhouse.operators.shaping import literal_rows, union_all
+from leadhouse.operators.shaping import labelled, literal_rows, union_all
 from leadhouse.operators.versions import latest_lead_rows
 from leadhouse.plans import (
     cleaning,
+    corrections,
     csv_import,
     daily,
     database_transfer,
     dimensions,
+    erasure,
     extract,
     facts,
+    held_sales,
     monthly_sales,
     sale_edits,
     setup,
 )
-from leadhouse.plans.quarantine import screen
-from leadhouse.scratch import work_folder
+from leadhouse.plans.quarantine import land_batch, screen
+from leadhouse.scratch import materialize, work_folder
 from leadhouse.session import in_parallel
 from leadhouse.sources.csv_files import CsvFolder, free_line_end
 from leadhouse.sources.database import Database
-from leadhouse.sources.dataset import GO_LIVE, REPORT_DAY, Dataset, imported_through, split_at
+from leadhouse.sources.dataset import GO_LIVE, REPORT_DAY, Dataset, split_at
+from leadhouse.sources.tables import TARGET_FILE_BYTES
 from leadhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+HALF_YEAR_ENDS = (date(2021, 6, 1), date(2021, 12, 1), date(2022, 6, 1), GO_LIVE)
+DORMANT_BEFORE = date(2022, 1, 1)
+
+# An analyst's report, which knows the warehouse only by the names in its database.
+PIPELINE_BY_DEPARTMENT = """
+    WITH facts AS (
+        SELECT user_id, status_name, 1 AS leads, budget, 0 AS sales, 0 AS unit_value FROM {database}.fct_leads
+        UNION ALL
+        SELECT user_id, status_name, 0, 0, 1, unit_value
+        FROM {database}.fct_sales LEFT JOIN {database}.fct_leads USING (lead_id)
+    )
+    SELECT department, status_name, sum(leads) AS lead_count, sum(budget) AS budget, sum(sales) AS sale_count,
+        sum(unit_value) AS unit_value
+    FROM facts LEFT JOIN {database}.dim_user USING (user_id)
+    GROUP BY department, status_name"""
+
 
 def daily_load(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The fact tables' load counts over three daily loads: a first, an incremental and a repeated one."""
@@ -85,36 +109,146 @@ def daily_load_replay(
     return daily.catch_up(spark, data_dir, Warehouse.scratch(spark).root, last - timedelta(days - 1), last)
 
 
-def _facts_after_loads(spark: SparkSession, feed: facts.Feed, *sources: DataFrame) -> DataFrame:
-    warehouse = Warehouse.scratch(spark)
-    for run_no, source in enumerate(sources, start=1):
-        facts.load_facts(warehouse, feed, source, f"run-{run_no}")
-    return warehouse[feed.facts].read()
+def daily_load_with_lookback(
+    spark: SparkSession, data_dir: str, look_back_days: int = 14, go_live: date = GO_LIVE
+) -> DataFrame:
+    """The stored facts after three daily loads that each read two weeks behind their marks to recover late rows."""
+    warehouse, options = Warehouse.scratch(spark), facts.LoadOptions(look_back_days=look_back_days)
+    for run_date in (go_live, go_live + timedelta(days=15), None):
+        daily.run_daily_load(spark, data_dir, warehouse.root, run_date, options)
+    shown = {
+        schema.FCT_LEADS: ("lead_id AS id", "compound_id", "budget AS amount", "status_name", "updated_at"),
+        schema.FCT_SALES: ("sale_id AS id", "compound_id", "unit_value AS amount", "date_of_contraction_id"),
+    }
+    return labelled("table_name", {spec.name: warehouse[spec].read().selectExpr(*shown[spec]) for spec in shown})
+
+
+def reload_quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each row that a full load quarantined, once the back office's corrections were applied."""
+    source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    daily.run_daily_load(spark, data_dir, warehouse.root)
+
+    def reload(feed: facts.Feed, entered: DataFrame, amount: str) -> DataFrame:
+        outcomes = corrections.reload_quarantine(warehouse, feed, entered)
+        stored = warehouse[feed.facts].read().select(*feed.facts.key, amount).toDF("id", "stored_amount")
+        return look_up(outcomes, stored, "id")
+
+    leads, sales = in_parallel(
+        spark,
+        partial(reload, facts.LEADS, source.lead_corrections, "budget"),
+        partial(reload, facts.SALES, source.sale_corrections, "unit_value"),
+    )
+    return labelled("table_name", {"raw_leads": leads, "raw_sales": sales})
+
+
+def live_warehouse_sql(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
+    """One SQL report of leads and sales by department, after each of two loads into tables registered once."""
+    warehouse, prefix, reports = Warehouse.scratch(spark), _unused_prefix(), []
+    setup.set_up(warehouse, Dataset(spark, data_dir), prefix)
+    for run_no, run_date in enumerate((go_live, None), start=1):
+        daily.run_daily_load(spark, data_dir, warehouse.root, run_date)
+        report = spark.sql(PIPELINE_BY_DEPARTMENT.format(database=f"{prefix}_warehouse"))
+        reports.append(materialize(report.select(F.lit(run_no).alias("run_no"), "*")))
+    return union_all(reports)
+
+
+def hold_orphan_sales(spark: SparkSession, data_dir: str, batch_ends: Sequence[date] = HALF_YEAR_ENDS) -> DataFrame:
+    """When each sale arrived and when it was stored, in a load that holds sales back until their lead is there."""
+    source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    batches = zip(split_at(source.leads, *batch_ends), split_at(source.sales, *batch_ends))
+    for batch_no, (leads, sales) in enumerate(batches, start=1):
+        held_sales.load_batch(warehouse, leads, sales, batch_no)
+    sales = held_sales.stored_and_held_sales(warehouse)
+    return sales.select("sale_id", "lead_id", "unit_value", "arrived_batch", "loaded_batch")
+
+
+def erase_dormant_customers(spark: SparkSession, data_dir: str, cut_off: date = DORMANT_BEFORE) -> DataFrame:
+    """The customer dimension after the details of long-inactive customers who never bought were erased."""
+    source = Dataset(spark, data_dir)
+    warehouse = _loaded(facts.LEADS, source.leads, None)
+    dimensions.load_customers(warehouse, source.customers, source.leads, "run-1")
+    dormant = erasure.dormant_customers(warehouse, source, cut_off)
+    typed_texts = warehouse[schema.FCT_LEADS].read().where(erasure.HAS_TYPED_TEXT).groupBy("customer_id")
+    before = materialize(typed_texts.agg(F.count("*").alias("typed_before")))
+    erasure.erase_customers(warehouse, dormant)
+
+    leads = warehouse[schema.FCT_LEADS].read().groupBy("customer_id")
+    after = leads.agg(F.count("*").alias("lead_count"), F.expr(f"count_if({erasure.HAS_TYPED_TEXT}) AS typed"))
+    report = warehouse[schema.DIM_CUSTOMER].read()
+    for figures in (dormant.withColumn("dormant", F.lit(True)), before, after):
+        report = report.join(figures, "customer_id", "left")
+    return report.fillna({"dormant": False, "lead_count": 0, "typed_before": 0, "typed": 0}).selectExpr(
+        *schema.DIM_CUSTOMER.columns, "dormant", "lead_count", "typed_before - typed AS scrubbed_leads"
+    )
+
+
+def compact_appended_tables(
+    spark: SparkSession, data_dir: str, target_file_bytes: int = TARGET_FILE_BYTES, last: date = REPORT_DAY
+) -> DataFrame:
+    """Rows per day of source and quarantine tables that were compacted, and offered a batch twice, in a week."""
+    source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+
+    def land_week(feed: facts.Feed, spec: schema.TableSpec, rows: DataFrame, clock: str) -> dict[str, DataFrame]:
+        table, quarantine = warehouse[spec], warehouse[feed.quarantine]
+        batches = split_at(rows, *(last - timedelta(days=back) for back in range(6, 0, -1)))
+        landings = [partial(land_batch, table, b, feed.rules, quarantine, f"day-{n}") for n, b in enumerate(batches)]
+        for land in landings[:-1]:
+            land()
+        for stored in (table, quarantine):
+            log.info("compacted %s from %d to %d files", stored.spec.name, *stored.compact(target_file_bytes))
+        for land in landings[-2:]:
+            land()
+        measures = ["count(*) AS row_count", "count(DISTINCT id) AS id_count", f"max({clock}) AS latest"]
+        named = {spec.name: table, f"quarantined_{spec.name}": quarantine}
+        return {name: kept.read().groupBy("imported_on").agg(*map(F.expr, measures)) for name, kept in named.items()}
+
+    leads, sales = in_parallel(
+        spark,
+        partial(land_week, facts.LEADS, schema.SOURCE_LEADS, source.leads, "updated_at"),
+        partial(land_week, facts.SALES, schema.SOURCE_SALES, source.sales, "date_of_reservation"),
+    )
+    return labelled("table_name", leads | sales)
+
+
+def _unused_prefix() -> str:
+    return f"leadhouse_{uuid.uuid4().hex[:12]}"
+
+
+def _load_through(warehouse: Warehouse, feed: facts.Feed, scan: DataFrame, *run_dates: date | None) -> None:
+    for run_no, run_date in enumerate(run_dates, start=1):
+        facts.load_facts(warehouse, feed, facts.source_files(warehouse, feed, scan, run_date), f"run-{run_no}")
+
+
+def _loaded(feed: facts.Feed, scan: DataFrame, *run_dates: date | None) -> Warehouse:
+    warehouse = Warehouse.scratch(scan.sparkSession)
+    _load_through(warehouse, feed, scan, *run_dates)
+    return warehouse
+
+
+def _next_extract(feed: facts.Feed, scan: DataFrame, go_live: date) -> DataFrame:
+    warehouse = _loaded(feed, scan, go_live)
+    return facts.extract_batch(warehouse, feed, facts.source_files(warehouse, feed, scan)).rows
 
 
 def high_water_marks(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The three marks from which the load after the first would go on."""
-    source = Dataset(spark, data_dir)
-    lead_facts, sale_facts = in_parallel(
+    source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    in_parallel(
         spark,
-        partial(_facts_after_loads, spark, facts.LEADS, imported_through(source.leads, go_live)),
-        partial(_facts_after_loads, spark, facts.SALES, imported_through(source.sales, go_live)),
+        partial(_load_through, warehouse, facts.LEADS, source.leads, go_live),
+        partial(_load_through, warehouse, facts.SALES, source.sales, go_live),
     )
-    return literal_rows(spark, [(*extract.lead_marks(lead_facts), extract.sales_mark(sale_facts))], extract.MARKS)
+    return literal_rows(spark, [daily.stored_marks(warehouse)], extract.MARKS)
 
 
 def extract_leads(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The new and changed lead rows that the load after the first would extract."""
-    leads = Dataset(spark, data_dir).leads
-    loaded = _facts_after_loads(spark, facts.LEADS, imported_through(leads, go_live))
-    return extract.project_leads(facts.extract_batch(facts.LEADS, leads, loaded).rows)
+    return extract.project_leads(_next_extract(facts.LEADS, Dataset(spark, data_dir).leads, go_live))
 
 
 def extract_sales(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The sale rows that the load after the first would extract."""
-    sales = Dataset(spark, data_dir).sales
-    loaded = _facts_after_loads(spark, facts.SALES, imported_through(sales, go_live))
-    return extract.project_sales(facts.extract_batch(facts.SALES, sales, loaded).rows)
+    return extract.project_sales(_next_extract(facts.SALES, Dataset(spark, data_dir).sales, go_live))
 
 
 def classify_call_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,14 +275,12 @@ def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lead_facts(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The current-state lead facts after a first load and an incremental upsert."""
-    leads = Dataset(spark, data_dir).leads
-    return _facts_after_loads(spark, facts.LEADS, imported_through(leads, go_live), leads)
+    return _loaded(facts.LEADS, Dataset(spark, data_dir).leads, go_live, None)[schema.FCT_LEADS].read()
 
 
 def load_sale_facts(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
     """The append-only sale facts after a first load and an incremental one."""
-    sales = Dataset(spark, data_dir).sales
-    return _facts_after_loads(spark, facts.SALES, imported_through(sales, go_live), sales)
+    return _loaded(facts.SALES, Dataset(spark, data_dir).sales, go_live, None)[schema.FCT_SALES].read()
 
 
 def load_lead_type_dim(spark: SparkSession, data_dir: str, go_live: date = GO_LIVE) -> DataFrame:
@@ -194,7 +326,7 @@ def warehouse_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten warehouse tables as stored after the setup has run twice."""
     source, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     setup.set_up(warehouse, source)
-    setup.set_up(warehouse, source, catalog_prefix=f"leadhouse_{uuid.uuid4().hex[:12]}")
+    setup.set_up(warehouse, source, catalog_prefix=_unused_prefix())
     return warehouse.describe()
 
 

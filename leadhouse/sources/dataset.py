@@ -20,6 +20,8 @@ SOURCE_SCHEMAS = {
     "raw_leads": schema.LEAD_ROW,
     "raw_sales": schema.SALE_ROW,
     "raw_customers": schema.CUSTOMER_ROW,
+    "lead_corrections": schema.LEAD_CORRECTION,
+    "sale_corrections": schema.SALE_CORRECTION,
     "lead_csv": CSV_LINE,
     "sale_csv": CSV_LINE,
     "agents": schema.DIM_USER.ddl,
@@ -49,6 +51,8 @@ class Dataset:
     leads = _table("raw_leads")
     sales = _table("raw_sales")
     customers = _table("raw_customers")
+    lead_corrections = _table("lead_corrections")
+    sale_corrections = _table("sale_corrections")
     lead_lines = _table("lead_csv")
     sale_lines = _table("sale_csv")
     agents = _table("agents")
@@ -74,6 +78,7 @@ def imported_after(rows: DataFrame, day: date) -> DataFrame:
     return rows.where(F.col("imported_on") > F.lit(day))
 
 
-def split_at(rows: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The rows imported through `day`, and the rest."""
-    return imported_through(rows, day), imported_after(rows, day)
+def split_at(rows: DataFrame, *days: date) -> list[DataFrame]:
+    """The rows imported through the first of the ascending `days`, then through each further one, and the rest."""
+    unloaded = [rows, *(imported_after(rows, day) for day in days)]
+    return [imported_through(rest, day) for rest, day in zip(unloaded, (*days, None))]

@@ -7,7 +7,7 @@ import math
 import random
 from datetime import date, datetime, timedelta
 
-from leadhouse.schema import LEAD_RECORD, SALE_RECORD, column_types
+from leadhouse.schema import LEAD_CORRECTION, LEAD_RECORD, SALE_CORRECTION, SALE_RECORD, column_types
 
 LEAD_IDS = [0, -7, 2**40, 2**63 - 1, *range(1, 260)]
 SALE_IDS = [0, -3, 2**35, *range(1, 300)]
@@ -141,6 +141,15 @@ class _Maker(random.Random):
         self.shuffle(rows)
         return rows
 
+    def corrections(self, rows, make, ddl):
+        """Several for some rows and none for others, with new values as good or bad as any row's."""
+        _, *columns = column_types(ddl)
+        entered = []
+        for number, row in enumerate(self.choices(rows, k=len(rows))):
+            values = {f"new_{name}": self.usually([value], [None], 0.7) for name, value in make().items()}
+            entered.append({"correction_id": number, **{name: (row | values)[name] for name in columns}})
+        return entered
+
     def csv_lines(self, rows, record):
         lines = []
         for number, name in enumerate(["a.csv", "b +%20:=.csv", "فرع.csv"]):
@@ -181,4 +190,6 @@ def awkward_tables(seed):
         "developers": [{"developer_id": 1, "name": "One"}, {"developer_id": 8}],
         "lead_types": [{"lead_type_id": 1, "lead_type": "Old", "description": "kept"}, {"lead_type_id": 50}],
         "property_types": [{"property_type_id": 2, "property_type": "Old"}, {"property_type_id": 50}],
+        "lead_corrections": maker.corrections(leads, maker.lead, LEAD_CORRECTION),
+        "sale_corrections": maker.corrections(sales, maker.sale, SALE_CORRECTION),
     }

@@ -37,7 +37,13 @@ def test_a_day_of_operating_the_warehouse(warehouse, awkward_dir, capsys):
     assert main(["refresh-months", *folders]) == 0
     assert not warehouse[MONTHLY_SALES].read().isEmpty()
 
-    assert main(["compact", warehouse.root, "--max-parts", "1"]) == 0
+    quarantined = warehouse[schema.REJECTED_SALES].read().count()
+    assert main(["reload-corrected", *folders]) == 0
+    assert warehouse[schema.REJECTED_SALES].read().count() < quarantined
+    assert main(["erase-dormant", *folders, "2030-01-01"]) == 0
+    assert f"{warehouse.root}/warehouse/dim_customer/" in capsys.readouterr().out
+
+    assert main(["compact", warehouse.root]) == 0
     capsys.readouterr()
     assert main(["superseded", warehouse.root]) == 0
     assert f"{warehouse.root}/warehouse/fct_sales/00000001-" in capsys.readouterr().out

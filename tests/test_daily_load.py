@@ -163,6 +163,32 @@ def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, source, warehouse,
         assert_same_rows(warehouse[spec].read(), loaded[spec].read())
 
 
+def test_the_day_after_a_stopped_run_loads_both_days(spark, source, warehouse, loaded):
+    def stop(table_name):
+        raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        daily.run_daily_load(spark, source, warehouse.root, DAY_ONE, on_published=stop)
+    for table in warehouse.stored_tables():
+        table.compact()
+    assert daily.run_daily_load(spark, source, warehouse.root, DAY_TWO).first().run_no == 2
+    for spec in (*daily.STAGING, daily.LOAD_RUNS):
+        assert_same_rows(warehouse[spec].read(), loaded[spec].read())
+
+
+def test_views_and_a_replica_follow_several_loads(spark, source, warehouse, loaded):
+    replica = Database.embedded(spark)
+    database_transfer.create_replica(replica)
+    warehouse.create().register("live")
+    for day, lead_count in ((DAY_ONE, 3), (DAY_TWO, 4)):
+        daily.run_daily_load(spark, source, warehouse.root, day)
+        assert spark.table("live_warehouse.fct_leads").count() == lead_count
+    database_transfer.update_replica(warehouse, replica)
+    for spec in daily.STAGING:
+        assert_same_rows(spark.newSession().table(f"live_warehouse.{spec.name}"), loaded[spec].read())
+        assert_same_rows(replica.read_in_ranges(spec.name, *spec.key), loaded[spec].read())
+
+
 def test_strict_options_raise_before_any_table_changes(spark, source, warehouse, loaded):
     daily.run_daily_load(spark, source, warehouse.root, DAY_ONE)
     before = stored_folders(warehouse)

@@ -2,14 +2,14 @@
 
 import re
 
-from leadhouse import schema
 from leadhouse.operators import merge
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.versions import current_leads, keep_first
-from leadhouse.plans import extract, facts
+from leadhouse.plans import daily, extract, facts
 from leadhouse.reports.funnel import leads_with_sales
 from leadhouse.sources.dataset import Dataset
-from tests.building import december, source_frame
+from tests.building import december, source_frame, write_source
+from tests.measuring import rows_moved
 
 
 def plan_of(rows):
@@ -25,21 +25,36 @@ def session_with(spark, **settings):
 
 def test_the_marks_reach_the_source_scan(spark, warehouse, awkward_dir):
     source = Dataset(session_with(spark, maxMetadataStringLength=1000), awkward_dir)
-    leads = extract.new_leads(source.leads, warehouse[schema.FCT_LEADS].read())
-    sales = extract.new_sales(source.sales, warehouse[schema.FCT_SALES].read())
+    leads = extract.after_marks(source.leads, facts.progress(warehouse, facts.LEADS).marks)
+    sales = extract.after_marks(source.sales, facts.progress(warehouse, facts.SALES).marks)
     assert re.search(r"PushedFilters: \[Or\(GreaterThan\(updated_at,.*GreaterThan\(created_at,", plan_of(leads))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(date_of_reservation,", plan_of(sales))
 
 
-def test_an_incremental_extract_skips_the_files_of_earlier_imports(spark, tmp_path):
-    for day in (1, 2, 3):
-        rows = [{"id": n, "updated_at": december(day), "imported_on": december(day).date()} for n in range(10)]
-        source_frame(spark, "raw_leads", rows).write.mode("append").parquet(str(tmp_path / "raw_leads.parquet"))
-    leads = Dataset(spark, str(tmp_path)).leads
-    batch = facts.extract_batch(facts.LEADS, leads, stored=leads.where("day(updated_at) < 3"))
-    assert len(batch.rows.collect()) == batch.row_count == 10
-    scan = batch.rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert scan.metrics().apply("numOutputRows").value() == 10
+def test_a_daily_load_reads_and_writes_in_proportion_to_its_batch(spark, warehouse, tmp_path):
+    source = write_source(tmp_path / "source")
+    (tmp_path / "source/raw_leads.parquet").unlink()
+
+    def load(day, ids):
+        rows = [{"id": n, "updated_at": december(day), "imported_on": december(day).date()} for n in ids]
+        source_frame(spark, "raw_leads", rows).write.parquet(f"{source}/raw_leads.parquet", mode="append")
+        return rows_moved(spark, lambda: daily.run_daily_load(spark, source, warehouse.root))
+
+    warehouse.create(id_slice_bits=10)
+    load(1, range(20_480))
+    read, written = load(2, range(10))
+    assert read < 2 * 1024 + 200 and written < 1024 + 100
+    read, written = load(3, [])
+    assert read < 50 and written < 20
+    assert facts.progress(warehouse, facts.LEADS).row_count == 20_480
+
+
+def test_a_source_file_that_changes_is_summarised_again(spark, warehouse, tmp_path):
+    rows = [{"id": day, "updated_at": december(day)} for day in (1, 2)]
+    for count in (1, 2):
+        leads = Dataset(spark, write_source(tmp_path / "a source+1", raw_leads=rows[:count])).leads
+        loaded = facts.load_facts(warehouse, facts.LEADS, facts.source_files(warehouse, facts.LEADS, leads), "run")
+        assert loaded.extracted == 1
 
 
 def test_versions_are_reduced_before_their_one_shuffle_and_later_columns_are_not_read(spark, awkward_dir):
