@@ -73,7 +73,7 @@ def place_fragments(data: bytes, window: int, anchor_length: int) -> np.ndarray:
         block = data[begin : begin + BLOCK_WINDOWS + 2 * window]
         hashes = _substring_hashes(block, anchor_length)
         ranked = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
-        least = _fold_windows(ranked, anchor_length, window, np.minimum)
+        least = _fold_windows(ranked, 1, window - anchor_length + 1, np.minimum)
         # A block's last fragment may go on beyond it, so the next block starts with that fragment.
         last_end = [len(least)] if begin + len(block) == len(data) else []
         bounds = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, last_end]).astype(np.int64)

@@ -66,6 +66,11 @@ def test_no_bucket_exceeds_its_bound(spark, monkeypatch):
     assert cut.groupBy("anchor").agg(F.count_distinct("content").alias("size")).where("size > 4").isEmpty()
 
 
+def test_a_fragment_holds_many_windows():
+    text = prose(6, 20_000).encode()
+    assert len(fragments.place_fragments(text, 200, 67)) < len(text) / 60
+
+
 def test_blocks_do_not_move_the_cuts(monkeypatch):
     text = prose(5, 3000).encode()
     whole = fragments.place_fragments(text, 50, 17)
