@@ -65,7 +65,7 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by the site rules and else by the blocklist."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
-    return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "pattern")
+    return url_filter.judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict")
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
