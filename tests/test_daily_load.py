@@ -80,7 +80,7 @@ def test_leads_are_overwritten_and_filled(loaded):
         leads.select("lead_id", "user_id", "lead_type_id", "budget", "status_name"),
         [(1, 7, 1, 2500000, "Won"), (2, 0, 2, 0, "Contacted"), (3, 7, 1, 100, None), (5, 7, 2, 100, "New")],
     )
-    assert extract.lead_marks(leads) == (december(6, 9), december(3, 9))
+    assert daily.stored_marks(loaded) == (december(6, 9), december(3, 9), date(2022, 12, 7))
 
 
 def test_sales_are_only_appended(loaded):
