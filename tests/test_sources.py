@@ -87,6 +87,16 @@ def test_a_filtered_database_read_is_spread_over_the_connections(spark):
     assert (len(sizes), sum(sizes)) == (database.connections, 100)
 
 
+def test_neither_a_hot_nor_a_far_off_id_fills_one_connection(spark):
+    database = Database.embedded(spark)
+    ids = [*[7] * 300, *range(98), 2**60, None]
+    rows = [{"id": sale_id, "date_of_reservation": december(1, n % 24, n % 60)} for n, sale_id in enumerate(ids)]
+    database_transfer.export_rows(database, "sales", source_frame(spark, "raw_sales", rows))
+    read = database.read_in_ranges("sales", "id", then_by=["date_of_reservation"])
+    sizes = [row[1] for row in read.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 400 and max(sizes) <= 200
+
+
 def test_rows_that_a_retried_task_inserts_twice_reach_the_table_once(spark, monkeypatch):
     database = Database.embedded(spark)
     database.write(literal_rows(spark, [(1, "stored")], "id bigint, note string"), "notes")
