@@ -204,11 +204,13 @@ def _number_pieces(
     """Add `_piece`: how many of its group's cuts lie at or before the row, or null in an uncut group."""
     per_group = cuts.groupBy("_group").agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
     per_group = per_group.withColumn("_piece", F.lit(0))
-    rows = rows.join(F.broadcast(per_group), F.struct(*keys) == F.col("_group"), "left")
+    in_group = F.struct(*keys) == F.col("_group")
+    uncut = rows.join(F.broadcast(cuts), in_group, "left_anti").withColumn("_piece", F.lit(None).cast("int"))
+    rows = rows.join(F.broadcast(per_group), in_group)
     # A binary search, unrolled so that it stays in generated code and the array is never copied per row.
     for bit in reversed(range(cut_count.bit_length())):
         further = F.col("_piece") + (1 << bit)
         passed = F.get("_cuts", further - 1) <= F.struct(*order)
         rows = rows.withColumn("_piece", F.when(passed, further).otherwise(F.col("_piece")))
     # Stored, so that the search runs once, and so that the optimizer cannot inline its steps into a later filter.
-    return materialize(rows.drop("_group", "_cuts"))
+    return uncut.union(materialize(rows.drop("_group", "_cuts")))
