@@ -103,7 +103,7 @@ def read_members(warehouse: Warehouse, dimension: TableSpec) -> DataFrame:
 
 def load_customers(warehouse: Warehouse, customers: DataFrame, leads: DataFrame, batch: str) -> None:
     """Load a batch of the customer export, such that every customer on the batch's leads exists."""
-    accepted = screen(customers, [required("customer_id")], warehouse[schema.REJECTED_CUSTOMERS], batch)
+    accepted = screen(customers, [required("customer_id")], warehouse[schema.REJECTED_CUSTOMERS], batch, reread=True)
     enquiring = complete_rows(leads.select("customer_id")).distinct()
     load_members(warehouse, schema.DIM_CUSTOMER, current_customers(accepted), enquiring)
 

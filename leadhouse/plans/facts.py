@@ -24,7 +24,6 @@ from leadhouse.plans.quarantine import screen
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import materialize_measured
 from leadhouse.session import in_parallel
-from leadhouse.sources.folders import Folder
 from leadhouse.sources.warehouse import Warehouse
 
 
@@ -112,18 +111,14 @@ class Extract(NamedTuple):
     rejected: int
 
 
-def _memory(warehouse: Warehouse, name: str) -> Folder:
-    return Folder(warehouse.spark, f"{warehouse.root}/summaries/{name}")
-
-
 def progress(warehouse: Warehouse, feed: Feed) -> extract.Progress:
     """The row count and the high-water marks of a feed's stored facts."""
-    return extract.progress_of(warehouse[feed.facts].read(), feed.clocks, _memory(warehouse, feed.facts.name))
+    return extract.progress_of(warehouse[feed.facts].read(), feed.clocks, warehouse.memory(feed.facts.name))
 
 
 def source_files(warehouse: Warehouse, feed: Feed, scan: DataFrame, through: date | None = None) -> Source:
     """A feed's Parquet source as it stood at the end of a day, of which a load skips the days without news."""
-    return extract.parquet_source(scan, feed.clocks, _memory(warehouse, f"{feed.facts.name}-source"), through)
+    return extract.parquet_source(scan, feed.clocks, warehouse.memory(f"{feed.facts.name}-source"), through)
 
 
 def extract_batch(warehouse: Warehouse, feed: Feed, source: Source, look_back_days: int = 0) -> Extract:

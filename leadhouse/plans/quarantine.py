@@ -31,12 +31,10 @@ def screen(
     With `refuse_batch`, any such row raises `InvalidRowsError` once it has been quarantined. With `reread`, the
     batch may overlap earlier ones, and what they quarantined is not stored a second time.
     """
-    rejected = unseen = rejected_rows(rows, rules)
-    if reread:
-        earlier = quarantine.read().where(F.col("batch") != batch).select(rows.columns).distinct()
-        unseen = rows_without_keys(rejected, earlier, rows.columns)
+    rejected = rejected_rows(rows, rules)
+    unseen = rows_without_keys(rejected, quarantine.read(), rows.columns) if reread else rejected
     if not unseen.isEmpty():
-        set_aside(quarantine, unseen, batch)
+        quarantine.append(unseen.withColumn("batch", F.lit(batch)), None if reread else batch)
     if refuse_batch:
         reasons = rejected.select(rows.columns[0], "reason")
         refuse_any(reasons, InvalidRowsError, f"batch {batch} has rows in {quarantine.spec.name}")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from leadhouse.sources.folders import Folder
 
+_SAVED = "[0-9]*.json"
+
 
 class Summary(NamedTuple):
     """The aggregated `rows` of all files, and a `version` that changes with any of the files."""
@@ -29,6 +31,11 @@ def _path_of(uri: str) -> str:
     return unquote(urlsplit(uri).path)
 
 
+def outdated_summaries(memory: Folder) -> list[str]:
+    """The paths of all that was saved in a memory before its latest state."""
+    return [f"{memory.path}/{name}" for name in memory.glob(_SAVED)[:-1]]
+
+
 def summarise_files(scan: DataFrame, memory: Folder, measures: Sequence[str], by: Sequence[str] = ()) -> Summary:
     """The SQL expressions `by` and `measures`, numbers or text, for each group in each file of an unfiltered scan.
 
@@ -40,7 +47,7 @@ def summarise_files(scan: DataFrame, memory: Folder, measures: Sequence[str], by
         listed |= Folder(scan.sparkSession, parent).file_stamps()
     stamps = {path: listed[path] for path in sorted(map(_path_of, uris))}
 
-    saved = memory.glob("[0-9]*.json")
+    saved = memory.glob(_SAVED)
     remembered = json.loads(memory.read_text(saved[-1])) if saved else {}
     files = {path: entry for path, entry in remembered.items() if entry["stamp"] == stamps.get(path)}
     fresh = {path: {"stamp": stamp, "rows": []} for path, stamp in stamps.items() if path not in files}
@@ -50,7 +57,7 @@ def summarise_files(scan: DataFrame, memory: Folder, measures: Sequence[str], by
             "_metadata.file_path", *map(F.expr, by)
         )
         for uri, *values in groups.agg(*map(F.expr, measures)).collect():
-            if _path_of(uri) in fresh:
+            if _path_of(uri) not in files:
                 fresh[_path_of(uri)]["rows"].append(values)
         files |= fresh
         number = int(saved[-1].removesuffix(".json")) + 1 if saved else 1

@@ -15,6 +15,7 @@ from leadhouse.operators.shaping import literal_rows, no_rows_sql, union_all
 from leadhouse.schema import TableSpec
 from leadhouse.scratch import work_folder
 from leadhouse.sources.folders import Folder
+from leadhouse.sources.summaries import outdated_summaries
 from leadhouse.sources.tables import DECLARATION_FILE, Table
 
 NAMESPACES = ("source", "staging", "warehouse", "audit")
@@ -112,8 +113,14 @@ class Warehouse:
         return [Table.open(self.spark, folder, self._after_write) for folder in folders]
 
     def superseded_folders(self) -> list[str]:
-        """The folders of all stored tables that no new read will use. Expiring them is left to the operator."""
-        return [f"{table.folder.path}/{name}" for table in self.stored_tables() for name in table.superseded_folders()]
+        """The folders and files that no new read will use. Expiring them is left to the operator."""
+        parts = [f"{table.folder.path}/{name}" for table in self.stored_tables() for name in table.superseded_folders()]
+        memories = map(self.memory, self.memory(".").glob("*"))
+        return [*parts, *(path for memory in memories for path in outdated_summaries(memory))]
+
+    def memory(self, name: str) -> Folder:
+        """Where the summaries of one table's files are remembered."""
+        return Folder(self.spark, f"{self.root}/summaries/{name}")
 
     def discard_own_superseded(self, table: Table) -> list[str]:
         """Remove the superseded folders of a table that this object wrote itself, and return the others."""
