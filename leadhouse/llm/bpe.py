@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import struct
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import numpy as np
@@ -30,6 +30,7 @@ from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
 # No match reaches across a cut of `split_words`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED_PAIRS = 400_000
+DECODED_AT_ONCE = 256
 
 
 def parse_ranks(content: bytes) -> dict[bytes, int]:
@@ -114,6 +115,25 @@ def _tokens_by_id(ranks: ShippedFile) -> pa.Array:
     return pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
 
 
+def _encode_all(ranks: ShippedFile, packed: bool, texts: pa.Array) -> list:
+    ids = pc.binary_join(_packed_ids(ranks).results(texts), b"")
+    return [ids if packed else unpack(ids), lengths(ids)]
+
+
+def _decode_all(ranks: ShippedFile, ids: pa.Array) -> list[pa.Array]:
+    tokens = _tokens_by_id(ranks)
+
+    def decode_block(block: pa.Array) -> pa.Array:
+        lists = unpack(block) if pa.types.is_binary(block.type) else block
+        flat = lists.flatten().fill_null(-1).to_numpy()
+        pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=block.is_null()), b"")
+
+    blocks = (ids.slice(begin, DECODED_AT_ONCE) for begin in range(0, len(ids), DECODED_AT_ONCE))
+    return [pa.concat_arrays(list(map(decode_block, blocks)))]
+
+
 def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, row by row. Columns of those names are replaced.
 
@@ -121,12 +141,7 @@ def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
     of the `regex` package's Unicode version. There are no special tokens, and a null or empty text has no ids.
     Repeated rows are each encoded, other columns pass through, and no rows give none. See `token_ids` for `packed`.
     """
-    ranks = ShippedFile.of(docs.sparkSession, ranks_path)
-
-    def encode_all(texts: pa.Array) -> list:
-        ids = pc.binary_join(_packed_ids(ranks).results(texts), b"")
-        return [ids if packed else unpack(ids), lengths(ids)]
-
+    encode_all = partial(_encode_all, ShippedFile.of(docs.sparkSession, ranks_path), packed)
     added = f"token_ids {ids_type(packed)}, n_tokens bigint"
     return derive_columns(docs, bytes_of(docs), added, encode_all, ["text"], WORD_CHUNK_BYTES)
 
@@ -136,14 +151,17 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     It is null where the ids are null, or one of them is null or not in the vocabulary.
     """
-    ranks = ShippedFile.of(encoded.sparkSession, ranks_path)
+    decode_all = partial(_decode_all, ShippedFile.of(encoded.sparkSession, ranks_path))
+    return derive_columns(encoded, encoded["token_ids"], "decoded binary", decode_all)
 
-    def decode_all(ids: pa.Array) -> list[pa.Array]:
-        tokens = _tokens_by_id(ranks)
-        lists = unpack(ids) if pa.types.is_binary(ids.type) else ids
-        flat = lists.flatten().fill_null(-1).to_numpy()
-        pieces = tokens.take(pa.array(flat, mask=(flat < 0) | (flat >= len(tokens))))
-        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-        return [pc.binary_join(pa.ListArray.from_arrays(offsets, pieces, mask=ids.is_null()), b"")]
 
-    return derive_columns(encoded, encoded["token_ids"], "decoded binary", decode_all)
+def encode_and_decode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
+    """The `decode` of `encode`, in one pass that needs one Python worker to a task instead of two."""
+    ranks = ShippedFile.of(docs.sparkSession, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> list:
+        ids, n_tokens = _encode_all(ranks, packed, texts)
+        return [ids, n_tokens, *_decode_all(ranks, ids)]
+
+    added = f"token_ids {ids_type(packed)}, n_tokens bigint, decoded binary"
+    return derive_columns(docs, bytes_of(docs), added, there_and_back, ["text"], WORD_CHUNK_BYTES)

@@ -102,8 +102,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's byte-pair tokens, and the bytes that they decode to."""
-    ranks = tokenizer_file(BYTE_PAIR_RANKS)
-    return bpe.decode(bpe.encode(_texts(spark, data_dir), ranks, packed=True), ranks).select(
+    return bpe.encode_and_decode(_texts(spark, data_dir), tokenizer_file(BYTE_PAIR_RANKS), packed=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),

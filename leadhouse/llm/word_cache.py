@@ -46,6 +46,7 @@ class WordCache:
 
     def results(self, texts: pa.BinaryArray) -> pa.ListArray:
         """For each text, the result of each of its `split_words`."""
+        pa.default_memory_pool().release_unused()
         words = split_words(texts)
         numbered = words.values.dictionary_encode()
         return pa.ListArray.from_arrays(words.offsets, self._look_up(numbered.dictionary).take(numbered.indices))
