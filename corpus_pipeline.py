@@ -42,10 +42,9 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The ids are decoded again: `decoded_sha256` digests those bytes, and `round_trip` says that they are the text.
     Extra columns with the names of these results are replaced.
     """
-    ranks = tokenizer_file(BYTE_PAIR_RANKS)
-    encoded = bpe.encode(docs.withColumn("text_sha256", F.sha2(bytes_of(docs), 256)), ranks)
+    digested = docs.withColumn("text_sha256", F.sha2(bytes_of(docs), 256))
     return (
-        bpe.decode(encoded, ranks)
+        bpe.encode_and_decode(digested, tokenizer_file(BYTE_PAIR_RANKS))
         .withColumn("decoded_sha256", F.sha2("decoded", 256))
         .withColumn("round_trip", F.col("decoded_sha256") == F.col("text_sha256"))
         .drop("decoded", "text_sha256")
