@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,10 +144,12 @@ def _weights(compared: DataFrame) -> dict[str, dict[str, float]]:
     def share(counts: dict[str, float], level: str) -> float:
         return counts[level] / sum(counts.values())
 
-    return {
-        field: {level: math.log(share(matches[field], level) / share(strangers[field], level)) for level in LEVELS}
-        for field in _FIELDS
-    }
+    def evidence(field: str) -> dict[str, float]:
+        ratios = (math.log(share(matches[field], level) / share(strangers[field], level)) for level in LEVELS)
+        # Strangers agree too rarely to rank the levels reliably, so a worse level never outweighs a better one.
+        return dict(zip(LEVELS, accumulate(ratios, min)))
+
+    return {field: evidence(field) for field in _FIELDS}
 
 
 def score_customer_pairs(customers: DataFrame, leads: DataFrame) -> DataFrame:
