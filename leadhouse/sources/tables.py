@@ -131,8 +131,8 @@ class Table:
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return their number.
 
-        Repeating a named batch does not double it. It replaces the earlier attempt, or is skipped if that has
-        since become part of a compaction or a rewrite.
+        Repeating a named batch does not double it. It replaces the earlier attempt, or is skipped if the table
+        has been compacted or rewritten since.
         """
         if batch is not None and not re.fullmatch(r"[\w.-]+", batch):
             raise ValueError(f"a batch name has only letters, digits, '.', '_' and '-', not {batch!r}")
@@ -194,8 +194,8 @@ class Table:
         return sorted([*abandoned, *replaced])
 
     def _is_absorbed(self, action: str) -> bool:
-        attempts = [write for write in self._finished_writes() if write.partition("-")[2] == action]
-        return bool(attempts) and any(_number(part.folder) == _number(attempts[-1]) for part in self._parts()[1])
+        actions = [write.partition("-")[2] for write in self._finished_writes()]
+        return action in actions and not {"all", "slices"}.isdisjoint(actions[actions.index(action) :])
 
     def _file_sizes(self) -> dict[str | None, list[int]]:
         sizes = defaultdict(list)
