@@ -15,7 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse.llm.corpus import IDENTITY, IDENTITY_DDL, store, store_for_join
@@ -98,29 +98,34 @@ def _cut_out(doc_id: int | None, text_hash: int, text: bytes, placements: list[l
         yield doc_id, text_hash, start, length, *rest, text[start : start + length]
 
 
-def _cut_finer(
-    window: int, anchor_length: int, doc_id: int | None, text_hash: int, origin: int, data: bytes
-) -> Iterator[tuple]:
-    for start, length, *rest in place_fragments(data, window, anchor_length).tolist():
-        yield doc_id, text_hash, origin + start, length, *rest, data[start : start + length]
+def _cut_finer(fragments: DataFrame, window: int, slack: int) -> DataFrame:
+    """Cut fragments into ones of at most `slack + 1` windows, by how far each window starts before the anchor.
 
-
-def copy_stride(window: int) -> Column:
-    """How far apart the `copies` of a fragment start."""
-    return F.col("length") - (window - 1)
-
-
-def each_copy(fragments: DataFrame, window: int) -> DataFrame:
-    """One row for each of a fragment's `copies`, with its own `start`."""
-    last = F.col("start") + (F.col("copies") - 1) * copy_stride(window)
-    return fragments.withColumn("start", F.explode(F.sequence("start", last, copy_stride(window)))).drop("copies")
+    All that such windows have in common is their new anchor.
+    """
+    cell = slack + 1
+    return (
+        fragments.selectExpr("*", f"explode(sequence((offset - length + {window}) DIV {cell}, offset DIV {cell})) AS n")
+        .selectExpr("*", f"int(offset - n * {cell}) AS anchor_at")
+        .selectExpr("*", f"greatest(anchor_at - {slack}, 0) AS begin", f"least(anchor_at + {window}, length) AS end")
+        .selectExpr(
+            *IDENTITY,
+            "start + begin AS start",
+            "copies",
+            "stride",
+            "anchor_at - begin AS offset",
+            f"xxhash64(anchor, n, substring(bytes, anchor_at + 1, {window - slack})) AS anchor",
+            "substring(bytes, begin + 1, end - begin) AS bytes",
+            "end - begin AS length",
+        )
+    )
 
 
 def candidate_fragments(texts: DataFrame, window: int) -> DataFrame:
     """The fragments of `identified_texts` that may hold a repeated window, in buckets by `anchor`.
 
     Rows have their document's identity, their placement, their `bytes`, and a hash of those as `content`.
-    No anchor has more than `BUCKET_FRAGMENTS` different contents.
+    Their `copies` start `stride` apart. No anchor has more than `BUCKET_FRAGMENTS` different contents.
     """
     slack = 2 * window // 3
     placed = store(map_chunks(texts, f"{IDENTITY_DDL}, {_PLACEMENT}", partial(_place_all, window, window - slack)))
@@ -130,7 +135,8 @@ def candidate_fragments(texts: DataFrame, window: int) -> DataFrame:
         .groupBy(*IDENTITY)
         .agg(F.collect_set(F.array("start", "length", "copies", "offset", "anchor")).alias("placements"))
     )
-    pending, settled = flat_map(look_up(texts, wanted, *IDENTITY, how="inner"), _FRAGMENT, _cut_out), []
+    cut_out = flat_map(look_up(texts, wanted, *IDENTITY, how="inner"), _FRAGMENT, _cut_out)
+    pending, settled = cut_out.withColumn("stride", F.col("length") - (window - 1)), []
     while True:
         fragments = store(pending.withColumn("content", F.xxhash64("bytes")))
         sizes = fragments.groupBy("anchor").agg(F.count_distinct("content").alias("size"))
@@ -138,6 +144,5 @@ def candidate_fragments(texts: DataFrame, window: int) -> DataFrame:
         if crowded is None or crowded.isEmpty():
             return union_all([*settled, fragments])
         settled.append(fragments.join(crowded, "anchor", "left_anti"))
-        slack //= 8
-        recut = each_copy(fragments.join(crowded, "anchor", "left_semi"), window).select(*IDENTITY, "start", "bytes")
-        pending = flat_map(recut, _FRAGMENT, partial(_cut_finer, window, window - slack))
+        slack //= 4
+        pending = _cut_finer(fragments.join(crowded, "anchor", "left_semi"), window, slack)

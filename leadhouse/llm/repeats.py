@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from leadhouse.llm.corpus import IDENTITY, identified_texts, store
-from leadhouse.llm.fragments import candidate_fragments, copy_stride, each_copy
+from leadhouse.llm.fragments import candidate_fragments
 from leadhouse.llm.intervals import merge_intervals
 from leadhouse.llm.suffix_array import Fragment, Suffix, common_prefix, maximal_intervals, suffix_array
 from leadhouse.llm.tasks import flat_map
@@ -25,6 +25,7 @@ from leadhouse.operators.shaping import union_all
 
 MIN_LENGTH = 200
 FIRST_LOOK_BYTES = 64
+_LAST_COPY = "start + (copies - 1) * stride"
 # A `layout` names a set of documents and shifts. A stretch is a range of bytes that is equal under all those shifts.
 _STRETCH = "layout string, begin int, end int"
 
@@ -85,11 +86,10 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     ignored whatever their names, and no rows give none.
     """
     texts = identified_texts(docs)
-    last_copy = F.col("start") + (F.col("copies") - 1) * copy_stride(min_length)
     covers = store(
         _scan(texts, min_length, _covers, "begin int, end int")
         .groupBy(*IDENTITY)
-        .agg(F.collect_set(F.array(F.col("start") + F.col("begin"), last_copy + F.col("end"))).alias("covers"))
+        .agg(F.expr(f"collect_set(array(start + begin, {_LAST_COPY} + end)) AS covers"))
     )
     return flat_map(
         look_up(texts, covers, *IDENTITY).drop("text_hash"),
@@ -155,7 +155,8 @@ def maximal_repeats(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     of more frequent ones may be listed only as those. Odd rows count as in `remove_repeats`.
     """
     texts = identified_texts(docs)
-    found = each_copy(_scan(texts, min_length, _pieces, "begin int, end int, piece binary"), min_length)
+    found = _scan(texts, min_length, _pieces, "begin int, end int, piece binary")
+    found = found.withColumn("start", F.expr(f"explode(sequence(start, {_LAST_COPY}, stride))"))
     pieces = store(found.selectExpr("piece", *IDENTITY, "start + begin AS start", "end - begin AS length"))
     pending, members = _chain(pieces)
     finished, look = [], FIRST_LOOK_BYTES
