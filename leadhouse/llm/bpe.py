@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from leadhouse.llm.corpus import bytes_of
 from leadhouse.llm.tasks import ShippedFile, derive_columns
 from leadhouse.llm.token_ids import ids_type, lengths, unpack
-from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
+from leadhouse.llm.word_cache import WordCache
 
 # Contractions, words, numbers and symbols, each with the space before it, and other white space.
 # No match reaches across a cut of `split_words`.
@@ -143,7 +143,7 @@ def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
     """
     encode_all = partial(_encode_all, ShippedFile.of(docs.sparkSession, ranks_path), packed)
     added = f"token_ids {ids_type(packed)}, n_tokens bigint"
-    return derive_columns(docs, bytes_of(docs), added, encode_all, ["text"], WORD_CHUNK_BYTES)
+    return derive_columns(docs, bytes_of(docs), added, encode_all, ["text"])
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -164,4 +164,4 @@ def encode_and_decode(docs: DataFrame, ranks_path: str, packed: bool = False) ->
         return [ids, n_tokens, *_decode_all(ranks, ids)]
 
     added = f"token_ids {ids_type(packed)}, n_tokens bigint, decoded binary"
-    return derive_columns(docs, bytes_of(docs), added, there_and_back, ["text"], WORD_CHUNK_BYTES)
+    return derive_columns(docs, bytes_of(docs), added, there_and_back, ["text"])

@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 
 from leadhouse.scratch import work_folder
 
-CHUNK_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+CHUNK_BYTES = 5 << 20
 OUTPUT_ROWS = 20_000
 MAX_SHIPPED_BYTES = 128 << 20
 
@@ -71,12 +73,12 @@ class ShippedFile:
         return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content))
 
 
-def chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of at most `max_bytes`, or of one row."""
+def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices of at most `CHUNK_BYTES`, or of one row."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > max_bytes:
+        if batch.num_rows > 1 and batch.nbytes > CHUNK_BYTES:
             half = batch.num_rows // 2
-            yield from chunks([batch.slice(0, half), batch.slice(half)], max_bytes)
+            yield from chunks([batch.slice(0, half), batch.slice(half)])
         elif batch.num_rows:
             yield batch
 
@@ -87,24 +89,29 @@ def tuples(chunk: pa.RecordBatch) -> Iterator[tuple]:
 
 
 def map_partitions(
-    rows: DataFrame,
-    schema: str | StructType,
-    compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]],
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, schema: str | StructType, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]]
 ) -> DataFrame:
-    """Hand each partition's chunks to `compute`, which yields lists of columns of `schema`."""
-    ship_library(rows.sparkSession)
+    """Hand each partition's chunks to `compute`, which yields lists of columns of `schema`.
+
+    Spark's default batches are large for rows of text, and both the JVM and Python buffer them. So a session
+    without a limit of its own on their bytes is given one.
+    """
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in compute(chunks(batches, chunk_bytes)):
+        for columns in compute(chunks(batches)):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+            pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
 
-def map_chunks(rows: DataFrame, schema: str, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
+def map_chunks(rows: DataFrame, schema: str | StructType, compute: Callable[[pa.RecordBatch], Sequence]) -> DataFrame:
     """Replace each chunk by the columns that `compute` makes of it."""
     return map_partitions(rows, schema, lambda partition: map(compute, partition))
 
@@ -122,12 +129,7 @@ def flat_map(rows: DataFrame, schema: str, compute: Callable[..., Iterable[tuple
 
 
 def derive_columns(
-    rows: DataFrame,
-    source: Column,
-    added: str,
-    compute: Callable[[pa.Array], Iterable],
-    drop: Sequence[str] = (),
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, source: Column, added: str, compute: Callable[[pa.Array], Iterable], drop: Sequence[str] = ()
 ) -> DataFrame:
     """Append the `added` columns that `compute` makes of `source`. They replace namesakes and those in `drop`."""
     new = StructType.fromDDL(added)
@@ -136,8 +138,5 @@ def derive_columns(
     numbered = rows.select("*", source).toDF(*(f"_{n}" for n in range(len(rows.columns))), "_source")
     inputs = numbered.select(*kept, "_source")
     schema = StructType([*inputs.schema.fields[:-1], *new.fields])
-
-    def extend(partition: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        return ([*chunk.columns[:-1], *compute(chunk.columns[-1])] for chunk in partition)
-
-    return map_partitions(inputs, schema, extend, chunk_bytes).toDF(*kept.values(), *new.names)
+    derived = map_chunks(inputs, schema, lambda chunk: [*chunk.columns[:-1], *compute(chunk.columns[-1])])
+    return derived.toDF(*kept.values(), *new.names)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from leadhouse.llm.corpus import bytes_of
 from leadhouse.llm.tasks import ShippedFile, derive_columns
-from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
+from leadhouse.llm.word_cache import WordCache
 
 CONTINUATION_MARK = "##"
 WORD_START_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -119,4 +119,4 @@ def count_tokens(docs: DataFrame, vocabulary_path: str) -> DataFrame:
         return [np.diff(np.append(0, np.cumsum(field))[tallies.offsets]) for field in tallies.values.flatten()]
 
     added = ", ".join(f"{name} bigint" for name in _TALLY.names)
-    return derive_columns(docs, bytes_of(docs), added, count, ["text"], WORD_CHUNK_BYTES)
+    return derive_columns(docs, bytes_of(docs), added, count, ["text"])

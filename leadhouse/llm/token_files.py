@@ -30,7 +30,7 @@ from leadhouse.llm.corpus import IDENTITY, identified_texts
 from leadhouse.llm.seekable import SeekableReader, SeekableWriter
 from leadhouse.llm.tasks import CHUNK_BYTES, ShippedFile, file_system, map_partitions, tuples
 from leadhouse.llm.token_ids import ID_BYTES, ids_type, unpack
-from leadhouse.llm.word_cache import WORD_CHUNK_BYTES, WordCache
+from leadhouse.llm.word_cache import WordCache
 from leadhouse.operators.joins import join_null_safe
 from leadhouse.operators.ordered import OrderedGroups, running_sum
 from leadhouse.scratch import publish
@@ -132,7 +132,7 @@ def write_token_files(
         return _write_files(folder, frame_tokens, file_tokens, ((doc_id, ids + end) for doc_id, ids in encoded))
 
     ordered = identified_texts(docs).repartitionByRange(*IDENTITY).sortWithinPartitions(*IDENTITY).drop("text_hash")
-    documents = publish(map_partitions(ordered, DOCUMENTS, write, WORD_CHUNK_BYTES), f"{folder}/documents")
+    documents = publish(map_partitions(ordered, DOCUMENTS, write), f"{folder}/documents")
     sizes = documents.groupBy("file").agg(F.sum("n_tokens").alias("n_tokens"))
     files = OrderedGroups.of(sizes, [], ["file"]).with_scans(start=running_sum("n_tokens", inclusive=False))
     publish(files.rows, f"{folder}/files")

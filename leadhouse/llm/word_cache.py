@@ -8,8 +8,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The cache is searched once per chunk, so its users take larger chunks than other operators.
-WORD_CHUNK_BYTES = 10 << 20
 CACHE_BYTES = 48 << 20
 
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -22,6 +20,7 @@ def split_words(texts: pa.BinaryArray) -> pa.ListArray:
 
     A space stays with the word after it, while any other such character stands alone.
     """
+    texts = texts.cast(pa.binary())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]]
@@ -46,7 +45,6 @@ class WordCache:
 
     def results(self, texts: pa.BinaryArray) -> pa.ListArray:
         """For each text, the result of each of its `split_words`."""
-        pa.default_memory_pool().release_unused()
         words = split_words(texts)
         numbered = words.values.dictionary_encode()
         return pa.ListArray.from_arrays(words.offsets, self._look_up(numbered.dictionary).take(numbered.indices))
