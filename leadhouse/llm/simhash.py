@@ -11,6 +11,7 @@ links in them, never the pairs themselves.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, islice, repeat
@@ -146,7 +147,7 @@ def _stars(edges: list[pa.RecordBatch]) -> list[np.ndarray]:
     return forest.edges()
 
 
-def _contract(partition):
+def _fold_edges(partition: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Fold each `EDGES_AT_ONCE` edges into stars, which leaves fewer steps to the joins."""
     held, count = [], 0
     for chunk in partition:
@@ -161,7 +162,7 @@ def _contract(partition):
 
 def _components(edges: DataFrame) -> DataFrame:
     edges, count = store_counted(edges)
-    stars = map_partitions(edges.coalesce(count // EDGES_AT_ONCE + 1), EDGE, _contract)
+    stars = map_partitions(edges.coalesce(count // EDGES_AT_ONCE + 1), EDGE, _fold_edges)
     return connected_components(stars).toDF("fingerprint", "component")
 
 
