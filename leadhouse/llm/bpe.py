@@ -29,6 +29,15 @@ from leadhouse.llm.word_cache import WordCache
 # Contractions, words, numbers and symbols, each with the space before it, and other white space.
 # No match reaches across a cut of `split_words`.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The letters and numbers assigned after Unicode 16. tiktoken, whose ids these must equal, splits them as symbols.
+LATER_LETTERS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+    10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8 16EBB-16ED3 16FF2-16FF3 187F8-187FF
+    18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81
+    1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_NUMBERS = "11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"
 REMEMBERED_PAIRS = 400_000
 DECODED_AT_ONCE = 256
 
@@ -98,12 +107,24 @@ class BacktrackingEncoder:
         return [self._ranks[token] for token in tokens]
 
 
+def _unicode_16_pattern() -> regex.Pattern:
+    """`SPLIT_PATTERN` with the letters and numbers of Unicode 16."""
+    pattern = SPLIT_PATTERN
+    for category, later in ((r"\p{L}", LATER_LETTERS), (r"\p{N}", LATER_NUMBERS)):
+        ranges = ("-".join(chr(int(code, 16)) for code in span.split("-")) for span in later.split())
+        pattern = pattern.replace(category, f"[{category}--[{''.join(ranges)}]]")
+    return regex.compile(pattern, regex.VERSION1)
+
+
 @lru_cache(maxsize=1)
 def _packed_ids(ranks: ShippedFile) -> WordCache:
-    encoder, matches_in = BacktrackingEncoder(parse_ranks(ranks.content.value)), regex.compile(SPLIT_PATTERN).findall
+    encoder = BacktrackingEncoder(parse_ranks(ranks.content.value))
+    # The two agree on ASCII, where the plain one is faster.
+    plain, pinned = regex.compile(SPLIT_PATTERN), _unicode_16_pattern()
 
     def pack(word: bytes) -> bytes:
-        ids = [rank for match in matches_in(word.decode(errors="replace")) for rank in encoder.encode(match.encode())]
+        matches = (plain if word.isascii() else pinned).findall(word.decode(errors="replace"))
+        ids = [rank for match in matches for rank in encoder.encode(match.encode())]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     return WordCache(lambda words: list(map(pack, words)), pa.binary())
@@ -138,8 +159,8 @@ def encode(docs: DataFrame, ranks_path: str, packed: bool = False) -> DataFrame:
     """Replace `text` by `token_ids` and `n_tokens`, row by row. Columns of those names are replaced.
 
     Each match of `SPLIT_PATTERN` is encoded on its own and in full, however long. Letters and numbers are those
-    of the `regex` package's Unicode version. There are no special tokens, and a null or empty text has no ids.
-    Repeated rows are each encoded, other columns pass through, and no rows give none. See `token_ids` for `packed`.
+    of Unicode 16. There are no special tokens, and a null or empty text has no ids. Repeated rows are each
+    encoded, other columns pass through, and no rows give none. See `token_ids` for `packed`.
     """
     encode_all = partial(_encode_all, ShippedFile.of(docs.sparkSession, ranks_path), packed)
     added = f"token_ids {ids_type(packed)}, n_tokens bigint"

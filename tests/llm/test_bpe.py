@@ -1,6 +1,6 @@
 import random
 import struct
-import unicodedata
+import sys
 from pathlib import Path
 
 import pytest
@@ -30,9 +30,7 @@ def test_backtracking_equals_merging_for_any_vocabulary():
 @pytest.mark.parametrize("name, packed", [(BYTE_PAIR_RANKS, True), ("byte_bpe_50k.tiktoken", False)])
 def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, sample_rows, odd_rows, name, packed):
     path, draw = tokenizer_file(name), random.Random(1)
-    # Libraries of different Unicode versions disagree on whether the newest code points are letters.
-    assigned = [chr(code) for code in range(0x3100) if unicodedata.category(chr(code)) != "Cn"]
-    noise = "".join(draw.choice(assigned) + draw.choice(["", " ", "'s", "\n"]) for _ in range(5000))
+    noise = "".join(chr(draw.randrange(0x3100)) + draw.choice(["", " ", "'s", "\n"]) for _ in range(5000))
     rows = [*sample_rows, *odd_rows, (1, noise), (2, "a" * 20_001), (3, " " * 5000 + "=" * 5001)]
     encode = merging_encoder(bpe.parse_ranks(Path(path).read_bytes()))
 
@@ -46,6 +44,16 @@ def test_ids_equal_those_of_merging_and_decode_to_the_text(spark, sample_rows, o
     )
 
 
+def test_every_code_point_is_split_as_by_the_merging_encoder(spark):
+    path = tokenizer_file(BYTE_PAIR_RANKS)
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF]
+    # The apostrophe starts a contraction after a letter or a number, but joins any other symbol.
+    texts = {begin: "'s".join(characters[begin : begin + 4096]) + "'s" for begin in range(0, len(characters), 4096)}
+    expected = merging_encoder(bpe.parse_ranks(Path(path).read_bytes()))
+    encoded = dict(bpe.encode(corpus(spark, list(texts.items())), path).select("doc_id", "token_ids").collect())
+    assert [begin for begin, text in texts.items() if encoded[begin] != expected(text)] == []
+
+
 def test_unknown_ids_decode_to_null(spark):
     ids = [(1, [64, 65]), (2, None), (3, [64, None]), (4, [-1]), (5, [10**6]), (6, [])]
     encoded = spark.createDataFrame(ids, "n int, token_ids array<int>").coalesce(1)
