@@ -21,6 +21,14 @@ CONTEXT_WEIGHT = 0.3
 MIN_SCORE = 0.5
 # Words that mark a nearby number as a product's or a paper's rather than a person's.
 IMPERSONAL_WORDS = ("version", "build", "order", "invoice", "serial", "isbn", "sku", "tracking")
+# The countries whose IBANs end with a full group of four, by the IBAN's length. Only that shows where they end.
+FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT BA EE KZ LT LU MN XK",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    32: "LC",
+}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -61,6 +69,17 @@ def _is_iban(match: Column) -> Column:
     return F.length(compact).between(15, 34) & (rest == 1)
 
 
+def _iban_pattern() -> str:
+    """A country, check digits and groups of four, without a short word or number that follows them."""
+    group = "(?: ?[A-Z0-9]{4})"
+    known = [
+        f"(?<=(?:{countries.replace(' ', '|')})..){group}{{{length // 4 - 1}}}"
+        for length, countries in FULL_GROUP_IBANS.items()
+    ]
+    account = "|".join([*known, group + "{2,7}(?: ?[A-Z0-9]{1,3})?"])
+    return "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:" + account + ")(?![A-Za-z0-9])"
+
+
 def _is_ip(match: Column) -> Column:
     return F.forall(F.split(match, r"\."), lambda part: part.try_cast("int") <= 255)
 
@@ -110,7 +129,7 @@ RECOGNIZERS = (
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", _is_phone, 0.7, _PHONE_WORDS, conclusive=True, marker="+"),
     Recognizer(
         "iban",
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        _iban_pattern(),
         _is_iban,
         0.9,
         ("iban", "account", "bank", "transfer", "konto", "compte", "cuenta"),

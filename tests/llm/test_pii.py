@@ -93,6 +93,21 @@ def test_masking_replaces_spans_and_nothing_else(spark):
     assert_same_rows(masked.select("text"), [(text,) for text in texts.values()] * 2)
 
 
+def test_an_iban_is_masked_whatever_follows_it(spark):
+    ibans = [
+        "BE68 5390 0754 7034",
+        "AT611904300234573201",
+        "ES91 2100 0418 4502 0005 1332",
+        "PL61 1090 1014 0000 0712 1981 2874",
+        "LC55 HEMM 0001 0001 0012 0012 0002 3015",
+        "DE89 3704 0044 0532 0130 00",
+    ]
+    endings = ["", " BIC", " 2024", " 50 EUR"]
+    rows = [(n, iban + ending) for n, iban in enumerate(ibans) for ending in [*endings, f" {iban}"]]
+    expected = [(n, "[IBAN]" + ending) for n in range(len(ibans)) for ending in [*endings, " [IBAN]"]]
+    assert_same_rows(pii.mask_personal_data(corpus(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_long_runs_and_many_spans_neither_overflow_nor_stall(spark):
     runs = ["1" * 300_000, "1 " * 150_000, "a" * 300_000 + "@", "+1" + "(" * 300_000]
     texts = [*runs, "a@b" + ".c" * 100_000, "é a@b.example " * 20_000]
