@@ -157,14 +157,17 @@ def _load_database(spark: SparkSession, args: argparse.Namespace) -> None:
     URL,
     _Argument("--create", action="store_true", help="create the tables and copy everything"),
     _Argument("--full", action="store_true", help="merge all rows, not just those written since last time"),
+    _Argument("--prune", action="store_true", help="then delete the rows that the warehouse no longer has"),
     CONNECTIONS,
 )
 def _replicate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a copy of the warehouse in the database at a JDBC URL up to date."""
-    replica = Database(spark, args.url, connections=args.connections)
+    warehouse, replica = Warehouse(spark, args.warehouse), Database(spark, args.url, connections=args.connections)
     if args.create:
         database_transfer.create_replica(replica)
-    database_transfer.update_replica(Warehouse(spark, args.warehouse), replica, full=args.create or args.full)
+    database_transfer.update_replica(warehouse, replica, full=args.create or args.full)
+    if args.prune:
+        database_transfer.prune_replica(warehouse, replica)
 
 
 @_command("load-dimensions", SOURCE, WAREHOUSE, AFTER)

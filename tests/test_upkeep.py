@@ -7,7 +7,8 @@ import pyarrow.parquet as pq
 
 from leadhouse import schema
 from leadhouse.matching import merging
-from leadhouse.plans import corrections, daily, dimensions, erasure, facts, held_sales
+from leadhouse.plans import corrections, daily, database_transfer, dimensions, erasure, facts, held_sales
+from leadhouse.sources.database import Database
 from leadhouse.sources.dataset import Dataset
 from leadhouse.sources.warehouse import Warehouse
 from tests.building import december, rows_of, source_frame, write_source
@@ -37,6 +38,27 @@ def test_looking_back_recovers_late_rows_but_no_older_version(spark, warehouse,
     assert warehouse[schema.REJECTED_LEADS].read().count() == 1
 
 
+def test_a_pruned_replica_loses_merged_customers_and_nothing_else(spark, warehouse, tmp_path):
+    def load(customer_ids, lead_owners):
+        for spec, rows in [
+            (schema.DIM_CUSTOMER, [{"customer_id": n, "name": f"Person {n}"} for n in customer_ids]),
+            (schema.FCT_LEADS, [{"lead_id": n, "customer_id": owner} for n, owner in lead_owners.items()]),
+        ]:
+            warehouse[spec].replace(spark.createDataFrame(rows, spec.ddl))
+        database_transfer.update_replica(warehouse, replica)
+
+    replica = Database.embedded(spark)
+    database_transfer.create_replica(replica, foreign_keys=True)
+    load([1, 2, 3, 4], {10: 1, 11: 2, 12: 4})
+    load([1, 3], {10: 1, 11: 1})
+    database_transfer.prune_replica(Warehouse(spark, str(tmp_path / "mistyped")), replica)
+    assert replica.read_in_ranges("dim_customer", "customer_id").count() == 4
+
+    database_transfer.prune_replica(warehouse, replica)
+    assert_same_rows(replica.query('SELECT "customer_id" FROM dim_customer'), [(1,), (3,)])
+    assert_same_rows(replica.query('SELECT "lead_id", "customer_id" FROM fct_leads'), [(10, 1), (11, 1)])
+
+
 def test_corrected_rows_leave_the_quarantine_once(spark, warehouse):
     leads = rows_of(
         "id updated_at budget",
