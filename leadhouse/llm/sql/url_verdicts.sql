@@ -12,10 +12,21 @@ written AS (
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
 ),
-canonical AS (
-    SELECT *, lower(regexp_replace(regexp_replace(host, '(?s)^.*@', ''), '\.?(:[0-9]*)?$', '')) AS bare_host,
-        lower(regexp_replace('/' || coalesce(TRY(url_decode(path)), path), '/(\.?/)+', '/', 'g')) AS plain_path
+unescaped AS (
+    SELECT *, regexp_replace(host, '(?s)^.*@', '') AS server, '/' || coalesce(TRY(url_decode(path)), path) AS steps
     FROM written
+),
+canonical AS (
+    SELECT *, lower(regexp_replace(coalesce(TRY(url_decode(server)), server), '\.?(:[0-9]*)?$', '')) AS bare_host,
+        list_reduce(
+            string_split(lower(steps), '/'),
+            lambda walked, step: CASE
+                WHEN step = '..' THEN regexp_replace(walked, '/[^/]*$', '')
+                WHEN step IN ('', '.') THEN walked
+                ELSE walked || '/' || step
+            END
+        ) || if(regexp_matches(steps, '/\.?\.?$'), '/', '') AS plain_path
+    FROM unescaped
 )
 SELECT page_id, host, path, site || prefix AS rule,
     CASE

@@ -11,6 +11,7 @@ import re
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ALLOW, BLOCK = "allow", "block"
 WORD_BITS = 64
 STATE_WORDS_AT_ONCE = 1 << 18
 _GLOB_TOKEN = re.compile(r"\*+|\\?.", re.DOTALL)
+_FINAL_DOT_AND_PORT = re.compile(r"\.?(?::[0-9]*+)?\Z")
 
 
 @dataclass(frozen=True)
@@ -132,11 +134,21 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, string.ascii_uppercase, string.ascii_lowercase), path
 
 
-def canonical_url(host: Column, path: Column) -> Column:
-    """Host and path in lower case and unescaped, without user, port, final dot, `./` and repeated slashes."""
-    bare_host = F.regexp_replace(host, r"(?s)^.*@|\.?(?::[0-9]*+)?\z", "")
-    unescaped = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.lower(F.concat(bare_host, F.regexp_replace(F.concat(F.lit("/"), unescaped), r"/(?:\.?/)++", "/")))
+def canonical_url(host: str, path: str) -> str:
+    """Host and path in lower case and unescaped, without user, port, final dot, `./`, `../` and repeated slashes.
+
+    A `%` that starts no escape stays as it is, while the escapes beside it are still read.
+    """
+    server = _FINAL_DOT_AND_PORT.sub("", unquote(host.rpartition("@")[2])).replace("/", "%2f")
+    steps, walked = unquote(path).split("/"), []
+    for step in steps:
+        if step == "..":
+            del walked[-1:]
+        elif step not in ("", "."):
+            walked.append(step)
+    if steps[-1] in ("", ".", ".."):
+        walked.append("")
+    return "/".join([server, *walked]).lower()
 
 
 def judge_urls(
@@ -159,10 +171,11 @@ def judge_urls(
         return site and site.name, glob and glob.pattern, (site or glob).verdict if site or glob else default
 
     def judge(urls: pa.StructArray) -> list:
-        host, path, written, canonical = urls.flatten()
-        matches = site_automaton.first_matches(written.to_pylist()), glob_automaton.first_matches(canonical.to_pylist())
-        return [host, path, *zip(*map(outcome, *matches))]
-
-    host, path = host_and_path(pages["url"].cast("string"))
-    forms = F.struct(host, path, F.concat(host, path), canonical_url(host, path))
-    return derive_columns(pages, forms, "host string, path string, rule string, pattern string, verdict string", judge)
+        hosts, paths = urls.flatten()
+        parts = list(zip(hosts.to_pylist(), paths.to_pylist()))
+        site_matches = site_automaton.first_matches([host + path for host, path in parts])
+        glob_matches = glob_automaton.first_matches([canonical_url(host, path) for host, path in parts])
+        return [hosts, paths, *zip(*map(outcome, site_matches, glob_matches))]
+
+    urls = F.struct(*host_and_path(pages["url"].cast("string")))
+    return derive_columns(pages, urls, "host string, path string, rule string, pattern string, verdict string", judge)

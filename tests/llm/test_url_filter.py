@@ -3,13 +3,33 @@
 import random
 import re
 
+import duckdb
+
+from leadhouse.definitions import definition_of
 from leadhouse.llm import url_filter
-from leadhouse.llm.queries import SITE_RULES
+from leadhouse.llm.queries import SITE_RULES, url_verdicts
 from leadhouse.llm.url_filter import BLOCK, GlobAutomaton, SiteRule, judge_urls
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import corpus
 
 AS_EXPRESSION = {"**": ".*", "*": "[^/]*", "?": "[^/]", r"\*": r"\*", "a": "a", "é": "é", "/": "/"}
+SPELLINGS = {
+    "http://spam-farm.example.org": "block",
+    "http://user@FREE-BETS.example.org.:8080/x": "block",
+    "http://%63asino.example.org/": "block",
+    "http://a%2F.casino.example.org/": "block",
+    "http://example.org//./%77p-admin/x": "block",
+    "http://example.org/%77p-admin/100%": "block",
+    "http://example.org/a/b/../../../wp-admin/x": "block",
+    "http://example.org/a/%2e%2E/wp-admin/x/..": "block",
+    "http://example.org/" + "a/" * 3000 + "../" * 3000 + "login": "block",
+    "http://example.org/a/b/setup.EXE?x=1": "block",
+    "http://example.org/wp-admin/../news": "allow",
+    "http://example.org/a/.../wp-admin/x": "allow",
+    "http://alphabets.example.org/100%": "allow",
+    "http://example.org/%ff%00": "allow",
+    "http://example.org/casino.html": "allow",
+}
 
 
 def judged(spark, urls, *rules, **options):
@@ -55,15 +75,15 @@ def test_the_longest_fitting_site_rule_decides(spark):
 
 
 def test_the_blocklist_sees_through_other_spellings(spark):
-    verdicts = {
-        "http://spam-farm.example.org": "block",
-        "http://user@FREE-BETS.example.org.:8080/x": "block",
-        "http://example.org//./%77p-admin/x": "block",
-        "http://example.org/a/b/setup.EXE?x=1": "block",
-        "http://alphabets.example.org/100%": "allow",
-        "http://example.org/casino.html": "allow",
-    }
-    assert_same_rows(judged(spark, verdicts).select("url", "verdict"), verdicts.items())
+    assert_same_rows(judged(spark, SPELLINGS).select("url", "verdict"), SPELLINGS.items())
+
+
+def test_the_sql_definition_sees_through_the_same_spellings():
+    duck = duckdb.connect()
+    duck.execute("CREATE TABLE pages (page_id bigint, url varchar)")
+    duck.executemany("INSERT INTO pages VALUES (?, ?)", list(enumerate(SPELLINGS)))
+    defined = duck.sql(definition_of(url_verdicts)).select("page_id, verdict")
+    assert_same_rows(defined.fetchall(), enumerate(SPELLINGS.values()))
 
 
 def test_wildcards_in_a_site_rule_are_plain_characters(spark):
