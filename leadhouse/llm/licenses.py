@@ -19,7 +19,7 @@ from leadhouse.operators.shaping import literal_rows
 MIN_SIMILARITY = 0.7
 UNRECOGNIZED = "NOASSERTION"
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*+|\.(?:txt|md|rst|lesser))?\z"
-# A passage without any of these is not compared.
+# Only a whole licence file is compared without any of these.
 LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|released under|public domain"
 _COMMENT_BLOCK = (
     r'(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z)|""".*?(?:"""|\z))'
@@ -29,14 +29,28 @@ _SENTENCE_BREAK = r"[.!?]\s|\R"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
 
 
-def _passages(text: Column, is_license_file: Column) -> Column:
-    """Comment blocks and sentences from anywhere in a text, and of a licence file its paragraphs and all of it."""
+def _passages(text: Column, is_license_file: Column, legal_words: str) -> Column:
+    """Comment blocks, sentences and quoted terms from anywhere in a text, and a licence file's paragraphs and whole.
+
+    Quoted terms are a run of paragraphs that all have legal words, in more than one sentence.
+    """
+
+    def legal(parts: Column) -> Column:
+        return F.filter(parts, lambda part: part.rlike(legal_words))
+
+    paragraphs = F.split(text, _PARAGRAPH_BREAK)
+    legal_or_break = F.transform(paragraphs, lambda part: F.when(part.rlike(legal_words), part).otherwise("\n\n"))
+    runs = F.split(F.array_join(legal_or_break, " "), _PARAGRAPH_BREAK)
     parts = F.concat(
         F.regexp_extract_all(text, F.lit(_COMMENT_BLOCK), 0),
         F.split(text, _SENTENCE_BREAK),
-        F.when(is_license_file, F.array_append(F.split(text, _PARAGRAPH_BREAK), text)).otherwise(F.array()),
+        F.filter(runs, lambda run: F.size(legal(F.split(run, _SENTENCE_BREAK))) > 1),
+        F.when(is_license_file, paragraphs).otherwise(F.array()),
+    )
+    return F.array_union(
+        F.when(text.rlike(legal_words), legal(parts)).otherwise(F.array()),
+        F.when(is_license_file, F.array(text)).otherwise(F.array()),
     )
-    return F.when(text.rlike(LEGAL_WORDS), F.array_distinct(F.filter(parts, lambda part: part.rlike(LEGAL_WORDS))))
 
 
 def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
@@ -103,14 +117,18 @@ def _nearest_license_files(files: DataFrame) -> DataFrame:
 
 
 def scan_licenses(
-    files: DataFrame, templates: DataFrame | None = None, min_similarity: float = MIN_SIMILARITY
+    files: DataFrame,
+    templates: DataFrame | None = None,
+    min_similarity: float = MIN_SIMILARITY,
+    legal_words: str = LEGAL_WORDS,
 ) -> DataFrame:
     """One row per input row of `doc_id`, `path` and `text`, with `license`, `similarity`, `origin` and `stated_in`.
 
     Paths are split at `/` and start with their repository. `templates` has `license` and `text`, by default the
     common licences. `origin` is "header", "license_file" or "inherited", and `stated_in` the path that the licence
     comes from; all four are null without one. A licence file that fits no template is `UNRECOGNIZED`, and still
-    hides those further up.
+    hides those further up. Parts of a text are compared if they match the expression `legal_words`, so give one
+    that each of your own templates matches.
 
     Of several matches in a file or a directory, that with the most matching weight wins, so a licence's text
     outranks a stray notice. Ties go to the higher cosine, then the later name. A null or empty text states
@@ -127,7 +145,7 @@ def scan_licenses(
             path.alias("path"),
             F.regexp_extract(path, "(?s)^.*/", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
-            _passages(text_of(files), is_license_file).alias("passages"),
+            _passages(text_of(files), is_license_file, legal_words).alias("passages"),
         )
     )
     # Files that state the same passages share a `statement`, and so one verdict.

@@ -50,6 +50,27 @@ def test_files_state_a_licence_or_inherit_the_nearest(spark):
     assert_same_rows(scanned, [(path, *outcome) for path, _, *outcome in files])
 
 
+def test_a_licence_quoted_in_plain_text_is_found_anywhere(spark):
+    quoted = {"MIT": wording.MIT, "BSD-3-Clause": wording.BSD_3_CLAUSE, "BSD-2-Clause": wording.BSD_2_CLAUSE}
+    body = prose(4, 2000)
+    files = [
+        *((f"{name}/first.txt", f"Copyright 2021 Somebody\n\n{text}\n\n{body}", name) for name, text in quoted.items()),
+        *((f"{name}/inner.txt", f"{body}\n\n\n{text}\n \n{body}", name) for name, text in quoted.items()),
+        ("windows.txt", f"{wording.MIT}\n\n{body}".replace("\n", "\r\n"), "MIT"),
+        ("essay.txt", f"Copyright law is old.\n\nA licence to fish is older.\n\n{body}", None),
+    ]
+    scanned = scan_licenses(tree(spark, files)).select("path", "license")
+    assert_same_rows(scanned, [(path, name) for path, _, name in files])
+
+
+def test_own_templates_need_none_of_the_usual_legal_words(spark):
+    secret, shared = "Confidential material of the owners", "Share this with whomever you like"
+    own = literal_rows(spark, [("Secret", secret), ("Shared", shared)], "license string, text string")
+    files = [("a/LICENSE", shared, "Shared"), ("a/x.c", "", "Shared"), ("a/y.c", f"/* {secret} */ int y;", "Secret")]
+    scanned = scan_licenses(tree(spark, files), own, legal_words="(?i)confidential").select("path", "license")
+    assert_same_rows(scanned, [(path, name) for path, _, name in files])
+
+
 def test_similarity_is_the_tf_idf_cosine_to_the_closest_template(spark):
     templates = [("A", "license to fish and to hunt"), ("B", "license to drive a bus"), ("C", "license to drive a bus")]
     texts = ["a license to fish fish fish", "license to drive a red bus", "license"]
