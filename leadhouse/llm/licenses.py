@@ -8,7 +8,7 @@ header or a repository that makes up much of the corpus costs no more than a rar
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadhouse.llm.corpus import store, store_counted, store_for_join, text_of
@@ -71,26 +71,27 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     """For each `passage` that is close to a template, `match`: the evidence, the cosine and the licence.
 
     Terms are weighted by how few templates have them, and one that none has counts against every template.
+    Passages are shuffled once, to drop their copies. Every later step groups within a passage and stays in place.
     """
     templates = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text").dropna()
     templates, template_count = store_counted(templates.distinct())
     template_terms = store(_term_frequencies(templates, "template"))
     holders = store_for_join(template_terms.groupBy("term").agg(F.count("*").alias("holders")))
     weight = F.col("tf") * (1 + F.log((1 + template_count) / (1 + F.coalesce("holders", F.lit(0)))))
-    length = F.sqrt(F.sum(F.pow("weight", 2))).alias("length")
 
-    weighted = template_terms.join(holders, "term").withColumn("weight", weight)
+    def weighted(terms: DataFrame, key: str) -> DataFrame:
+        length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(key)))
+        return terms.join(holders, "term", "left").withColumn("weight", weight).withColumn("length", length)
+
     unit_vectors = store_for_join(
-        weighted.join(weighted.groupBy("template").agg(length), "template").selectExpr(
-            "template", "term", "weight / length AS template_weight"
-        )
+        weighted(template_terms, "template").selectExpr("template", "term", "weight / length AS template_weight")
     )
-    vectors = store(_term_frequencies(passages, "passage").join(holders, "term", "left").withColumn("weight", weight))
     return (
-        vectors.join(unit_vectors, "term")
+        _term_frequencies(passages.dropDuplicates(["passage"]), "passage")
+        .transform(weighted, "passage")
+        .join(unit_vectors, "term")
         .groupBy("passage", "template")
-        .agg(F.expr("sum(weight * template_weight) AS evidence"))
-        .join(vectors.groupBy("passage").agg(length), "passage")
+        .agg(F.expr("sum(weight * template_weight) AS evidence"), F.max("length").alias("length"))
         .withColumns({"similarity": F.expr("round(evidence / length, 6)"), "evidence": F.round("evidence", 6)})
         .where(F.col("similarity") >= min_similarity)
         .join(templates.select("template", "license"), "template")
@@ -151,7 +152,7 @@ def scan_licenses(
     # Files that state the same passages share a `statement`, and so one verdict.
     scanned = scanned.withColumn("statement", F.when(F.size("passages") > 0, F.md5(F.to_json("passages"))))
     stated = scanned.select("statement", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
-    matches = _best_templates(stated.select("passage", "text").distinct(), templates, min_similarity)
+    matches = _best_templates(stated.select("passage", "text"), templates, min_similarity)
     verdicts = (
         look_up(stated.select("statement", "passage").distinct(), matches, "passage", how="inner")
         .groupBy("statement")
