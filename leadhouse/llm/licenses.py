@@ -71,24 +71,27 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     """For each `passage` that is close to a template, `match`: the evidence, the cosine and the licence.
 
     Terms are weighted by how few templates have them, and one that none has counts against every template.
-    Passages are shuffled once, to drop their copies. Every later step groups within a passage and stays in place.
+    Distinct passages are dealt out first. Every later step groups within a passage, so their terms stay in place.
     """
     templates = templates.select(F.xxhash64("license", "text").alias("template"), "license", "text").dropna()
     templates, template_count = store_counted(templates.distinct())
     template_terms = store(_term_frequencies(templates, "template"))
     holders = store_for_join(template_terms.groupBy("term").agg(F.count("*").alias("holders")))
     weight = F.col("tf") * (1 + F.log((1 + template_count) / (1 + F.coalesce("holders", F.lit(0)))))
+    squares = F.sum(F.pow("weight", 2))
 
-    def weighted(terms: DataFrame, key: str) -> DataFrame:
-        length = F.sqrt(F.sum(F.pow("weight", 2)).over(Window.partitionBy(key)))
-        return terms.join(holders, "term", "left").withColumn("weight", weight).withColumn("length", length)
-
+    weighted = template_terms.join(holders, "term").withColumn("weight", weight)
+    lengths = weighted.groupBy("template").agg(F.sqrt(squares).alias("length"))
     unit_vectors = store_for_join(
-        weighted(template_terms, "template").selectExpr("template", "term", "weight / length AS template_weight")
+        weighted.join(lengths, "template").selectExpr("template", "term", "weight / length AS template_weight")
     )
+    # A passage turns into many rows, so its small size must not decide the number of tasks.
+    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _term_frequencies(passages.dropDuplicates(["passage"]), "passage")
-        .transform(weighted, "passage")
+        _term_frequencies(passages.distinct().repartition(tasks, "passage"), "passage")
+        .join(holders, "term", "left")
+        .withColumn("weight", weight)
+        .withColumn("length", F.sqrt(squares.over(Window.partitionBy("passage"))))
         .join(unit_vectors, "term")
         .groupBy("passage", "template")
         .agg(F.expr("sum(weight * template_weight) AS evidence"), F.max("length").alias("length"))
