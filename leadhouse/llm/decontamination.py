@@ -47,16 +47,14 @@ _GRAM_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 class Criteria:
     """What makes a seed and what makes a leak.
 
-    A seed has `seed_words` words. It is rare if at most `rare_items` different items hold it, and it has at most
-    `rare_contexts` surroundings plus one for every `docs_per_context` documents. Each item also keeps its
-    `min_seeds` rarest n-grams.
+    A seed has `seed_words` words. It is rare if it has at most `rare_contexts` surroundings plus one for every
+    `docs_per_context` documents. Each item also keeps the `min_seeds` rarest of its n-grams that the corpus has.
 
     A leak scores at least `min_score` of a perfect copy. It must be worth `min_words` matching words, or all
     of a shorter item, and one that is worth `enough_words` counts however long the item is.
     """
 
     seed_words: int = 3
-    rare_items: int = 8
     rare_contexts: int = 16
     docs_per_context: int = 100_000
     min_seeds: int = 8
@@ -123,14 +121,12 @@ def _hits(gram_filter: Broadcast, seed_words: int, doc_id: int | None, text_hash
 def _seeds(item_grams: DataFrame, hits: DataFrame, doc_count: int, criteria: Criteria) -> DataFrame:
     """The rare ones among the items' n-grams, as far as the corpus has them."""
     contexts = hits.groupBy("gram").agg(F.count_distinct("context").alias("contexts"))
-    holders = item_grams.groupBy("gram").agg(F.count("*").alias("items"))
-    rarest_first = Window.partitionBy("item").orderBy("items", F.asc_nulls_last("contexts"), "gram")
+    rarest_first = Window.partitionBy("item").orderBy("contexts", "gram")
     max_contexts = criteria.rare_contexts + doc_count // criteria.docs_per_context
-    is_rare = (F.col("items") <= criteria.rare_items) & (F.col("contexts") <= max_contexts)
     return (
-        look_up(item_grams, holders.join(contexts, "gram", "left"), "gram")
+        look_up(item_grams, contexts, "gram", how="inner")
         .withColumn("nth", F.row_number().over(rarest_first))
-        .where(F.col("contexts").isNotNull() & (is_rare | (F.col("nth") <= criteria.min_seeds)))
+        .where((F.col("contexts") <= max_contexts) | (F.col("nth") <= criteria.min_seeds))
         .select("gram", "item")
     )
 

@@ -95,3 +95,16 @@ def test_nothing_leaks_into_or_from_an_empty_table(spark):
     one = [(1, " ".join(ITEM))]
     assert find_leaks(corpus(spark, []), items(spark, one)).collect() == []
     assert drop_contaminated(corpus(spark, one), items(spark, [])).count() == 1
+
+
+def test_a_passage_or_template_that_many_items_share_is_found(spark):
+    passage = prose(200, 60).split()
+
+    def problem(n):
+        return [f"{n}x{place}" if place in (8, 20, 32) else word for place, word in enumerate(ITEM)]
+
+    questions = [(n, " ".join(passage) + " " + prose(n + 300, 12)) for n in range(9)]
+    problems = [(n, " ".join(problem(n))) for n in range(10, 19)]
+    docs = corpus(spark, [(1, embedded(passage)), (2, embedded(problem(99))), (3, embedded(passage[:10]))])
+    found = find_leaks(docs, items(spark, questions + problems)).select("doc_id", "item_id", "score")
+    assert_same_rows(found, [(1, n, 120 / 144) for n, _ in questions] + [(2, n, 71 / 80) for n, _ in problems])
