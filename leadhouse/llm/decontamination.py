@@ -1,10 +1,10 @@
 """Finding benchmark items in a training corpus, also where they were edited or reworded.
 
-Word n-grams of the corpus are joined to the rare n-grams of the items. Each shared one marks a passage, which
-is aligned with the item word by word (Smith and Waterman, 1981).
+Word n-grams of the corpus are joined to the n-grams of the items. Each shared one marks a passage, which is
+aligned with the item word by word (Smith and Waterman, 1981).
 
-An n-gram's frequency is the number of different surroundings that it has in the corpus. A stock phrase has
-many. A leaked passage has the same few however often it was copied, so popular leaks keep their seeds.
+Every n-gram is a seed, however many items or documents hold it, so a verdict depends only on the document and
+the item. A passage is spared the alignment only if it has too few of the item's words to reach the needed score.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -47,17 +47,13 @@ _GRAM_MULTIPLIER = np.int64(0x2545F4914F6CDD1D)
 class Criteria:
     """What makes a seed and what makes a leak.
 
-    A seed has `seed_words` words. It is rare if it has at most `rare_contexts` surroundings plus one for every
-    `docs_per_context` documents. Each item also keeps the `min_seeds` rarest of its n-grams that the corpus has.
+    A seed is any run of `seed_words` words that a document and an item share.
 
     A leak scores at least `min_score` of a perfect copy. It must be worth `min_words` matching words, or all
     of a shorter item, and one that is worth `enough_words` counts however long the item is.
     """
 
     seed_words: int = 3
-    rare_contexts: int = 16
-    docs_per_context: int = 100_000
-    min_seeds: int = 8
     min_score: float = 0.5
     min_words: int = 8
     enough_words: int = 20
@@ -107,28 +103,19 @@ def _gram_filter(grams: DataFrame) -> np.ndarray:
 
 
 def _hits(gram_filter: Broadcast, seed_words: int, doc_id: int | None, text_hash: int, text: bytes) -> Iterator[tuple]:
-    """The text's n-grams that pass the filter, each with its place and a hash of the words on either side."""
-    words, known = word_hashes(text), gram_filter.value
-    grams = _gram_hashes(words, seed_words)
+    """The text's n-grams that pass the filter, each with its place."""
+    grams, known = _gram_hashes(word_hashes(text), seed_words), gram_filter.value
     places = np.flatnonzero(known[(grams >> 6) & (len(known) - 1)] >> (grams & 63) & 1)
-    if len(places):
-        padded = np.concatenate([[0], words, [0]])
-        contexts = padded[places] * _GRAM_MULTIPLIER + padded[places + seed_words + 1]
-        for hit in zip(grams[places].tolist(), places.tolist(), contexts.tolist()):
-            yield doc_id, text_hash, *hit
-
-
-def _seeds(item_grams: DataFrame, hits: DataFrame, doc_count: int, criteria: Criteria) -> DataFrame:
-    """The rare ones among the items' n-grams, as far as the corpus has them."""
-    contexts = hits.groupBy("gram").agg(F.count_distinct("context").alias("contexts"))
-    rarest_first = Window.partitionBy("item").orderBy("contexts", "gram")
-    max_contexts = criteria.rare_contexts + doc_count // criteria.docs_per_context
-    return (
-        look_up(item_grams, contexts, "gram", how="inner")
-        .withColumn("nth", F.row_number().over(rarest_first))
-        .where((F.col("contexts") <= max_contexts) | (F.col("nth") <= criteria.min_seeds))
-        .select("gram", "item")
-    )
+    for hit in zip(grams[places].tolist(), places.tolist()):
+        yield doc_id, text_hash, *hit
+
+
+def most_points(item: np.ndarray, passage: np.ndarray) -> int:
+    """A score that no alignment exceeds: that of the best stretch, if the item's words matched in any order."""
+    known = np.sort(item)
+    shared = known.searchsorted(passage, "right") > known.searchsorted(passage)
+    totals = np.concatenate([[0], np.where(shared, MATCH, max(MISMATCH, GAP)).cumsum()])
+    return int((totals - np.minimum.accumulate(totals)).max())
 
 
 def _align(
@@ -138,11 +125,17 @@ def _align(
     words = word_hashes(text)
     for candidate in candidates:
         item = np.frombuffer(candidate["words"], np.int64)
-        reach = 2 * len(item)
+        needed = criteria.needed_points(len(item))
+        # A leak spans at most the item's words and as many inserted ones as a perfect copy has points to spare for.
+        reach = len(item) + int((MATCH * len(item) - needed) / -GAP)
         passages = merge_intervals((max(place - reach, 0), place + reach) for place in candidate["places"])
-        alignments = ((*smith_waterman(item, words[begin:end]), begin) for begin, end in passages)
-        points, item_end, length, begin = max(alignments, key=lambda alignment: alignment[0])
-        if points >= criteria.needed_points(len(item)):
+        alignments = (
+            (*smith_waterman(item, words[begin:end]), begin)
+            for begin, end in passages
+            if most_points(item, words[begin:end]) >= needed
+        )
+        points, item_end, length, begin = max(alignments, key=lambda alignment: alignment[0], default=(0, 0, 0, 0))
+        if points >= needed:
             end = begin + length
             _, _, aligned = smith_waterman(item[:item_end][::-1], words[begin:end][::-1])
             yield doc_id, text_hash, candidate["item"], points / (MATCH * len(item)), end - aligned, end
@@ -158,11 +151,11 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> tuple[D
     texts = benchmark.select(benchmark["item_id"].cast("bigint"), bytes_of(benchmark).alias("text"))
     items = flat_map(texts, "item_id bigint, words binary, grams array<bigint>", prepare)
     items = store(items.withColumn("item", F.xxhash64("words")))
-    item_grams = store(items.select("item", F.explode("grams").alias("gram")).distinct())
+    item_grams = store_for_join(items.select("item", F.explode("grams").alias("gram")).distinct())
 
     find_hits = partial(_hits, docs.sparkSession.sparkContext.broadcast(_gram_filter(item_grams)), criteria.seed_words)
-    hits = store(flat_map(identified_texts(docs), f"{IDENTITY_DDL}, gram bigint, place int, context bigint", find_hits))
-    seeded = hits.join(store_for_join(_seeds(item_grams, hits, docs.count(), criteria)), "gram")
+    hits = store(flat_map(identified_texts(docs), f"{IDENTITY_DDL}, gram bigint, place int", find_hits))
+    seeded = hits.join(item_grams, "gram")
     pairs = store(seeded.groupBy(*IDENTITY, "item").agg(F.collect_set("place").alias("places")))
     candidates = (
         look_up(pairs, items.select("item", "words").distinct(), "item")

@@ -11,6 +11,7 @@ from leadhouse.llm.decontamination import (
     Criteria,
     drop_contaminated,
     find_leaks,
+    most_points,
     smith_waterman,
     word_hashes,
 )
@@ -45,6 +46,13 @@ def test_alignment_scores_equal_those_of_the_full_table():
         assert smith_waterman(np.array(item), np.array(passage))[0] == plain_score(item, passage)
 
 
+def test_no_alignment_scores_above_the_bound():
+    draw = random.Random(0)
+    for _ in range(1000):
+        item, passage = (draw.choices(range(draw.randint(1, 30)), k=draw.randint(0, 25)) for _ in range(2))
+        assert most_points(np.array(item), np.array(passage)) >= plain_score(item, passage)
+
+
 def test_leaks_equal_those_of_aligning_every_pair(spark, sample_rows, sample_dir):
     benchmark = read_table(spark, sample_dir("sf0.001"), "benchmark")
     tests = [(row.item_id, word_hashes(row.text.encode())) for row in benchmark.collect()]
@@ -108,3 +116,24 @@ def test_a_passage_or_template_that_many_items_share_is_found(spark):
     docs = corpus(spark, [(1, embedded(passage)), (2, embedded(problem(99))), (3, embedded(passage[:10]))])
     found = find_leaks(docs, items(spark, questions + problems)).select("doc_id", "item_id", "score")
     assert_same_rows(found, [(1, n, 120 / 144) for n, _ in questions] + [(2, n, 71 / 80) for n, _ in problems])
+
+
+def test_a_copy_is_found_however_many_differently_edited_ones_there_are(spark):
+    draw, item = random.Random(0), word_hashes(" ".join(ITEM).encode())
+    copies = [[f"edit{n}" if draw.random() < 0.2 else word for word in ITEM] for n in range(1000)]
+    # Each of these keeps a single run of three words.
+    copies += [
+        ["edit" if place % 3 == (2 if place < run else 0) and place != run else word for place, word in enumerate(ITEM)]
+        for run in range(0, 36, 3)
+    ]
+    docs = [(n, embedded(copy, n)) for n, copy in enumerate(copies)]
+    scores = [(n, smith_waterman(item, word_hashes(text.encode()))[0] / 80) for n, text in docs]
+    found = find_leaks(corpus(spark, docs), items(spark, [(1, " ".join(ITEM))])).select("doc_id", "score")
+    assert_same_rows(found, [(n, score) for n, score in scores if score >= 0.5])
+
+
+def test_a_copy_that_is_drawn_out_far_beyond_its_only_seed_is_aligned_whole(spark):
+    item = [f"word{n}" for n in range(100)]
+    copy = item[:3] + [word for n in range(3, 100, 2) for word in ("and", "so", "on", *item[n : n + 2])]
+    found = find_leaks(corpus(spark, [(1, " ".join(copy))]), items(spark, [(2, " ".join(item))]))
+    assert_same_rows(found, [(1, 2, 54 / 200, 0, 243)])
