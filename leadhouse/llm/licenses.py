@@ -3,7 +3,10 @@
 Headers, notices and licence files become sparse TF-IDF vectors of words and word pairs, and get the licence of
 the template with the highest cosine. A file that states no licence inherits that of the licence file in its
 nearest ancestor directory. Each distinct passage is scored once and each distinct directory resolved once, so a
-header or a repository that makes up much of the corpus costs no more than a rare one.
+header or a repository that makes up much of the corpus costs no more to score or resolve than a rare one.
+
+Nothing marks where a header in plain text begins or ends. Legal words only locate it, and the windows of whole
+lines and sentences around them are compared.
 """
 
 from __future__ import annotations
@@ -27,6 +30,8 @@ _COMMENT_BLOCK = (
 )
 _SENTENCE_BREAK = r"[.!?]\s|\R"
 _PARAGRAPH_BREAK = r"\n[ \t\r]*+\n"
+# The square of a damped frequency, (1 + ln n)^2, is less than this many times n.
+_SQUARE_PER_OCCURRENCE = 1.5
 
 
 def _passages(text: Column, is_license_file: Column, legal_words: str) -> Column:
@@ -53,22 +58,95 @@ def _passages(text: Column, is_license_file: Column, legal_words: str) -> Column
     )
 
 
-def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
-    """`key`, the hash `term` of a word or word pair of `text`, and its damped frequency `tf`."""
-    spelled_alike = F.replace(F.lower("text"), F.lit("licenc"), F.lit("licens"))
-    words = F.regexp_extract_all(spelled_alike, F.lit(r"[0-9]++(?:\.[0-9]++)*+|\p{L}++"), 0)
+def _words(text: str) -> Column:
+    spelled_alike = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled_alike, F.lit(r"[0-9]++(?:\.[0-9]++)*+|\p{L}++"), 0)
+
+
+def _terms(texts: DataFrame, *keys: str) -> DataFrame:
+    """`keys` and the hash `term`, for each word and word pair of `text`."""
     pairs = "slice(words, 2, size(words)), (word, next) -> if(next IS NULL, NULL, xxhash64(word, next))"
+    terms = f"concat(transform(words, word -> xxhash64(word)), zip_with(words, {pairs}))"
     return (
-        texts.select(key, words.alias("words"))
-        .selectExpr(key, f"explode(concat(transform(words, word -> xxhash64(word)), zip_with(words, {pairs}))) AS term")
+        texts.select(*keys, _words("text").alias("words"))
+        .selectExpr(*keys, f"explode({terms}) AS term")
         .where("term IS NOT NULL")
-        .groupBy(key, "term")
-        .agg((1 + F.log(F.count("*"))).alias("tf"))
+    )
+
+
+def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
+    """`key`, each `term` of `text`, and its damped frequency `tf`."""
+    return _terms(texts, key).groupBy(key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+
+
+def _dealt_out(rows: DataFrame, key: str) -> DataFrame:
+    """A text turns into many rows, so its small size must not decide the number of tasks."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _surpluses(sentences: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
+    """Whether each sentence has a term that is `known` from a template, and its `surplus` of such terms.
+
+    A cosine of s needs s^2 of the squared weight to lie in known terms. Their weight is overstated here, with a
+    word pair across each break, and an unknown term counts only where the text first has it. So no window whose
+    surpluses add up to less than zero can match.
+    """
+    share = max(min_similarity, 0) ** 2
+    gain = _SQUARE_PER_OCCURRENCE * (1 - share)
+    vocabulary = store_for_join(_terms(templates).distinct().withColumn("known", F.lit(True)))
+    return (
+        _terms(sentences, "statement", "place")
+        .join(vocabulary, "term", "left")
+        .groupBy("statement", "term", "known", F.when(F.col("known"), F.col("place")))
+        .agg(F.min("place").alias("place"), F.count("*").alias("count"))
+        .withColumn("surplus", F.when(F.col("known"), gain * F.col("count")).otherwise(-share))
+        .groupBy("statement", "place")
+        .agg(F.max("known").alias("known"), (gain + F.sum("surplus")).alias("surplus"))
+    )
+
+
+def _windows(texts: DataFrame, templates: DataFrame, min_similarity: float, legal_words: str) -> DataFrame:
+    """For each `statement`, the `text` of every run of lines or sentences with a legal word that could match.
+
+    A run may be twice as long as the longest template, which leaves room for names and edits. It neither starts
+    nor ends with a sentence that has no template's terms, since that only lowers the cosine.
+    """
+    reach = 2 * (templates.agg(F.max(F.size(_words("text")))).first()[0] or 0)
+    in_text = Window.partitionBy("statement")
+    by_place = in_text.orderBy("place")
+    sentences = store(
+        _dealt_out(texts.distinct(), "statement")
+        .select("statement", F.posexplode(F.split("text", _SENTENCE_BREAK)).alias("nth", "text"))
+        .withColumns({"size": F.size(_words("text")), "legal": F.col("text").rlike(legal_words).cast("int")})
+        .where("size > 0")
+        .withColumn("place", F.sum("size").over(in_text.orderBy("nth")) - F.col("size"))
+        .withColumn("near", F.max("legal").over(by_place.rangeBetween(-reach, reach)))
+        .where("near = 1")
+        .select("statement", "place", "text", "legal")
+    )
+    sentences = _dealt_out(sentences, "statement")
+
+    def up_to(last: Column, n: Column) -> Column:
+        has_legal_word = last["legal_sum"] > F.col("legal_sum") - F.col("legal")
+        could_match = last["surplus_sum"] >= F.col("surplus_sum") - F.col("surplus")
+        run = F.array_join(F.slice("onward", 1, n + 1)["text"], " ")
+        return F.when((n > 0) & has_legal_word & could_match & last["may_border"], run)
+
+    onward = F.collect_list(F.struct("text", "may_border", "legal_sum", "surplus_sum"))
+    return (
+        sentences.hint("merge")
+        .join(_surpluses(sentences, templates, min_similarity), ["statement", "place"])
+        .withColumns({f"{name}_sum": F.sum(name).over(by_place) for name in ("legal", "surplus")})
+        .withColumn("may_border", F.expr("known OR legal = 1"))
+        .withColumn("onward", onward.over(by_place.rangeBetween(0, reach)))
+        .where("may_border")
+        .select("statement", F.explode(F.transform("onward", up_to)).alias("text"))
+        .where("text IS NOT NULL")
     )
 
 
 def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each `passage` that is close to a template, `match`: the evidence, the cosine and the licence.
+    """For each `passage` that is close to a `template`, `match`: the evidence, the cosine and the licence.
 
     Terms are weighted by how few templates have them, and one that none has counts against every template.
     Distinct passages are dealt out first. Every later step groups within a passage, so their terms stay in place.
@@ -85,10 +163,8 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
     unit_vectors = store_for_join(
         weighted.join(lengths, "template").selectExpr("template", "term", "weight / length AS template_weight")
     )
-    # A passage turns into many rows, so its small size must not decide the number of tasks.
-    tasks = int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        _term_frequencies(passages.distinct().repartition(tasks, "passage"), "passage")
+        _term_frequencies(_dealt_out(passages.distinct(), "passage"), "passage")
         .join(holders, "term", "left")
         .withColumn("weight", weight)
         .withColumn("length", F.sqrt(squares.over(Window.partitionBy("passage"))))
@@ -99,7 +175,9 @@ def _best_templates(passages: DataFrame, templates: DataFrame, min_similarity: f
         .where(F.col("similarity") >= min_similarity)
         .join(templates.select("template", "license"), "template")
         .groupBy("passage")
-        .agg(F.expr("max_by(struct(evidence, similarity, license), struct(similarity, license)) AS match"))
+        .agg(F.expr("max(struct(similarity, license, evidence, template)) AS best"))
+        .select("passage", "best.*")
+        .selectExpr("passage", "template", "struct(evidence, similarity, license) AS match")
     )
 
 
@@ -131,8 +209,8 @@ def scan_licenses(
     Paths are split at `/` and start with their repository. `templates` has `license` and `text`, by default the
     common licences. `origin` is "header", "license_file" or "inherited", and `stated_in` the path that the licence
     comes from; all four are null without one. A licence file that fits no template is `UNRECOGNIZED`, and still
-    hides those further up. Parts of a text are compared if they match the expression `legal_words`, so give one
-    that each of your own templates matches.
+    hides those further up. Parts of a text are compared if they match the expression `legal_words`, alone and
+    with the lines around them, so give one that each of your own templates matches.
 
     Of several matches in a file or a directory, that with the most matching weight wins, so a licence's text
     outranks a stray notice. Ties go to the higher cosine, then the later name. A null or empty text states
@@ -150,18 +228,30 @@ def scan_licenses(
             F.regexp_extract(path, "(?s)^.*/", 0).alias("directory"),
             is_license_file.alias("is_license_file"),
             _passages(text_of(files), is_license_file, legal_words).alias("passages"),
+            F.when(text_of(files).rlike(legal_words), text_of(files)).alias("text"),
         )
     )
-    # Files that state the same passages share a `statement`, and so one verdict.
-    scanned = scanned.withColumn("statement", F.when(F.size("passages") > 0, F.md5(F.to_json("passages"))))
-    stated = scanned.select("statement", F.explode("passages").alias("text")).withColumn("passage", F.md5("text"))
+    # Files with the same passages and legal text share a `statement`, and so one verdict.
+    states = (F.size("passages") > 0) | F.col("text").isNotNull()
+    scanned = scanned.withColumn("statement", F.when(states, F.md5(F.to_json(F.struct("passages", "text")))))
+    legal_texts = scanned.where("text IS NOT NULL").select("statement", "text")
+    windows = store(_windows(legal_texts, templates, min_similarity, legal_words))
+    stated = (
+        scanned.selectExpr("statement", "explode(passages) AS text", "true AS delimited")
+        .union(windows.selectExpr("statement", "text", "false"))
+        .withColumn("passage", F.md5("text"))
+    )
     matches = _best_templates(stated.select("passage", "text"), templates, min_similarity)
+    # A window gains weight from stray words, so the closest stands for its template, if no delimited passage does.
+    fit = F.expr("struct(delimited, if(delimited, match.evidence, match.similarity), match)")
     verdicts = (
-        look_up(stated.select("statement", "passage").distinct(), matches, "passage", how="inner")
+        look_up(stated.select("statement", "passage", "delimited").distinct(), matches, "passage", how="inner")
+        .groupBy("statement", "template")
+        .agg(F.max_by("match", fit).alias("match"))
         .groupBy("statement")
         .agg(F.max("match").alias("match"))
     )
-    scanned = scanned.drop("passages")
+    scanned = scanned.drop("passages", "text")
     judged = look_up(scanned.where("statement IS NOT NULL"), verdicts, "statement")
     judged = store(judged.unionByName(scanned.where("statement IS NULL"), allowMissingColumns=True))
 

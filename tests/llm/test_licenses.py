@@ -63,6 +63,25 @@ def test_a_licence_quoted_in_plain_text_is_found_anywhere(spark):
     assert_same_rows(scanned, [(path, name) for path, _, name in files])
 
 
+def test_a_plain_header_is_compared_with_its_parts_that_have_no_legal_word(spark):
+    body = prose(5, 600)
+    files = [
+        (f"{name}/{n}.txt", text, name)
+        for name, header in {"ISC": wording.ISC, "MPL-2.0": wording.MOZILLA_HEADER}.items()
+        for n, text in enumerate(
+            [
+                header,
+                f"Copyright 2021 Somebody\n\n{header}\n\n{body}",
+                f"{body}\n{header}\nThis is the end of the terms.\n{body}".replace("\n", "\r\n"),
+                f"{body} All rights reserved. {header} {body}".replace("\n", " "),
+                "\n".join(header.split()),
+            ]
+        )
+    ]
+    scanned = scan_licenses(tree(spark, files)).select("path", "license", "similarity", "origin")
+    assert_same_rows(scanned, [(path, name, 1.0, "header") for path, _, name in files])
+
+
 def test_own_templates_need_none_of_the_usual_legal_words(spark):
     secret, shared = "Confidential material of the owners", "Share this with whomever you like"
     own = literal_rows(spark, [("Secret", secret), ("Shared", shared)], "license string, text string")
