@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from leadhouse.llm.corpus import text_of
 
 CONTEXT_CHARS = 40
+MAX_CHAR_BYTES = 4
 CONTEXT_WEIGHT = 0.3
 MIN_SCORE = 0.5
 # Words that mark a nearby number as a product's or a paper's rather than a person's.
@@ -155,9 +156,17 @@ RECOGNIZERS = (
 )
 
 
-def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    """The score given the text on either side, as far as the next match of the same pattern."""
-    context = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
+def _context(data: Column, byte_start: Column, byte_end: Column) -> Column:
+    """The `CONTEXT_CHARS` characters on either side of a span. They are cut from bytes, which needs no search."""
+    reach = F.lit(MAX_CHAR_BYTES * CONTEXT_CHARS)
+    back = F.least(byte_start, reach)
+    before = F.make_valid_utf8(F.substr(data, byte_start - back + 1, back).cast("string"))
+    after = F.make_valid_utf8(F.substr(data, byte_end + 1, reach).cast("string"))
+    return F.concat_ws(" ", F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), F.substring(after, 1, CONTEXT_CHARS))
+
+
+def _score(recognizer: Recognizer, context: Column) -> Column:
+    """The score given the text on either side."""
 
     def mentions(words: Sequence[str]) -> Column:
         return context.rlike(rf"(?iU)\b(?:{'|'.join(words) or '(?!)'})\b").cast("int")
@@ -169,19 +178,20 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
 def _spans_of(text: Column, recognizer: Recognizer, rank: int, min_score: float) -> Column:
     """The accepted spans of one kind, as structs that sort by start and then by `rank`."""
 
-    def locate(matches: Column, gaps: Column) -> Column:
+    def locate(matches: Column, gaps: Column, data: Column) -> Column:
         def ends(length: Callable[[Column], Column]) -> Column:
             return _running(F.transform(matches, lambda match, n: length(gaps[n]) + length(match)), add)
 
         def span(end: Column, n: Column) -> Column:
+            byte_start = end["bytes"] - F.octet_length(matches[n])
             fields = {
                 "start": end["chars"] - F.length(matches[n]),
                 "rank": F.lit(rank),
                 "end": end["chars"],
                 "kind": F.lit(recognizer.kind),
-                "score": _score(recognizer, gaps[n], gaps[n + 1]),
+                "score": _score(recognizer, _context(data, byte_start, end["bytes"])),
                 "conclusive": F.lit(recognizer.conclusive),
-                "byte_start": end["bytes"] - F.octet_length(matches[n]),
+                "byte_start": byte_start,
                 "byte_end": end["bytes"],
             }
             return F.when(recognizer.confirms(matches[n]), F.struct(*(v.alias(k) for k, v in fields.items())))
@@ -192,7 +202,10 @@ def _spans_of(text: Column, recognizer: Recognizer, rank: int, min_score: float)
         return F.filter(F.transform(offsets, span), lambda found: found["conclusive"] | (found["score"] >= min_score))
 
     def locate_if_any(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), lambda gaps: locate(matches, gaps)))
+        def between(gaps: Column) -> Column:
+            return _let(text.cast("binary"), lambda data: locate(matches, gaps, data))
+
+        return F.when(F.size(matches) > 0, _let(F.split(text, recognizer.pattern), between))
 
     proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
     return F.coalesce(F.when(text.contains(recognizer.marker), _let(proposed, locate_if_any)), F.array())

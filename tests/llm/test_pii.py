@@ -78,6 +78,22 @@ def test_context_words_move_the_score(spark):
     assert [[span.score for span in spans] for spans in spans_of(spark, *texts)] == list(texts.values())
 
 
+def test_context_reaches_past_neighbouring_matches_and_is_counted_in_characters(spark):
+    texts = {
+        "SSN: 123-45-6789, 234-56-7890": "SSN: [SSN], [SSN]",
+        "phone 555-123-4567 or 555-765-4321": "phone [LOCAL_PHONE] or [LOCAL_PHONE]",
+        "555-123-4567 or 555-765-4321 by phone": "[LOCAL_PHONE] or [LOCAL_PHONE] by phone",
+        "SSN: 000-45-6789, 234-56-7890": "SSN: 000-45-6789, [SSN]",
+    }
+    for symbol in "xé漢😀":
+        for width, far in ((22, "[SSN]"), (23, "234-56-7890")):
+            rest, gap = symbol * 200, symbol * width
+            texts[f"{rest} ssn 123-45-6789, {gap} 234-56-7890"] = f"{rest} ssn [SSN], {gap} {far}"
+            texts[f"234-56-7890 {gap} 123-45-6789, ssn {rest}"] = f"{far} {gap} [SSN], ssn {rest}"
+    masked = pii.mask_personal_data(corpus(spark, list(enumerate(texts))))
+    assert_same_rows(masked.select("doc_id", "text"), list(enumerate(texts.values())))
+
+
 def test_masking_replaces_spans_and_nothing_else(spark):
     texts = {
         "😀 é a@b.example, \ufeff10.0.0.1!": "😀 é [EMAIL], \ufeff[IP]!",
