@@ -6,7 +6,8 @@ are random pairs. Records of one person are pairs that the other fields make nea
 phone show how names and addresses vary, and those sharing name and address show how phones do.
 
 Every version of a customer takes part. Versions are compared where they share a block, and a crowded block is
-split by further fields, never cut short.
+split by further fields, never cut short. Versions that share blocks of two identity fields are always compared,
+and so are those that differ in no identity field.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ MERGE_FROM, REVIEW_FROM = 0.95, 0.05
 # A block with more versions than this is split by each of these fields in turn.
 CROWDED_BLOCK = 200
 SPLITTING_FIELDS = ("area", "address", "name", "phone")
+# It is also split by each of these alone, and the pairs of all splits count.
+IDENTITY_FIELDS = ("phone", "address", "name")
 
 _FIELDS = tuple(TYPO_EDITS)
 _SAME_PHONE = "phone = 'same'"
@@ -61,12 +64,15 @@ def _records(customers: DataFrame, leads: DataFrame) -> DataFrame:
 
 
 def _blocks(records: DataFrame) -> DataFrame:
-    """The records, once for each `block`: their phone, it but for one digit, their address, and each like name."""
+    """The records, once for each `block`: their phone, it but for one digit, their address, and each like name.
+
+    `field` is the identity field that the block comes from.
+    """
 
     def block(kind: str, *keys: Column | str) -> Column:
         return F.xxhash64(F.lit(kind), *keys).alias("block")
 
-    equal = [complete_rows(records, name).select("*", block(name, name)) for name in ("phone", "address", "name")]
+    equal = [(name, complete_rows(records, name).select("*", block(name, name))) for name in IDENTITY_FIELDS]
 
     one_digit_hidden = [F.overlay("phone", F.lit("?"), place) for place in range(1, PHONE_DIGITS + 1)]
     phones = complete_rows(records.select("phone")).distinct()
@@ -78,19 +84,33 @@ def _blocks(records: DataFrame) -> DataFrame:
     close = similar_pairs(names.selectExpr("id", "'' AS block", "name AS text"))
     ends = close.select(block("like name", "low", "high"), F.explode(F.array("low", "high")).alias("id"))
     like_names = ends.join(names, "id").drop("id")
-    return union_all([*equal, records.join(like_phones, "phone"), records.join(like_names, "name")])
+    alike = [("phone", records.join(like_phones, "phone")), ("name", records.join(like_names, "name"))]
+    return union_all(members.withColumn("field", F.lit(name)) for name, members in [*equal, *alike])
+
+
+def _identity_splits(members: DataFrame) -> DataFrame:
+    """Members of crowded blocks, in a `block` for every two of them from different fields and for equal details.
+
+    Versions that also share a block that is not crowded are paired there.
+    """
+    both = members.alias("a").join(members.alias("b"), "version").where("a.field < b.field")
+    same_details = members.select(F.xxhash64(F.to_json(F.struct(*IDENTITY_FIELDS))), "version").distinct()
+    return both.select(F.xxhash64("a.block", "b.block").alias("block"), "version").union(same_details)
 
 
 def _candidates(records: DataFrame) -> DataFrame:
     """The versions `low`, `high` that share a block, or have like names at one address however crowded."""
-    members = materialize(_blocks(records))
+    members, splits = materialize(_blocks(records)), []
     for field in SPLITTING_FIELDS:
         crowded, count = materialize_counted(members.groupBy("block").count().where(F.col("count") > CROWDED_BLOCK))
         if not count:
             break
+        if not splits:
+            splits.append(materialize(_identity_splits(look_up(members, crowded, "block", how="left_semi"))))
         finer = F.when(F.col("count").isNull(), F.col("block")).otherwise(F.xxhash64("block", field))
         members = materialize(look_up(members, crowded, "block").withColumn("block", finer).drop("count"))
-    in_blocks = pairs_in_groups(members.selectExpr("block", "version AS item"), "block")
+    blocks = union_all(split.selectExpr("block", "version AS item") for split in [members, *splits])
+    in_blocks = pairs_in_groups(blocks, "block")
     residents = complete_rows(records.selectExpr("version AS id", "address AS block", "name AS text"))
     return union_all(pairs.select("low", "high") for pairs in (in_blocks, similar_pairs(residents))).distinct()
 

@@ -129,3 +129,15 @@ def test_blocks_are_split_but_never_cut_short(spark, monkeypatch):
     scored = score_customer_pairs(source_frame(spark, "raw_customers", customers), source_frame(spark, "raw_leads", []))
     expected = [*combinations(range(5), 2), (10, 11), (30, 31), (40, 41)]
     assert_same_rows(scored.select("customer_a", "customer_b"), expected)
+
+
+def test_one_person_in_crowded_blocks_is_paired_across_areas_and_addresses(spark):
+    count = scoring.CROWDED_BLOCK + 10
+    rows = [(n, "Same Person", f"{n} Palm Road" if n % 2 else None, "9991234567890") for n in range(count)]
+    rows += [(count, "Same Persan", None, "9991234567891")]
+    customers = [dict(zip(("customer_id", "name", "address", "phone_number"), row)) for row in rows]
+    leads = [{"id": n, "customer_id": n, "area_id": n % 20} for n in range(count)]
+    scored = score_customer_pairs(
+        source_frame(spark, "raw_customers", customers), source_frame(spark, "raw_leads", leads)
+    )
+    assert_same_rows(scored.select("customer_a", "customer_b"), list(combinations(range(count + 1), 2)))
