@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from leadhouse.functions.text import PHONE_DIGITS, normalised, phone_key
 from leadhouse.operators.joins import look_up
 from leadhouse.operators.ordered import OrderedGroups, previous
-from leadhouse.operators.pairs import pairs_in_groups
+from leadhouse.operators.pairs import gather, pairs_in_groups
 from leadhouse.operators.shaping import complete_rows, stack, union_all
 from leadhouse.operators.similar_text import similar_pairs
 from leadhouse.operators.versions import keep_first
@@ -63,8 +63,26 @@ def _records(customers: DataFrame, leads: DataFrame) -> DataFrame:
     )
 
 
+def _shared_phone_patterns(records: DataFrame) -> DataFrame:
+    """Each `phone` with each `pattern`, itself with one digit hidden, that another phone has too.
+
+    Such phones agree in one half, so they are brought together by their halves before the patterns are made.
+    """
+    phones, count = materialize_counted(complete_rows(records.select("phone")).distinct())
+    half = PHONE_DIGITS // 2
+    kept = [f"1, {half}, substring(phone, {half + 1})", f"{half + 1}, {PHONE_DIGITS}, left(phone, {half})"]
+    return (
+        gather(phones.selectExpr("phone", stack("first, last, kept", kept)), len(kept) * count, "first", "kept")
+        .selectExpr("*", "explode(sequence(first, last)) AS place")
+        .withColumn("pattern", F.overlay("phone", F.lit("?"), "place"))
+        .selectExpr("phone", "pattern", "count(*) OVER (PARTITION BY pattern, first, kept) AS phones")
+        .where("phones > 1")
+        .drop("phones")
+    )
+
+
 def _blocks(records: DataFrame) -> DataFrame:
-    """The records, once for each `block`: their phone, it but for one digit, their address, and each like name.
+    """Each `version`, once for each `block`: their phone, it but for one digit, their address, and each like name.
 
     `field` is the identity field that the block comes from.
     """
@@ -73,19 +91,14 @@ def _blocks(records: DataFrame) -> DataFrame:
         return F.xxhash64(F.lit(kind), *keys).alias("block")
 
     equal = [(name, complete_rows(records, name).select("*", block(name, name))) for name in IDENTITY_FIELDS]
-
-    one_digit_hidden = [F.overlay("phone", F.lit("?"), place) for place in range(1, PHONE_DIGITS + 1)]
-    phones = complete_rows(records.select("phone")).distinct()
-    patterns = phones.withColumn("pattern", F.explode(F.array(*one_digit_hidden)))
-    shared = patterns.groupBy(block("like phone", "pattern")).agg(F.collect_list("phone").alias("phones"))
-    like_phones = shared.where("size(phones) > 1").select("block", F.explode("phones").alias("phone"))
+    like_phones = materialize(_shared_phone_patterns(records).select(block("like phone", "pattern"), "phone"))
 
     names = materialize(complete_rows(records, "name").groupBy("name").agg(F.min("version").alias("id")))
     close = similar_pairs(names.selectExpr("id", "'' AS block", "name AS text"))
     ends = close.select(block("like name", "low", "high"), F.explode(F.array("low", "high")).alias("id"))
-    like_names = ends.join(names, "id").drop("id")
+    like_names = materialize(ends.join(names, "id").drop("id"))
     alike = [("phone", records.join(like_phones, "phone")), ("name", records.join(like_names, "name"))]
-    return union_all(members.withColumn("field", F.lit(name)) for name, members in [*equal, *alike])
+    return union_all(rows.select("version", "block", F.lit(name).alias("field")) for name, rows in [*equal, *alike])
 
 
 def _identity_splits(members: DataFrame) -> DataFrame:
@@ -105,10 +118,12 @@ def _candidates(records: DataFrame) -> DataFrame:
         crowded, count = materialize_counted(members.groupBy("block").count().where(F.col("count") > CROWDED_BLOCK))
         if not count:
             break
+        crowd = look_up(members, crowded, "block", how="left_semi")
         if not splits:
-            splits.append(materialize(_identity_splits(look_up(members, crowded, "block", how="left_semi"))))
-        finer = F.when(F.col("count").isNull(), F.col("block")).otherwise(F.xxhash64("block", field))
-        members = materialize(look_up(members, crowded, "block").withColumn("block", finer).drop("count"))
+            crowd = materialize(look_up(crowd, records, "version", how="inner"))
+            splits.append(materialize(_identity_splits(crowd)))
+        splits.append(look_up(members, crowded, "block", how="left_anti"))
+        members = materialize(crowd.withColumn("block", F.xxhash64("block", field)))
     blocks = union_all(split.selectExpr("block", "version AS item") for split in [members, *splits])
     in_blocks = pairs_in_groups(blocks, "block")
     residents = complete_rows(records.selectExpr("version AS id", "address AS block", "name AS text"))

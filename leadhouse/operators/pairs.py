@@ -13,6 +13,17 @@ from leadhouse.scratch import materialize, materialize_counted
 TILE_MEMBERS = 256
 # Few, because a pair that all of them hold is produced once for every two of them.
 UNPAIRED_BASKETS = 4
+# Few enough for a task to make several short rows of each and sort those in memory.
+TASK_ROWS = 200_000
+
+
+def gather(rows: DataFrame, count: int, *key: str) -> DataFrame:
+    """About `count` rows, partitioned by key into tasks of at most about `TASK_ROWS`.
+
+    A later window by this key and further columns needs no shuffle, so rows made in between stay in their task.
+    """
+    fewest = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(count // TASK_ROWS + 1, fewest), *key)
 
 
 def tiles(rows: DataFrame, member: str, *group: str) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse.operators.joins import look_up
-from leadhouse.operators.pairs import tiles, unfold
+from leadhouse.operators.pairs import TASK_ROWS, gather, tiles, unfold
 from leadhouse.operators.shaping import literal_rows, union_all
-from leadhouse.scratch import materialize
+from leadhouse.scratch import materialize, materialize_measured
 
 MAX_EDITS = 2
 SEGMENTS = MAX_EDITS + 1
@@ -32,6 +32,10 @@ _DAMAGE = [
     for first, second in combinations(range(SEGMENTS), 2)
     for shift in ([0] if second == first + 1 else [s for s in (-1, 0, 1) if abs(growth - s) <= 1])
 ]
+_ENTRY = ("spelling", "text", "size", "shorter", "bucket")
+# Two entries that can both be the shorter meet twice, and are compared once.
+_CLOSE = f"""if(shorter, partner.spelling < spelling, partner.spelling != spelling)
+    AND levenshtein(partner.text, text, {MAX_EDITS}) >= 0"""
 
 
 def similar_pairs(records: DataFrame) -> DataFrame:
@@ -43,10 +47,12 @@ def similar_pairs(records: DataFrame) -> DataFrame:
         records.groupBy("block", "text").agg(F.min("id").alias("spelling"), F.count("*").alias("group_size"))
     )
     copies = spellings.where("group_size > 1").selectExpr("spelling AS spelling_a", "spelling AS spelling_b")
+    tile_pairs = materialize(_candidates(spellings).unionByName(copies))
+    ends = tile_pairs.selectExpr("explode(array(spelling_a, spelling_b)) AS spelling").distinct()
+    paired = spellings.join(ends, "spelling", "left_semi")
     tiled = materialize(
-        tiles(look_up(records, spellings, "block", "text", how="inner"), "id", "spelling", "block", "text")
+        tiles(look_up(records, paired, "block", "text", how="inner"), "id", "spelling", "block", "text")
     )
-    tile_pairs = _candidates(spellings).unionByName(copies)
     for side in "ab":
         tile_pairs = tile_pairs.join(tiled.toDF(*[f"{name}_{side}" for name in tiled.columns]), f"spelling_{side}")
     close = (
@@ -64,31 +70,35 @@ def similar_pairs(records: DataFrame) -> DataFrame:
 
 def _candidates(spellings: DataFrame) -> DataFrame:
     """Distinct pairs `spelling_a`, `spelling_b` among which are all the close ones."""
-    roles = ", ".join(f"({growth}, {longer})" for growth in range(MAX_EDITS + 1) for longer in (0, 1))
-    # An entry stands for a spelling as the shorter or the longer of a pair. `size` is the shorter's length.
-    entries = (
-        spellings.selectExpr("spelling", "block", "text", f"inline(array({roles})) AS (growth, longer)")
-        .withColumn("size", F.expr("length(text) - growth * longer"))
-        .withColumn("bucket", F.xxhash64("block", "size", "growth"))
-        .drop("block")
+    # An entry stands for a spelling as the longer of a pair and, where `shorter` says so, also as the shorter.
+    # `size` is the shorter's length.
+    entries = spellings.selectExpr("*", f"explode(sequence(0, {MAX_EDITS})) AS growth").selectExpr(
+        "spelling",
+        "text",
+        "length(text) - growth AS size",
+        "growth = 0 AS shorter",
+        "xxhash64(block, length(text) - growth) AS bucket",
     )
-    settled = []
+    settled, found = [], []
     while True:
-        entries = materialize(look_up(entries, _useful_buckets(entries), "bucket", how="inner"))
+        useful = look_up(entries, _useful_buckets(entries), "bucket", how="inner")
+        entries, (crowded,) = materialize_measured(useful, "count_if(crowded)")
         settled.append(entries.where("NOT crowded"))
-        if entries.where("crowded").isEmpty():
+        if not crowded:
             break
-        entries = _split(entries.where("crowded"))
+        pairs, entries = _thin_out(entries.where("crowded").select(*_ENTRY), crowded)
+        found.append(pairs)
 
     entries = union_all(settled)
-    shorter = entries.where("longer = 0").selectExpr("bucket", "spelling AS a", "text AS text_a")
-    longer = entries.where("longer = 1").selectExpr("bucket", "spelling AS b", "text AS text_b")
-    return (
-        shorter.join(longer, "bucket")
-        .where(f"a != b AND levenshtein(text_a, text_b, {MAX_EDITS}) >= 0")
-        .selectExpr("least(a, b) AS spelling_a", "greatest(a, b) AS spelling_b")
-        .distinct()
-    )
+    partners = entries.where("shorter").selectExpr("bucket", "struct(spelling, text) AS partner")
+    found.append(entries.join(partners, "bucket").where(_CLOSE).selectExpr("spelling AS a", "partner.spelling AS b"))
+    return union_all(found).selectExpr("least(a, b) AS spelling_a", "greatest(a, b) AS spelling_b").distinct()
+
+
+def _crowded() -> str:
+    """Whether a bucket of `texts` entries, `shorter_texts` of them shorter, is crowded and long enough to split."""
+    comparisons = "double(shorter_texts) * texts"
+    return f"{comparisons} > {COMPARISONS_PER_TEXT} * (shorter_texts + texts) AND size > {MAX_EDITS} AS crowded"
 
 
 def _useful_buckets(entries: DataFrame) -> DataFrame:
@@ -96,39 +106,67 @@ def _useful_buckets(entries: DataFrame) -> DataFrame:
     return (
         entries.groupBy("bucket")
         .agg(
-            F.expr("CAST(count_if(longer = 0) AS double) AS shorter"),
-            F.expr("count_if(longer = 1) AS longer"),
+            F.expr("count_if(shorter) AS shorter_texts"),
+            F.expr("count(*) AS texts"),
             F.expr("min(spelling) != max(spelling) AS mixed"),
             F.max("size").alias("size"),
         )
-        .where("shorter > 0 AND longer > 0 AND mixed")
-        .selectExpr(
-            "bucket",
-            f"shorter * longer > {COMPARISONS_PER_TEXT} * (shorter + longer) AND size > {MAX_EDITS} AS crowded",
-        )
+        .where("shorter_texts > 0 AND mixed")
+        .selectExpr("bucket", _crowded())
+    )
+
+
+def _thin_out(crowded: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """Split `count` entries twice. Returns the close pairs `a`, `b` that this settles, and the entries left over.
+
+    The second split makes most of the entries, so it happens after the shuffle, and they are compared where they
+    are made. Left over are the buckets too large for a task or too short to split, and those still crowded.
+    """
+    entries = _split(gather(crowded, count, "spelling"))
+    unfit = materialize(
+        entries.groupBy("bucket")
+        .agg(F.expr(f"count(*) > {TASK_ROWS} OR min(size) <= {MAX_EDITS} AS unfit"))
+        .where("unfit")
+        .select("bucket")
+    )
+    fitting = look_up(entries, unfit, "bucket", how="left_anti")
+    in_bucket = "OVER (PARTITION BY bucket, parent)"
+    compared = materialize(
+        _split(gather(fitting, count * len(_DAMAGE) // (MAX_EDITS + 1), "bucket"))
+        .selectExpr("*", f"count_if(shorter) {in_bucket} AS shorter_texts", f"count(*) {in_bucket} AS texts")
+        .where("shorter_texts > 0 AND texts > 1")
+        .selectExpr("*", _crowded())
+        .selectExpr("*", f"collect_list(if(shorter AND NOT crowded, struct(spelling, text), NULL)) {in_bucket} AS near")
+        .withColumn("partner", F.explode_outer("near"))
+        .where(f"crowded OR {_CLOSE}")
+        .selectExpr(*_ENTRY, "crowded", "partner.spelling AS b")
     )
+    left_over = [compared.where("crowded")]
+    if not unfit.isEmpty():
+        left_over.append(look_up(entries, unfit, "bucket", how="left_semi"))
+    pairs = compared.where("NOT crowded").selectExpr("spelling AS a", "b")
+    return pairs, union_all(rows.select(*_ENTRY) for rows in left_over)
 
 
 def _split(entries: DataFrame) -> DataFrame:
-    """One entry per way of damage: the intact segment joins the bucket's key, and the others are the text."""
-    spark = entries.sparkSession
-    damage = literal_rows(spark, _DAMAGE, "growth int, first int, second int, shift int")
+    """One entry per way of damage: the intact segment joins the `parent` bucket's key, and the others are the text."""
+    damage = literal_rows(entries.sparkSession, _DAMAGE, "growth int, first int, second int, shift int")
     # Where the text changes between intact and damaged: before, at and after each of the two damaged segments.
     cuts = [
         "0",
         f"size * first DIV {SEGMENTS}",
-        f"size * (first + 1) DIV {SEGMENTS} + shift * longer",
-        f"size * second DIV {SEGMENTS} + shift * longer",
-        f"size * (second + 1) DIV {SEGMENTS} + growth * longer",
-        "size + growth * longer",
+        f"size * (first + 1) DIV {SEGMENTS} + shift",
+        f"size * second DIV {SEGMENTS} + shift",
+        f"size * (second + 1) DIV {SEGMENTS} + growth",
+        "size + growth",
     ]
     parts = [f"substring(text, int({start} + 1), int({end} - ({start})))" for start, end in zip(cuts, cuts[1:])]
-    spread = entries.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "spelling")
-    return spread.join(damage, "growth").selectExpr(
+    grown = entries.withColumn("growth", F.expr("length(text) - size"))
+    return grown.join(F.broadcast(damage), "growth").selectExpr(
         "spelling",
         f"concat({', '.join(parts[1::2])}) AS text",
-        "growth",
-        "longer",
-        f"int({cuts[2]} - ({cuts[1]}) + {cuts[4]} - ({cuts[3]}) - growth * longer) AS size",
-        f"xxhash64(bucket, first, second, shift, {', '.join(parts[::2])}) AS bucket",
+        f"int({cuts[2]} - ({cuts[1]}) + {cuts[4]} - ({cuts[3]}) - growth) AS size",
+        "shorter AND shift = 0 AS shorter",
+        "bucket AS parent",
+        f"xxhash64(bucket, first, second, {', '.join(parts[::2])}) AS bucket",
     )

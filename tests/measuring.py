@@ -3,8 +3,7 @@
 import uuid
 
 
-def rows_moved(spark, action):
-    """How many rows the jobs of `action` read from files, and how many they write."""
+def _stages(spark, action):
     context, group = spark.sparkContext, uuid.uuid4().hex
     context.setJobGroup(group, "measured")
     try:
@@ -16,4 +15,16 @@ def rows_moved(spark, action):
     ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     assert stages
+    return stages
+
+
+def bytes_moved(spark, action):
+    """How many bytes the jobs of `action` shuffle, spill and write."""
+    stages = _stages(spark, action)
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in stages)
+
+
+def rows_moved(spark, action):
+    """How many rows the jobs of `action` read from files, and how many they write."""
+    stages = _stages(spark, action)
     return sum(stage.inputRecords() for stage in stages), sum(stage.outputRecords() for stage in stages)

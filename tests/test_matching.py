@@ -12,6 +12,7 @@ from leadhouse.operators import pairs, similar_text
 from leadhouse.operators.shaping import literal_rows
 from tests.building import source_frame
 from tests.comparing import ask, assert_same_rows
+from tests.measuring import bytes_moved
 
 
 def edit_distance(a, b):
@@ -51,6 +52,33 @@ def test_similar_pairs_equal_brute_force_in_a_crowded_block(spark, monkeypatch,
     assert_same_rows(found, close_pairs(records))
 
 
+def test_similar_pairs_equal_brute_force_where_buckets_are_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(similar_text, "TASK_ROWS", 40)
+    rng = random.Random(1)
+    records = [(n, "tower", rng.choice(["", "the "]) + "".join(rng.choices("abc", k=n % 7))) for n in range(300)]
+    found = similar_text.similar_pairs(literal_rows(spark, records, "id bigint, block string, text string"))
+    assert_same_rows(found, close_pairs(records))
+
+
+def test_names_made_of_common_words_are_not_shuffled_once_per_way_of_damage(spark):
+    rng = random.Random(0)
+    words = ["".join(rng.choices("abdeiklmnorstu", k=rng.randrange(7, 10))) for _ in range(30)]
+    names = [f"{first} {middle} {last}" for first in words for middle in words for last in words]
+    records = [(n, "town", name) for n, name in enumerate([*names, f"x{names[0]}x"])]
+    rows, found = literal_rows(spark, records, "id bigint, block string, text string"), []
+    moved = bytes_moved(spark, lambda: found.extend(similar_text.similar_pairs(rows).collect()))
+    assert found == [(0, len(names), 2)]
+    assert moved < 1000 * len(records)
+
+
+def test_phones_that_differ_in_any_one_digit_are_scored(spark):
+    phone = "1234567812"
+    phones = [phone, *(f"{phone[:place]}9{phone[place + 1 :]}" for place in range(len(phone)))]
+    customers = [{"customer_id": n, "phone_number": number} for n, number in enumerate(phones)]
+    scored = score_customer_pairs(source_frame(spark, "raw_customers", customers), source_frame(spark, "raw_leads", []))
+    assert_same_rows(scored.select("customer_a", "customer_b"), [(0, n) for n in range(1, len(phones))])
+
+
 def test_similar_customers_equal_brute_force(spark, awkward_dir, sample_dir):
     def normalise(text):
         return " ".join(word for word in (text or "").lower().split(" ") if word)
