@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadhouse.operators.joins import join_null_safe
+from leadhouse.operators.joins import MAX_BROADCAST_KEYS, join_null_safe
+from leadhouse.scratch import materialize_counted
 
 
 def rows_with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -20,6 +21,18 @@ def rows_without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) ->
     return join_null_safe(rows, others.select(*key), key, "left_anti")
 
 
+def contested_keys(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The batch's keys that are stored already, or that it repeats. Only the key columns are shuffled.
+
+    A batch too large to broadcast may still have few such keys. Then rows can be picked from either side by
+    them without moving the rest.
+    """
+    both = batch.selectExpr(*key, "true AS _arrived").union(stored.selectExpr(*key, "false"))
+    tally = both.groupBy(*key).agg(F.expr("count(*) > 1 AND bool_or(_arrived) AS _contested"))
+    keys, count = materialize_counted(tally.where("_contested").select(*key))
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def new_rows(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch rows whose key is not stored yet.
 

@@ -23,17 +23,20 @@ def on_new_events(events: Table, arrived: DataFrame, update: Callable[[DataFrame
         events.append(fresh)
 
 
-def write_difference(table: Table, before: DataFrame, after: DataFrame) -> None:
+def write_difference(table: Table, before: DataFrame, after: DataFrame, inserted: DataFrame | None = None) -> None:
     """Replace some stored rows, `before`, by `after` in one write.
 
-    Only slices in which the two differ are rewritten, and none if `after` merely adds rows.
+    Only slices in which the two differ are rewritten, and none if `after` merely adds rows. Rows whose key is
+    known to be new can be given as `inserted`: they join the same write without being compared.
     """
     columns = table.spec.columns
     signed = after.selectExpr(*columns, "1 AS _sign").union(before.selectExpr(*columns, "-1"))
     balance = signed.groupBy(*columns).agg(F.sum("_sign").alias("_sign"))
     changes, count = materialize_counted(balance.where("_sign != 0"))
-    if not count:
+    if not count and (inserted is None or inserted.isEmpty()):
         return
+    if inserted is not None:
+        changes = changes.union(inserted.selectExpr(*columns, "1"))
     added, removed = changes.where("_sign > 0").drop("_sign"), changes.where("_sign < 0")
     if removed.isEmpty():
         table.append(added)

@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadhouse import schema
-from leadhouse.operators.merge import rows_with_keys
+from leadhouse.operators.constraints import any_broken
+from leadhouse.operators.merge import contested_keys, rows_with_keys, rows_without_keys
 from leadhouse.operators.shaping import union_all
 from leadhouse.operators.versions import keep_first, latest_lead_rows
 from leadhouse.plans import cleaning
 from leadhouse.plans.csv_import import SALE_FILES, ingest
 from leadhouse.plans.quarantine import screen
 from leadhouse.schema import TableSpec, by_id_range
-from leadhouse.scratch import materialize, materialize_counted
+from leadhouse.scratch import materialize
 from leadhouse.sources.csv_files import number_lines
 from leadhouse.sources.warehouse import Warehouse
 from leadhouse.streaming.changes import write_difference
@@ -31,15 +32,31 @@ SALE_FILE_TALLY = TableSpec(
 )
 
 
+def _drop_outdated_leads(leads: DataFrame) -> DataFrame:
+    """Every row to be rejected and, of the others, the latest of each lead. No other row can reach a table."""
+    own_group = F.when(F.expr(any_broken(cleaning.LEAD_RULES)), F.monotonically_increasing_id())
+    groups = leads.withColumn("_rejected", own_group)
+    return keep_first(groups, ["id", "_rejected"], ["updated_at DESC NULLS LAST"]).drop("_rejected")
+
+
+def _new_lead_versions(versions: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrived rows that become the latest of their lead. A row without a rival is neither moved nor sorted."""
+    ids = contested_keys(versions, arrived, ["id"])
+    contest = versions.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", F.lit(True)))
+    winners = materialize(latest_lead_rows(rows_with_keys(contest, ids, ["id"])).where("is_new").drop("is_new"))
+    return rows_without_keys(arrived, ids, ["id"]).unionByName(winners)
+
+
 def _upsert_leads(warehouse: Warehouse, leads: DataFrame, batch: str) -> None:
     accepted = screen(leads, cleaning.LEAD_RULES, warehouse[schema.REJECTED_LEADS], batch)
     versions, facts = warehouse[LEAD_VERSIONS], warehouse[schema.FCT_LEADS]
-    known = rows_with_keys(versions.read_near(accepted), accepted.select("id").distinct(), ["id"])
-    contest = known.withColumn("is_new", F.lit(False)).unionByName(accepted.withColumn("is_new", F.lit(True)))
-    winners, count = materialize_counted(latest_lead_rows(contest).where("is_new").drop("is_new"))
-    if count:
-        cleaned = cleaning.clean_leads(winners)
-        write_difference(facts, rows_with_keys(facts.read_near(cleaned), cleaned, facts.spec.key), cleaned)
+    winners = _new_lead_versions(versions.read_near(accepted), accepted)
+    if not winners.select("id").isEmpty():
+        cleaned, key = cleaning.clean_leads(winners), facts.spec.key
+        stored = facts.read_near(cleaned)
+        updated = contested_keys(stored, cleaned, key)
+        before, after = (rows_with_keys(rows, updated, key) for rows in (stored, cleaned))
+        write_difference(facts, before, after, inserted=rows_without_keys(cleaned, updated, key))
         # Last, so that a batch which is repeated after a crash has the same winners.
         versions.append(winners)
 
@@ -79,7 +96,7 @@ def sale_file_tally(warehouse: Warehouse) -> DataFrame:
 
 
 # Lead rows to `fct_leads`. An older version never replaces a newer one, whatever the order of arrival.
-LEAD_UPSERT = StreamJob("lead-upsert", _upsert_leads)
+LEAD_UPSERT = StreamJob("lead-upsert", _upsert_leads, on_arrival=_drop_outdated_leads)
 # Sale rows, in import order, to `fct_sales`. The first valid row of a sale is stored and never changed.
 SALE_APPEND = StreamJob("sale-append", _append_sales)
 # The lines of a watched `CsvFolder` to the sale source table, with a tally per file.

@@ -9,12 +9,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from leadhouse.definitions import definition_of
-from leadhouse.schema import FCT_SALES, SALE_RECORD, SALE_ROW, column_types
+from leadhouse.schema import FCT_LEADS, FCT_SALES, REJECTED_LEADS, SALE_RECORD, SALE_ROW, column_types
 from leadhouse.sources.csv_files import CsvFolder
 from leadhouse.streaming import alerts, counts, loads, queries, sessions
 from leadhouse.streaming.jobs import Inbox, StreamJob
-from tests.building import december, source_frame
+from tests.building import december, rows_of, source_frame
 from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.measuring import rows_moved
 
 ORDER_FREE = [
     queries.stream_lead_upsert,
@@ -65,6 +66,29 @@ def take(job, warehouse, *leads):
     job.apply(warehouse, job.select(source_frame(warehouse.spark, "raw_leads", list(leads))), "batch")
 
 
+def test_a_new_lead_is_written_only_as_a_fact_and_a_version(spark, warehouse):
+    leads = [{"id": n, "updated_at": december(1)} for n in range(100)]
+    _, written = rows_moved(spark, lambda: take(loads.LEAD_UPSERT, warehouse, *leads))
+    assert written == 2 * len(leads)
+    assert warehouse[FCT_LEADS].read().count() == len(leads)
+
+
+def test_outdated_lead_rows_are_dropped_on_arrival_and_every_rejected_one_is_kept(spark):
+    sound = [(1, float(day), december(day)) for day in range(1, 6)] + [(1, 9.0, december(5)), (1, 0.0, None)]
+    rejected = [(1, 1e10, december(9)), (None, 1.0, december(1))] * 2
+    sizes = []
+
+    def count_and_apply(warehouse, rows, batch):
+        sizes.append(rows.count())
+        loads.LEAD_UPSERT.apply(warehouse, rows, batch)
+
+    leads = source_frame(spark, "raw_leads", rows_of("id budget updated_at", *sound, *rejected))
+    warehouse = queries.replay(replace(loads.LEAD_UPSERT, apply=count_and_apply), leads)
+    assert_same_rows(warehouse[FCT_LEADS].read().select("lead_id", "budget", "updated_at"), [(1, 5, december(5))])
+    assert_same_rows(warehouse[REJECTED_LEADS].read().select("id", "budget", "updated_at"), rejected)
+    assert sizes == [1 + len(rejected)]
+
+
 def test_a_late_enquiry_joins_two_sessions_across_a_month_end(warehouse):
     start = datetime(2022, 11, 30, 23, 40)
     first, late, last = (
